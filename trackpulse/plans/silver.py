@@ -41,7 +41,7 @@ def platform_tracks(bronze: Bronze) -> list[DataFrame]:
     chart_id = F.col("deezer_chart_id")
     return [
         bronze.catalogue.select(TRACK_COLUMNS),
-        bronze.charts.where(F.col("track_title").isNotNull()).select(
+        bronze.charts.select(
             chart_id.cast("string").alias("track_id"),
             *shared,
             chart_id.isNotNull().cast("int").alias("is_on_deezer_charts"),
@@ -52,7 +52,7 @@ def platform_tracks(bronze: Bronze) -> list[DataFrame]:
 
 def listed_songs(bronze: Bronze) -> DataFrame:
     """The title and artist of every platform's tracks: the songs of ``unified_tracks`` without its joins."""
-    return stack(*[tracks.select(SONG) for tracks in platform_tracks(bronze)])
+    return _titled(stack(*[tracks.select(SONG) for tracks in platform_tracks(bronze)]))
 
 
 def match_songs(preferred: DataFrame, other: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def unified_tracks(bronze: Bronze) -> DataFrame:
     """One track list across the platforms, with fallback release dates and a 0/1 chart flag."""
     sources = catalogue, charts, genre_tracks = platform_tracks(bronze)
     # The two small tables are paired first, so the catalogue is shuffled by song only once.
-    tracks = match_songs(catalogue, match_songs(charts, genre_tracks))
+    tracks = match_songs(catalogue, match_songs(_titled(charts), genre_tracks))
     charted = F.coalesce("is_on_deezer_charts", F.lit(0)).alias("is_on_deezer_charts")
     return attach_album_dates(tracks, bronze.albums, sources).select(*TRACK_COLUMNS, charted)
 
@@ -182,3 +182,7 @@ def tracks_silver(
     """Every genuine track with each of its videos or with none, scored. Junk goes before it is matched."""
     tracks = drop_junk_tracks(unified_tracks(bronze), junk)
     return score_matches(match_videos(tracks, bronze, platform_tracks(bronze)), analysis_date, virality)
+
+
+def _titled(tracks: DataFrame) -> DataFrame:
+    return tracks.where(F.col("track_title").isNotNull())

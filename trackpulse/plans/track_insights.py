@@ -53,7 +53,7 @@ def platform_overlap(bronze: Bronze) -> DataFrame:
     ]
     return (
         stack(*sightings)
-        .where(F.col("artist_name").isNotNull())
+        .dropna()
         .groupBy(*SONG)
         .agg(*[F.bool_or(F.col("platform") == flag).alias(flag) for flag in _PLATFORM_FLAGS])
         .groupBy(*_PLATFORM_FLAGS)

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackpulse.sources.tables import TableFolder
+from trackpulse.sources.tables import TableFolder, write_parquet
 
 SEARCH_CACHE = "youtube_search_cache"
 _FOLDER_COLUMN = "genre_folder"
 _MAX_FOLDER_NAME = 40
 
 
-def write_by_genre(cache: DataFrame, path: str) -> None:
+def write_by_genre(cache: DataFrame, path: str) -> int:
     """Each task writes its own files per genre, so a popular genre is not gathered in one task."""
-    cache.withColumn(_FOLDER_COLUMN, _folder_of(F.col("genre"))).write.partitionBy(_FOLDER_COLUMN).parquet(path)
+    return write_parquet(cache.withColumn(_FOLDER_COLUMN, _folder_of(F.col("genre"))), path, [_FOLDER_COLUMN])
 
 
 def read_genre(tables: TableFolder, genre: str | None, name: str = SEARCH_CACHE) -> DataFrame:

@@ -26,11 +26,11 @@ from pyspark.sql.types import StructType
 
 from trackpulse.operators.merge import stack
 from trackpulse.sources.filesystem import FileSystem, OwnFolder
-from trackpulse.sources.scratch import count_rows
 
 log = logging.getLogger(__name__)
 
-Writer = Callable[[DataFrame, str], None]
+# Writes rows to a new folder and returns their number.
+Writer = Callable[[DataFrame, str], int]
 
 
 class MissingTableError(FileNotFoundError):
@@ -56,8 +56,10 @@ class Version:
         return Version(self.number, self.schema, tuple(parts))
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
-    rows.write.parquet(path)
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """The count comes from the files' footers, so it is cheap and shows that the files can be opened."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).count()
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -157,13 +159,11 @@ class TableFolder:
     ) -> int:
         number = max(self._version_numbers(name), default=0) + 1
         folder = self._files.new_folder(f"{self.root}/{name}", "data")
-        counted, observation = count_rows(rows)
         try:
-            writer(counted, folder.path)
+            row_count = writer(rows, folder.path)
         except Exception:
             folder.remove()
             raise
-        row_count = observation.get["rows"]
         if skip_empty and row_count == 0:
             folder.remove()
             log.info("%s/%s: no rows, table left as it was", self.root, name)
