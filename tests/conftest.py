@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.messy_data import messy_tables
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 from trackpulse.operators.skew import MIN_INPUT_BYTES, ROWS_PER_TASK
-from trackpulse.session import build_session
+from trackpulse.session import build_session, session_settings
 from trackpulse.sources.tables import TableFolder
 
 
@@ -18,7 +18,8 @@ from trackpulse.sources.tables import TableFolder
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Not UTC, so that every test also shows that results do not depend on the session's zone.
         "spark.sql.session.timeZone": "America/Chicago",
@@ -56,5 +57,6 @@ def output(spark: SparkSession, tmp_path: Path) -> TableFolder:
 @pytest.fixture
 def salting(spark: SparkSession) -> Iterator[None]:
     """Treat a few rows as a hot key, so that small tables take the code path of huge ones."""
-    with session_settings(spark, {ROWS_PER_TASK: "4", MIN_INPUT_BYTES: "0"}):
+    settings = {ROWS_PER_TASK: "4", MIN_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
         yield

@@ -12,8 +12,9 @@ NAME_PUNCTUATION = '()"-'
 
 # Unicode white space, plus the four ASCII separator controls.
 _WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
-# What a cleaned title keeps: letters, numbers, underscore, white space and sentence punctuation.
-_TITLE_CHARACTERS = rf"\p{{L}}\p{{N}}_{_WHITE_SPACE}.,!?\-"
+# A cleaned title keeps letters, numbers, underscore, white space and sentence punctuation. Ruling out
+# letters first spares most characters the other tests.
+_SYMBOL = rf"[\P{{L}}&&[^\p{{N}}_{_WHITE_SPACE}.,!?\-]]"
 
 # Each accented Latin letter with its base letter.
 _BASE_LETTERS = {
@@ -38,13 +39,13 @@ def normalize_name(name: Column | str, *, strip: bool = True, trim: bool = True)
 
 def clean_text(text: Column | str) -> Column:
     """Delete emoji and symbols, collapse white space and trim. Case is kept."""
-    kept = F.regexp_replace(text, f"[^{_TITLE_CHARACTERS}]+", "")
+    kept = F.regexp_replace(text, _SYMBOL, "")
     return F.trim(F.regexp_replace(kept, f"[{_WHITE_SPACE}]+", " "))
 
 
 def words(text: Column | str) -> Column:
     """The maximal runs of Unicode letters and numbers in a text, in order."""
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.array_remove(F.split(text, r"[\P{L}&&\P{N}]+"), "")
 
 
 def spelling_key(name: Column | str) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from trackpulse.ml.features import is_held_out, magnitude, token, with_features
 from trackpulse.operators.skew import HotKeys
-from trackpulse.plans.bronze import Bronze
 from trackpulse.plans.silver import SONG
 from trackpulse.sources.scratch import materialize
 
@@ -19,28 +18,33 @@ _PRIOR_ROWS = 10.0
 _MAX_ITERATIONS = 30
 
 
-def song_examples(bronze: Bronze) -> DataFrame:
+def song_examples(catalogue: DataFrame, charts: DataFrame, videos: DataFrame) -> DataFrame:
     """Each catalogue song with its label ``charted``, ``held_out`` and ``tokens``. No token uses the chart."""
     songs = materialize(
-        bronze.catalogue.groupBy(*SONG).agg(
+        catalogue.groupBy(*SONG).agg(
             F.count("*").alias("issues"),
             F.max("release_date").alias("release_date"),
+            F.max("popularity").alias("popularity"),
             F.avg("duration_seconds").alias("seconds"),
             F.min(F.hash("query")).alias("search_term"),
         ),
         "songs",
     )
     views, rate = F.col("views").cast("double"), F.col("engagement_rate")
-    titles = bronze.videos.groupBy(F.col("video_title").alias("track_title")).agg(F.max(views).alias("title_views"))
+    titles = videos.groupBy(F.col("video_title").alias("track_title")).agg(F.max(views).alias("title_views"))
     # Automatically generated channels carry the artist's name with this suffix.
     channel_owner = F.regexp_replace("channel_title", " - topic$", "").alias("artist_name")
-    channels = bronze.videos.groupBy(channel_owner).agg(
+    channels = videos.groupBy(channel_owner).agg(
         F.count("*").alias("channel_videos"),
         F.expm1(F.avg(F.log1p(views))).alias("channel_views"),
         F.avg(F.least(rate, F.lit(1.0))).alias("channel_rate"),
     )
-    artists = songs.groupBy("artist_name").agg(F.count("*").alias("artist_songs")).join(channels, "artist_name", "left")
-    charted = bronze.charts.select(*SONG, F.lit(1).alias("charted")).distinct()
+    artists = (
+        songs.groupBy("artist_name")
+        .agg(F.count("*").alias("artist_songs"), F.avg("popularity").alias("artist_popularity"))
+        .join(channels, "artist_name", "left")
+    )
+    charted = charts.select(*SONG, F.lit(1).alias("charted")).distinct()
 
     described = songs.join(charted, SONG, "left")
     for key, other, facts in (("track_title", "artist_name", titles), ("artist_name", "track_title", artists)):
@@ -49,6 +53,8 @@ def song_examples(bronze: Bronze) -> DataFrame:
     features = F.array(
         *[token(name, magnitude(name)) for name in amounts],
         token("channel_rate", magnitude(F.col("channel_rate") * 1000)),
+        token("popularity", F.floor(F.col("popularity") / 10)),
+        token("artist_popularity", F.floor(F.col("artist_popularity") / 5)),
         token("year", F.year("release_date")),
         token("search_term", F.col("search_term")),
     )
@@ -57,9 +63,12 @@ def song_examples(bronze: Bronze) -> DataFrame:
     )
 
 
-def hit_forecast(bronze: Bronze) -> DataFrame:
-    """Every catalogue song's ``hit_probability`` from a logistic regression on the songs not held out."""
-    songs = with_features(materialize(song_examples(bronze), "examples"), _DIMENSIONS)
+def hit_forecast(catalogue: DataFrame, charts: DataFrame, videos: DataFrame) -> DataFrame:
+    """Every catalogue song's ``hit_probability`` from a logistic regression on the songs not held out.
+
+    Takes the bronze tables, with ``popularity`` kept in the catalogue.
+    """
+    songs = with_features(materialize(song_examples(catalogue, charts, videos), "examples"), _DIMENSIONS)
     training = songs.where("not held_out")
     rows, hits = training.agg(F.count("*"), F.count_if(F.col("charted") == 1)).first()
     if hits in (0, rows):

@@ -38,8 +38,8 @@ MAX_HOT_KEYS = 10_000
 # Key sizes are estimated from a sample in which a task's worth of rows shows up about this often.
 _SAMPLED_ROWS_PER_TASK = 1_000
 
+# A row's cell: its group on each side, from 1, or 0 where that side is not split.
 _CELL = ["_left_group", "_right_group"]
-_COPY_FLAGS = ["_left_copied", "_right_copied"]
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class HotKeys:
         right of a left join and for both sides of a full join they must not have keys that the side lacks.
         """
         keys, spark = list(keys), left[0].sparkSession
-        if sum(map(input_bytes, [*left, *right])) < _setting(spark, MIN_INPUT_BYTES):
+        if sum(map(_input_bytes, [*left, *right])) < _setting(spark, MIN_INPUT_BYTES):
             return cls(keys, None)
         grid = _plan_grid(keys, left, right)
         found = grid.toArrow()
@@ -72,60 +72,65 @@ class HotKeys:
             raise ValueError(f"unsupported join type: {how}")
         if self.grid is None:
             return left.join(right, self.keys, how)
+        if how == "inner":
+            return self._join_cells(left, right, how, deal_by).drop(*_CELL)
         # A row is copied only if the other side has its key. It has met its partners in some cell, so its
         # copies in cells that happened to stay empty are not unmatched rows.
-        left_copied, right_copied = map(F.col, _COPY_FLAGS)
-        wanted = (left_copied.isNotNull() & right_copied.isNotNull()) | ~F.coalesce(left_copied, right_copied)
-        return self._join_cells(left, right, how, deal_by).where(wanted).drop(*_COPY_FLAGS)
+        right = right.withColumn("_has_right", F.lit(True))
+        wanted = F.col("_has_right") | (F.col("_right_group") <= 0)
+        if how == "full":
+            left = left.withColumn("_has_left", F.lit(True))
+            wanted &= F.col("_has_left") | (F.col("_left_group") <= 0)
+        return self._join_cells(left, right, how, deal_by).where(wanted).drop(*_CELL, "_has_left", "_has_right")
 
     def lookup(self, left: DataFrame, right: DataFrame, how: str, deal_by: Sequence[str] = ()) -> DataFrame:
         """An inner, left, semi or anti join to a side with few rows per key. Only the left is dealt."""
         if self.grid is None:
             return left.join(right, self.keys, how)
         left_only = HotKeys(self.keys, self.grid.withColumn("_right_groups", F.lit(1)))
-        return left_only._join_cells(left, right, how, deal_by).drop(*_COPY_FLAGS)
+        return left_only._join_cells(left, right, how, deal_by).drop(*_CELL)
 
     def _join_cells(self, left: DataFrame, right: DataFrame, how: str, deal_by: Sequence[str]) -> DataFrame:
         left_cells = self._spread(left, "left", "right", deal_by)
         right_cells = self._spread(right, "right", "left", deal_by)
-        return left_cells.join(right_cells, [*self.keys, *_CELL], how).drop(*_CELL)
+        return left_cells.join(right_cells, [*self.keys, *_CELL], how)
 
     def _spread(self, rows: DataFrame, side: str, other: str, deal_by: Sequence[str]) -> DataFrame:
         """Deal each row into one of its side's groups and copy it to every group of the other side."""
-        own_groups, other_groups = (F.coalesce(F.col(f"_{name}_groups"), F.lit(1)) for name in (side, other))
+        own_groups, other_groups = F.col(f"_{side}_groups"), F.col(f"_{other}_groups")
         # The partition number separates even exact copies. Unlike a random number it is the same when a lost
         # task is run again, whatever order its rows then come in.
         salt = F.hash(F.spark_partition_id(), *[name for name in deal_by if name in rows.columns])
-        never_matches = reduce(or_, [F.col(key).isNull() for key in self.keys])
-        group = F.when(never_matches, salt).when(own_groups > 1, F.pmod(salt, own_groups)).otherwise(0)
+        # A null key matches nothing, so its rows are scattered over negative groups and need no copies.
+        has_null_key = reduce(or_, [F.col(key).isNull() for key in self.keys])
+        group = F.when(has_null_key, -F.pmod(salt, 1 << 30)).when(own_groups > 1, F.pmod(salt, own_groups) + 1)
+        copies = F.when(other_groups > 1, F.sequence(F.lit(1), other_groups)).otherwise(F.array(F.lit(0)))
         return rows.join(F.broadcast(self.grid), self.keys, "left").select(
-            *rows.columns,
-            group.alias(f"_{side}_group"),
-            F.explode(F.sequence(F.lit(0), other_groups - 1)).alias(f"_{other}_group"),
-            (other_groups > 1).alias(f"_{side}_copied"),
+            *rows.columns, F.zeroifnull(group).alias(f"_{side}_group"), F.explode(copies).alias(f"_{other}_group")
         )
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, deal_by: Sequence[str] = ()
-) -> DataFrame:
-    """An inner, left or full equi-join in which either side may have hot keys."""
-    return HotKeys.find(keys, [left], [right]).join(left, right, how, deal_by)
-
-
 def lookup_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, deal_by: Sequence[str] = ()
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join from a side with hot keys to one with few rows per key."""
+    if _will_be_broadcast(right):
+        return left.join(right, list(keys), how)
     return HotKeys.find(keys, [left]).lookup(left, right, how, deal_by)
 
 
-def input_bytes(rows: DataFrame) -> int:
+def _input_bytes(rows: DataFrame) -> int:
     """The size of the sources that ``rows`` is computed from. A source of unknown size counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
 
 
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark knows ``rows`` to be under its own broadcast limit, so that the other side stays put."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 

@@ -6,7 +6,7 @@ not trimmed, and video titles and channels are only lower-cased.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import cached_property, partial
 
@@ -82,8 +82,11 @@ def spotify_search_bronze(albums: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def spotify_tracks_bronze(tracks: DataFrame, run_time: datetime) -> DataFrame:
-    """The complete catalogue tracks, with normalised names, parsed release dates and whole seconds."""
+def spotify_tracks_bronze(tracks: DataFrame, run_time: datetime, keep: Sequence[str] = ()) -> DataFrame:
+    """The complete catalogue tracks, with normalised names, parsed release dates and whole seconds.
+
+    ``keep`` names raw columns to carry along that the stored table leaves out, such as ``popularity``.
+    """
     return tracks.where(has_required_columns("spotify_tracks")).select(
         "track_id",
         *_names("name", trim=True),
@@ -91,6 +94,7 @@ def spotify_tracks_bronze(tracks: DataFrame, run_time: datetime) -> DataFrame:
         millis_to_seconds("duration_ms").alias("duration_seconds"),
         normalize_name("query", strip=False).alias("query"),
         _ingested_at(run_time),
+        *keep,
     )
 
 

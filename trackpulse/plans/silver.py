@@ -13,9 +13,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackpulse.functions.evaluation import computed_once
 from trackpulse.functions.metrics import ViralityRule, trend_score, virality_potential
 from trackpulse.operators.merge import stack
-from trackpulse.operators.skew import HotKeys, salted_join
+from trackpulse.operators.skew import HotKeys
 from trackpulse.plans.bronze import Bronze
 
 # Platforms share no ids, so a song is known by its normalised title and artist.
@@ -55,11 +56,15 @@ def listed_songs(bronze: Bronze) -> DataFrame:
     return _titled(stack(*[tracks.select(SONG) for tracks in platform_tracks(bronze)]))
 
 
-def match_songs(preferred: DataFrame, other: DataFrame) -> DataFrame:
-    """Pair tracks of the same song and keep the unpaired of both sides. Nulls in ``preferred`` are filled."""
+def match_songs(preferred: DataFrame, other: DataFrame, other_sources: Sequence[DataFrame] = ()) -> DataFrame:
+    """Pair tracks of the same song and keep the unpaired of both sides. Nulls in ``preferred`` are filled.
+
+    ``other_sources`` stand in for ``other`` in finding hot keys.
+    """
     shared = [name for name in other.columns if name in preferred.columns and name not in SONG]
     fallbacks = {name: f"fallback_{name}" for name in shared}
-    paired = salted_join(preferred, other.withColumnsRenamed(fallbacks), SONG, "full", ["album_name"])
+    hot = HotKeys.find(SONG, [preferred], other_sources or [other])
+    paired = hot.join(preferred, other.withColumnsRenamed(fallbacks), "full", ["album_name"])
     filled = {name: F.coalesce(name, fallback) for name, fallback in fallbacks.items()}
     return paired.withColumns(filled).drop(*fallbacks.values())
 
@@ -81,7 +86,7 @@ def unified_tracks(bronze: Bronze) -> DataFrame:
     """One track list across the platforms, with fallback release dates and a 0/1 chart flag."""
     sources = catalogue, charts, genre_tracks = platform_tracks(bronze)
     # The two small tables are paired first, so the catalogue is shuffled by song only once.
-    tracks = match_songs(catalogue, match_songs(_titled(charts), genre_tracks))
+    tracks = match_songs(catalogue, match_songs(_titled(charts), genre_tracks), [charts, genre_tracks])
     charted = F.coalesce("is_on_deezer_charts", F.lit(0)).alias("is_on_deezer_charts")
     return attach_album_dates(tracks, bronze.albums, sources).select(*TRACK_COLUMNS, charted)
 
@@ -109,39 +114,30 @@ def match_videos(
     disjoint results instead: channel matches whose titles differ, and title matches. The second is a left
     join, and its unmatched rows stay only if the channel offers nothing either.
     """
-    found = [
-        F.col("video_id"),
-        F.col("engagement_rate").alias("youtube_engagement_rate"),
-        F.col("genre").alias("youtube_genre"),
-    ]
+    found = ["video_id", "youtube_engagement_rate", "youtube_genre"]
     as_artist, as_title = F.col("channel_title").alias("artist_name"), F.col("video_title").alias("track_title")
-    first_release = first_matching_release(F.col("published_at"), slack_days)
-    in_time = F.col("release_date") >= F.col("first_release")
-    same_title = F.coalesce(F.col("track_title") == F.col("video_title"), F.lit(False))
-
     hot_artists = HotKeys.find(["artist_name"], track_sources or [tracks], [bronze.videos.select(as_artist)])
     hot_titles = HotKeys.find(["track_title"], track_sources or [tracks], [bronze.videos.select(as_title)])
 
-    channel_videos = bronze.videos_with_genre.select(
-        as_artist, "video_title", first_release.alias("first_release"), *found
-    )
-    by_channel = (
-        hot_artists.join(tracks, channel_videos, "inner", ["track_title", "video_title"])
-        .where(in_time & ~same_title)
-        .drop("video_title", "first_release")
+    first_release = first_matching_release(F.col("published_at"), slack_days)
+    videos = bronze.videos_with_genre.withColumnsRenamed(
+        {"engagement_rate": "youtube_engagement_rate", "genre": "youtube_genre"}
     )
-
+    channel_videos = videos.select(as_artist, "video_title", first_release.alias("first_release"), *found)
     channels = bronze.videos.groupBy(as_artist).agg(F.min(first_release).alias("first_release"))
-    flagged = hot_artists.lookup(tracks, channels, "left", ["track_title"]).select(
-        *tracks.columns, F.coalesce(in_time, F.lit(False)).alias("has_channel_match")
-    )
-    by_title_or_alone = (
-        hot_titles.join(flagged, bronze.videos_with_genre.select(as_title, *found), "left", ["artist_name"])
-        .where(F.col("video_id").isNotNull() | ~F.col("has_channel_match"))
-        .drop("has_channel_match")
+    titled_videos = videos.select(computed_once(F.col("video_title")).alias("track_title"), *found)
+
+    # Never null, so no filter is inferred for ``tracks`` and both joins by artist share one shuffle of them.
+    in_time = F.coalesce(F.col("release_date") >= F.col("first_release"), F.lit(False))
+    same_title = F.coalesce(F.col("track_title") == F.col("video_title"), F.lit(False))
+    deal_by = ["track_title", "video_title"]
+    by_channel = hot_artists.join(tracks, channel_videos, "inner", deal_by).where(in_time & ~same_title)
+    flagged = hot_artists.join(tracks, channels, "left", deal_by).withColumn("has_channel_match", in_time)
+    by_title_or_alone = hot_titles.join(flagged, titled_videos, "left", ["artist_name", "video_id"]).where(
+        F.col("video_id").isNotNull() | ~F.col("has_channel_match")
     )
-    matches = by_channel.unionByName(by_title_or_alone)
-    return matches.select(*tracks.columns, "video_id", "youtube_engagement_rate", "youtube_genre")
+    columns = [*tracks.columns, *found]
+    return by_channel.select(columns).union(by_title_or_alone.select(columns))
 
 
 def track_video_matches(bronze: Bronze) -> DataFrame:

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackpulse.ml import engagement, genres, hits, segments
+from trackpulse.plans.bronze import spotify_tracks_bronze
 from trackpulse.plans.gold import artist_performance
-from trackpulse.queries.inputs import bronze_view, silver_view
+from trackpulse.queries.inputs import RUN_TIME, bronze_view, raw_table, silver_view
 
 
 def hit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogue song's probability of charting. Uncharted high scorers are the potential hits."""
-    return hits.hit_forecast(bronze_view(spark, data_dir))
+    bronze = bronze_view(spark, data_dir)
+    catalogue = spotify_tracks_bronze(raw_table(spark, data_dir, "spotify_tracks"), RUN_TIME, ["popularity"])
+    return hits.hit_forecast(catalogue, bronze.charts, bronze.videos)
 
 
 def engagement_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

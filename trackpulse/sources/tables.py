@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import logging
-import re
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -91,12 +91,12 @@ class TableFolder:
         return sorted(name for name in candidates if self.exists(name))
 
     def exists(self, name: str) -> bool:
-        return bool(self._version_numbers(name)) or self._files.exists(f"{self.root}/{name}.parquet")
+        return self._files.exists(self._manifest_path(name, 1)) or self._files.exists(f"{self.root}/{name}.parquet")
 
     def current(self, name: str) -> Version | None:
         """The latest committed version, if the table was ever written here."""
-        numbers = self._version_numbers(name)
-        return self._version(name, numbers[-1]) if numbers else None
+        number = self._latest_number(name)
+        return self._version(name, number) if number else None
 
     def paths(self, name: str) -> list[str]:
         """Where the table's current rows lie, for tools that read files."""
@@ -142,8 +142,8 @@ class TableFolder:
         return self._commit(name, rows, tuple(onto), bool(onto), writer)
 
     def superseded(self, name: str, keep_versions: int = 2) -> list[str]:
-        """Data folders that none of the latest versions use, for a retention job to clear."""
-        recent = self._version_numbers(name)[-keep_versions:]
+        """Data folders that none of the latest versions use, for a retention job to clear between runs."""
+        recent = range(1, self._latest_number(name) + 1)[-keep_versions:]
         used = {part.folder for number in recent for part in self._version(name, number).parts}
         folders = self._files.names_in(f"{self.root}/{name}")
         return sorted(f"{self.root}/{name}/{f}" for f in folders if f.startswith("data-") and f not in used)
@@ -157,7 +157,7 @@ class TableFolder:
     def _commit(
         self, name: str, rows: DataFrame, kept: tuple[Part, ...], skip_empty: bool, writer: Writer
     ) -> int:
-        number = max(self._version_numbers(name), default=0) + 1
+        number = self._latest_number(name) + 1
         folder = self._files.new_folder(f"{self.root}/{name}", "data")
         try:
             row_count = writer(rows, folder.path)
@@ -190,9 +190,16 @@ class TableFolder:
     def _manifest_path(self, name: str, number: int) -> str:
         return f"{self.root}/{name}/_versions/{number:08d}.json"
 
-    def _version_numbers(self, name: str) -> list[int]:
-        files = self._files.names_in(f"{self.root}/{name}/_versions")
-        return sorted(int(file.removesuffix(".json")) for file in files if re.fullmatch(r"\d+\.json", file))
+    def _latest_number(self, name: str) -> int:
+        """Versions count up from 1 without gaps, so a search finds the last without listing them all."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._manifest_path(name, number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=is_missing)
 
     def _version(self, name: str, number: int) -> Version:
         manifest = json.loads(self._files.read_text(self._manifest_path(name, number)))

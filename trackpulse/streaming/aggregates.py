@@ -16,13 +16,14 @@ from trackpulse.plans import youtube
 from trackpulse.plans.bronze import Bronze, matchable_videos
 from trackpulse.plans.matching import artist_match_totals
 from trackpulse.plans.silver import SONG, drop_junk_tracks, unified_tracks
+from trackpulse.session import session_settings
 from trackpulse.sources.raw import read_raw, read_raw_with_origin
 from trackpulse.sources.responses import RESPONSE_ID, YOUTUBE_VIDEOS, successful
 from trackpulse.sources.schemas import RESPONSES
 from trackpulse.sources.scratch import materialize
 from trackpulse.sources.tables import TableFolder, empty_table
 from trackpulse.streaming.base import ResponseStream
-from trackpulse.streaming.live_table import LiveTable
+from trackpulse.streaming.live_table import VERSIONS_KEPT, LiveTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -75,16 +76,12 @@ class DailyEngagementStream(ResponseStream):
 
     def start(self, landing_path: str, files_per_batch: int = 1000, every: str | None = None) -> StreamingQuery:
         """Seen response ids never expire, so unless the session names a state store they go to RocksDB."""
-        if self.spark.conf.get(_STATE_STORE, None):
+        with session_settings(self.spark, {_STATE_STORE: self.spark.conf.get(_STATE_STORE, _ROCKSDB)}):
             return super().start(landing_path, files_per_batch, every)
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return super().start(landing_path, files_per_batch, every)
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
 
     def apply(self, batch: DataFrame) -> None:
         self.state.replace("rows", batch)
+        self.state.remove_own_superseded("rows", VERSIONS_KEPT)
 
     def table(self) -> DataFrame:
         return self.state.read("rows")

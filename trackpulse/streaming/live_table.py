@@ -7,12 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from trackpulse.sources.tables import TableFolder, Writer, write_parquet
+from trackpulse.sources.tables import TableFolder, Version, Writer, write_parquet
 
 # Appended parts are merged into one when there are this many, so that a read opens few folders.
 MAX_APPENDED_PARTS = 16
 # Superseded files stay for this many versions, so that reads in progress can finish.
-_VERSIONS_KEPT = 20
+VERSIONS_KEPT = 20
 
 
 @dataclass(frozen=True)
@@ -33,10 +33,13 @@ class LiveTable:
         if self.folder.current(self.name) is None:
             self.folder.replace(self.name, self.merge(initial_rows()), writer=self.writer)
 
-    def add(self, rows: DataFrame) -> None:
-        """Apply changes in one atomic step."""
-        self.folder.append(self.name, self.merge(rows), writer=self.writer)
-        self._compact()
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Apply changes in one atomic step, and return them as stored."""
+        count = self.folder.append(self.name, self.merge(rows), writer=self.writer)
+        version = self.folder.current(self.name)
+        self._compact(version)
+        last_part = self.folder.read_version(self.name, version.with_parts(version.parts[-1:]))
+        return last_part if count else last_part.limit(0)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -53,9 +56,8 @@ class LiveTable:
         version = self.folder.current(self.name)
         return version.number + 1 if version else 1
 
-    def _compact(self) -> None:
+    def _compact(self, version: Version) -> None:
         """Rewrite the base only once the changes outweigh it, so that a row is rewritten few times."""
-        version = self.folder.current(self.name)
         base, *appended = version.parts
         if len(appended) < MAX_APPENDED_PARTS:
             return
@@ -64,4 +66,4 @@ class LiveTable:
         else:
             changes = self.folder.read_version(self.name, version.with_parts(appended))
             self.folder.append(self.name, self.merge(changes), onto=[base], writer=self.writer)
-        self.folder.remove_own_superseded(self.name, _VERSIONS_KEPT)
+        self.folder.remove_own_superseded(self.name, VERSIONS_KEPT)

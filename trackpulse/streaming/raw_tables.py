@@ -81,7 +81,7 @@ class GenreTrackStream(_KeyedStream):
 
     def apply(self, batch: DataFrame) -> None:
         arrivals = {self.listings: deezer.genre_listings(batch), self.top_tracks: deezer.artist_top_tracks(batch)}
-        self.rows.add(deezer.incoming_genre_tracks(*_record_and_recall(batch, arrivals, deezer.RUN_ARTIST)))
+        self.rows.add(deezer.incoming_genre_tracks(*_record_and_recall(arrivals, deezer.RUN_ARTIST)))
 
 
 class AlbumTrackStream(_KeyedStream):
@@ -104,7 +104,7 @@ class AlbumTrackStream(_KeyedStream):
 
     def apply(self, batch: DataFrame) -> None:
         arrivals = {self.findings: spotify.flatten_album_search(batch), self.pages: spotify.album_pages(batch)}
-        found = spotify.first_found_pages(*_record_and_recall(batch, arrivals, spotify.RUN_ALBUM))
+        found = spotify.first_found_pages(*_record_and_recall(arrivals, spotify.RUN_ALBUM))
         self.found_pages.add(found.withColumn("revision", F.lit(self.found_pages.next_revision())))
 
     def table(self) -> DataFrame:
@@ -128,23 +128,17 @@ class VideoGenreStream(ResponseStream):
         self.genres.create(self.cache.read)
 
     def apply(self, batch: DataFrame) -> None:
-        hits = youtube.flatten_video_search(batch)
-        self.cache.add(hits)
-        self.genres.add(hits)
+        self.genres.add(self.cache.add(youtube.flatten_video_search(batch)))
 
     def table(self) -> DataFrame:
         return self.genres.read()
 
 
-def _record_and_recall(
-    batch: DataFrame, arrivals: dict[LiveTable, DataFrame], keys: Sequence[str]
-) -> list[DataFrame]:
+def _record_and_recall(arrivals: dict[LiveTable, DataFrame], keys: Sequence[str]) -> list[DataFrame]:
     """Store a batch's rows for each side of a join, and return each side's rows, old and new, for its keys.
 
     Rows pair only within a run, so the batch's range of runs lets the scan skip the files of all others.
     """
-    for table, rows in arrivals.items():
-        table.add(rows)
-    in_runs = F.col("run_id").between(*batch.agg(F.min("run_id"), F.max("run_id")).first())
-    touched = stack(*[rows.select(*keys) for rows in arrivals.values()]).distinct()
+    touched = stack(*[table.add(rows).select(*keys) for table, rows in arrivals.items()])
+    in_runs = F.col("run_id").between(*touched.agg(F.min("run_id"), F.max("run_id")).first())
     return [table.unmerged().where(in_runs).join(touched, list(keys), "semi") for table in arrivals]
