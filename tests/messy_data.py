@@ -123,7 +123,8 @@ class _Draw(random.Random):
             if self.random() < 0.15:
                 body = self.choice([None, "", "<html>", body[:-1], body[:-9], body + "}", f"[{body}]", '{"error":{}}'])
             fetched_at = utc("2024-06-16") + timedelta(hours=self.randrange(24 * 7))
-            times = {"fetched_at": fetched_at, "landed_at": fetched_at + timedelta(seconds=self.choice([5, 3600, 3601]))}
+            delay = timedelta(seconds=self.choice([5, 3600, 3601]))
+            times = {"fetched_at": fetched_at, "landed_at": fetched_at + delay}
             endpoint = "retired" if self.random() < 0.02 else endpoint
             rows.append(response(LARGE + self.randrange(2), request_no, endpoint, key, body, page=page, **times))
         return self.with_copies(rows)
@@ -144,8 +145,11 @@ class _Draw(random.Random):
         )
 
     def spotify_request(self) -> tuple:
+        def artist() -> dict:
+            return {"name": self.choice([self.choice(ARTISTS), self.id("Guest ", 400)])}
+
         def credits() -> list:
-            return self.some(lambda: {"name": self.choice([self.choice(ARTISTS), self.id("Guest ", 400)])}, (0, 1, 1, 3))
+            return self.some(artist, (0, 1, 1, 3))
 
         def album() -> dict:
             row = self.album_row()

@@ -43,7 +43,7 @@ def test_a_later_day_puts_late_responses_in_their_place(spark, messy, messy_dir,
     for day in (0, 1, 1):
         delivered = write_tables(tmp_path / f"day{day}", **{name: rows[day::2] for name, rows in landed.items()})
         ingest = Ingest(stored, TableFolder(spark, delivered), output)
-        counts = ingest.deezer_charts() | ingest.spotify_albums() | ingest.run(["youtube"])
+        counts = ingest.run(["deezer_charts", "spotify_search", "youtube_search", "youtube_videos"])
         stored = output
     for table, statement in {
         "deezer_charts": "deezer_charts_ingest",
@@ -95,6 +95,14 @@ def test_warehouse_load_replaces_tables_whole(spark, messy, output):
     assert counts["spotify_tracks"] == messy.read("spotify_tracks").count()
 
 
+def test_warehouse_load_leaves_a_managed_table_of_the_same_name_alone(spark, output):
+    spark.sql("CREATE DATABASE shared")
+    spark.range(3).write.saveAsTable("shared.deezer_charts")
+    with pytest.raises(StepFailedError, match="deezer_charts"):
+        warehouse.load_warehouse(lambda _: spark.range(2), output, "shared")
+    assert spark.table("shared.deezer_charts").count() == 3
+
+
 def test_warehouse_load_stops_at_the_first_missing_file(spark, messy, tmp_path, output):
     raw = TableFolder(spark, str(tmp_path / "raw"))
     raw.replace("deezer_charts", messy.read("deezer_charts"))

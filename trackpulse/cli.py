@@ -17,7 +17,6 @@ from trackpulse.queries.registry import all_queries
 from trackpulse.session import build_session
 from trackpulse.sources.jdbc import Database
 from trackpulse.sources.raw import read_raw_whole
-from trackpulse.sources.responses import PLATFORMS
 from trackpulse.sources.tables import TableFolder
 from trackpulse.streaming import aggregates, raw_tables
 
@@ -65,7 +64,7 @@ def run_daily(spark: SparkSession, options: Options) -> dict:
 
 def run_ingest(spark: SparkSession, options: Options) -> dict:
     """Merge landed responses into the raw tables."""
-    return ingest.Ingest(options.stored, options.landing, options.output).run(options.platforms)
+    return ingest.Ingest(options.stored, options.landing, options.output).run(options.tables)
 
 
 def run_clean(spark: SparkSession, options: Options) -> dict:
@@ -171,7 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--keep-history", action="store_true", help="also store the day's silver snapshot")
 
     option = command("ingest", run_ingest, "landing", "stored", "output")
-    option("--platforms", nargs="+", choices=PLATFORMS, default=PLATFORMS)
+    option("--tables", nargs="+", choices=ingest.MERGED_TABLES, default=ingest.MERGED_TABLES)
 
     command("clean", run_clean, "raw", "output")
 

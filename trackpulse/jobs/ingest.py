@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from trackpulse.jobs.steps import run_together, step
 from trackpulse.plans import deezer, spotify, youtube
 from trackpulse.sources.raw import read_raw, read_raw_with_origin
-from trackpulse.sources.responses import PLATFORMS, read_responses
+from trackpulse.sources.responses import read_responses
+from trackpulse.sources.schemas import RAW_TABLES
 from trackpulse.sources.search_cache import SEARCH_CACHE, write_by_genre
 from trackpulse.sources.tables import TableFolder
 
 CLEAN_VIDEOS = "youtube_videos_clean"
 VIDEO_GENRES = "youtube_search"
+MERGED_TABLES = tuple(name for name in RAW_TABLES if name != SEARCH_CACHE)
 
 RowCounts = dict[str, int]
 
@@ -27,6 +29,9 @@ class Ingest:
     ``stored`` and ``output`` may be the same folder, which is how one day builds on the last. A stored table
     that does not exist counts as empty, and a merge without rows writes nothing. Merged rows keep their
     ``origin``, so a response that lands on a later day still takes its proper place.
+
+    Lists pair with their details only within ``landing``, so keep a run's responses there until all of them
+    have landed. A row that one day has merged can be superseded on the next, but is never withdrawn.
     """
 
     stored: TableFolder
@@ -71,15 +76,20 @@ class Ingest:
             genres = youtube.resolve_video_genre(read_raw(self.output, SEARCH_CACHE, missing_ok=True))
             return {SEARCH_CACHE: cached, VIDEO_GENRES: self.output.replace(VIDEO_GENRES, genres, skip_empty=True)}
 
-    def run(self, platforms: Collection[str] = PLATFORMS) -> RowCounts:
-        """Run all merges of the given platforms."""
-        by_platform = {
-            "deezer": {"deezer_albums": self.deezer_albums, "deezer_genres": self.deezer_genres},
-            "spotify": {"spotify_search": self.spotify_albums, "spotify_tracks": self.spotify_tracks},
-            "youtube": {VIDEO_GENRES: self.youtube_search, "youtube_videos": self.youtube_videos},
+    def run(self, tables: Collection[str] = MERGED_TABLES) -> RowCounts:
+        """Merge the given tables side by side."""
+        merges = {
+            "deezer_charts": self.deezer_charts,
+            "deezer_genres": self.deezer_genres,
+            "deezer_albums": self.deezer_albums,
+            "spotify_search": self.spotify_albums,
+            "spotify_tracks": self.spotify_tracks,
+            VIDEO_GENRES: self.youtube_search,
+            "youtube_videos": self.youtube_videos,
         }
-        merges = {table: merge for platform in platforms for table, merge in by_platform[platform].items()}
-        results = run_together(self.output.spark, merges, lambda table: merges[table]())
+        # The album merge includes the chart merge.
+        wanted = sorted(set(tables) - ({"deezer_charts"} if "deezer_albums" in tables else set()))
+        results = run_together(self.output.spark, wanted, lambda table: merges[table]())
         return {table: rows for counts in results.values() for table, rows in counts.items()}
 
     def _merge(self, table: str, platform: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> RowCounts:

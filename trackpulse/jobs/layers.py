@@ -26,6 +26,11 @@ def raw_sources(raw: TableFolder, *, missing_ok: bool = False) -> TableReader:
     return partial(source_table, partial(read_raw, raw, missing_ok=missing_ok))
 
 
+def read_layer(tables: TableReader, layer: str) -> dict[str, DataFrame]:
+    """A layer's tables by name, from a folder's ``read``, from ``spark.table`` or from a database."""
+    return {name: tables(name) for name in LAYERS[layer]}
+
+
 def refresh_layers(
     sources: TableReader, models: TableFolder, run_time: datetime, layers: Collection[str] = tuple(LAYERS)
 ) -> dict[str, int]:

@@ -45,4 +45,5 @@ def engagement_forecast(videos_with_genre: DataFrame, dimensions: int = 1 << 16)
         )
         videos = learner.fit(training).transform(videos)
         rate = F.exp(F.least("prediction", F.lit(highest))) - _RATE_OFFSET
-    return videos.select("video_id", "held_out", "engagement_rate", F.greatest(rate, F.lit(0.0)).alias("predicted_rate"))
+    predicted = F.greatest(rate, F.lit(0.0)).alias("predicted_rate")
+    return videos.select("video_id", "held_out", "engagement_rate", predicted)

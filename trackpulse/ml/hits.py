@@ -26,7 +26,7 @@ def song_examples(catalogue: DataFrame, charts: DataFrame, videos: DataFrame) ->
             F.max("release_date").alias("release_date"),
             F.max("popularity").alias("popularity"),
             F.avg("duration_seconds").alias("seconds"),
-            F.min(F.hash("query")).alias("search_term"),
+            F.min("query").alias("search_term"),
         ),
         "songs",
     )
@@ -59,7 +59,10 @@ def song_examples(catalogue: DataFrame, charts: DataFrame, videos: DataFrame) ->
         token("search_term", F.col("search_term")),
     )
     return described.select(
-        *SONG, F.zeroifnull("charted").alias("charted"), is_held_out("track_title").alias("held_out"), features.alias("tokens")
+        *SONG,
+        F.zeroifnull("charted").alias("charted"),
+        is_held_out("track_title").alias("held_out"),
+        features.alias("tokens"),
     )
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.operators.merge import fetched_origin, keep_last, stack
-from trackpulse.operators.skew import lookup_join
+from trackpulse.operators.skew import HotKeys, lookup_join
 from trackpulse.sources.responses import (
     DEEZER_ALBUM_TRACKS,
     DEEZER_ARTIST_TOP,
@@ -91,24 +93,31 @@ def last_top_tracks(top_tracks: DataFrame) -> DataFrame:
     return keep_last(top_tracks, [*RUN_ARTIST, "id"], ["request_no", "pos"])
 
 
-def genre_tracks(listings: DataFrame, top_tracks: DataFrame) -> DataFrame:
+def genre_tracks(listings: DataFrame, top_tracks: DataFrame, top_sources: Sequence[DataFrame] = ()) -> DataFrame:
     """Each run's top tracks of listed artists, under the genre that listed the artist last.
 
     Both sides are reduced first, so copies and repeated listings cannot multiply in the join.
+    ``top_sources`` stand in for ``top_tracks`` in finding hot keys.
     """
-    return last_top_tracks(top_tracks).join(last_listings(listings), RUN_ARTIST)
+    hot = HotKeys.find(RUN_ARTIST, top_sources or [top_tracks])
+    return hot.lookup(last_top_tracks(top_tracks), last_listings(listings), "inner", ["id"])
+
+
+def flatten_genre_tracks(responses: DataFrame) -> DataFrame:
+    """``genre_tracks`` of landed responses. Hot keys are found from the requests, without parsing a body."""
+    requests = responses.select("run_id", F.col("request_key").alias("artist_id"))
+    return genre_tracks(genre_listings(responses), artist_top_tracks(responses), [requests])
 
 
-def incoming_genre_tracks(listings: DataFrame, top_tracks: DataFrame) -> DataFrame:
+def incoming_genre_tracks(tracks: DataFrame) -> DataFrame:
     """Genre tracks as rows to merge."""
     origin = fetched_origin("run_id", "genre_request_no", "artist_pos", "request_no", "pos")
-    return genre_tracks(listings, top_tracks).select(*RAW_TABLES["deezer_genres"].names, origin)
+    return tracks.select(*RAW_TABLES["deezer_genres"].names, origin)
 
 
 def merge_genres(stored: DataFrame, responses: DataFrame) -> DataFrame:
     """The top tracks of every artist listed under a genre, with their latest values and genre."""
-    incoming = incoming_genre_tracks(genre_listings(responses), artist_top_tracks(responses))
-    return latest_tracks(stack(stored, incoming))
+    return latest_tracks(stack(stored, incoming_genre_tracks(flatten_genre_tracks(responses))))
 
 
 def _tracks(responses: DataFrame, endpoint: Endpoint, *context: Column) -> DataFrame:

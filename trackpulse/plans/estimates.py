@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trackpulse.operators.sampling import sample_per_group
 from trackpulse.plans.video_insights import video_tags
+from trackpulse.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six deviations away.
 _HLL_REGISTER_BITS = 14
@@ -55,20 +56,19 @@ def approx_frequent_tags(videos: DataFrame, min_share: float = 0.002) -> DataFra
     """
     reported = math.ceil(8 / min_share)
     sketch = F.call_function("approx_top_k", "tag", F.lit(reported), F.lit(4 * reported))
-    shards = (
+    shards = materialize(
         video_tags(videos)
         .select("tag", (F.spark_partition_id() % _SKETCH_SHARDS).alias("shard"))
         .groupBy("shard")
-        .agg(sketch.alias("top"), F.count("*").alias("pairs"))
+        .agg(sketch.alias("top"), F.count("*").alias("pairs")),
+        "sketches",
     )
-    # At most ``reported`` tags from each of the shards.
-    merged = shards.agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("pairs").alias("total_pairs"))
     return (
-        merged.select("total_pairs", F.inline("top"))
-        .groupBy(F.col("item").alias("tag"), "total_pairs")
+        shards.select(F.inline("top"))
+        .groupBy(F.col("item").alias("tag"))
         .agg(F.sum("count").alias("approx_videos"))
+        .withColumn("total_pairs", shards.agg(F.sum("pairs")).scalar())
         .where(F.col("approx_videos") >= 0.75 * min_share * F.col("total_pairs"))
-        .select("tag", "approx_videos", "total_pairs")
     )
 
 

@@ -32,4 +32,13 @@ def album_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of failed, late and repeated responses per platform and endpoint."""
-    return quality.response_health({platform: responses(spark, data_dir, platform) for platform in PLATFORMS})
+    return quality.response_health(_all_responses(spark, data_dir))
+
+
+def unrecovered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that no retry in their run made good, as a work list for fetching again."""
+    return quality.unrecovered_requests(_all_responses(spark, data_dir))
+
+
+def _all_responses(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {platform: responses(spark, data_dir, platform) for platform in PLATFORMS}

@@ -75,8 +75,7 @@ def flatten_chart_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_genre_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's top tracks of listed artists, under the genre that listed the artist last."""
-    landed = responses(spark, data_dir, "deezer")
-    tracks = deezer.genre_tracks(deezer.genre_listings(landed), deezer.artist_top_tracks(landed))
+    tracks = deezer.flatten_genre_tracks(responses(spark, data_dir, "deezer"))
     return tracks.select(*deezer.RUN_ARTIST, *RAW_TABLES["deezer_genres"].names)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from contextlib import nullcontext
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from trackpulse.functions.temporal import run_date
 from trackpulse.jobs import daily, layers, warehouse
 from trackpulse.jobs.history import SilverHistory
-from trackpulse.jobs.ingest import Ingest
+from trackpulse.jobs.ingest import MERGED_TABLES, Ingest
+from trackpulse.jobs.steps import run_together
 from trackpulse.operators.merge import stack
 from trackpulse.plans import gold, quality, silver
 from trackpulse.plans.bronze import SOURCE_TABLES, Bronze, bronze_table
@@ -120,9 +121,8 @@ def refresh_layers(
     models = output_folder(spark, output_dir)
     layers.refresh_layers(layers.raw_sources(TableFolder(spark, data_dir)), models, run_time, selected_layers)
     counts = [
-        quality.row_counts({name: models.read(name) for name in tables}).withColumn("layer", F.lit(layer))
-        for layer, tables in layers.LAYERS.items()
-        if layer in selected_layers
+        quality.row_counts(layers.read_layer(models.read, layer)).withColumn("layer", F.lit(layer))
+        for layer in selected_layers
     ]
     return stack(*counts).select("table_name", "layer", "row_count")
 
@@ -146,10 +146,17 @@ def genre_trends_history(
     """Genre trends over two stored silver snapshots: before and after the landed responses are merged."""
     data, output = TableFolder(spark, data_dir), output_folder(spark, output_dir)
     history, merged = SilverHistory(output.child(daily.HISTORY)), output.child(daily.RAW)
-    Ingest(data, data, merged).run()
-    for raw, run_time in ((data, stored_run_time), (merged, merged_run_time)):
-        bronze = Bronze.computed(layers.raw_sources(raw, missing_ok=True), run_time)
-        history.store(silver.tracks_silver(bronze, run_date(run_time)), run_date(run_time))
+    Ingest(data, data, merged).run([name for name in MERGED_TABLES if name != "deezer_albums"])
+    snapshots = {
+        str(run_date(stored_run_time)): layers.raw_sources(data),
+        str(run_date(merged_run_time)): layers.raw_sources(merged, missing_ok=True),
+    }
+
+    def store_snapshot(name: str) -> int:
+        day = date.fromisoformat(name)
+        return history.store(silver.tracks_silver(Bronze.computed(snapshots[name]), day), day)
+
+    run_together(spark, snapshots, store_snapshot)
     return gold.latest_months_first(gold.genre_trends(history.read()))
 
 

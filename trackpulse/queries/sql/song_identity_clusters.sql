@@ -1,5 +1,6 @@
 WITH RECURSIVE names AS (
-    SELECT DISTINCT record_key, nullif(trim(track_title, ' '), '') AS title, nullif(trim(artist_name, ' '), '') AS artist
+    SELECT DISTINCT
+        record_key, nullif(trim(track_title, ' '), '') AS title, nullif(trim(artist_name, ' '), '') AS artist
     FROM (
         SELECT 'spotify:' || track_id AS record_key, track_title, artist_name FROM {{spotify_tracks_bronze}}
         UNION ALL SELECT 'deezer:' || deezer_chart_id, track_title, artist_name FROM {{deezer_charts_bronze}}

@@ -5,7 +5,8 @@ SELECT
     sum(views)::BIGINT AS total_views,
     avg(engagement_rate) AS avg_engagement
 FROM (
-    SELECT DISTINCT video_id, channel_id, views, engagement_rate, trim(lower(unnest(string_split(tags, ','))), ' ') AS tag
+    SELECT DISTINCT
+        video_id, channel_id, views, engagement_rate, trim(lower(unnest(string_split(tags, ','))), ' ') AS tag
     FROM {{youtube_clean_bronze}}
 )
 WHERE tag <> ''

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackpulse.sources.filesystem import FileSystem
+from trackpulse.sources.filesystem import FileSystem, OwnFolder
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -29,8 +31,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under the checkpoint root that is removed when the application ends."""
-    root = checkpoint_root(spark)
-    folder = FileSystem(spark, root).new_folder(root, f"trackpulse-{label}")
+    folder = _new_folder(spark, label)
     folder.remove_at_exit()
     return folder.path
 
@@ -40,7 +41,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     Unlike ``checkpoint()``, a Parquet copy lets later steps prune columns and know its size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    return _stored_copy(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A ``materialize`` whose tables are removed at the end of the block, for applications that never end."""
+    folder = _new_folder(spark, "batch")
+    try:
+        yield lambda rows, name: _stored_copy(rows, f"{folder.path}/{name}")
+    finally:
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    root = checkpoint_root(spark)
+    return FileSystem(spark, root).new_folder(root, f"trackpulse-{label}")
+
+
+def _stored_copy(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

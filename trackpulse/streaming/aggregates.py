@@ -20,7 +20,7 @@ from trackpulse.session import session_settings
 from trackpulse.sources.raw import read_raw, read_raw_with_origin
 from trackpulse.sources.responses import RESPONSE_ID, YOUTUBE_VIDEOS, successful
 from trackpulse.sources.schemas import RESPONSES
-from trackpulse.sources.scratch import materialize
+from trackpulse.sources.scratch import runs_on_one_machine, short_lived_tables
 from trackpulse.sources.tables import TableFolder, empty_table
 from trackpulse.streaming.base import ResponseStream
 from trackpulse.streaming.live_table import VERSIONS_KEPT, LiveTable
@@ -76,7 +76,11 @@ class DailyEngagementStream(ResponseStream):
 
     def start(self, landing_path: str, files_per_batch: int = 1000, every: str | None = None) -> StreamingQuery:
         """Seen response ids never expire, so unless the session names a state store they go to RocksDB."""
-        with session_settings(self.spark, {_STATE_STORE: self.spark.conf.get(_STATE_STORE, _ROCKSDB)}):
+        defaults = {_STATE_STORE: _ROCKSDB}
+        if runs_on_one_machine(self.spark):
+            # Every partition opens its own stores, and those are never coalesced.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, {key: self.spark.conf.get(key, value) for key, value in defaults.items()}):
             return super().start(landing_path, files_per_batch, every)
 
     def apply(self, batch: DataFrame) -> None:
@@ -111,23 +115,15 @@ class ArtistPerformanceStream(ResponseStream):
         self.artists.create(lambda: self._performance(self.state.read("tracks"), self.videos.read()))
 
     def apply(self, batch: DataFrame) -> None:
-        fetched = materialize(matchable_videos(youtube.latest_videos(youtube.incoming_videos(batch))), "fetched")
-        versions = stack(self.videos.unmerged(), fetched)
-        changed = _having(versions, "video_id", fetched, "video_id")
-
-        tracks = self.state.read("tracks")
-        by_title = _having(tracks, "track_title", changed, "video_title").select("artist_name")
-        by_channel = changed.select(F.col("channel_title").alias("artist_name"))
-        affected = materialize(_having(tracks, "artist_name", stack(by_title, by_channel), "artist_name"), "tracks")
-
-        candidates = stack(
-            _having(versions, "video_title", affected, "track_title"),
-            _having(versions, "channel_title", affected, "artist_name"),
-        )
-        videos = materialize(youtube.latest_videos(_having(versions, "video_id", candidates, "video_id")), "videos")
-        # Artists go first: adding the videos may discard the old versions that say whom a replay must revisit.
-        self.artists.add(self._performance(affected, videos))
-        self.videos.add(fetched)
+        with short_lived_tables(self.spark) as store:
+            fetched = store(matchable_videos(youtube.incoming_videos(batch)), "fetched")
+            versions = stack(self.videos.unmerged(), fetched)
+            changed = store(_having(versions, "video_id", fetched, "video_id"), "changed")
+            tracks = store(_tracks_of_affected_artists(self.state.read("tracks"), changed), "tracks")
+            videos = store(_current_candidates(versions, tracks), "videos")
+            # Artists go first: adding the videos may discard the old versions that a replay would need.
+            self.artists.add(self._performance(tracks, videos))
+            self.videos.add(fetched)
 
     def table(self) -> DataFrame:
         return self.artists.read().drop("revision")
@@ -145,6 +141,22 @@ class ArtistPerformanceStream(ResponseStream):
         )
 
 
+def _tracks_of_affected_artists(tracks: DataFrame, changed: DataFrame) -> DataFrame:
+    """All tracks of the artists who have the title or the channel of one of the changed videos."""
+    by_title = _having(tracks, "track_title", changed, "video_title").select("artist_name")
+    by_channel = changed.select(F.col("channel_title").alias("artist_name"))
+    return _having(tracks, "artist_name", stack(by_title, by_channel), "artist_name")
+
+
+def _current_candidates(versions: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The latest version of each video that, in any version, has the title or the artist of one of the tracks."""
+    candidates = stack(
+        _having(versions, "video_title", tracks, "track_title"),
+        _having(versions, "channel_title", tracks, "artist_name"),
+    )
+    return youtube.latest_videos(_having(versions, "video_id", candidates, "video_id"))
+
+
 def _having(rows: DataFrame, column: str, others: DataFrame, other_column: str) -> DataFrame:
     """The rows whose ``column`` holds a value of ``other_column``."""
     return lookup_join(rows, others.select(F.col(other_column).alias(column)).distinct(), [column], "semi")

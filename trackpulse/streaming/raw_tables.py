@@ -81,7 +81,8 @@ class GenreTrackStream(_KeyedStream):
 
     def apply(self, batch: DataFrame) -> None:
         arrivals = {self.listings: deezer.genre_listings(batch), self.top_tracks: deezer.artist_top_tracks(batch)}
-        self.rows.add(deezer.incoming_genre_tracks(*_record_and_recall(arrivals, deezer.RUN_ARTIST)))
+        tracks = deezer.genre_tracks(*_record_and_recall(arrivals, deezer.RUN_ARTIST))
+        self.rows.add(deezer.incoming_genre_tracks(tracks))
 
 
 class AlbumTrackStream(_KeyedStream):
