@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.messy_data import messy_tables
-from tests.support import write_tables
-from trackpulse.operators.skew import MIN_INPUT_BYTES, ROWS_PER_TASK
+from tests.support import FORCED_SALTING, write_tables
 from trackpulse.session import build_session, session_settings
 from trackpulse.sources.tables import TableFolder
 
@@ -56,7 +55,5 @@ def output(spark: SparkSession, tmp_path: Path) -> TableFolder:
 
 @pytest.fixture
 def salting(spark: SparkSession) -> Iterator[None]:
-    """Treat a few rows as a hot key, so that small tables take the code path of huge ones."""
-    settings = {ROWS_PER_TASK: "4", MIN_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, FORCED_SALTING):
         yield

@@ -14,10 +14,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from trackpulse.operators.skew import MIN_INPUT_BYTES, ROWS_PER_TASK
 from trackpulse.queries.sql import equivalent_sql
 from trackpulse.sources.responses import PLATFORMS
 from trackpulse.sources.schemas import ORDERED_TABLES, RAW_TABLES, RESPONSES, SEQ, extended
 
+# Treat a few rows as a hot key and broadcast nothing, so that small tables take the code path of huge ones.
+FORCED_SALTING = {ROWS_PER_TASK: "4", MIN_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 INPUT_SCHEMAS = {
     **{name: extended(RAW_TABLES[name], SEQ) for name in ORDERED_TABLES},
     **{name: RAW_TABLES[name] for name in ("youtube_search_cache", "youtube_videos")},

@@ -149,12 +149,15 @@ def test_most_similar_equals_scoring_all_pairs(spark, salting):
     for node in traits:
         scores = {o: sum(weights[t] for t in traits[node] & traits[o]) + 2.0 * ((node, o) in links) for o in traits}
         ranked = sorted((-score, -standing[o], o) for o, score in scores.items() if o != node and score)
-        expected += [(node, place, o, -score) for place, (score, _, o) in enumerate(ranked[:3], start=1)]
+        expected += [
+            (node, place, other, -score, sorted(traits[node] & traits[other]))
+            for place, (score, _, other) in enumerate(ranked[:3], start=1)
+        ]
 
     profiles = spark.createDataFrame(
         [(node, [(t, weights[t]) for t in sorted(traits[node])], standing[node]) for node in traits],
         "node int, traits array<struct<name: string, weight: double>>, standing int",
     )
     bonuses = spark.createDataFrame([(*link, 2.0) for link in links], "node int, neighbour int, bonus double")
-    result = most_similar(profiles, bonuses, 3).select("node", "position", "neighbour", "similarity")
+    result = most_similar(profiles, bonuses, 3).select("node", "position", "neighbour", "similarity", "shared.name")
     assert_same_rows(result, expected)

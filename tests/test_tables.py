@@ -1,6 +1,7 @@
 """Stored tables, scratch space and CSV files."""
 
 import csv
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -124,6 +125,14 @@ def test_csv_is_readable_by_other_tools_and_round_trips(spark, output):
     assert_same_rows(read_elsewhere, [(a, b or "") for a, b in rows])
 
 
+def test_csv_round_trips_any_mix_of_special_characters(spark, output):
+    draw = random.Random(0)
+    characters = 'a ,"\'\\#\t\r\n\0\x1f\ufeff\u2028'
+    rows = [tuple("".join(draw.choices(characters, k=draw.randrange(5))) or None for _ in "ab") for _ in range(5000)]
+    export_csv(spark.createDataFrame(rows, "a string, b string"), output, "t")
+    assert_same_rows(read_csv_export(output, "t"), rows)
+
+
 def test_a_csv_export_replaces_the_last_unless_it_is_empty(spark, output):
     for size in (5, 2, 0):
         export_csv(spark.range(size), output, "t")

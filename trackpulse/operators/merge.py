@@ -1,9 +1,7 @@
 """Keyed merges and unions.
 
-Rows of a distributed table have no order, so each row carries an ``origin``: an array of numbers that sorts
-the way the rows were produced. Stored rows come first, then fetched rows by run, request and list position.
-Keeping the first or last origin per key gives the same table however often, in whatever order and in
-whatever batches the rows arrive.
+Keeping the first or last ``origin`` (see ``trackpulse.functions.origin``) per key gives the same table however
+often, in whatever order and in whatever batches the rows arrive.
 """
 
 from __future__ import annotations
@@ -15,16 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def stored_origin(seq: Column) -> Column:
-    """The origin of a row that was in the table before any merge."""
-    return F.array(F.lit(0), F.coalesce(seq, F.lit(0))).cast("array<bigint>")
-
-
-def fetched_origin(*positions: Column | str) -> Column:
-    """The origin of a fetched row, from its positions, most significant first."""
-    return F.array(F.lit(1), *positions).cast("array<bigint>").alias("origin")
-
-
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, aligned by column name. A column that a table lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

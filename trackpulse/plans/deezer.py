@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackpulse.operators.merge import fetched_origin, keep_last, stack
+from trackpulse.functions.origin import fetched_origin
+from trackpulse.operators.merge import keep_last, stack
 from trackpulse.operators.skew import HotKeys, lookup_join
 from trackpulse.sources.responses import (
     DEEZER_ALBUM_TRACKS,

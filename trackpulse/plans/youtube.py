@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.functions.metrics import counter, engagement_rate
+from trackpulse.functions.origin import fetched_origin
 from trackpulse.functions.temporal import iso_duration_seconds, parse_instant
 from trackpulse.functions.text import clean_text, join_tags
 from trackpulse.genres import SEARCH_GENRES
-from trackpulse.operators.merge import fetched_origin, keep_last, stack
+from trackpulse.operators.merge import keep_last, stack
 from trackpulse.operators.ordering import number_rows
 from trackpulse.sources.responses import RESPONSE_ID, YOUTUBE_SEARCH, YOUTUBE_VIDEOS, list_items, without_copies
 from trackpulse.sources.schemas import RAW_TABLES

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackpulse.operators.merge import stored_origin
+from trackpulse.functions.origin import stored_origin
 from trackpulse.sources.schemas import ORIGIN, RAW_TABLES, SEQ, check_raw_schema, extended
 from trackpulse.sources.tables import TableFolder
 

@@ -32,7 +32,7 @@ def extended(schema: StructType, *fields: StructField) -> StructType:
 
 # A row's place in a collected table: a higher value was written later.
 SEQ = StructField("seq", _LONG)
-# Where a merged row came from; see ``trackpulse.operators.merge``.
+# Where a merged row came from; see ``trackpulse.functions.origin``.
 ORIGIN = StructField("origin", ArrayType(_LONG))
 
 _DEEZER_TRACKS = _columns(id=_LONG, title=_TEXT, artist=_TEXT, album=_TEXT, link=_TEXT, duration=_LONG)

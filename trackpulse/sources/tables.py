@@ -17,6 +17,7 @@ import logging
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trackpulse.operators.merge import stack
 from trackpulse.sources.filesystem import FileSystem, OwnFolder
 
 log = logging.getLogger(__name__)
@@ -177,7 +177,7 @@ class TableFolder:
     def _scan(self, paths: list[str], schema: StructType | None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         # One scan per folder, since a scan over several cannot discover partitions inside them.
-        return stack(*[reader.parquet(path) for path in paths])
+        return reduce(lambda a, b: a.unionByName(b), map(reader.parquet, paths))
 
     def _paths(self, name: str, version: Version | None) -> list[str]:
         if version:
