@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, executed_plan, rows_of
 from trackpulse.operators.skew import ROWS_PER_TASK, HotKeys, lookup_join
 from trackpulse.session import session_settings
 
@@ -46,6 +46,14 @@ def test_small_files_are_not_searched_for_hot_keys(spark, sample_dir):
         assert HotKeys.find(["artist"], [tracks], [tracks]).grid is None
 
 
+def test_a_side_small_enough_to_broadcast_is_not_copied(spark, salting):
+    skewed, small = spark.range(5000).select(F.least("id", F.lit(3)).alias("id")), spark.range(10)
+    hot = HotKeys.find(["id"], [skewed], [small])
+    assert "explode" in executed_plan(hot.join(skewed, small, "left"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert "explode" not in executed_plan(hot.join(skewed, small, "left"))
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 @pytest.mark.parametrize("hot_side", ["left", "right"])
 def test_exact_copies_holding_a_third_of_the_rows_are_spread(spark, salting, hot_key, hot_side):

@@ -1,5 +1,6 @@
 """Streams end in their batch job's table under any arrival order, repeated deliveries and restarts."""
 
+import os
 from functools import partial
 
 import pytest
@@ -102,6 +103,28 @@ def test_a_late_page_withdraws_tracks_and_uncovers_those_they_had_beaten(spark,
     assert_same_rows(tracks(deployment.after(page(2, "a", 0, ["y"]))), [("y", "A"), ("shared", "B")])
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
+    def chart(track_id):
+        return response(track_id, 0, "chart", None, {"tracks": {"data": [{"id": track_id}]}})
+
+    deployment = Deployment(spark, tmp_path, raw_tables.ChartStream)
+    deployment.after(chart(2))
+    deployment.land(chart(1))
+    os.utime(deployment.landing / "2.parquet", (1e9, 1e9))
+    deployment.run()
+    assert_same_rows(deployment.open().table().select("id"), [(1,), (2,)])
+
+
+def test_an_archive_of_many_files_is_replayed_in_place(spark, tmp_path, messy_dir, output):
+    landed = messy_tables(seed=1)["deezer_responses"]
+    for number in range(4):
+        write_rows(tmp_path / "deezer_responses.parquet" / f"{number}.parquet", "deezer_responses", landed[number::4])
+    stream = raw_tables.ChartStream(TableFolder(spark, messy_dir), output)
+    stream.backfill(TableFolder(spark, str(tmp_path)), batches=2)
+    assert len(stream.state.current("rows").parts) == 3
+    assert_matches_sql(stream.table().drop("origin"), messy_dir, "deezer_charts_ingest")
+
+
 def test_a_batch_with_nothing_for_the_stream_changes_nothing(spark, tmp_path):
     deployment = Deployment(spark, tmp_path, raw_tables.GenreTrackStream, deezer_genres=[{"id": 1}])
     assert_same_rows(deployment.after(response(1, 1, "chart", None, None)).select("id"), [(1,)])

@@ -45,7 +45,8 @@ def clean_text(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The maximal runs of Unicode letters and numbers in a text, in order."""
-    return F.array_remove(F.split(text, r"[\P{L}&&\P{N}]+"), "")
+    # Splitting on the pattern itself would compile it anew for every row.
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\P{L}&&\P{N}&&[^ ]]", " "), " "), "")
 
 
 def spelling_key(name: Column | str) -> Column:

@@ -20,13 +20,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.operators.merge import stack
+from trackpulse.sources.scratch import materialize
 
 ROWS_PER_TASK = "spark.trackpulse.skew.rowsPerTask"
 MIN_INPUT_BYTES = "spark.trackpulse.skew.minInputBytes"
@@ -42,6 +43,32 @@ _SAMPLED_ROWS_PER_TASK = 1_000
 _CELL = ["_left_group", "_right_group"]
 
 
+class KeySample:
+    """A sample of a table's key columns, from which hot keys are estimated. It never feeds a result.
+
+    A ``shared`` sample is stored on first use, so that several joins cost one scan of the table.
+    """
+
+    def __init__(self, table: DataFrame, columns: Sequence[str], *, shared: bool = False) -> None:
+        self.spark = table.sparkSession
+        self._table, self._columns, self._shared = table, columns, shared
+
+    @cached_property
+    def input_bytes(self) -> int:
+        """The size of the sources that the table is computed from. One of unknown size counts as huge."""
+        sources = self._table._jdf.queryExecution().analyzed().collectLeaves()
+        return sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        sample = self._table.sample(_sample_fraction(self.spark), seed=0).select(*self._columns)
+        return materialize(sample, "key-sample") if self._shared else sample
+
+
+# Whatever supplies the keys of one side of a join.
+KeySources = Sequence[DataFrame | KeySample]
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of ``keys`` that need salting. ``grid`` says into how many groups; None if none is hot."""
@@ -50,16 +77,21 @@ class HotKeys:
     grid: DataFrame | None
 
     @classmethod
-    def find(cls, keys: Sequence[str], left: Sequence[DataFrame], right: Sequence[DataFrame] = ()) -> HotKeys:
-        """Estimate the work of each key from the frames that supply the keys of each side.
+    def find(cls, keys: Sequence[str], left: KeySources, right: KeySources = ()) -> HotKeys:
+        """Estimate the work of each key from the tables that supply the keys of each side.
 
         These can be the side itself or, to avoid computing it twice, the tables it is built from. For the
         right of a left join and for both sides of a full join they must not have keys that the side lacks.
         """
-        keys, spark = list(keys), left[0].sparkSession
-        if sum(map(_input_bytes, [*left, *right])) < _setting(spark, MIN_INPUT_BYTES):
+        keys = list(keys)
+        left_samples, right_samples = (
+            [source if isinstance(source, KeySample) else KeySample(source, keys) for source in side]
+            for side in (left, right)
+        )
+        spark = left_samples[0].spark
+        if sum(sample.input_bytes for sample in left_samples + right_samples) < _setting(spark, MIN_INPUT_BYTES):
             return cls(keys, None)
-        grid = _plan_grid(keys, left, right)
+        grid = _plan_grid(keys, left_samples, right_samples)
         found = grid.toArrow()
         return cls(keys, spark.createDataFrame(found, grid.schema) if found.num_rows else None)
 
@@ -70,7 +102,7 @@ class HotKeys:
         """
         if how not in ("inner", "left", "full"):
             raise ValueError(f"unsupported join type: {how}")
-        if self.grid is None:
+        if self.grid is None or _is_broadcast_join(left, right, how):
             return left.join(right, self.keys, how)
         if how == "inner":
             return self._join_cells(left, right, how, deal_by).drop(*_CELL)
@@ -85,7 +117,7 @@ class HotKeys:
 
     def lookup(self, left: DataFrame, right: DataFrame, how: str, deal_by: Sequence[str] = ()) -> DataFrame:
         """An inner, left, semi or anti join to a side with few rows per key. Only the left is dealt."""
-        if self.grid is None:
+        if self.grid is None or _is_broadcast_join(left, right, how):
             return left.join(right, self.keys, how)
         left_only = HotKeys(self.keys, self.grid.withColumn("_right_groups", F.lit(1)))
         return left_only._join_cells(left, right, how, deal_by).drop(*_CELL)
@@ -114,36 +146,37 @@ def lookup_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, deal_by: Sequence[str] = ()
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join from a side with hot keys to one with few rows per key."""
-    if _will_be_broadcast(right):
+    if _is_broadcast_join(left, right, how):
         return left.join(right, list(keys), how)
     return HotKeys.find(keys, [left]).lookup(left, right, how, deal_by)
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the sources that ``rows`` is computed from. A source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
+def _is_broadcast_join(left: DataFrame, right: DataFrame, how: str) -> bool:
+    """Whether a side is under Spark's own broadcast limit.
 
-
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark knows ``rows`` to be under its own broadcast limit, so that the other side stays put."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    The other side then stays where it is, and copies made for salting would only inflate the broadcast.
+    """
+    limit = left.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    sides = {"inner": [right, left], "full": []}.get(how, [right])
+    return any(int(str(side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit for side in sides)
 
 
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _plan_grid(keys: list[str], left: Sequence[DataFrame], right: Sequence[DataFrame]) -> DataFrame:
-    spark = left[0].sparkSession
-    rows_per_task = _setting(spark, ROWS_PER_TASK)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
+def _sample_fraction(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLED_ROWS_PER_TASK / _setting(spark, ROWS_PER_TASK))
+
+
+def _plan_grid(keys: list[str], left: list[KeySample], right: list[KeySample]) -> DataFrame:
+    spark = left[0].spark
+    rows_per_task, fraction = _setting(spark, ROWS_PER_TASK), _sample_fraction(spark)
     # Cells are hashed to partitions, so it takes several per partition to fill them evenly.
     max_cells = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def sampled_keys(frames: Sequence[DataFrame], is_left: bool) -> list[DataFrame]:
-        return [rows.sample(fraction, seed=0).select(*keys, F.lit(is_left).alias("is_left")) for rows in frames]
+    def sampled_keys(samples: list[KeySample], is_left: bool) -> list[DataFrame]:
+        return [sample.rows.select(*keys, F.lit(is_left).alias("is_left")) for sample in samples]
 
     def estimated_rows(is_side: Column) -> Column:
         # One sighting says only that the key exists.

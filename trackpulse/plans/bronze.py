@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trackpulse.functions.temporal import as_utc, millis_to_seconds, parse_release_date, utc_wall_time
 from trackpulse.functions.text import normalize_name
+from trackpulse.operators.skew import KeySample
 from trackpulse.plans.youtube import clean_videos, resolve_video_genre
 
 # Opens a table by name.
@@ -196,6 +197,12 @@ class Bronze:
         """Every video with its ``genre``, null if no search found it. Both sides have one row per video."""
         return self.videos.join(self.video_genres.select("video_id", "genre"), "video_id", "left")
 
+    @cached_property
+    def track_keys(self) -> list[KeySample]:
+        """Samples of the catalogue, chart and genre tracks' names, for every join on them to find its hot keys."""
+        names = ["track_title", "artist_name", "album_name"]
+        return [KeySample(tracks, names, shared=True) for tracks in (self.catalogue, self.charts, self.genre_tracks)]
+
 
 def has_required_columns(raw_table: str) -> Column:
     """Whether a row has all of its table's ``REQUIRED_COLUMNS``. Unlike ``dropna``, this reaches the scan."""

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackpulse.functions.origin import fetched_origin
 from trackpulse.operators.merge import keep_last, stack
-from trackpulse.operators.skew import HotKeys, lookup_join
+from trackpulse.operators.skew import HotKeys, KeySources, lookup_join
 from trackpulse.sources.responses import (
     DEEZER_ALBUM_TRACKS,
     DEEZER_ARTIST_TOP,
@@ -94,13 +92,13 @@ def last_top_tracks(top_tracks: DataFrame) -> DataFrame:
     return keep_last(top_tracks, [*RUN_ARTIST, "id"], ["request_no", "pos"])
 
 
-def genre_tracks(listings: DataFrame, top_tracks: DataFrame, top_sources: Sequence[DataFrame] = ()) -> DataFrame:
+def genre_tracks(listings: DataFrame, top_tracks: DataFrame, top_keys: KeySources = ()) -> DataFrame:
     """Each run's top tracks of listed artists, under the genre that listed the artist last.
 
     Both sides are reduced first, so copies and repeated listings cannot multiply in the join.
-    ``top_sources`` stand in for ``top_tracks`` in finding hot keys.
+    ``top_keys`` stand in for ``top_tracks`` in finding hot keys.
     """
-    hot = HotKeys.find(RUN_ARTIST, top_sources or [top_tracks])
+    hot = HotKeys.find(RUN_ARTIST, top_keys or [top_tracks])
     return hot.lookup(last_top_tracks(top_tracks), last_listings(listings), "inner", ["id"])
 
 

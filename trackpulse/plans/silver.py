@@ -6,7 +6,6 @@ averages of the gold layer are taken over those rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from trackpulse.functions.evaluation import computed_once
 from trackpulse.functions.metrics import ViralityRule, trend_score, virality_potential
 from trackpulse.operators.merge import stack
-from trackpulse.operators.skew import HotKeys
+from trackpulse.operators.skew import HotKeys, KeySources
 from trackpulse.plans.bronze import Bronze
 
 # Platforms share no ids, so a song is known by its normalised title and artist.
@@ -56,39 +55,38 @@ def listed_songs(bronze: Bronze) -> DataFrame:
     return _titled(stack(*[tracks.select(SONG) for tracks in platform_tracks(bronze)]))
 
 
-def match_songs(preferred: DataFrame, other: DataFrame, other_sources: Sequence[DataFrame] = ()) -> DataFrame:
-    """Pair tracks of the same song and keep the unpaired of both sides. Nulls in ``preferred`` are filled.
-
-    ``other_sources`` stand in for ``other`` in finding hot keys.
-    """
+def match_songs(preferred: DataFrame, other: DataFrame, hot_songs: HotKeys | None = None) -> DataFrame:
+    """Pair tracks of the same song and keep the unpaired of both sides. Nulls in ``preferred`` are filled."""
     shared = [name for name in other.columns if name in preferred.columns and name not in SONG]
     fallbacks = {name: f"fallback_{name}" for name in shared}
-    hot = HotKeys.find(SONG, [preferred], other_sources or [other])
-    paired = hot.join(preferred, other.withColumnsRenamed(fallbacks), "full", ["album_name"])
+    hot_songs = hot_songs or HotKeys.find(SONG, [preferred], [other])
+    paired = hot_songs.join(preferred, other.withColumnsRenamed(fallbacks), "full", ["album_name"])
     filled = {name: F.coalesce(name, fallback) for name, fallback in fallbacks.items()}
     return paired.withColumns(filled).drop(*fallbacks.values())
 
 
-def attach_album_dates(tracks: DataFrame, albums: DataFrame, track_sources: Sequence[DataFrame] = ()) -> DataFrame:
+def attach_album_dates(tracks: DataFrame, albums: DataFrame, track_keys: KeySources = ()) -> DataFrame:
     """Fill missing release dates from the artist's albums that a search for the track's album name found.
 
-    A track is repeated for each such album. ``track_sources`` stand in for ``tracks`` in finding hot keys.
+    A track is repeated for each such album. ``track_keys`` stand in for ``tracks`` in finding hot keys.
     """
     dates = albums.select(
         F.col("search_query").alias("album_name"), "artist_name", F.col("release_date").alias("album_date")
     )
-    hot = HotKeys.find(["album_name", "artist_name"], track_sources or [tracks], [dates])
+    hot = HotKeys.find(["album_name", "artist_name"], track_keys or [tracks], [dates])
     dated = hot.join(tracks, dates, "left", ["track_title", "album_date"])
     return dated.withColumn("release_date", F.coalesce("release_date", "album_date")).select(tracks.columns)
 
 
 def unified_tracks(bronze: Bronze) -> DataFrame:
     """One track list across the platforms, with fallback release dates and a 0/1 chart flag."""
-    sources = catalogue, charts, genre_tracks = platform_tracks(bronze)
+    catalogue, charts, genre_tracks = platform_tracks(bronze)
+    catalogue_keys, chart_keys, genre_keys = bronze.track_keys
     # The two small tables are paired first, so the catalogue is shuffled by song only once.
-    tracks = match_songs(catalogue, match_songs(_titled(charts), genre_tracks), [charts, genre_tracks])
+    deezer = match_songs(_titled(charts), genre_tracks, HotKeys.find(SONG, [chart_keys], [genre_keys]))
+    tracks = match_songs(catalogue, deezer, HotKeys.find(SONG, [catalogue_keys], [chart_keys, genre_keys]))
     charted = F.coalesce("is_on_deezer_charts", F.lit(0)).alias("is_on_deezer_charts")
-    return attach_album_dates(tracks, bronze.albums, sources).select(*TRACK_COLUMNS, charted)
+    return attach_album_dates(tracks, bronze.albums, bronze.track_keys).select(*TRACK_COLUMNS, charted)
 
 
 def first_matching_release(published_at: Column, slack_days: int = CHANNEL_SLACK_DAYS) -> Column:
@@ -100,13 +98,8 @@ def first_matching_release(published_at: Column, slack_days: int = CHANNEL_SLACK
     return F.date_add(day_before_deadline, 1 - slack_days)
 
 
-def match_videos(
-    tracks: DataFrame,
-    bronze: Bronze,
-    track_sources: Sequence[DataFrame] = (),
-    slack_days: int = CHANNEL_SLACK_DAYS,
-) -> DataFrame:
-    """Pair each track with every video that has its title, or is on its artist's channel in time.
+def match_videos(tracks: DataFrame, bronze: Bronze, slack_days: int = CHANNEL_SLACK_DAYS) -> DataFrame:
+    """Pair each unified track with every video that has its title, or is on its artist's channel in time.
 
     Adds ``video_id``, ``youtube_engagement_rate`` and ``youtube_genre``, null for a track without a video.
 
@@ -116,8 +109,8 @@ def match_videos(
     """
     found = ["video_id", "youtube_engagement_rate", "youtube_genre"]
     as_artist, as_title = F.col("channel_title").alias("artist_name"), F.col("video_title").alias("track_title")
-    hot_artists = HotKeys.find(["artist_name"], track_sources or [tracks], [bronze.videos.select(as_artist)])
-    hot_titles = HotKeys.find(["track_title"], track_sources or [tracks], [bronze.videos.select(as_title)])
+    hot_artists = HotKeys.find(["artist_name"], bronze.track_keys, [bronze.videos.select(as_artist)])
+    hot_titles = HotKeys.find(["track_title"], bronze.track_keys, [bronze.videos.select(as_title)])
 
     first_release = first_matching_release(F.col("published_at"), slack_days)
     videos = bronze.videos_with_genre.withColumnsRenamed(
@@ -142,7 +135,7 @@ def match_videos(
 
 def track_video_matches(bronze: Bronze) -> DataFrame:
     """Every unified track, junk included, with each of its videos or with none."""
-    return match_videos(unified_tracks(bronze), bronze, platform_tracks(bronze))
+    return match_videos(unified_tracks(bronze), bronze)
 
 
 def drop_junk_tracks(tracks: DataFrame, rule: JunkRule = JunkRule()) -> DataFrame:
@@ -177,7 +170,7 @@ def tracks_silver(
 ) -> DataFrame:
     """Every genuine track with each of its videos or with none, scored. Junk goes before it is matched."""
     tracks = drop_junk_tracks(unified_tracks(bronze), junk)
-    return score_matches(match_videos(tracks, bronze, platform_tracks(bronze)), analysis_date, virality)
+    return score_matches(match_videos(tracks, bronze), analysis_date, virality)
 
 
 def _titled(tracks: DataFrame) -> DataFrame:

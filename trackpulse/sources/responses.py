@@ -91,7 +91,9 @@ def read_responses(landing: TableFolder, platform: str) -> DataFrame:
 
 def stream_responses(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """The response files in a landing folder, as a stream."""
-    return spark.readStream.schema(RESPONSES).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # By default Spark ignores a file that is a week older than the newest, but no response is too late.
+    reader = spark.readStream.schema(RESPONSES).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(path)
 
 
 def without_copies(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
