@@ -22,7 +22,7 @@ from trackpulse.plans.bronze import Bronze
 SONG = ["track_title", "artist_name"]
 TRACK_COLUMNS = ["track_id", *SONG, "album_name", "release_date", "duration_seconds"]
 
-# A video on the artist's own channel counts for a track if it is out this many days after the release.
+# A video on the artist's own channel counts for a track if it is out at most this many days after the release.
 CHANNEL_SLACK_DAYS = 7
 
 

@@ -112,7 +112,7 @@ def approx_genre_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and upper percentiles of each genre's engagement, to judge the virality thresholds."""
+    """Estimated median and upper percentiles of each genre's engagement, to check the virality thresholds."""
     return estimates.approx_engagement_quantiles(silver_view(spark, data_dir))
 
 

@@ -129,7 +129,7 @@ class ArtistPerformanceStream(ResponseStream):
         return self.artists.read().drop("revision")
 
     def _performance(self, tracks: DataFrame, videos: DataFrame) -> DataFrame:
-        totals = artist_match_totals(tracks.withColumn("track_rows", F.lit(1)), videos)
+        totals = artist_match_totals(tracks, videos)
         track_counts = tracks.groupBy("artist_name").agg(F.count_distinct("track_id").alias("track_count"))
         silver_rows = F.col("pair_count") + F.col("unmatched_rows")
         return totals.join(track_counts, "artist_name").select(
