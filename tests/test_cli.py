@@ -8,6 +8,7 @@ import pytest
 from tests.messy_data import messy_tables
 from tests.support import assert_matches_sql, write_rows
 from trackpulse.cli import main
+from trackpulse.sources.jdbc import Database, embedded_database
 
 
 @pytest.fixture
@@ -38,7 +39,7 @@ def test_daily_run_and_its_exports(run, messy_dir, tmp_path):
     assert "spotify_tracks" in run(f"audit --raw {tmp_path}/raw --output {tmp_path}/audit")
 
 
-def test_the_daily_stages_one_by_one(run, messy_dir, tmp_path, output):
+def test_the_daily_stages_one_by_one(run, messy_dir, tmp_path, output, spark, monkeypatch):
     raw, warehouse = tmp_path / "raw", tmp_path / "warehouse"
     run(f"ingest --landing {messy_dir} --stored {messy_dir} --output {raw}")
     run(f"clean --raw {raw} --output {raw}")
@@ -47,6 +48,11 @@ def test_the_daily_stages_one_by_one(run, messy_dir, tmp_path, output):
     assert_matches_sql(output.read("artist_performance_gold"), messy_dir, "daily_refresh")
     assert json.loads(run(f"fetch-list --raw {raw} --landing {messy_dir} --output {tmp_path}"))["videos"] > 0
 
+    with embedded_database(spark) as database:
+        monkeypatch.setattr(Database, "postgres", lambda schema: database)
+        run(f"publish-models --models {output.root}")
+        assert_matches_sql(database.read(spark, "artist_performance_gold"), messy_dir, "daily_refresh")
+
 
 def test_stream_and_query(run, messy_dir, tmp_path, output):
     landed = messy_tables(seed=1)["deezer_responses"]

@@ -56,13 +56,20 @@ def test_a_later_day_puts_late_responses_in_their_place(spark, messy, messy_dir,
         assert counts[table] == output.read(table).count()
 
 
-def test_ingest_starts_from_nothing_and_writes_nothing_without_rows(spark, messy, tmp_path, output):
+def test_ingest_starts_from_nothing_and_writes_nothing_without_rows(spark, messy, empty_dir, tmp_path, output):
     nowhere = TableFolder(spark, str(tmp_path / "nowhere"))
-    assert set(Ingest(nowhere, nowhere, output).run().values()) == {0}
+    assert set(Ingest(nowhere, TableFolder(spark, empty_dir), output).run().values()) == {0}
     assert output.names() == []
     assert Ingest(nowhere, messy, output).deezer_charts()["deezer_charts"] > 0
 
 
+def test_a_missing_landing_table_stops_the_ingest(spark, messy, tmp_path, output):
+    with pytest.raises(StepFailedError) as failure:
+        Ingest(messy, TableFolder(spark, str(tmp_path)), output).deezer_charts()
+    assert "deezer_responses" in str(failure.value.__cause__)
+    assert output.names() == []
+
+
 def test_an_unreadable_stored_table_stops_the_ingest(spark, messy, tmp_path, output):
     # Deliberately corrupted for the test.
     (tmp_path / "deezer_charts.parquet").write_text("not a Parquet file")

@@ -158,6 +158,16 @@ def test_the_search_cache_gains_fresh_hits_without_repeats(spark, tmp_path):
     assert_same_rows(read_genre(stream.state, "rock", stream.cache.name), [("y", "rock")])
 
 
+@pytest.mark.parametrize("stream_type", [raw_tables.AlbumTrackStream, raw_tables.VideoGenreStream])
+def test_compacting_between_batches_changes_nothing(spark, messy_dir, output, monkeypatch, stream_type):
+    monkeypatch.setattr(live_table, "MAX_APPENDED_PARTS", 2)
+    monkeypatch.setattr(live_table, "VERSIONS_KEPT", 2)
+    data = TableFolder(spark, messy_dir)
+    stream = stream_type(data, output)
+    stream.backfill(data, batches=5)
+    assert_matches_sql(stream.table().drop("origin"), messy_dir, STATEMENTS[stream_type])
+
+
 def test_compaction_rewrites_the_base_only_when_changes_outweigh_it(spark, output, monkeypatch):
     monkeypatch.setattr(live_table, "MAX_APPENDED_PARTS", 2)
     monkeypatch.setattr(live_table, "VERSIONS_KEPT", 2)

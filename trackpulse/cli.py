@@ -83,6 +83,12 @@ def run_publish(spark: SparkSession, options: Options) -> DataFrame:
     return warehouse.publish_database(spark, warehouse.whole_sources(options.raw), database)
 
 
+def run_publish_models(spark: SparkSession, options: Options) -> DataFrame:
+    """Copy the bronze, silver and gold tables to PostgreSQL, for a dashboard that reads them there."""
+    names = [name for layer in options.layers for name in layers.LAYERS[layer]]
+    return warehouse.publish_database(spark, options.models.read, Database.postgres(schema=options.schema), names)
+
+
 def run_layers(spark: SparkSession, options: Options) -> dict:
     """Rebuild the bronze, silver and gold tables."""
     sources = options.input.read if options.from_warehouse else layers.raw_sources(options.input)
@@ -163,6 +169,8 @@ def build_parser() -> argparse.ArgumentParser:
         "help": "ISO 8601 time, UTC unless it has an offset (default: now)",
     }
     database = {"help": "catalog database in which to name the warehouse tables"}
+    schema = {"help": "existing database schema to publish into"}
+    some_layers = {"nargs": "+", "choices": list(layers.LAYERS), "default": list(layers.LAYERS)}
 
     option = command("daily", run_daily, "landing", "stored", "output")
     option("--run-time", **run_time)
@@ -178,11 +186,15 @@ def build_parser() -> argparse.ArgumentParser:
     option("--database", **database)
 
     option = command("publish", run_publish, "raw")
-    option("--schema", help="existing database schema to publish into")
+    option("--schema", **schema)
+
+    option = command("publish-models", run_publish_models, "models")
+    option("--schema", **schema)
+    option("--layers", **some_layers)
 
     option = command("layers", run_layers, "input", "output")
     option("--run-time", **run_time)
-    option("--layers", nargs="+", choices=list(layers.LAYERS), default=list(layers.LAYERS))
+    option("--layers", **some_layers)
     option("--from-warehouse", action="store_true", help="the input is a warehouse, not raw tables")
 
     option = command("dashboard", run_dashboard, "models", "output")

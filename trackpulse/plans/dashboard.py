@@ -37,34 +37,42 @@ def video_metric_totals(videos: DataFrame) -> DataFrame:
 
 
 def videos_per_year(videos: DataFrame) -> DataFrame:
+    """Videos by UTC year of publication."""
     return _count_per_year(videos, "published_at", "video_count")
 
 
 def tracks_per_year(catalogue: DataFrame) -> DataFrame:
+    """Catalogue rows by year of release."""
     return _count_per_year(catalogue, "release_date", "track_count")
 
 
 def duration_histogram(catalogue: DataFrame, bins: int = 50) -> DataFrame:
+    """Catalogue rows by length in seconds."""
     return histogram(catalogue, "duration_seconds", bins, "track_count")
 
 
 def album_size_histogram(albums: DataFrame, bins: int = 20) -> DataFrame:
+    """Album rows by their declared number of tracks."""
     return histogram(albums, "total_tracks", bins, "album_count")
 
 
 def top_video_genres(videos_with_genre: DataFrame, k: int = 10) -> DataFrame:
+    """The genres with the most videos."""
     return most_frequent(videos_with_genre, "genre", "video_count", k)
 
 
 def top_channels(videos: DataFrame, k: int = 10) -> DataFrame:
+    """The channel titles with the most videos. Channels that share a title count together."""
     return most_frequent(videos, "channel_title", "video_count", k)
 
 
 def top_track_artists(catalogue: DataFrame, k: int = 10) -> DataFrame:
+    """The artists with the most catalogue rows, junk included."""
     return most_frequent(catalogue, "artist_name", "track_count", k)
 
 
 def top_searched_artists(albums: DataFrame, k: int = 10) -> DataFrame:
+    """The artists with the most album search results."""
     return most_frequent(albums, "artist_name", "album_count", k)
 
 
@@ -81,14 +89,17 @@ def filter_genres(silver: DataFrame, genres: Collection[str]) -> DataFrame:
 
 
 def trend_by_genre(silver: DataFrame) -> DataFrame:
+    """The mean trend score per genre. A video weighs once for each track that it matches."""
     return _mean_trend_score(silver, F.col("youtube_genre"), "youtube_genre")
 
 
 def trend_by_release_year(silver: DataFrame) -> DataFrame:
+    """The mean trend score per year of release. A track without a video counts as 0."""
     return _mean_trend_score(silver, F.year("release_date"), "release_year")
 
 
 def virality_by_genre(silver: DataFrame) -> DataFrame:
+    """Silver rows by virality label and genre."""
     return (
         silver.where(F.col("youtube_genre").isNotNull())
         .groupBy("virality_potential", "youtube_genre")
@@ -97,6 +108,7 @@ def virality_by_genre(silver: DataFrame) -> DataFrame:
 
 
 def duration_vs_engagement(silver: DataFrame) -> DataFrame:
+    """A point per silver row. ``estimates.scatter_sample`` gives few enough of them to draw."""
     return silver.select(
         "duration_seconds", "youtube_engagement_rate", "youtube_genre", "track_title", "artist_name"
     )
@@ -109,14 +121,17 @@ def top_artists_by_engagement(silver: DataFrame, k: int = 15) -> DataFrame:
 
 
 def top_artists_by_trend(artists: DataFrame, k: int = 15) -> DataFrame:
+    """The gold artists with the highest mean trend score."""
     return _top_artists(artists, "avg_trend_score", k)
 
 
 def track_count_vs_engagement(artists: DataFrame) -> DataFrame:
+    """A point per gold artist."""
     return artists.select("artist_name", "track_count", "avg_engagement")
 
 
 def genre_engagement_vs_trend(genres: DataFrame) -> DataFrame:
+    """A point per gold genre and month."""
     return genres.select("genre", "month", "avg_engagement", "avg_trend_score")
 
 

@@ -140,6 +140,7 @@ def flatten_videos(responses: DataFrame) -> DataFrame:
 
 
 def with_engagement_rate(videos: DataFrame) -> DataFrame:
+    """Add or recompute the ``engagement_rate`` column."""
     return videos.withColumn("engagement_rate", video_engagement(videos))
 
 

@@ -85,8 +85,8 @@ ENDPOINTS = (
 
 
 def read_responses(landing: TableFolder, platform: str) -> DataFrame:
-    """All of a platform's landed responses; none if nothing has landed yet."""
-    return landing.read(f"{platform}_responses", RESPONSES, missing_ok=True)
+    """All of a platform's landed responses. A missing table is an error, since a wrong path would look idle."""
+    return landing.read(f"{platform}_responses", RESPONSES)
 
 
 def stream_responses(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:

@@ -96,6 +96,8 @@ class ArtistPerformanceStream(ResponseStream):
 
     A batch recomputes only the artists that an old or a new version of one of its videos can match. Their
     figures are computed afresh, not adjusted, so rounding errors cannot build up and a replay is harmless.
+
+    The tracks are those stored when the stream first started. After a daily rebuild, start it in a new folder.
     """
 
     name, platform = "artist_performance", "youtube"

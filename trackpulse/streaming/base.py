@@ -61,7 +61,7 @@ class ResponseStream(ABC):
         """
         responses = read_responses(archive, self.platform)
         file_count = len(responses.inputFiles())
-        paths = archive.paths(f"{self.platform}_responses") if file_count else []
+        paths = archive.paths(f"{self.platform}_responses")
         if file_count < max(batches, 2) or len(paths) > 1:
             paths = [f"{scratch_folder(self.spark, 'landing')}/responses"]
             responses.write.option("maxRecordsPerFile", math.ceil(responses.count() / batches)).parquet(paths[0])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from trackpulse.sources.tables import TableFolder, Version, Writer, write_parquet
 
-# Appended parts are merged into one when there are this many, so that a read opens few folders.
+# The newest parts are merged when this many follow the base, so that a read opens few folders.
 MAX_APPENDED_PARTS = 16
 # Superseded files stay for this many versions, so that reads in progress can finish.
 VERSIONS_KEPT = 20
@@ -57,13 +57,12 @@ class LiveTable:
         return version.number + 1 if version else 1
 
     def _compact(self, version: Version) -> None:
-        """Rewrite the base only once the changes outweigh it, so that a row is rewritten few times."""
-        base, *appended = version.parts
-        if len(appended) < MAX_APPENDED_PARTS:
+        """Rewrite a part only once the later ones outweigh it, so that a row is rewritten about log n times."""
+        parts = version.parts
+        if len(parts) - 1 < MAX_APPENDED_PARTS:
             return
-        if sum(part.rows for part in appended) >= base.rows:
-            self.folder.replace(self.name, self.read(), writer=self.writer)
-        else:
-            changes = self.folder.read_version(self.name, version.with_parts(appended))
-            self.folder.append(self.name, self.merge(changes), onto=[base], writer=self.writer)
+        sizes = [part.rows for part in parts]
+        start = next((i for i in range(len(parts) - 2) if sizes[i] <= sum(sizes[i + 1 :])), len(parts) - 2)
+        tail = self.folder.read_version(self.name, version.with_parts(parts[start:]))
+        self.folder.append(self.name, self.merge(tail), onto=parts[:start], writer=self.writer)
         self.folder.remove_own_superseded(self.name, VERSIONS_KEPT)
