@@ -26,7 +26,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.ui.explainMode": "simple",
         "spark.shuffle.checksum.enabled": "false",
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Not UTC, so that every test also shows that results do not depend on the session's zone.
         "spark.sql.session.timeZone": "America/Chicago",
