@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackpulse.llm import license_scan, mixing, quality, secret_scan, tokenizing
+from trackpulse.llm import (
+    embedding_dedup,
+    license_scan,
+    line_dedup,
+    mixing,
+    quality,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    tokenizing,
+)
 
 # The grades that the raters' two flags amount to.
 JUNK, TOXIC, CLEAN = 0, 1, 2
@@ -31,6 +41,33 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.grade_documents(docs, model, min_grade=CLEAN)
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.93 within its label, its group, and whether it is the one to keep."""
+    return embedding_dedup.link_embeddings(read_table(spark, data_dir, "embeddings"), threshold=0.93, within="label")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles in hex, and its group at a distance of three bits."""
+    groups = simhash.simhash_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier line, exactly or within two edits."""
+    return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     return tokenizing.encode(read_table(spark, data_dir, "documents"), verify=True)
