@@ -11,15 +11,12 @@ and the same pass gives the ids that the model was trained with.
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
 from array import array
-from collections.abc import Callable, Hashable
-from itertools import groupby, pairwise
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Mapping
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
@@ -28,11 +25,14 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 # How SentencePiece writes a space, and how far below the worst piece it scores an unknown character.
 SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
+_BARRED = -math.inf
 
 _Kind = ModelProto.SentencePiece
+_Step = tuple[int, float, int, int]
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES = 680_000
 _LONGEST_MEMO_KEY = 48
+_REMEMBERED_TRANSITIONS = 40
 
 
 class _Memo(dict):
@@ -41,15 +41,42 @@ class _Memo(dict):
     def __init__(self, function: Callable) -> None:
         self._function = function
 
-    def __missing__(self, key: Hashable) -> object:
+    def __missing__(self, key: str | int) -> object:
         value = self._function(key)
-        if len(key) <= _LONGEST_MEMO_KEY:
+        if isinstance(key, int) or len(key) <= _LONGEST_MEMO_KEY:
             if len(self) >= _MEMO_ENTRIES:
                 self.clear()
             self[key] = value
         return value
 
 
+class _State(dict):
+    """A state of the automaton: its transitions by letter, its ``failure`` link and the steps that end in it."""
+
+    __slots__ = ("failure", "outputs")
+
+    def __missing__(self, letter: str) -> _State:
+        target = self if self.failure is None else self.failure[letter]
+        if len(self) < _REMEMBERED_TRANSITIONS:
+            self[letter] = target
+        return target
+
+
+def _automaton(steps: Mapping[str, _Step], unknown: _Step) -> _State:
+    """The start state for the given pieces. Outputs are listed along the output links, longest first.
+
+    A letter that is no piece by itself can always be read as ``unknown``, so every position can be reached.
+    """
+    states = {"": _State()}
+    states[""].failure, states[""].outputs = None, (unknown,)
+    for prefix in sorted({piece[:end] for piece in steps for end in range(1, len(piece) + 1)}, key=len):
+        state = states[prefix] = states[prefix[:-1]][prefix[-1]] = _State()
+        state.failure = next(states[prefix[start:]] for start in range(1, len(prefix) + 1) if prefix[start:] in states)
+        own = (steps[prefix],) if prefix in steps else ()
+        state.outputs = own if own and len(prefix) == 1 else own + state.failure.outputs
+    return states[""]
+
+
 class PieceModel:
     """The encoder and decoder for the contents of a ``.model`` file."""
 
@@ -68,19 +95,19 @@ class PieceModel:
         self._adds_space = model.normalizer_spec.add_dummy_prefix
         self._ids = {entry.piece: number for number, entry in enumerate(model.pieces)}
         self._scores = {entry.piece: entry.score for entry in model.pieces if entry.type == _Kind.NORMAL}
-        self._letters = frozenset(piece for piece in self._scores if len(piece) == 1)
-        self._unknown_score = 0.0 if self._is_bpe else min(self._scores.values()) - _UNKNOWN_PENALTY
         self._surfaces = pa.array([_surface(entry, model.trainer_spec.unk_surface) for entry in model.pieces])
         self._is_control = [entry.type == _Kind.CONTROL for entry in model.pieces]
         self._opens_word = [entry.piece.startswith(SPACE) for entry in model.pieces]
 
-        self._automaton = ahocorasick.Automaton()
-        for piece, score in self._scores.items():
-            self._automaton.add_word(piece, (piece, len(piece), 0.0 if self._is_bpe else score))
-        self._automaton.make_automaton()
+        # In a path, a piece goes by its id, an unknown character by the unknown piece's, and the start by one more.
+        self._pieces = [*(entry.piece for entry in model.pieces), ""]
+        self._start = len(model.pieces)
+        self._packed = [_pack([number]) for number in range(self._start)]
+        steps = {piece: self._step(self._ids[piece], len(piece), score) for piece, score in self._scores.items()}
+        self._root = _automaton(steps, self._step(self._unknown_id, 1, min(self._scores.values()) - _UNKNOWN_PENALTY))
         # If no piece reaches into a second word, words are independent and a frequent one is split only once.
         self._splits_at_words = all(_WORD.fullmatch(piece) for piece in self._scores)
-        self._packed_ids = _Memo(lambda chunk: self._pack(self._best_path(chunk)))
+        self._packed_ids = _Memo(self._best_path)
         self._may_follow = _Memo(self._survive_merging)
 
     def encode(self, text: str) -> np.ndarray:
@@ -98,46 +125,56 @@ class PieceModel:
         text = surfaces.buffers()[2][: surfaces.total_values_length].to_pybytes().decode(errors="replace")
         return text[1:] if self._adds_space and self._opens_word[first] else text
 
-    def _best_path(self, chunk: str) -> list[str]:
-        best = [0.0] + [-math.inf] * len(chunk)
-        last = [""] * (len(chunk) + 1)
-        steps = self._automaton.iter(chunk)
-        if not self._letters.issuperset(chunk):
-            unknown = [(i, (c, 1, self._unknown_score)) for i, c in enumerate(chunk) if c not in self._letters]
-            steps = heapq.merge(steps, unknown, key=itemgetter(0))
-        any_order, may_follow = not self._is_bpe, self._may_follow
-        for index, (piece, length, score) in steps:
-            end = index + 1
-            total = best[end - length] + score
-            if total > best[end] and (any_order or may_follow[last[end - length], piece]):
-                best[end], last[end] = total, piece
+    def _step(self, number: int, length: int, score: float) -> _Step:
+        """What the automaton reports of a piece. Adding the id before it to the last number names the pair."""
+        return length, score, number, number * len(self._pieces)
+
+    def _best_path(self, chunk: str) -> bytes:
+        """The packed ids of the best path. ``best`` and ``last`` hold each prefix's score and final piece."""
+        best, last, state = [0.0], [self._start], self._root
+        is_bpe, may_follow = self._is_bpe, self._may_follow
+        for letter in chunk:
+            state, top = state[letter], _BARRED
+            for length, score, number, pair in state.outputs:
+                if is_bpe:
+                    # Exactly one step is not barred.
+                    if may_follow[pair + last[-length]]:
+                        top, choice = best[-length], number
+                        break
+                elif (total := best[-length] + score) > top:
+                    top, choice = total, number
+            best.append(top)
+            last.append(choice)
+
         path, end = [], len(chunk)
         while end:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
-
-    def _survive_merging(self, neighbours: tuple[str, str]) -> bool:
-        """Whether merging by rank turns the letters of two pieces into those pieces. The first may be empty."""
+            if (number := last[end]) != self._unknown_id:
+                path.append(self._packed[number])
+                end -= len(self._pieces[number])
+                continue
+            end -= 1
+            if self._has_bytes:
+                path.append(_pack(self._ids[f"<0x{byte:02X}>"] for byte in chunk[end].encode()))
+            elif last[end] != number:
+                path.append(self._packed[number])
+        return b"".join(path[::-1])
+
+    def _survive_merging(self, pair: int) -> bool:
+        """Whether merging by rank turns the letters of two neighbours into just those. Unknown ones never merge."""
+        numbers = reversed(divmod(pair, len(self._pieces)))
+        neighbours = [self._pieces[number] for number in numbers if number not in (self._start, self._unknown_id)]
         symbols = list("".join(neighbours))
         while len(symbols) > 1:
-            ranks = [self._scores.get(a + b, -math.inf) for a, b in pairwise(symbols)]
-            if (top := max(ranks)) == -math.inf:
+            ranks = [self._scores.get(a + b, _BARRED) for a, b in pairwise(symbols)]
+            if (top := max(ranks)) == _BARRED:
                 break
             place = ranks.index(top)
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return symbols == [piece for piece in neighbours if piece]
-
-    def _pack(self, path: list[str]) -> bytes:
-        ids = array("i")
-        for is_known, pieces in groupby(path, self._scores.__contains__):
-            if is_known:
-                ids.extend(map(self._ids.__getitem__, pieces))
-            elif self._has_bytes:
-                ids.extend(self._ids[f"<0x{byte:02X}>"] for byte in "".join(pieces).encode())
-            else:
-                ids.append(self._unknown_id)
-        return ids.tobytes()
+        return symbols == neighbours
+
+
+def _pack(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 def _surface(entry: ModelProto.SentencePiece, unknown: str) -> bytes:
