@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from trackpulse.operators.skew import lookup_join
 from trackpulse.sources.scratch import materialize
 
-# A group's top rows are first picked within this many shards, then among the shards' winners.
-_TOP_K_SHARDS = 256
-
 
 def top_k(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered by ``position`` from 1."""
@@ -22,14 +19,12 @@ def top_k(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 
 def top_k_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows of each group in ``order``, numbered by ``position`` from 1."""
-
-    def first_k(candidates: DataFrame, partition: Sequence[str]) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
-        return candidates.withColumn("position", position).where(F.col("position") <= k)
+    """The first ``k`` rows of each group in ``order``, numbered by ``position`` from 1.
 
-    sharded = rows.withColumn("_shard", F.spark_partition_id() % _TOP_K_SHARDS)
-    return first_k(first_k(sharded, [*groups, "_shard"]).drop("_shard", "position"), groups)
+    For ``k`` up to 1,000, Spark keeps only a group's first ``k`` rows of each task before it shuffles them.
+    """
+    position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
 def most_frequent(rows: DataFrame, column: str, count_name: str, k: int) -> DataFrame:

@@ -13,7 +13,7 @@ Settings:
 ``spark.trackpulse.skew.rowsPerTask``
     A key that would give one task more rows than this is hot.
 ``spark.trackpulse.skew.minInputBytes``
-    Inputs smaller than this are joined without looking for hot keys.
+    Inputs smaller than this are joined without looking for hot keys, unless their rows can multiply.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import or_
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.operators.merge import stack
+from trackpulse.operators.sizes import broadcast_limit, estimated_bytes, source_bytes
 from trackpulse.sources.scratch import materialize
 
 ROWS_PER_TASK = "spark.trackpulse.skew.rowsPerTask"
@@ -55,9 +57,7 @@ class KeySample:
 
     @cached_property
     def input_bytes(self) -> int:
-        """The size of the sources that the table is computed from. One of unknown size counts as huge."""
-        sources = self._table._jdf.queryExecution().analyzed().collectLeaves()
-        return sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
+        return source_bytes(self._table)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -67,6 +67,8 @@ class KeySample:
 
 # Whatever supplies the keys of one side of a join.
 KeySources = Sequence[DataFrame | KeySample]
+# The key columns of a join, and what supplies them on its left and on its right.
+KeySearch = tuple[Sequence[str], KeySources, KeySources]
 
 
 @dataclass(frozen=True)
@@ -83,26 +85,39 @@ class HotKeys:
         These can be the side itself or, to avoid computing it twice, the tables it is built from. For the
         right of a left join and for both sides of a full join they must not have keys that the side lacks.
         """
-        keys = list(keys)
-        left_samples, right_samples = (
-            [source if isinstance(source, KeySample) else KeySample(source, keys) for source in side]
-            for side in (left, right)
-        )
-        spark = left_samples[0].spark
-        if sum(sample.input_bytes for sample in left_samples + right_samples) < _setting(spark, MIN_INPUT_BYTES):
-            return cls(keys, None)
-        grid = _plan_grid(keys, left_samples, right_samples)
-        found = grid.toArrow()
-        return cls(keys, spark.createDataFrame(found, grid.schema) if found.num_rows else None)
-
-    def join(self, left: DataFrame, right: DataFrame, how: str, deal_by: Sequence[str] = ()) -> DataFrame:
+        return cls.find_all([(keys, left, right)])[0]
+
+    @classmethod
+    def find_all(cls, searches: Sequence[KeySearch], *, however_small: bool = False) -> list[HotKeys]:
+        """``find`` for several joins in one query. Equally named keys must have the same type."""
+
+        def samples(keys: Sequence[str], side: KeySources) -> list[KeySample]:
+            return [source if isinstance(source, KeySample) else KeySample(source, keys) for source in side]
+
+        grids = {}
+        for number, (keys, *sides) in enumerate(searches):
+            left, right = (samples(keys, side) for side in sides)
+            if however_small or is_large(*left, *right):
+                grids[number] = _plan_grid(list(keys), left, right)
+        hot = [cls(list(keys), None) for keys, _, _ in searches]
+        if grids:
+            found = stack(*[grid.withColumn("_search", F.lit(number)) for number, grid in grids.items()]).toArrow()
+            for number, grid in grids.items():
+                if own := found.filter(pc.field("_search") == number).select(grid.columns):
+                    hot[number] = cls(hot[number].keys, grid.sparkSession.createDataFrame(own, grid.schema))
+        return hot
+
+    def join(
+        self, left: DataFrame, right: DataFrame, how: str, deal_by: Sequence[str] = (), *, multiplies: bool = False
+    ) -> DataFrame:
         """``left.join(right, keys, how)`` for an ``inner``, ``left`` or ``full`` join.
 
-        Rows are dealt by their input partition and by the columns of either side named in ``deal_by``.
+        Rows are dealt by their input partition and by the columns of either side named in ``deal_by``. A join
+        that ``multiplies`` rows is salted even if a side could be broadcast, since its work lies in its output.
         """
         if how not in ("inner", "left", "full"):
             raise ValueError(f"unsupported join type: {how}")
-        if self.grid is None or _is_broadcast_join(left, right, how):
+        if self.grid is None or (not multiplies and _is_broadcast_join(left, right, how)):
             return left.join(right, self.keys, how)
         if how == "inner":
             return self._join_cells(left, right, how, deal_by).drop(*_CELL)
@@ -125,7 +140,9 @@ class HotKeys:
     def _join_cells(self, left: DataFrame, right: DataFrame, how: str, deal_by: Sequence[str]) -> DataFrame:
         left_cells = self._spread(left, "left", "right", deal_by)
         right_cells = self._spread(right, "right", "left", deal_by)
-        return left_cells.join(right_cells, [*self.keys, *_CELL], how)
+        # Adaptive execution merges partitions by their input bytes, which would put the cells together again.
+        cell, partitions = [*self.keys, *_CELL], shuffle_partitions(left.sparkSession)
+        return left_cells.repartition(partitions, *cell).join(right_cells.repartition(partitions, *cell), cell, how)
 
     def _spread(self, rows: DataFrame, side: str, other: str, deal_by: Sequence[str]) -> DataFrame:
         """Deal each row into one of its side's groups and copy it to every group of the other side."""
@@ -151,14 +168,22 @@ def lookup_join(
     return HotKeys.find(keys, [left]).lookup(left, right, how, deal_by)
 
 
+def is_large(*samples: KeySample) -> bool:
+    """Whether the tables behind the samples together reach ``MIN_INPUT_BYTES``."""
+    return sum(sample.input_bytes for sample in samples) >= _setting(samples[0].spark, MIN_INPUT_BYTES)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _is_broadcast_join(left: DataFrame, right: DataFrame, how: str) -> bool:
     """Whether a side is under Spark's own broadcast limit.
 
     The other side then stays where it is, and copies made for salting would only inflate the broadcast.
     """
-    limit = left.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     sides = {"inner": [right, left], "full": []}.get(how, [right])
-    return any(int(str(side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit for side in sides)
+    return any(estimated_bytes(side) <= broadcast_limit(left.sparkSession) for side in sides)
 
 
 def _setting(spark: SparkSession, name: str) -> int:
@@ -173,7 +198,7 @@ def _plan_grid(keys: list[str], left: list[KeySample], right: list[KeySample]) -
     spark = left[0].spark
     rows_per_task, fraction = _setting(spark, ROWS_PER_TASK), _sample_fraction(spark)
     # Cells are hashed to partitions, so it takes several per partition to fill them evenly.
-    max_cells = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    max_cells = 8 * shuffle_partitions(spark)
 
     def sampled_keys(samples: list[KeySample], is_left: bool) -> list[DataFrame]:
         return [sample.rows.select(*keys, F.lit(is_left).alias("is_left")) for sample in samples]

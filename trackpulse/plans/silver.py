@@ -6,6 +6,7 @@ averages of the gold layer are taken over those rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from trackpulse.functions.evaluation import computed_once
 from trackpulse.functions.metrics import ViralityRule, trend_score, virality_potential
 from trackpulse.operators.merge import stack
-from trackpulse.operators.skew import HotKeys, KeySources
+from trackpulse.operators.sizes import broadcast_limit, source_bytes
+from trackpulse.operators.skew import HotKeys, KeySample, is_large, shuffle_partitions
 from trackpulse.plans.bronze import Bronze
 
 # Platforms share no ids, so a song is known by its normalised title and artist.
@@ -25,6 +27,10 @@ TRACK_COLUMNS = ["track_id", *SONG, "album_name", "release_date", "duration_seco
 # A video on the artist's own channel counts for a track if it is out at most this many days after the release.
 CHANNEL_SLACK_DAYS = 7
 
+_ALBUM = ["album_name", "artist_name"]
+# Joins tracks with videos, given the key column and the type of join.
+_VideoJoin = Callable[[DataFrame, DataFrame, str, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class JunkRule:
@@ -65,16 +71,14 @@ def match_songs(preferred: DataFrame, other: DataFrame, hot_songs: HotKeys | Non
     return paired.withColumns(filled).drop(*fallbacks.values())
 
 
-def attach_album_dates(tracks: DataFrame, albums: DataFrame, track_keys: KeySources = ()) -> DataFrame:
+def attach_album_dates(tracks: DataFrame, albums: DataFrame, hot_albums: HotKeys | None = None) -> DataFrame:
     """Fill missing release dates from the artist's albums that a search for the track's album name found.
 
-    A track is repeated for each such album. ``track_keys`` stand in for ``tracks`` in finding hot keys.
+    A track is repeated for each such album.
     """
-    dates = albums.select(
-        F.col("search_query").alias("album_name"), "artist_name", F.col("release_date").alias("album_date")
-    )
-    hot = HotKeys.find(["album_name", "artist_name"], track_keys or [tracks], [dates])
-    dated = hot.join(tracks, dates, "left", ["track_title", "album_date"])
+    dates = _album_dates(albums)
+    hot_albums = hot_albums or HotKeys.find(_ALBUM, [tracks], [dates])
+    dated = hot_albums.join(tracks, dates, "left", ["track_title", "album_date"])
     return dated.withColumn("release_date", F.coalesce("release_date", "album_date")).select(tracks.columns)
 
 
@@ -82,11 +86,17 @@ def unified_tracks(bronze: Bronze) -> DataFrame:
     """One track list across the platforms, with fallback release dates and a 0/1 chart flag."""
     catalogue, charts, genre_tracks = platform_tracks(bronze)
     catalogue_keys, chart_keys, genre_keys = bronze.track_keys
+    hot_deezer_songs, hot_songs, hot_albums = HotKeys.find_all(
+        [
+            (SONG, [chart_keys], [genre_keys]),
+            (SONG, [catalogue_keys], [chart_keys, genre_keys]),
+            (_ALBUM, bronze.track_keys, [_album_dates(bronze.albums)]),
+        ]
+    )
     # The two small tables are paired first, so the catalogue is shuffled by song only once.
-    deezer = match_songs(_titled(charts), genre_tracks, HotKeys.find(SONG, [chart_keys], [genre_keys]))
-    tracks = match_songs(catalogue, deezer, HotKeys.find(SONG, [catalogue_keys], [chart_keys, genre_keys]))
+    tracks = match_songs(catalogue, match_songs(_titled(charts), genre_tracks, hot_deezer_songs), hot_songs)
     charted = F.coalesce("is_on_deezer_charts", F.lit(0)).alias("is_on_deezer_charts")
-    return attach_album_dates(tracks, bronze.albums, bronze.track_keys).select(*TRACK_COLUMNS, charted)
+    return attach_album_dates(tracks, bronze.albums, hot_albums).select(*TRACK_COLUMNS, charted)
 
 
 def first_matching_release(published_at: Column, slack_days: int = CHANNEL_SLACK_DAYS) -> Column:
@@ -109,8 +119,7 @@ def match_videos(tracks: DataFrame, bronze: Bronze, slack_days: int = CHANNEL_SL
     """
     found = ["video_id", "youtube_engagement_rate", "youtube_genre"]
     as_artist, as_title = F.col("channel_title").alias("artist_name"), F.col("video_title").alias("track_title")
-    hot_artists = HotKeys.find(["artist_name"], bronze.track_keys, [bronze.videos.select(as_artist)])
-    hot_titles = HotKeys.find(["track_title"], bronze.track_keys, [bronze.videos.select(as_title)])
+    tracks, join = _spread_joins(tracks, bronze, bronze.videos.select(as_title, as_artist))
 
     first_release = first_matching_release(F.col("published_at"), slack_days)
     videos = bronze.videos_with_genre.withColumnsRenamed(
@@ -123,10 +132,9 @@ def match_videos(tracks: DataFrame, bronze: Bronze, slack_days: int = CHANNEL_SL
     # Never null, so no filter is inferred for ``tracks`` and both joins by artist share one shuffle of them.
     in_time = F.coalesce(F.col("release_date") >= F.col("first_release"), F.lit(False))
     same_title = F.coalesce(F.col("track_title") == F.col("video_title"), F.lit(False))
-    deal_by = ["track_title", "video_title"]
-    by_channel = hot_artists.join(tracks, channel_videos, "inner", deal_by).where(in_time & ~same_title)
-    flagged = hot_artists.join(tracks, channels, "left", deal_by).withColumn("has_channel_match", in_time)
-    by_title_or_alone = hot_titles.join(flagged, titled_videos, "left", ["artist_name", "video_id"]).where(
+    by_channel = join(tracks, channel_videos, "artist_name", "inner").where(in_time & ~same_title)
+    flagged = join(tracks, channels, "artist_name", "left").withColumn("has_channel_match", in_time)
+    by_title_or_alone = join(flagged, titled_videos, "track_title", "left").where(
         F.col("video_id").isNotNull() | ~F.col("has_channel_match")
     )
     columns = [*tracks.columns, *found]
@@ -173,5 +181,29 @@ def tracks_silver(
     return score_matches(match_videos(tracks, bronze), analysis_date, virality)
 
 
+def _spread_joins(tracks: DataFrame, bronze: Bronze, video_names: DataFrame) -> tuple[DataFrame, _VideoJoin]:
+    """The tracks, and a join of tracks with videos that spreads one artist's or title's pairs over many tasks.
+
+    Even small inputs can make very many pairs. So if the videos' files are within Spark's broadcast limit, they go
+    to every task and the tracks are dealt out evenly. Otherwise hot keys are searched for and salted.
+    """
+    spark = tracks.sparkSession
+    if source_bytes(bronze.videos_with_genre) <= broadcast_limit(spark):
+        tasks = shuffle_partitions(spark) if is_large(*bronze.track_keys) else spark.sparkContext.defaultParallelism
+        return tracks.repartition(tasks), lambda left, right, key, how: left.join(F.broadcast(right), key, how)
+
+    video_keys = [KeySample(video_names, SONG, shared=True)]
+    found = HotKeys.find_all([([key], bronze.track_keys, video_keys) for key in SONG], however_small=True)
+
+    def join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+        return found[SONG.index(key)].join(left, right, how, ["track_id", *SONG, "video_id"], multiplies=True)
+
+    return tracks, join
+
+
+def _album_dates(albums: DataFrame) -> DataFrame:
+    return albums.select("search_query", "artist_name", "release_date").toDF(*_ALBUM, "album_date")
+
+
 def _titled(tracks: DataFrame) -> DataFrame:
     return tracks.where(F.col("track_title").isNotNull())
