@@ -22,7 +22,7 @@ _DIALECT = {
 def write_csv(rows: DataFrame, path: str) -> int:
     """Write a folder of CSV files, each with a header. Null and empty text both become an empty field."""
     rows.write.csv(path, emptyValue="", **_DIALECT)
-    return rows.count()
+    return read_csv(rows.sparkSession, [path], rows.schema).count()
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:

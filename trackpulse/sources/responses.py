@@ -47,14 +47,16 @@ class Endpoint:
     def items(self, body: Column) -> Column:
         """The list in a body, null if the response has failed."""
         body_type = f"array<{self.item_type}>"
-        for field in reversed(self.list_path):
+        for field in reversed(self.list_path[1:]):
             body_type = f"struct<{field}: {body_type}>"
-        # ``from_json`` ignores whatever follows the first value. A member placed after the body is only
-        # reached if the body is exactly one well-formed value, so one parse both validates and extracts.
-        wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"well_formed":true}'))
-        parsed = F.from_json(wrapped, f"body {body_type}, well_formed boolean", _STRICT_JSON)
-        checked = F.get(F.filter(F.array(parsed), lambda value: value["well_formed"]), 0)
-        return reduce(getitem, self.list_path, checked["body"])
+        # ``from_json`` ignores whatever follows the first value. So the body is put in an array and followed by
+        # its own hash, which it cannot contain. That comes second only if the body is exactly one well-formed value.
+        seal = F.xxhash64(body)
+        wrapped = F.concat(F.lit('{"values":['), body, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
+        schema = f"values array<struct<{self.list_path[0]}: {body_type}, seal: bigint>>"
+        parsed = F.from_json(wrapped, schema, _STRICT_JSON)["values"]
+        checked = F.get(F.filter(F.array(parsed), lambda values: F.get(values, 1)["seal"] == seal), 0)
+        return reduce(getitem, self.list_path, F.get(checked, 0))
 
     def without_fields(self) -> Endpoint:
         """The same endpoint with the content of its items skipped, for when only their number matters."""
