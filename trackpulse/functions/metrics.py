@@ -5,9 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The column that says how many matches a row stands for, where they come in groups.
+WEIGHT = "match_rows"
+
 
 @dataclass(frozen=True)
 class ViralityRule:
@@ -38,9 +41,23 @@ def virality_potential(
     rate: Column, release_date: Column, today: date, rule: ViralityRule = ViralityRule()
 ) -> Column:
     """``High`` for an engaging recent or future release, ``Medium`` for a fair rate, else ``Low``."""
-    recent = release_date >= F.lit(today - timedelta(days=rule.recent_days))
-    return (
-        F.when((rate > rule.high_rate) & recent, "High")
-        .when(rate > rule.medium_rate, "Medium")
-        .otherwise("Low")
-    )
+    return virality_label(rate, is_recent(release_date, today, rule), rule)
+
+
+def is_recent(release_date: Column, today: date, rule: ViralityRule) -> Column:
+    return release_date >= F.lit(today - timedelta(days=rule.recent_days))
+
+
+def virality_label(rate: Column, recent: Column, rule: ViralityRule) -> Column:
+    return F.when((rate > rule.high_rate) & recent, "High").when(rate > rule.medium_rate, "Medium").otherwise("Low")
+
+
+def match_weight(matches: DataFrame) -> Column:
+    """How many matches each row stands for: its ``WEIGHT``, or 1 in a table of single matches."""
+    return F.col(WEIGHT) if WEIGHT in matches.columns else F.lit(1)
+
+
+def match_mean(matches: DataFrame, value: Column) -> Column:
+    """The mean of a value's non-null occurrences over single or grouped matches."""
+    weight = match_weight(matches)
+    return F.sum(value * weight) / F.sum(F.when(value.isNotNull(), weight))

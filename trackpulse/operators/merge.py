@@ -12,6 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most changed rows whose hashed keys are broadcast, at eight bytes each.
+MAX_BROADCAST_CHANGES = 2_000_000
+
+# Reduces rows to one per key.
+MergeRule = Callable[[DataFrame], DataFrame]
+
 
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, aligned by column name. A column that a table lacks is null."""
@@ -33,6 +39,20 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("ori
     return _keep_one(rows, keys, order, F.max_by)
 
 
+def merge_changes(
+    merged: DataFrame, changes: DataFrame, change_count: int, keys: Sequence[str], merge: MergeRule
+) -> DataFrame:
+    """``merge`` over both tables, for a table that is ``merged`` already and ``change_count`` stored changes.
+
+    If the changes are few enough, rows whose keys they do not name pass through without a shuffle.
+    """
+    if change_count > MAX_BROADCAST_CHANGES:
+        return merge(stack(merged, changes))
+    named = F.broadcast(changes.select(F.xxhash64(*keys).alias("_changed")))
+    untouched, touched = (merged.join(named, F.xxhash64(*keys) == F.col("_changed"), how) for how in ("anti", "semi"))
+    return stack(untouched, merge(stack(touched, changes)))
+
+
 def _keep_one(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
 ) -> DataFrame:

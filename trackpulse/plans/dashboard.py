@@ -1,6 +1,7 @@
 """The data behind the dashboard's charts, previews and record feed.
 
-Charts have no place for a missing label, so unlike the gold tables these reports leave out null groups.
+Charts have no place for a missing label, so unlike the gold tables these reports leave out null groups. Those
+that only count or average silver rows also take them in the groups of ``totals.weighted_silver``.
 """
 
 from __future__ import annotations
@@ -10,15 +11,18 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackpulse.functions.metrics import match_mean, match_weight
 from trackpulse.functions.temporal import minute_label
 from trackpulse.operators.histogram import histogram
+from trackpulse.operators.merge import stack
 from trackpulse.operators.ordering import most_frequent, number_rows, rank_descending, top_k
+from trackpulse.plans.bronze import TableReader
 
 VIDEO_METRICS = ("likes", "comment_count", "views")
 RANKED_COLUMNS = ["track_id", "track_title", "artist_name", "youtube_genre", "trend_score", "analysis_date"]
 
 # Means are ranked at this precision, so that the order of a floating-point sum cannot break a tie.
-_RANKING_DECIMALS = 9
+RANKING_DECIMALS = 9
 
 
 def preview(table: DataFrame, order: Sequence[Column], rows: int = 20) -> DataFrame:
@@ -29,6 +33,35 @@ def preview(table: DataFrame, order: Sequence[Column], rows: int = 20) -> DataFr
     return first.withColumn("total_rows", table.agg(F.count("*")).scalar())
 
 
+def table_previews(models: TableReader, genres: Collection[str] = (), rows: int = 20) -> DataFrame:
+    """The first rows of the dashboard's five tables, stacked, each with its table's ``total_rows``.
+
+    ``genres`` narrows the silver table only. A table's own columns break ties, and those that it lacks are null.
+    """
+    leading = {
+        "tracks_silver": [F.desc("trend_score")],
+        "artist_performance_gold": [F.round("avg_trend_score", RANKING_DECIMALS).desc()],
+        "genre_trends_gold": [F.desc("month")],
+        "spotify_tracks_bronze": [],
+        "spotify_search_bronze": [],
+    }
+
+    def first_rows(name: str) -> DataFrame:
+        table = filter_genres(models(name), genres) if name == "tracks_silver" else models(name)
+        first = top_k(table, [*leading[name], *map(F.asc_nulls_last, table.columns)], rows)
+        return first.withColumns({"table_name": F.lit(name), "total_rows": table.agg(F.count("*")).scalar()})
+
+    return stack(*map(first_rows, leading)).select(
+        "table_name",
+        "position",
+        "total_rows",
+        *models("tracks_silver").columns,
+        *("track_count", "genre", "month", "avg_engagement", "avg_trend_score"),
+        *("query", "album_id", "search_query", "total_tracks"),
+        minute_label("ingested_at").alias("ingested_at_formatted"),
+    )
+
+
 def video_metric_totals(videos: DataFrame) -> DataFrame:
     """The total of each of ``VIDEO_METRICS`` that the table has; 0 if it has no rows."""
     metrics = [name for name in VIDEO_METRICS if name in videos.columns]
@@ -103,7 +136,7 @@ def virality_by_genre(silver: DataFrame) -> DataFrame:
     return (
         silver.where(F.col("youtube_genre").isNotNull())
         .groupBy("virality_potential", "youtube_genre")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum(match_weight(silver)).alias("row_count"))
     )
 
 
@@ -116,8 +149,8 @@ def duration_vs_engagement(silver: DataFrame) -> DataFrame:
 
 def top_artists_by_engagement(silver: DataFrame, k: int = 15) -> DataFrame:
     """The artists with the highest mean engagement rate. Those without a video come last."""
-    artists = silver.groupBy("artist_name").agg(F.avg("youtube_engagement_rate").alias("avg_engagement"))
-    return _top_artists(artists, "avg_engagement", k)
+    mean = match_mean(silver, F.col("youtube_engagement_rate"))
+    return _top_artists(silver.groupBy("artist_name").agg(mean.alias("avg_engagement")), "avg_engagement", k)
 
 
 def top_artists_by_trend(artists: DataFrame, k: int = 15) -> DataFrame:
@@ -164,10 +197,10 @@ def _mean_trend_score(silver: DataFrame, key: Column, name: str) -> DataFrame:
     return (
         silver.where(key.isNotNull())
         .groupBy(key.alias(name))
-        .agg(F.avg("trend_score").alias("avg_trend_score"))
+        .agg(match_mean(silver, F.col("trend_score")).alias("avg_trend_score"))
     )
 
 
 def _top_artists(artists: DataFrame, mean: str, k: int) -> DataFrame:
-    order = [F.round(mean, _RANKING_DECIMALS).desc_nulls_last(), F.asc("artist_name")]
+    order = [F.round(mean, RANKING_DECIMALS).desc_nulls_last(), F.asc("artist_name")]
     return top_k(artists.select("artist_name", mean), order, k)

@@ -1,7 +1,8 @@
 """The gold layer: silver rows averaged by artist and by genre.
 
 Every silver row counts, so a track with many videos weighs more. A row without a video is ignored by
-``avg_engagement`` but counts as 0 in ``avg_trend_score``.
+``avg_engagement`` but counts as 0 in ``avg_trend_score``. Where silver is not stored anyway, ``totals`` gives
+the same figures without building its rows.
 """
 
 from __future__ import annotations
@@ -9,18 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackpulse.functions.metrics import match_mean
 from trackpulse.functions.temporal import month_start
 
 
 def artist_performance(silver: DataFrame) -> DataFrame:
     """Per artist: distinct tracks, mean engagement rate and mean trend score."""
-    return silver.groupBy("artist_name").agg(F.count_distinct("track_id").alias("track_count"), *_averages())
+    return silver.groupBy("artist_name").agg(F.count_distinct("track_id").alias("track_count"), *_averages(silver))
 
 
 def genre_trends(silver: DataFrame) -> DataFrame:
     """Per genre and month of analysis: mean engagement rate and trend score. No genre is a group too."""
     genre, month = F.col("youtube_genre"), month_start(F.col("analysis_date"))
-    return silver.groupBy(genre.alias("genre"), month.alias("month")).agg(*_averages())
+    return silver.groupBy(genre.alias("genre"), month.alias("month")).agg(*_averages(silver))
 
 
 GOLD_MODELS = {"artist_performance_gold": artist_performance, "genre_trends_gold": genre_trends}
@@ -36,8 +38,8 @@ def latest_months_first(genres: DataFrame) -> DataFrame:
     return genres.orderBy(F.desc("month"), F.asc_nulls_last("genre"))
 
 
-def _averages() -> list[Column]:
+def _averages(silver: DataFrame) -> list[Column]:
     return [
-        F.avg("youtube_engagement_rate").alias("avg_engagement"),
-        F.avg("trend_score").alias("avg_trend_score"),
+        match_mean(silver, F.col("youtube_engagement_rate")).alias("avg_engagement"),
+        match_mean(silver, F.col("trend_score")).alias("avg_trend_score"),
     ]

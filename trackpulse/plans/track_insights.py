@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackpulse.functions.metrics import match_mean, match_weight
 from trackpulse.functions.temporal import utc_date
 from trackpulse.operators.merge import stack
 from trackpulse.operators.ordering import top_k, top_k_per_group
@@ -65,13 +66,13 @@ def chart_engagement_lift(matches: DataFrame) -> DataFrame:
     """Per genre, the mean engagement of charted tracks' videos against that of the other tracks' videos."""
     charted, rate = F.col("is_on_deezer_charts") == 1, F.col("youtube_engagement_rate")
     return (
-        matches.where(F.col("video_id").isNotNull())
+        matches.where(rate.isNotNull())
         .groupBy("youtube_genre")
         .agg(
-            F.count_if(charted).alias("charted_rows"),
-            F.count_if(~charted).alias("other_rows"),
-            F.avg(F.when(charted, rate)).alias("charted_engagement"),
-            F.avg(F.when(~charted, rate)).alias("other_engagement"),
+            F.sum(F.when(charted, match_weight(matches)).otherwise(0)).alias("charted_rows"),
+            F.sum(F.when(~charted, match_weight(matches)).otherwise(0)).alias("other_rows"),
+            match_mean(matches, F.when(charted, rate)).alias("charted_engagement"),
+            match_mean(matches, F.when(~charted, rate)).alias("other_engagement"),
         )
         .withColumn("lift", F.try_divide("charted_engagement", "other_engagement"))
     )

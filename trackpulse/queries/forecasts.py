@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackpulse.ml import engagement, genres, hits, segments
 from trackpulse.plans.bronze import spotify_tracks_bronze
-from trackpulse.plans.gold import artist_performance
-from trackpulse.queries.inputs import RUN_TIME, bronze_view, raw_table, silver_view
+from trackpulse.plans.totals import artist_performance
+from trackpulse.queries.inputs import RUN_TIME, bronze_view, raw_table
 
 
 def hit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,4 +29,4 @@ def video_genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_segments(spark: SparkSession, data_dir: str, segment_count: int = 5) -> DataFrame:
     """Artists in marketing segments by catalogue size and trend score."""
-    return segments.artist_segments(artist_performance(silver_view(spark, data_dir)), segment_count)
+    return segments.artist_segments(artist_performance(bronze_view(spark, data_dir)), segment_count)

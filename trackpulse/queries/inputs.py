@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trackpulse.functions.temporal import run_date
+from trackpulse.jobs.ingest import Ingest
 from trackpulse.jobs.layers import raw_sources
 from trackpulse.plans.bronze import Bronze
 from trackpulse.plans.silver import tracks_silver
+from trackpulse.plans.totals import weighted_silver
 from trackpulse.sources.raw import read_raw
 from trackpulse.sources.responses import read_responses
 from trackpulse.sources.scratch import scratch_folder
@@ -44,3 +47,22 @@ def bronze_view(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIM
 def silver_view(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The silver table as a plan over the raw tables, so a report shuffles only the columns that it uses."""
     return tracks_silver(bronze_view(spark, data_dir, run_time), run_date(run_time))
+
+
+def weighted_silver_view(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The silver rows in weighted groups, for a report that only counts or averages them."""
+    return weighted_silver(bronze_view(spark, data_dir, run_time), run_date(run_time))
+
+
+def merged_bronze_view(spark: SparkSession, data_dir: str, tables: Collection[str]) -> Bronze:
+    """The bronze tables as plans over the given raw tables, once all landed responses are merged into them."""
+    data, merged = TableFolder(spark, data_dir), output_folder(spark, None)
+    Ingest(data, data, merged).run(tables)
+    return Bronze.computed(raw_sources(merged, missing_ok=True), MERGED_RUN_TIME)
+
+
+def stored(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Replace a table in the output folder and read it back."""
+    output = output_folder(rows.sparkSession, output_dir)
+    output.replace(name, rows)
+    return output.read(name)

@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 
 from trackpulse.jobs import extracts
 from trackpulse.jobs.layers import raw_sources, refresh_layers
-from trackpulse.plans import dashboard, gold
+from trackpulse.plans import dashboard, gold, totals
 from trackpulse.plans.quality import row_counts
-from trackpulse.queries.inputs import RUN_TIME, SELECTED_GENRES, bronze_view, output_folder, raw_table, silver_view
+from trackpulse.queries.inputs import (
+    RUN_TIME,
+    SELECTED_GENRES,
+    bronze_view,
+    output_folder,
+    raw_table,
+    silver_view,
+    weighted_silver_view,
+)
 from trackpulse.queries.layers import tracks_silver
 from trackpulse.sources.scratch import materialize
 from trackpulse.sources.tables import TableFolder
@@ -32,6 +40,19 @@ def dashboard_extracts(
     return row_counts({name: charts.read(name) for name in written}, "extract_name")
 
 
+def dashboard_previews(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    genres: Collection[str] = SELECTED_GENRES,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Store the layers, and preview the selected silver rows, both gold tables and the two catalogue tables."""
+    models = output_folder(spark, output_dir)
+    refresh_layers(raw_sources(TableFolder(spark, data_dir)), models, run_time)
+    return dashboard.table_previews(models.read, genres)
+
+
 def export_records(spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 10) -> DataFrame:
     """Store the silver table and return its highest-scoring rows as JSON objects."""
     return dashboard.export_records(tracks_silver(spark, data_dir, output_dir), limit)
@@ -105,7 +126,7 @@ def top_searched_artists(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 def available_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres that the silver table can be filtered by."""
-    return dashboard.available_genres(silver_view(spark, data_dir))
+    return dashboard.available_genres(weighted_silver_view(spark, data_dir))
 
 
 def filter_genres(spark: SparkSession, data_dir: str, genres: Collection[str] = SELECTED_GENRES) -> DataFrame:
@@ -115,17 +136,17 @@ def filter_genres(spark: SparkSession, data_dir: str, genres: Collection[str] =
 
 def trend_by_genre(spark: SparkSession, data_dir: str, genres: Collection[str] = ()) -> DataFrame:
     """The mean trend score of each genre."""
-    return dashboard.trend_by_genre(filter_genres(spark, data_dir, genres))
+    return dashboard.trend_by_genre(_selected_groups(spark, data_dir, genres))
 
 
 def trend_by_release_year(spark: SparkSession, data_dir: str, genres: Collection[str] = ()) -> DataFrame:
     """The mean trend score of each year of release."""
-    return dashboard.trend_by_release_year(filter_genres(spark, data_dir, genres))
+    return dashboard.trend_by_release_year(_selected_groups(spark, data_dir, genres))
 
 
 def virality_by_genre(spark: SparkSession, data_dir: str, genres: Collection[str] = ()) -> DataFrame:
     """The number of silver rows with each virality label in each genre."""
-    return dashboard.virality_by_genre(filter_genres(spark, data_dir, genres))
+    return dashboard.virality_by_genre(_selected_groups(spark, data_dir, genres))
 
 
 def duration_vs_engagement(spark: SparkSession, data_dir: str, genres: Collection[str] = ()) -> DataFrame:
@@ -137,19 +158,23 @@ def top_artists_by_engagement(
     spark: SparkSession, data_dir: str, genres: Collection[str] = (), k: int = 15
 ) -> DataFrame:
     """The artists with the highest mean engagement rate."""
-    return dashboard.top_artists_by_engagement(filter_genres(spark, data_dir, genres), k)
+    return dashboard.top_artists_by_engagement(_selected_groups(spark, data_dir, genres), k)
 
 
 def top_artists_by_trend(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """The artists with the highest mean trend score, in which a track without a video counts as 0."""
-    return dashboard.top_artists_by_trend(gold.artist_performance(silver_view(spark, data_dir)), k)
+    return dashboard.top_artists_by_trend(totals.artist_scores(bronze_view(spark, data_dir)), k)
 
 
 def track_count_vs_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every artist's catalogue size and mean engagement, for a scatter plot."""
-    return dashboard.track_count_vs_engagement(gold.artist_performance(silver_view(spark, data_dir)))
+    return dashboard.track_count_vs_engagement(totals.artist_performance(bronze_view(spark, data_dir)))
 
 
 def genre_engagement_vs_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every genre's mean engagement and mean trend score, for the genre charts."""
-    return dashboard.genre_engagement_vs_trend(gold.genre_trends(silver_view(spark, data_dir)))
+    return dashboard.genre_engagement_vs_trend(gold.genre_trends(weighted_silver_view(spark, data_dir)))
+
+
+def _selected_groups(spark: SparkSession, data_dir: str, genres: Collection[str]) -> DataFrame:
+    return dashboard.filter_genres(weighted_silver_view(spark, data_dir), genres)

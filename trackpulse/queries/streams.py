@@ -1,4 +1,8 @@
-"""Each stream run over all landed responses, in several batches, starting from the stored tables."""
+"""Each stream run over all landed responses, in several batches, starting from the stored tables.
+
+A stream keeps its tables and its progress in ``output_dir``. Called again with the same folder, it reads only the
+files that it has not finished.
+"""
 
 from __future__ import annotations
 
@@ -10,48 +14,50 @@ from trackpulse.streaming import aggregates, raw_tables
 from trackpulse.streaming.base import ResponseStream
 
 
-def stream_chart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_chart_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The chart table as a stream keeps it, with the latest request for a track winning."""
-    return _final_table(spark, data_dir, raw_tables.ChartStream)
+    return _final_table(spark, data_dir, output_dir, raw_tables.ChartStream)
 
 
-def stream_genre_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_genre_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The genre table as a stream keeps it while genre lists and top tracks land in any order."""
-    return _final_table(spark, data_dir, raw_tables.GenreTrackStream)
+    return _final_table(spark, data_dir, output_dir, raw_tables.GenreTrackStream)
 
 
-def stream_album_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_album_insert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The album table as a stream keeps it, with the earliest request for an album winning."""
-    return _final_table(spark, data_dir, raw_tables.AlbumStream)
+    return _final_table(spark, data_dir, output_dir, raw_tables.AlbumStream)
 
 
-def stream_album_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_album_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The track table as a stream keeps it while album searches and track pages land in any order."""
-    return _final_table(spark, data_dir, raw_tables.AlbumTrackStream)
+    return _final_table(spark, data_dir, output_dir, raw_tables.AlbumTrackStream)
 
 
-def stream_video_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_video_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The video table and its engagement rates as a stream keeps them."""
-    return _final_table(spark, data_dir, raw_tables.VideoStream)
+    return _final_table(spark, data_dir, output_dir, raw_tables.VideoStream)
 
 
-def stream_video_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_video_genres(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each video's best genre as a stream keeps it, along with the search cache."""
-    return _final_table(spark, data_dir, raw_tables.VideoGenreStream)
+    return _final_table(spark, data_dir, output_dir, raw_tables.VideoGenreStream)
 
 
-def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_engagement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Running totals of fetched videos and their engagement per day of request."""
-    return _final_table(spark, data_dir, aggregates.DailyEngagementStream)
+    return _final_table(spark, data_dir, output_dir, aggregates.DailyEngagementStream)
 
 
-def stream_artist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_artist_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The artist gold table as a stream keeps it while new and changed videos land."""
-    return _final_table(spark, data_dir, aggregates.ArtistPerformanceStream)
+    return _final_table(spark, data_dir, output_dir, aggregates.ArtistPerformanceStream)
 
 
-def _final_table(spark: SparkSession, data_dir: str, stream_type: type[ResponseStream]) -> DataFrame:
+def _final_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None, stream_type: type[ResponseStream]
+) -> DataFrame:
     data = TableFolder(spark, data_dir)
-    stream = stream_type(data, output_folder(spark, None))
+    stream = stream_type(data, output_folder(spark, output_dir))
     stream.backfill(data)
     return stream.table().drop("origin")

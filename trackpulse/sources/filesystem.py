@@ -18,6 +18,14 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._hadoop.getFileStatus(self._path(path)).isDirectory()
+
+    def stamp(self, path: str) -> tuple[int, int]:
+        """A file's size and time of last change."""
+        status = self._hadoop.getFileStatus(self._path(path))
+        return status.getLen(), status.getModificationTime()
+
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toString()

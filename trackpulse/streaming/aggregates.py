@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trackpulse.functions.metrics import trend_score
 from trackpulse.functions.temporal import utc_date
+from trackpulse.jobs.steps import run_together
 from trackpulse.operators.merge import keep_last, stack
+from trackpulse.operators.sizes import broadcast_limit, estimated_bytes
 from trackpulse.operators.skew import lookup_join
 from trackpulse.plans import youtube
 from trackpulse.plans.bronze import Bronze, matchable_videos
-from trackpulse.plans.matching import artist_match_totals
 from trackpulse.plans.silver import SONG, drop_junk_tracks, unified_tracks
+from trackpulse.plans.totals import artist_averages, artist_track_counts
 from trackpulse.session import session_settings
 from trackpulse.sources.raw import read_raw, read_raw_with_origin
 from trackpulse.sources.responses import RESPONSE_ID, YOUTUBE_VIDEOS, successful
@@ -104,43 +105,43 @@ class ArtistPerformanceStream(ResponseStream):
 
     def __init__(self, stored: TableFolder, output: TableFolder) -> None:
         super().__init__(stored, output)
-        self.videos = LiveTable(self.state, "videos", youtube.latest_videos)
-        self.artists = LiveTable(self.state, "rows", lambda rows: keep_last(rows, ["artist_name"], ["revision"]))
+        artist = ("artist_name",)
+        self.videos = LiveTable(self.state, "videos", ("video_id",), youtube.latest_videos)
+        self.artists = LiveTable(self.state, "averages", artist, lambda rows: keep_last(rows, artist, ["revision"]))
 
     def prepare(self) -> None:
-        if not self.state.exists("tracks"):
-            bronze = Bronze.computed(partial(read_raw, self.stored, missing_ok=True))
-            tracks = drop_junk_tracks(unified_tracks(bronze))
-            self.state.replace("tracks", tracks.select("track_id", *SONG, "release_date"))
-        stored_videos = read_raw_with_origin(self.stored, "youtube_videos", missing_ok=True)
-        self.videos.create(lambda: matchable_videos(stored_videos))
-        self.artists.create(lambda: self._performance(self.state.read("tracks"), self.videos.read()))
+        def store_tracks() -> None:
+            if not self.state.exists("tracks"):
+                bronze = Bronze.computed(partial(read_raw, self.stored, missing_ok=True))
+                tracks = drop_junk_tracks(unified_tracks(bronze))
+                self.state.replace("tracks", tracks.select("track_id", *SONG, "release_date"))
+            if not self.state.exists("track_counts"):
+                self.state.replace("track_counts", artist_track_counts(self.state.read("tracks")))
+
+        def stored_videos() -> DataFrame:
+            return matchable_videos(read_raw_with_origin(self.stored, "youtube_videos", missing_ok=True))
+
+        steps = {"tracks": store_tracks, "videos": partial(self.videos.create, stored_videos)}
+        run_together(self.spark, steps, lambda name: steps[name]())
+        self.artists.create(lambda: self._averages(self.state.read("tracks"), self.videos.read()))
 
     def apply(self, batch: DataFrame) -> None:
         with short_lived_tables(self.spark) as store:
             fetched = store(matchable_videos(youtube.incoming_videos(batch)), "fetched")
             versions = stack(self.videos.unmerged(), fetched)
             changed = store(_having(versions, "video_id", fetched, "video_id"), "changed")
-            tracks = store(_tracks_of_affected_artists(self.state.read("tracks"), changed), "tracks")
+            songs = self.state.read("tracks").drop("track_id")
+            tracks = store(_tracks_of_affected_artists(songs, changed), "tracks")
             videos = store(_current_candidates(versions, tracks), "videos")
             # Artists go first: adding the videos may discard the old versions that a replay would need.
-            self.artists.add(self._performance(tracks, videos))
+            self.artists.add(self._averages(tracks, videos))
             self.videos.add(fetched)
 
     def table(self) -> DataFrame:
-        return self.artists.read().drop("revision")
-
-    def _performance(self, tracks: DataFrame, videos: DataFrame) -> DataFrame:
-        totals = artist_match_totals(tracks, videos)
-        track_counts = tracks.groupBy("artist_name").agg(F.count_distinct("track_id").alias("track_count"))
-        silver_rows = F.col("pair_count") + F.col("unmatched_rows")
-        return totals.join(track_counts, "artist_name").select(
-            "artist_name",
-            "track_count",
-            F.try_divide("rate_sum", "pair_count").alias("avg_engagement"),
-            trend_score(F.col("rate_sum") / silver_rows).alias("avg_trend_score"),
-            F.lit(self.artists.next_revision()).alias("revision"),
-        )
+        return self.state.read("track_counts").join(self.artists.read().drop("revision"), "artist_name")
+
+    def _averages(self, tracks: DataFrame, videos: DataFrame) -> DataFrame:
+        return artist_averages(tracks, videos).withColumn("revision", F.lit(self.artists.next_revision()))
 
 
 def _tracks_of_affected_artists(tracks: DataFrame, changed: DataFrame) -> DataFrame:
@@ -161,4 +162,7 @@ def _current_candidates(versions: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def _having(rows: DataFrame, column: str, others: DataFrame, other_column: str) -> DataFrame:
     """The rows whose ``column`` holds a value of ``other_column``."""
-    return lookup_join(rows, others.select(F.col(other_column).alias(column)).distinct(), [column], "semi")
+    values = others.select(F.col(other_column).alias(column))
+    if estimated_bytes(values) <= broadcast_limit(rows.sparkSession):
+        return rows.join(values, column, "semi")
+    return lookup_join(rows, values.distinct(), [column], "semi")

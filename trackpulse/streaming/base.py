@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from hashlib import sha256
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trackpulse.sources.filesystem import FileSystem
 from trackpulse.sources.responses import read_responses, stream_responses
-from trackpulse.sources.scratch import scratch_folder
+from trackpulse.sources.schemas import RESPONSES
 from trackpulse.sources.tables import TableFolder
 
 
@@ -55,15 +57,27 @@ class ResponseStream(ABC):
         )
 
     def backfill(self, archive: TableFolder, batches: int = 3) -> None:
-        """Feed an archive of responses through a new stream in about ``batches`` batches.
+        """Feed an archive of responses through the stream in about ``batches`` batches, or what is left of it."""
+        folder = self.landing_folder(archive, batches)
+        file_count = len(self.spark.read.schema(RESPONSES).parquet(folder).inputFiles())
+        self.start(folder, max(math.ceil(file_count / batches), 1)).awaitTermination()
 
-        A batch is made of whole files, so an archive with too few is first copied into smaller ones.
+    def landing_folder(self, landing: TableFolder, pieces: int = 3) -> str:
+        """The folder from which to stream a landing table. It is the same on every run, so that runs can resume.
+
+        A folder of collected files is read in place. A single file, or a table whose folders change with its
+        version, is copied in ``pieces`` files to a folder of the stream's own, once for each state of the table.
         """
-        responses = read_responses(archive, self.platform)
-        file_count = len(responses.inputFiles())
-        paths = archive.paths(f"{self.platform}_responses")
-        if file_count < max(batches, 2) or len(paths) > 1:
-            paths = [f"{scratch_folder(self.spark, 'landing')}/responses"]
-            responses.write.option("maxRecordsPerFile", math.ceil(responses.count() / batches)).parquet(paths[0])
-            file_count = len(self.spark.read.schema(responses.schema).parquet(paths[0]).inputFiles())
-        self.start(paths[0], math.ceil(file_count / batches)).awaitTermination()
+        name = f"{self.platform}_responses"
+        paths, files = landing.paths(name), FileSystem(self.spark, landing.root)
+        if landing.current(name) is None and files.is_folder(paths[0]):
+            return paths[0]
+        own_files, folder = FileSystem(self.spark, self.state.root), f"{self.state.root}/landed"
+        state = sha256(repr([(path, files.stamp(path)) for path in paths]).encode()).hexdigest()
+        # A copy that stopped before its mark is made again, and repeated deliveries change nothing.
+        if not own_files.exists(mark := f"{folder}/_copied-{state}"):
+            responses = read_responses(landing, self.platform)
+            rows_per_file = math.ceil(responses.count() / pieces)
+            responses.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
+            own_files.create_text(mark, "\n".join(paths))
+        return folder

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from trackpulse.operators.merge import MergeRule, merge_changes
 from trackpulse.sources.tables import TableFolder, Version, Writer, write_parquet
 
 # The newest parts are merged when this many follow the base, so that a read opens few folders.
@@ -17,7 +18,7 @@ VERSIONS_KEPT = 20
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A base part and appended changes, which ``merge`` reduces to the current rows when they are read.
+    """A base part and appended changes, which ``merge`` reduces to one row per value of ``keys`` when they are read.
 
     ``merge`` must give the same rows whatever the order, grouping or repetition of its input, as keeping the
     first or last origin does. Then a replayed batch changes nothing, and parts can be merged at any time.
@@ -25,7 +26,8 @@ class LiveTable:
 
     folder: TableFolder
     name: str
-    merge: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
+    merge: MergeRule
     writer: Writer = write_parquet
 
     def create(self, initial_rows: Callable[[], DataFrame]) -> None:
@@ -42,10 +44,13 @@ class LiveTable:
         return last_part if count else last_part.limit(0)
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows. Every part is merged in itself, so only rows that later parts name are merged again."""
         version = self.folder.current(self.name)
-        rows = self.folder.read_version(self.name, version)
-        return rows if len(version.parts) == 1 else self.merge(rows)
+        if version is None or len(version.parts) == 1:
+            return self.folder.read_version(self.name, version)
+        first, later = version.parts[:1], version.parts[1:]
+        base, changes = (self.folder.read_version(self.name, version.with_parts(parts)) for parts in (first, later))
+        return merge_changes(base, changes, sum(part.rows for part in later), self.keys, self.merge)
 
     def unmerged(self) -> DataFrame:
         """Current and superseded rows alike, for picking out a few keys before merging them."""

@@ -2,31 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackpulse.operators.merge import keep_last, stack
+from trackpulse.operators.merge import MergeRule, keep_last, stack
 from trackpulse.plans import deezer, spotify, youtube
 from trackpulse.sources.raw import read_raw, read_raw_with_origin
+from trackpulse.sources.schemas import RAW_TABLES
 from trackpulse.sources.search_cache import SEARCH_CACHE, write_by_genre
 from trackpulse.sources.tables import TableFolder
 from trackpulse.streaming.base import ResponseStream
 from trackpulse.streaming.live_table import LiveTable
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 class _KeyedStream(ResponseStream):
     """A raw table in which ``merge`` picks one row per id by origin."""
 
-    merge: ClassVar[Transform]
+    merge: ClassVar[MergeRule]
 
     def __init__(self, stored: TableFolder, output: TableFolder) -> None:
         super().__init__(stored, output)
-        self.rows = LiveTable(self.state, "rows", self.merge)
+        self.rows = LiveTable(self.state, "rows", tuple(RAW_TABLES[self.name].names[:1]), self.merge)
 
     def prepare(self) -> None:
         self.rows.create(lambda: read_raw_with_origin(self.stored, self.name, missing_ok=True))
@@ -76,8 +75,8 @@ class GenreTrackStream(_KeyedStream):
 
     def __init__(self, stored: TableFolder, output: TableFolder) -> None:
         super().__init__(stored, output)
-        self.listings = LiveTable(self.state, "listings", deezer.last_listings)
-        self.top_tracks = LiveTable(self.state, "top_tracks", deezer.last_top_tracks)
+        self.listings = LiveTable(self.state, "listings", tuple(deezer.RUN_ARTIST), deezer.last_listings)
+        self.top_tracks = LiveTable(self.state, "top_tracks", (*deezer.RUN_ARTIST, "id"), deezer.last_top_tracks)
 
     def apply(self, batch: DataFrame) -> None:
         arrivals = {self.listings: deezer.genre_listings(batch), self.top_tracks: deezer.artist_top_tracks(batch)}
@@ -97,11 +96,10 @@ class AlbumTrackStream(_KeyedStream):
 
     def __init__(self, stored: TableFolder, output: TableFolder) -> None:
         super().__init__(stored, output)
-        self.findings = LiveTable(self.state, "findings", spotify.first_findings)
-        self.pages = LiveTable(self.state, "pages", spotify.first_page_deliveries)
-        self.found_pages = LiveTable(
-            self.state, "found_pages", lambda rows: keep_last(rows, [*spotify.RUN_ALBUM, "page"], ["revision"])
-        )
+        page = (*spotify.RUN_ALBUM, "page")
+        self.findings = LiveTable(self.state, "findings", tuple(spotify.RUN_ALBUM), spotify.first_findings)
+        self.pages = LiveTable(self.state, "pages", page, spotify.first_page_deliveries)
+        self.found_pages = LiveTable(self.state, "found_pages", page, lambda rows: keep_last(rows, page, ["revision"]))
 
     def apply(self, batch: DataFrame) -> None:
         arrivals = {self.findings: spotify.flatten_album_search(batch), self.pages: spotify.album_pages(batch)}
@@ -121,8 +119,8 @@ class VideoGenreStream(ResponseStream):
 
     def __init__(self, stored: TableFolder, output: TableFolder) -> None:
         super().__init__(stored, output)
-        self.cache = LiveTable(self.state, "cache", youtube.distinct_hits, write_by_genre)
-        self.genres = LiveTable(self.state, "rows", youtube.resolve_video_genre)
+        self.cache = LiveTable(self.state, "cache", ("video_id", "genre"), youtube.distinct_hits, write_by_genre)
+        self.genres = LiveTable(self.state, "rows", ("video_id",), youtube.resolve_video_genre)
 
     def prepare(self) -> None:
         self.cache.create(lambda: read_raw(self.stored, SEARCH_CACHE, missing_ok=True))
