@@ -18,3 +18,8 @@ def stored_origin(seq: Column) -> Column:
 def fetched_origin(*positions: Column | str) -> Column:
     """The origin of a fetched row, from its positions, most significant first."""
     return F.array(F.lit(1), *positions).cast("array<bigint>").alias("origin")
+
+
+def origin_run(origin: Column) -> Column:
+    """The run that fetched a row, null for a row that was there before any merge."""
+    return F.when(origin[0] == 1, origin[1])

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from trackpulse.functions.origin import origin_run
 from trackpulse.jobs.steps import run_together, step
+from trackpulse.operators.merge import MergeRule, merge_changes, stack
 from trackpulse.plans import deezer, spotify, youtube
+from trackpulse.sources import responses as api
 from trackpulse.sources.raw import read_raw, read_raw_with_origin
 from trackpulse.sources.responses import read_responses
-from trackpulse.sources.schemas import RAW_TABLES
+from trackpulse.sources.schemas import ORIGIN, RAW_TABLES, RESPONSES
+from trackpulse.sources.scratch import materialize
 from trackpulse.sources.search_cache import SEARCH_CACHE, write_by_genre
 from trackpulse.sources.tables import TableFolder
 
 CLEAN_VIDEOS = "youtube_videos_clean"
 VIDEO_GENRES = "youtube_search"
+KEPT_RESPONSES = "kept_responses"
 MERGED_TABLES = tuple(name for name in RAW_TABLES if name != SEARCH_CACHE)
 
 RowCounts = dict[str, int]
@@ -30,8 +36,8 @@ class Ingest:
     that does not exist counts as empty, and a merge without rows writes nothing. Merged rows keep their
     ``origin``, so a response that lands on a later day still takes its proper place.
 
-    Lists pair with their details only within ``landing``, so keep a run's responses there until all of them
-    have landed. A row that one day has merged can be superseded on the next, but is never withdrawn.
+    Some responses count only together with others, which can land on another day. They are kept in the
+    sub-folder ``KEPT_RESPONSES`` and read again when that can change a table.
     """
 
     stored: TableFolder
@@ -40,31 +46,48 @@ class Ingest:
 
     def deezer_charts(self) -> RowCounts:
         """Upsert the tracks of every chart."""
-        return self._merge("deezer_charts", "deezer", deezer.merge_charts)
+        with step("deezer_charts"):
+            tracks = deezer.incoming_tracks(deezer.flatten_chart_tracks(read_responses(self.landing, "deezer")))
+            return self._merge("deezer_charts", tracks, deezer.latest_tracks)
 
     def deezer_genres(self) -> RowCounts:
         """Upsert the top tracks of the artists listed under each genre."""
-        return self._merge("deezer_genres", "deezer", deezer.merge_genres)
+        endpoints = (api.DEEZER_GENRE_ARTISTS, api.DEEZER_ARTIST_TOP)
+        return self._merge_pairs("deezer_genres", endpoints, deezer.winning_genre_tracks, deezer.latest_tracks)
 
     def deezer_albums(self) -> RowCounts:
-        """Merge the charts, then upsert the tracks of the albums on the merged chart."""
-        chart_counts = self.deezer_charts()
-        charts = read_raw(self.output, "deezer_charts", missing_ok=True)
-        return chart_counts | self._merge(
-            "deezer_albums", "deezer", lambda stored, responses: deezer.merge_albums(stored, charts, responses)
-        )
+        """Merge the charts, then upsert the tracks of the albums on the merged chart.
+
+        Responses for other albums wait until those chart. Merged tracks stay if their album leaves the chart.
+        """
+        counts, table = self.deezer_charts(), "deezer_albums"
+        with step(table):
+            charts = read_raw(self.output, "deezer_charts", missing_ok=True)
+            responses = stack(self._kept(table), read_responses(self.landing, "deezer"))
+            tracks = deezer.incoming_tracks(deezer.flatten_chart_album_tracks(charts, responses))
+            counts |= self._merge(table, tracks, deezer.latest_tracks)
+            waiting = deezer.album_responses(charts, responses, charted=False).dropDuplicates(api.RESPONSE_ID)
+            kept = self.output.child(KEPT_RESPONSES)
+            kept.replace(table, waiting, skip_empty=not kept.exists(table))
+        return counts
 
     def spotify_albums(self) -> RowCounts:
         """Add newly found albums."""
-        return self._merge("spotify_search", "spotify", spotify.merge_albums)
+        with step("spotify_search"):
+            albums = spotify.incoming_albums(read_responses(self.landing, "spotify"))
+            return self._merge("spotify_search", albums, spotify.earliest_albums)
 
     def spotify_tracks(self) -> RowCounts:
         """Add the unseen tracks of found albums."""
-        return self._merge("spotify_tracks", "spotify", spotify.merge_tracks)
+        endpoints = (api.SPOTIFY_ALBUM_SEARCH, api.SPOTIFY_ALBUM_TRACKS)
+        return self._merge_pairs("spotify_tracks", endpoints, spotify.winning_tracks, spotify.earliest_tracks)
 
     def youtube_videos(self) -> RowCounts:
         """Upsert fetched video details and compute engagement rates."""
-        return self._merge("youtube_videos", "youtube", youtube.merge_videos)
+        with step(table := "youtube_videos"):
+            videos = youtube.incoming_videos(read_responses(self.landing, "youtube"))
+            merged = youtube.with_engagement_rate(self._merged(table, videos, youtube.latest_videos))
+            return {table: self.output.replace(table, merged, skip_empty=True)}
 
     def youtube_search(self) -> RowCounts:
         """Add search hits to the cache, then rebuild the table that gives each video one genre."""
@@ -92,11 +115,51 @@ class Ingest:
         results = run_together(self.output.spark, wanted, lambda table: merges[table]())
         return {table: rows for counts in results.values() for table, rows in counts.items()}
 
-    def _merge(self, table: str, platform: str, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> RowCounts:
+    def _merge(self, table: str, incoming: DataFrame, rule: MergeRule) -> RowCounts:
+        return {table: self.output.replace(table, self._merged(table, incoming, rule), skip_empty=True)}
+
+    def _merged(self, table: str, incoming: DataFrame, rule: MergeRule, is_stale: Column | None = None) -> DataFrame:
+        """The stored rows that are not stale, merged with the incoming ones."""
+        stored = read_raw_with_origin(self.stored, table, missing_ok=True)
+        if is_stale is not None:
+            stored = stored.where(~F.coalesce(is_stale, F.lit(False)))
+        version = self.stored.current(table)
+        if version is None or ORIGIN.name not in version.schema.names:
+            return rule(stack(stored, incoming))
+        # An earlier merge left one row per id, so only the ids that arrive need merging.
+        changes = materialize(rule(incoming), "changes")
+        return merge_changes(stored, changes, changes.count(), stored.columns[:1], rule)
+
+    def _merge_pairs(
+        self, table: str, endpoints: Sequence[api.Endpoint], pair: Callable[[DataFrame], DataFrame], rule: MergeRule
+    ) -> RowCounts:
+        """Merge rows that come from a list and its details, which pair within their run.
+
+        A late response can complete a pair, or displace a page and so uncover a row of a later run. So the kept
+        runs from the oldest that has just landed on are read again, and their rows replace what they gave before.
+        """
         with step(table):
-            stored = read_raw_with_origin(self.stored, table, missing_ok=True)
-            merged = merge(stored, read_responses(self.landing, platform))
-            return {table: self.output.replace(table, merged, skip_empty=True)}
+            landed = read_responses(self.landing, endpoints[0].platform)
+            landed = landed.where(F.col("endpoint").isin([endpoint.name for endpoint in endpoints]))
+            responses, unseen, is_stale = landed, landed, None
+            if self.stored.child(KEPT_RESPONSES).exists(table):
+                recalled = self._kept(table).where(F.col("run_id") >= landed.agg(F.min("run_id")).first()[0])
+                responses, unseen = stack(recalled, landed), landed.join(recalled, api.RESPONSE_ID, "anti")
+                first_run, last_run = recalled.agg(F.min("run_id"), F.max("run_id")).first()
+                is_stale = origin_run(F.col(ORIGIN.name)).between(first_run, last_run)
+            merged, kept = self._merged(table, pair(responses), rule, is_stale), self.output.child(KEPT_RESPONSES)
+
+            def write(name: str) -> int:
+                if name == table:
+                    return self.output.replace(table, merged, skip_empty=True)
+                if self.stored.root == self.output.root and kept.exists(table):
+                    return kept.append(table, unseen)
+                return kept.replace(table, stack(self._kept(table), unseen), skip_empty=True)
+
+            return {table: run_together(self.output.spark, [table, f"{KEPT_RESPONSES}/{table}"], write)[table]}
+
+    def _kept(self, table: str) -> DataFrame:
+        return self.stored.child(KEPT_RESPONSES).read(table, RESPONSES, missing_ok=True)
 
 
 def store_clean_videos(videos: DataFrame, output: TableFolder) -> RowCounts:

@@ -16,11 +16,14 @@ from trackpulse.sources.responses import (
     RESPONSE_ID,
     Endpoint,
     list_items,
+    without_copies,
 )
 from trackpulse.sources.schemas import RAW_TABLES
+from trackpulse.sources.scratch import materialize
 
 # Genre lists and top tracks belong together only within one collector run.
 RUN_ARTIST = ["run_id", "artist_id"]
+GENRE_TRACK_PLACE = ["run_id", "genre_request_no", "artist_pos", "request_no", "pos"]
 _PLACE = [*RESPONSE_ID, "pos"]
 
 
@@ -49,16 +52,21 @@ def chart_albums(charts: DataFrame) -> DataFrame:
     return charts.select("album").dropna().distinct()
 
 
-def flatten_chart_album_tracks(charts: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per track of each album delivery that was requested for an album on the chart."""
+def album_responses(charts: DataFrame, responses: DataFrame, *, charted: bool) -> DataFrame:
+    """The album deliveries that were requested for an album on the chart, or those for any other."""
     requested = responses.where(F.col("endpoint") == DEEZER_ALBUM_TRACKS.name)
     albums = chart_albums(charts).withColumnRenamed("album", "request_key")
-    return _tracks(lookup_join(requested, albums, ["request_key"], "semi", RESPONSE_ID), DEEZER_ALBUM_TRACKS)
+    return lookup_join(requested, albums, ["request_key"], "semi" if charted else "anti", RESPONSE_ID)
+
+
+def flatten_chart_album_tracks(charts: DataFrame, responses: DataFrame) -> DataFrame:
+    """One row per track of each album delivery that was requested for an album on the chart."""
+    return _tracks(album_responses(charts, responses, charted=True), DEEZER_ALBUM_TRACKS)
 
 
-def merge_albums(stored: DataFrame, charts: DataFrame, responses: DataFrame) -> DataFrame:
-    """The tracks of charted albums, with their latest values. Stored tracks stay even if their album left."""
-    return latest_tracks(stack(stored, incoming_tracks(flatten_chart_album_tracks(charts, responses))))
+def requested_album_tracks(responses: DataFrame) -> DataFrame:
+    """One row per track of each album delivery, charted or not, with the album asked for as ``request_key``."""
+    return _tracks(responses, DEEZER_ALBUM_TRACKS, F.col("request_key"))
 
 
 def genre_listings(responses: DataFrame) -> DataFrame:
@@ -103,20 +111,23 @@ def genre_tracks(listings: DataFrame, top_tracks: DataFrame, top_keys: KeySource
 
 
 def flatten_genre_tracks(responses: DataFrame) -> DataFrame:
-    """``genre_tracks`` of landed responses. Hot keys are found from the requests, without parsing a body."""
-    requests = responses.select("run_id", F.col("request_key").alias("artist_id"))
-    return genre_tracks(genre_listings(responses), artist_top_tracks(responses), [requests])
+    """Every listing of an artist with every top track delivered for them in its run. Only copies are dropped."""
+    listings = materialize(genre_listings(without_copies(responses, DEEZER_GENRE_ARTISTS)), "listings")
+    top_tracks = materialize(artist_top_tracks(without_copies(responses, DEEZER_ARTIST_TOP)), "top-tracks")
+    hot = HotKeys.find(RUN_ARTIST, [top_tracks], [listings])
+    paired = hot.join(top_tracks, listings, "inner", GENRE_TRACK_PLACE, multiplies=True)
+    return paired.select(*GENRE_TRACK_PLACE, "artist_id", *RAW_TABLES["deezer_genres"].names)
 
 
 def incoming_genre_tracks(tracks: DataFrame) -> DataFrame:
     """Genre tracks as rows to merge."""
-    origin = fetched_origin("run_id", "genre_request_no", "artist_pos", "request_no", "pos")
-    return tracks.select(*RAW_TABLES["deezer_genres"].names, origin)
+    return tracks.select(*RAW_TABLES["deezer_genres"].names, fetched_origin(*GENRE_TRACK_PLACE))
 
 
-def merge_genres(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    """The top tracks of every artist listed under a genre, with their latest values and genre."""
-    return latest_tracks(stack(stored, incoming_genre_tracks(flatten_genre_tracks(responses))))
+def winning_genre_tracks(responses: DataFrame) -> DataFrame:
+    """The genre tracks of responses that can win the merge. Hot keys are found without parsing a body."""
+    requests = responses.select("run_id", F.col("request_key").alias("artist_id"))
+    return incoming_genre_tracks(genre_tracks(genre_listings(responses), artist_top_tracks(responses), [requests]))
 
 
 def _tracks(responses: DataFrame, endpoint: Endpoint, *context: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from trackpulse.sources.responses import (
     without_copies,
 )
 from trackpulse.sources.schemas import RAW_TABLES
+from trackpulse.sources.scratch import materialize
 
 # The API's page sizes: an album's tracks come 50 at a time, recommendations at most 100 at a time.
 ALBUM_PAGE_SIZE = 50
@@ -62,11 +64,6 @@ def incoming_albums(responses: DataFrame) -> DataFrame:
     return flatten_album_search(responses).select(*RAW_TABLES["spotify_search"].names, origin)
 
 
-def merge_albums(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    """The stored albums, unchanged, and those that searches have found since."""
-    return earliest_albums(stack(stored, incoming_albums(responses)))
-
-
 def album_pages(responses: DataFrame) -> DataFrame:
     """The successful deliveries of album track pages."""
     return _pages(responses, SPOTIFY_ALBUM_TRACKS, "album_id").dropna(subset="album_id")
@@ -89,7 +86,7 @@ def readable_pages(pages: DataFrame) -> DataFrame:
     return first_page_deliveries(pages).select(*RUN_ALBUM, "page", items.alias("items"))
 
 
-def page_tracks(found_pages: DataFrame) -> DataFrame:
+def page_tracks(found_pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The tracks on pages joined to their search result, with the album's name, date and search term."""
     return found_pages.select("*", F.posexplode("items").alias("track_pos", "track")).select(
         *_TRACK_PLACE,
@@ -101,12 +98,13 @@ def page_tracks(found_pages: DataFrame) -> DataFrame:
         "track.duration_ms",
         "track.popularity",
         "query",
+        *keep,
     )
 
 
 def flatten_album_tracks(responses: DataFrame) -> DataFrame:
     """One row per search result and track of its album. An album found twice gives its tracks twice."""
-    albums = flatten_album_search(without_copies(responses, SPOTIFY_ALBUM_SEARCH))
+    albums = materialize(flatten_album_search(without_copies(responses, SPOTIFY_ALBUM_SEARCH)), "found-albums")
     pages = readable_pages(album_pages(responses))
     return page_tracks(lookup_join(albums, pages, RUN_ALBUM, "inner", ["request_no", "album_pos"]))
 
@@ -116,15 +114,15 @@ def first_found_pages(albums: DataFrame, pages: DataFrame) -> DataFrame:
     return readable_pages(pages).join(first_findings(albums), RUN_ALBUM)
 
 
-def incoming_tracks(found_pages: DataFrame) -> DataFrame:
-    """The tracks on found pages as rows to merge."""
-    return page_tracks(found_pages).select(*RAW_TABLES["spotify_tracks"].names, fetched_origin(*_TRACK_PLACE))
+def incoming_tracks(found_pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The tracks on found pages as rows to merge, with the pages' columns named in ``keep``."""
+    columns = [*RAW_TABLES["spotify_tracks"].names, fetched_origin(*_TRACK_PLACE), *keep]
+    return page_tracks(found_pages, keep).select(columns)
 
 
-def merge_tracks(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    """The stored tracks, unchanged, and the unseen tracks of albums that searches have found since."""
-    found_pages = first_found_pages(flatten_album_search(responses), album_pages(responses))
-    return earliest_tracks(stack(stored, incoming_tracks(found_pages)))
+def winning_tracks(responses: DataFrame) -> DataFrame:
+    """The tracks of found albums in responses that can win the merge."""
+    return incoming_tracks(first_found_pages(flatten_album_search(responses), album_pages(responses)))
 
 
 def flatten_recommendations(responses: DataFrame, per_page: int = 50, max_results: int = 2000) -> DataFrame:

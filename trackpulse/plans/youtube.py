@@ -64,6 +64,12 @@ def resolve_video_genre(
     return resolved.withColumn("search_query", F.try_element_at(labels, "genre"))
 
 
+def genre_rank(genre: Column, genre_order: Sequence[str] = SEARCH_GENRES) -> Column:
+    """A value that is smallest for the genre that ``resolve_video_genre`` picks."""
+    place = F.nullif(F.array_position(F.lit(list(genre_order)), genre), F.lit(0))
+    return F.struct(genre.isNull().alias("is_null"), place.isNull().alias("is_unlisted"), place.alias("place"), genre)
+
+
 def missing_video_ids(cache: DataFrame, responses: DataFrame, videos: DataFrame) -> DataFrame:
     """The distinct searched videos whose details are not stored."""
     searched = stack(cache, flatten_video_search(responses)).select("video_id").dropna().distinct()
@@ -154,11 +160,6 @@ def incoming_videos(responses: DataFrame) -> DataFrame:
     return video_fetches(responses).select(*RAW_TABLES["youtube_videos"].names, fetched_origin(*FETCH_ORDER))
 
 
-def merge_videos(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    """Every known video with its latest details and its engagement rate."""
-    return with_engagement_rate(latest_videos(stack(stored, incoming_videos(responses))))
-
-
 def clean_videos(videos: DataFrame) -> DataFrame:
     """Videos with engagement rates, and without emoji or symbols in the title and any description."""
     cleaned = {name: clean_text(name) for name in _FREE_TEXT_COLUMNS if name in videos.columns}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackpulse.genres import SEARCH_GENRES
 from trackpulse.jobs import extracts
+from trackpulse.jobs.catch_up import CatchUp
 from trackpulse.jobs.ingest import CLEAN_VIDEOS, Ingest, RowCounts, store_clean_videos
 from trackpulse.operators.merge import stack_distinct
 from trackpulse.plans import deezer, spotify, youtube
@@ -56,6 +57,17 @@ def youtube_videos_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     return output.read("youtube_videos", RATED_VIDEOS, missing_ok=True)
 
 
+def raw_change_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge all landing days into the raw tables, and return the keys that each day inserted, updated or deleted.
+
+    Called again with the same ``output_dir``, it needs only the responses that have landed since.
+    """
+    data = TableFolder(spark, data_dir)
+    job = CatchUp(data, data, output_folder(spark, output_dir))
+    job.run()
+    return job.changes()
+
+
 def clean_videos(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored videos with engagement rates and with emoji and symbols removed from their titles."""
     output = output_folder(spark, output_dir)
@@ -74,9 +86,8 @@ def flatten_chart_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_genre_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's top tracks of listed artists, under the genre that listed the artist last."""
-    tracks = deezer.flatten_genre_tracks(responses(spark, data_dir, "deezer"))
-    return tracks.select(*deezer.RUN_ARTIST, *RAW_TABLES["deezer_genres"].names)
+    """Each artist on a genre list with each top track delivered for them in the same run, before any merge."""
+    return deezer.flatten_genre_tracks(responses(spark, data_dir, "deezer"))
 
 
 def distinct_chart_albums(spark: SparkSession, data_dir: str) -> DataFrame:
