@@ -61,6 +61,10 @@ def test_stream_and_query(run, messy_dir, tmp_path, output):
     run(f"stream deezer_charts {folders} --snapshot-to {output.root}")
     assert_matches_sql(output.read("deezer_charts").drop("origin"), messy_dir, "deezer_charts_ingest")
 
+    single_files = f"--landing {messy_dir} --stored {messy_dir} --output {tmp_path}/live"
+    run(f"stream spotify_search {single_files} --snapshot-to {output.root}")
+    assert_matches_sql(output.read("spotify_search").drop("origin"), messy_dir, "spotify_albums_ingest")
+
     run(f"query top_channels --input {messy_dir} --save-to {output.root}")
     assert_matches_sql(output.read("top_channels"), messy_dir, "top_channels")
 

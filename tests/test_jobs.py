@@ -9,15 +9,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.messy_data import messy_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, track, utc, video, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    response,
+    rows_of,
+    sql_result,
+    track,
+    utc,
+    video,
+    write_tables,
+)
 from trackpulse.jobs import audit, daily, extracts, layers, warehouse
 from trackpulse.jobs.history import SilverHistory
-from trackpulse.jobs.ingest import Ingest
+from trackpulse.jobs.ingest import MERGED_TABLES, Ingest
 from trackpulse.jobs.migration import import_pandas_files
 from trackpulse.jobs.steps import StepFailedError
+from trackpulse.plans.dashboard import table_previews
 from trackpulse.plans.youtube import resolve_video_genre
 from trackpulse.queries import ingestion
 from trackpulse.queries.inputs import MERGED_RUN_TIME, RUN_TIME
+from trackpulse.queries.layers import model_catalog
 from trackpulse.sources.jdbc import Database, embedded_database
 from trackpulse.sources.raw import read_raw, read_raw_whole
 from trackpulse.sources.tables import MissingTableError, TableFolder
@@ -43,11 +55,13 @@ def test_a_later_day_puts_late_responses_in_their_place(spark, messy, messy_dir,
     for day in (0, 1, 1):
         delivered = write_tables(tmp_path / f"day{day}", **{name: rows[day::2] for name, rows in landed.items()})
         ingest = Ingest(stored, TableFolder(spark, delivered), output)
-        counts = ingest.run(["deezer_charts", "spotify_search", "youtube_search", "youtube_videos"])
+        counts = ingest.run(set(MERGED_TABLES) - {"deezer_albums"})
         stored = output
     for table, statement in {
         "deezer_charts": "deezer_charts_ingest",
+        "deezer_genres": "deezer_genres_ingest",
         "spotify_search": "spotify_albums_ingest",
+        "spotify_tracks": "spotify_tracks_ingest",
         "youtube_search": "youtube_search_ingest",
         "youtube_search_cache": "merge_search_cache",
         "youtube_videos": "youtube_videos_ingest",
@@ -56,6 +70,41 @@ def test_a_later_day_puts_late_responses_in_their_place(spark, messy, messy_dir,
         assert counts[table] == output.read(table).count()
 
 
+def test_responses_wait_in_each_days_folder_for_what_they_depend_on(spark, tmp_path):
+    chart = {"tracks": {"data": [{"id": 1, "album": {"title": "A"}}]}}
+    days = [
+        [response(1, 1, "album_tracks", "A", {"data": [{"id": 7}]}), response(1, 2, "artist_top", "5", {"data": [{}]})],
+        [],
+        [response(2, 1, "chart", None, chart), response(1, 0, "genre_artists", "132", {"data": [{"id": 5}]})],
+    ]
+    stored = TableFolder(spark, str(tmp_path / "nothing"))
+    for day, landed in enumerate(days):
+        landing = TableFolder(spark, write_tables(tmp_path / f"landing{day}", deezer_responses=landed))
+        merged = TableFolder(spark, str(tmp_path / f"raw{day}"))
+        Ingest(stored, landing, merged).run(["deezer_albums", "deezer_genres"])
+        stored = merged
+    assert rows_of(stored.read("deezer_albums"), "id") == [(7,)]
+    assert rows_of(stored.read("deezer_genres"), "genre_id") == [(132,)]
+
+
+def test_an_artist_under_two_genres_gives_each_track_under_both(spark, tmp_path):
+    lists = [response(1, no, "genre_artists", genre, {"data": [{"id": 5}]}) for no, genre in enumerate(["132", "116"])]
+    top = response(1, 9, "artist_top", "5", {"data": [{"id": 70}, {"id": 71}]})
+    data_dir = write_tables(tmp_path, deezer_responses=[*lists, top, top])
+    flattened = rows_of(ingestion.flatten_genre_tracks(spark, data_dir), "genre_request_no", "pos", "id", "genre_id")
+    assert_same_rows(flattened, [(0, 0, 70, 132), (0, 1, 71, 132), (1, 0, 70, 116), (1, 1, 71, 116)])
+    assert_same_rows(rows_of(ingestion.deezer_genres_ingest(spark, data_dir), "id", "genre_id"), [(70, 116), (71, 116)])
+
+
+def test_a_body_with_anything_after_its_value_has_failed(spark, tmp_path):
+    # Deliberately corrupted for the test, all but the first.
+    endings = [" \n", ',"x":1', ',"well_formed":true}', ",{}", ',{"seal":0}]}', "]}", " {}", ","]
+    bodies = [json.dumps({"tracks": {"data": [{"id": no}]}}) + ending for no, ending in enumerate(endings)]
+    landed = [response(1, no, "chart", None, body) for no, body in enumerate(bodies)]
+    data_dir = write_tables(tmp_path, deezer_responses=landed)
+    assert rows_of(ingestion.flatten_chart_tracks(spark, data_dir), "id") == [(0,)]
+
+
 def test_ingest_starts_from_nothing_and_writes_nothing_without_rows(spark, messy, empty_dir, tmp_path, output):
     nowhere = TableFolder(spark, str(tmp_path / "nowhere"))
     assert set(Ingest(nowhere, TableFolder(spark, empty_dir), output).run().values()) == {0}
@@ -151,6 +200,32 @@ def test_layers_built_one_by_one_hold_their_models(models, messy_dir, name):
     assert_matches_sql(models.read(name), messy_dir, name)
 
 
+def test_catalog_names_describe_the_models_and_follow_a_rebuild(spark, messy_dir, empty_dir, monkeypatch):
+    empty = rows_of(model_catalog(spark, empty_dir, database="named"))
+    assert {row[-2:] for row in empty} == {(0, 0)}
+
+    # A name that were dropped and made again would be unreadable in between.
+    monkeypatch.delattr(type(spark.catalog), "createTable")
+    described = model_catalog(spark, messy_dir, database="named")
+    expected = [
+        (name, layer, column, position, len(table), table[column].null_count)
+        for layer, names in layers.LAYERS.items()
+        for name in names
+        for table in [sql_result(messy_dir, name)]
+        for position, column in enumerate(table.column_names, start=1)
+    ]
+    assert_same_rows(described.drop("data_type"), expected)
+    assert_same_rows(described.drop("row_count", "null_count"), [row[:-2] for row in empty])
+    assert {("published_at", "timestamp_ntz"), ("month", "date")} < {(row[2], row[4]) for row in empty}
+    assert_matches_sql(spark.sql("SELECT * FROM named.tracks_silver"), messy_dir, "tracks_silver")
+
+
+def test_previews_without_a_selection_count_every_silver_row(models):
+    previews = table_previews(models.read, genres=(), rows=3).where("table_name = 'tracks_silver'")
+    total = models.read("tracks_silver").count()
+    assert rows_of(previews, "position", "total_rows") == [(1, total), (2, total), (3, total)]
+
+
 def test_a_failed_table_stops_the_layers_above_it(messy, output):
     def without_charts(name):
         return messy.read("absent") if name == "deezer_charts" else layers.raw_sources(messy)(name)
@@ -163,7 +238,7 @@ def test_a_failed_table_stops_the_layers_above_it(messy, output):
 
 
 def test_a_stopped_daily_run_is_completed_by_running_it_again(messy, messy_dir, output, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):

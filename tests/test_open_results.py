@@ -5,12 +5,17 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date
 
+import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, response, rows_of, sql_result, track, utc, video, write_tables
 from trackpulse.jobs.extracts import FETCH_REQUESTS
+from trackpulse.operators.similarity import most_similar
+from trackpulse.plans.channels import LabelRule
 from trackpulse.plans.estimates import approx_frequent_tags
+from trackpulse.plans.suggestions import artist_traits
 from trackpulse.queries import ingestion, insights, reports
+from trackpulse.queries.inputs import bronze_view
 from trackpulse.queries.registry import all_queries
 from trackpulse.queries.sql import statement_names
 
@@ -27,7 +32,7 @@ def _grouped(rows):
     return groups
 
 
-@pytest.mark.parametrize("name", sorted(all_queries().keys() - statement_names()))
+@pytest.mark.parametrize("name", sorted(all_queries().keys() - statement_names() - {"model_catalog"}))
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert all_queries()[name](spark, empty_dir).collect() == []
 
@@ -158,6 +163,63 @@ def test_channels_are_resolved_despite_suffixes_renames_and_spelling(spark, tmp_
     )
 
 
+def test_short_respellings_and_generic_suffixes_need_evidence_and_albums_name_artists(spark, tmp_path):
+    songs = [("Harbour", "Marlowe"), ("Lantern", "Quiet Music"), ("Hush", "Quiet"), ("Flare", "Nova"), ("Go", "Xo")]
+    uploads = {
+        "Marlow": "Marlowe - Harbour",
+        "Xoo": "Go",
+        "Quiet Music TV": "Lantern",
+        "Nova TV": "evening news",
+        "Albumist - Topic": "vlog",
+        "mixes": "Flare",
+    }
+    data_dir = write_tables(
+        tmp_path,
+        spotify_tracks=[track("s", title, artist) for title, artist in songs],
+        spotify_search=[{"album_id": "a", "artist": "Albumist"}],
+        youtube_videos=[video(channel, title, channel) for channel, title in uploads.items()],
+    )
+    channels = insights.artist_channel_resolution(spark, data_dir, LabelRule(min_artists=1, min_typical_views=50))
+    assert_same_rows(
+        rows_of(channels, "channel_id", "channel_kind", "artist_name"),
+        [
+            ("Marlow", "artist", "marlowe"),
+            ("Xoo", "artist", "xo"),
+            ("Quiet Music TV", "artist", "quiet music"),
+            ("Nova TV", "other", None),
+            ("Albumist - Topic", "artist", "albumist"),
+            ("mixes", "label", None),
+        ],
+    )
+
+
+def test_ten_shared_tags_outrank_three_and_an_album_gives_an_artist_a_genre(spark, tmp_path):
+    ten, three = ",".join(f"t{number}" for number in range(10)), "a,b,c"
+    tags = {"Ana": f"{three},{ten}", "Bo": ten, "Cy": three}
+    data_dir = write_tables(
+        tmp_path,
+        spotify_tracks=[track("s", f"Song of {name}", name, query="pop") for name in tags],
+        spotify_search=[{"album_id": "a", "artist": "Albumist", "query": "pop"}],
+        youtube_videos=[video(name, "vlog", name, tags=own) for name, own in tags.items()],
+    )
+    suggestions = sorted(rows_of(insights.similar_artists(spark, data_dir), "artist_name", "position", "similar_artist"))
+    assert _grouped(suggestions)["ana"] == [(1, "bo"), (2, "cy"), (3, "albumist")]
+
+
+def test_similar_artists_find_nine_in_ten_of_those_that_scoring_all_pairs_would(spark, sample_dir):
+    held = artist_traits(bronze_view(spark, sample_dir)).toArrow().to_pandas()
+    weights = held.pivot(index="node", columns="trait", values="weight").fillna(0).round(3)
+    shared, totals = weights.to_numpy() @ (weights.to_numpy() > 0).T, weights.sum(axis=1).to_numpy()
+    scores = shared / (totals[:, None] + totals - shared)
+    np.fill_diagonal(scores, 0)
+    tenth_best = dict(zip(weights.index, np.sort(scores)[:, -10], strict=True))
+
+    no_links = spark.createDataFrame([], "a string, b string, bonus double")
+    found = rows_of(most_similar(spark.createDataFrame(held), no_links, 10), "node", "similarity")
+    hits = sum(similarity >= tenth_best[node] - 1e-9 for node, similarity in found)
+    assert hits >= 0.9 * np.minimum((scores > 0).sum(axis=1), 10).sum()
+
+
 def test_similar_artists_rank_credits_and_rare_tags_above_a_common_genre(spark, tmp_path):
     genres = {"Ana": "pop", "Bo": "pop", "Cy": "pop", "Di": "jazz", "Ed": "folk", "Flo": None}
     duet = {"tracks": [{"artists": [{"name": name} for name in ("Ana", "DI", "Not in the catalogue", None)]}]}
@@ -171,10 +233,11 @@ def test_similar_artists_rank_credits_and_rare_tags_above_a_common_genre(spark,
     suggestions = _grouped(sorted(rows_of(insights.similar_artists(spark, data_dir), *columns)))
     assert suggestions["ana"] == [
         (1, "di", True, ""),
-        (2, "cy", False, "genre: pop, tag: surf"),
-        (3, "bo", False, "genre: pop"),
+        (2, "not in the catalogue", True, ""),
+        (3, "cy", False, "genre: pop, tag: surf"),
+        (4, "bo", False, "genre: pop"),
     ]
-    assert suggestions.keys() == {"ana", "bo", "cy", "di"}
+    assert suggestions.keys() == {"ana", "bo", "cy", "di", "not in the catalogue"}
 
 
 def test_similar_artists_mostly_share_a_genre_on_the_sample_tables(spark, sample_dir):

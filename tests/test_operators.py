@@ -10,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
-from trackpulse.operators import merge, ordering
+from tests.support import assert_same_rows, executed_plan, rows_of
+from trackpulse.operators import merge, ordering, similarity
 from trackpulse.operators.edit_distance import one_edit_apart
 from trackpulse.operators.graph import connected_components, page_rank
 from trackpulse.operators.histogram import histogram
@@ -138,26 +138,54 @@ def test_sample_is_exact_in_size_uniform_and_repeatable(spark):
     assert sorted(rows_of(sample_per_group(table, "name", 900, seed=1))) != sorted(sample)
 
 
-def test_most_similar_equals_scoring_all_pairs(spark, salting):
+@pytest.mark.parametrize("traits_per_piece", [2048, 2])
+def test_most_similar_equals_scoring_all_pairs_when_all_are_in_reach(spark, salting, monkeypatch, traits_per_piece):
+    monkeypatch.setattr(similarity, "_TRAITS_PER_PIECE", traits_per_piece)
     draw = random.Random(0)
     weights = {"common": 0.5, **{f"t{n}": float(1 + n % 4) for n in range(12)}}
-    traits = {n: set(draw.choices(["common"] * 9 + list(weights), k=draw.randint(0, 5))) for n in range(80)}
-    standing = {node: draw.randrange(3) for node in traits}
+    traits = {n: set(draw.choices(["common"] * 9 + list(weights), k=draw.randint(0, 20))) for n in range(80)}
     links = set(draw.sample(list(permutations(traits, 2)), 60))
 
+    def score(a, b):
+        shared, either = (sum(map(weights.get, names)) for names in (traits[a] & traits[b], traits[a] | traits[b]))
+        return (shared and shared / either) + 2.0 * bool({(a, b), (b, a)} & links)
+
     expected = []
     for node in traits:
-        scores = {o: sum(weights[t] for t in traits[node] & traits[o]) + 2.0 * ((node, o) in links) for o in traits}
-        ranked = sorted((-score, -standing[o], o) for o, score in scores.items() if o != node and score)
+        ranked = sorted((-score(node, other), other) for other in traits if other != node and score(node, other))
         expected += [
-            (node, place, other, -score, sorted(traits[node] & traits[other]))
-            for place, (score, _, other) in enumerate(ranked[:3], start=1)
+            (node, place, other, -negated, sorted(traits[node] & traits[other]))
+            for place, (negated, other) in enumerate(ranked[:3], start=1)
         ]
 
-    profiles = spark.createDataFrame(
-        [(node, [(t, weights[t]) for t in sorted(traits[node])], standing[node]) for node in traits],
-        "node int, traits array<struct<name: string, weight: double>>, standing int",
-    )
-    bonuses = spark.createDataFrame([(*link, 2.0) for link in links], "node int, neighbour int, bonus double")
-    result = most_similar(profiles, bonuses, 3).select("node", "position", "neighbour", "similarity", "shared.name")
-    assert_same_rows(result, expected)
+    held = [(node, name, weights[name]) for node, names in traits.items() for name in names]
+    bonuses = spark.createDataFrame([(*link, 2.0) for link in links], "a int, b int, bonus double")
+    result = most_similar(spark.createDataFrame(held, "node int, trait string, weight double"), bonuses, 3, 1, 80)
+    assert_same_rows(result.drop("bonus"), expected)
+
+
+def test_twins_are_found_inside_a_trait_that_a_third_of_all_nodes_have(spark):
+    # Pairing the holders of the common trait would make 200 million rows.
+    nodes = spark.range(60_000).select(F.col("id").alias("node"))
+    common = nodes.where("node < 20000").select("node", F.lit("common").alias("trait"), F.lit(1.0).alias("weight"))
+    twins = nodes.select("node", F.floor(F.col("node") / 2).cast("string"), F.lit(9.0))
+    no_links = spark.createDataFrame([], "a long, b long, bonus double")
+    found = most_similar(common.union(twins), no_links, 1, orders=2, reach=2)
+    assert found.where(F.col("node").bitwiseXOR(F.col("neighbour")) == 1).count() == 60_000
+
+
+@pytest.mark.parametrize("limit", [10, 0])
+def test_few_changes_are_merged_without_shuffling_the_other_rows(spark, monkeypatch, limit):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_CHANGES", limit)
+    stored = spark.range(1000).select(F.nullif("id", F.lit(0)).alias("id"), F.lit(1).alias("origin"))
+    changes = spark.createDataFrame([(None, 2), (5, 2), (6, 0), (2000, 2)], "id long, origin int")
+    merged_rows = []
+
+    def rule(rows):
+        merged_rows.append(rows.count())
+        return merge.keep_last(rows, ["id"])
+
+    result = merge.merge_changes(stored, changes, 4, ["id"], rule)
+    assert executed_plan(result).count("Exchange hashpartitioning") == 1
+    assert merged_rows == [7 if limit else 1004]
+    assert_same_rows(result, merge.keep_last(stored.union(changes), ["id"]))

@@ -11,6 +11,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     response,
+    rows_of,
     track,
     video,
     video_item,
@@ -18,6 +19,7 @@ from tests.support import (
     write_tables,
 )
 from trackpulse.operators.merge import keep_last
+from trackpulse.queries.streams import stream_chart_upsert
 from trackpulse.sources.search_cache import read_genre
 from trackpulse.sources.tables import TableFolder
 from trackpulse.streaming import aggregates, live_table, raw_tables
@@ -125,6 +127,28 @@ def test_an_archive_of_many_files_is_replayed_in_place(spark, tmp_path, messy_di
     assert_matches_sql(stream.table().drop("origin"), messy_dir, "deezer_charts_ingest")
 
 
+def test_a_stopped_query_reads_only_its_unfinished_file_and_then_only_new_ones(spark, tmp_path, output, monkeypatch):
+    charts = [response(1, no, "chart", None, {"tracks": {"data": [{"id": no}]}}) for no in range(9)]
+    data_dir = write_tables(tmp_path / "data", deezer_responses=charts[:6])
+    batches, apply = [], raw_tables.ChartStream.apply
+
+    def stop_in_the_third_batch(stream, batch):
+        batches.append(rows_of(batch, "request_no"))
+        if len(batches) == 3:
+            raise OSError("stopped")
+        apply(stream, batch)
+
+    monkeypatch.setattr(raw_tables.ChartStream, "apply", stop_in_the_third_batch)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        stream_chart_upsert(spark, data_dir, output.root)
+    assert stream_chart_upsert(spark, data_dir, output.root).count() == 6
+    assert batches[3:] == [batches[2]]
+
+    write_tables(tmp_path / "data", deezer_responses=charts[6:])
+    assert stream_chart_upsert(spark, data_dir, output.root).count() == 9
+    assert sorted(row for batch in batches[4:] for row in batch) == [(6,), (7,), (8,)]
+
+
 def test_a_batch_with_nothing_for_the_stream_changes_nothing(spark, tmp_path):
     deployment = Deployment(spark, tmp_path, raw_tables.GenreTrackStream, deezer_genres=[{"id": 1}])
     assert_same_rows(deployment.after(response(1, 1, "chart", None, None)).select("id"), [(1,)])
@@ -171,7 +195,7 @@ def test_compacting_between_batches_changes_nothing(spark, messy_dir, output, mo
 def test_compaction_rewrites_the_base_only_when_changes_outweigh_it(spark, output, monkeypatch):
     monkeypatch.setattr(live_table, "MAX_APPENDED_PARTS", 2)
     monkeypatch.setattr(live_table, "VERSIONS_KEPT", 2)
-    table = live_table.LiveTable(output, "t", partial(keep_last, keys=["id"], order=["revision"]))
+    table = live_table.LiveTable(output, "t", ("id",), partial(keep_last, keys=["id"], order=["revision"]))
 
     def rows(count, revision):
         return spark.range(count).selectExpr("id", f"{revision} AS revision")

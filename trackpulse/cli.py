@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackpulse.jobs import audit, daily, extracts, ingest, layers, migration, warehouse
+from trackpulse.jobs import audit, catch_up, daily, extracts, ingest, layers, migration, warehouse
 from trackpulse.plans import dashboard
 from trackpulse.queries.registry import all_queries
 from trackpulse.session import build_session
@@ -67,6 +67,11 @@ def run_ingest(spark: SparkSession, options: Options) -> dict:
     return ingest.Ingest(options.stored, options.landing, options.output).run(options.tables)
 
 
+def run_catch_up(spark: SparkSession, options: Options) -> dict:
+    """Merge any number of landing days and record what each of them changed."""
+    return catch_up.CatchUp(options.stored, options.landing, options.output).run()
+
+
 def run_clean(spark: SparkSession, options: Options) -> dict:
     """Write the video table with cleaned titles."""
     return ingest.store_clean_videos(read_raw_whole(options.raw, "youtube_videos"), options.output)
@@ -92,7 +97,7 @@ def run_publish_models(spark: SparkSession, options: Options) -> DataFrame:
 def run_layers(spark: SparkSession, options: Options) -> dict:
     """Rebuild the bronze, silver and gold tables."""
     sources = options.input.read if options.from_warehouse else layers.raw_sources(options.input)
-    return layers.refresh_layers(sources, options.output, options.run_time, options.layers)
+    return layers.refresh_layers(sources, options.output, options.run_time, options.layers, options.database)
 
 
 def run_dashboard(spark: SparkSession, options: Options) -> dict:
@@ -108,7 +113,7 @@ def run_records(spark: SparkSession, options: Options) -> None:
 
 def run_preview(spark: SparkSession, options: Options) -> DataFrame:
     """Show the first rows and the row count of any table."""
-    table = options.input.read(options.table)
+    table = dashboard.filter_genres(options.input.read(options.table), options.genres)
     return dashboard.preview(table, [F.asc_nulls_last(name) for name in table.columns], _SHOWN_ROWS)
 
 
@@ -136,8 +141,7 @@ def run_import(spark: SparkSession, options: Options) -> dict:
 def run_stream(spark: SparkSession, options: Options) -> dict | None:
     """Keep one table current as response files land."""
     stream = STREAMS[options.table](options.stored, options.output)
-    landing_path = f"{options.landing.root}/{stream.platform}_responses.parquet"
-    stream.start(landing_path, options.files_per_batch, options.every).awaitTermination()
+    stream.start(stream.landing_folder(options.landing), options.files_per_batch, options.every).awaitTermination()
     if options.snapshot_to:
         return {stream.name: TableFolder(spark, options.snapshot_to).replace(stream.name, stream.table())}
     return None
@@ -168,7 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
         "default": datetime.now(UTC),
         "help": "ISO 8601 time, UTC unless it has an offset (default: now)",
     }
-    database = {"help": "catalog database in which to name the warehouse tables"}
+    database = {"help": "catalog database in which to name the written tables"}
     schema = {"help": "existing database schema to publish into"}
     some_layers = {"nargs": "+", "choices": list(layers.LAYERS), "default": list(layers.LAYERS)}
 
@@ -180,6 +184,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("ingest", run_ingest, "landing", "stored", "output")
     option("--tables", nargs="+", choices=ingest.MERGED_TABLES, default=ingest.MERGED_TABLES)
 
+    command("catch-up", run_catch_up, "landing", "stored", "output")
     command("clean", run_clean, "raw", "output")
 
     option = command("load", run_load, "raw", "output")
@@ -195,6 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("layers", run_layers, "input", "output")
     option("--run-time", **run_time)
     option("--layers", **some_layers)
+    option("--database", **database)
     option("--from-warehouse", action="store_true", help="the input is a warehouse, not raw tables")
 
     option = command("dashboard", run_dashboard, "models", "output")
@@ -205,6 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command("preview", run_preview, "input")
     option("table")
+    option("--genres", nargs="*", default=(), help="genres to select, for the silver table")
 
     option = command("csv", run_csv, "input", "output")
     option("table")

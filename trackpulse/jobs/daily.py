@@ -34,13 +34,13 @@ def daily_refresh(
     that depend on its inputs alone. So after a stop the run is simply started again. To build on the day
     before, pass the ``raw`` sub-folder of ``output`` as ``stored``.
 
-    ``database`` names the warehouse tables in the catalog. ``keep_history`` adds the day's silver snapshot.
+    ``database`` names the sources and models in the catalog. ``keep_history`` adds the day's silver snapshot.
     """
     raw, warehouse, models = map(output.child, (RAW, WAREHOUSE, MODELS))
     merged = Ingest(stored, landing, raw).run()
     cleaned = store_clean_videos(read_raw(raw, "youtube_videos", missing_ok=True), raw)
-    loaded = load_warehouse(partial(_merged_source, raw), warehouse, database)
-    modelled = refresh_layers(warehouse.read, models, run_time)
+    loaded = load_warehouse(partial(_merged_source, raw), warehouse, database, together=True)
+    modelled = refresh_layers(warehouse.read, models, run_time, database=database)
     counts = {RAW: merged | cleaned, WAREHOUSE: loaded, MODELS: modelled}
     if keep_history:
         history, day = SilverHistory(output.child(HISTORY)), run_date(run_time)

@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from trackpulse.functions.temporal import run_date
-from trackpulse.jobs.steps import run_together
+from trackpulse.jobs.steps import run_together, step
 from trackpulse.plans.bronze import BRONZE_MODELS, Bronze, TableReader, bronze_table, source_table
 from trackpulse.plans.gold import GOLD_MODELS
 from trackpulse.plans.silver import tracks_silver
+from trackpulse.sources.catalog import register_table
 from trackpulse.sources.raw import read_raw
 from trackpulse.sources.tables import TableFolder
 
@@ -32,12 +33,17 @@ def read_layer(tables: TableReader, layer: str) -> dict[str, DataFrame]:
 
 
 def refresh_layers(
-    sources: TableReader, models: TableFolder, run_time: datetime, layers: Collection[str] = tuple(LAYERS)
+    sources: TableReader,
+    models: TableFolder,
+    run_time: datetime,
+    layers: Collection[str] = tuple(LAYERS),
+    database: str | None = None,
 ) -> dict[str, int]:
     """Rebuild the given layers in ``models``, each from the stored layer below it.
 
     Bronze is built from ``sources``: ``raw_sources(folder)``, or the ``read`` of a warehouse folder. A table
-    that fails keeps its previous version and stops the layers above it.
+    that fails keeps its previous version and stops the layers above it. With ``database``, each table can also
+    be queried as ``database.table`` through Spark's catalog.
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers: {', '.join(sorted(unknown))}")
@@ -53,4 +59,7 @@ def refresh_layers(
     for layer, tables in LAYERS.items():
         if layer in layers:
             counts |= run_together(models.spark, tables, lambda name: models.replace(name, model(name)))
+            for name in tables if database else ():
+                with step(name):
+                    register_table(models, name, database)
     return counts

@@ -4,20 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackpulse.plans import channels, estimates, matching, networks, suggestions, track_insights, video_insights
-from trackpulse.plans.silver import track_video_matches
-from trackpulse.queries.inputs import bronze_view, raw_table, responses, silver_view
+from trackpulse.functions.temporal import run_date
+from trackpulse.plans import (
+    channels,
+    estimates,
+    matching,
+    networks,
+    scorecards,
+    suggestions,
+    totals,
+    track_insights,
+    video_insights,
+)
+from trackpulse.plans.silver import track_video_matches, unified_tracks
+from trackpulse.queries.inputs import (
+    RUN_TIME,
+    bronze_view,
+    merged_bronze_view,
+    raw_table,
+    responses,
+    silver_view,
+    stored,
+)
 from trackpulse.sources.search_cache import SEARCH_CACHE
 
+_SONG_TABLES = ("spotify_tracks", "deezer_charts", "deezer_genres", "youtube_videos")
+
 
 def top_artists_by_virality(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """The artists with the most tracks of high virality potential."""
-    return track_insights.top_artists_by_virality(silver_view(spark, data_dir), k)
+    best_rows = totals.best_silver_rows(bronze_view(spark, data_dir), run_date(RUN_TIME))
+    return track_insights.top_artists_by_virality(best_rows, k)
 
 
 def top_tracks_per_genre(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The highest-scoring songs of each genre."""
-    return track_insights.top_tracks_per_genre(silver_view(spark, data_dir), k)
+    best_rows = totals.best_silver_rows(bronze_view(spark, data_dir), run_date(RUN_TIME))
+    return track_insights.top_tracks_per_genre(best_rows, k)
 
 
 def platform_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +50,9 @@ def platform_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_engagement_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The video engagement of charted against uncharted tracks in each genre."""
-    return track_insights.chart_engagement_lift(track_video_matches(bronze_view(spark, data_dir)))
+    bronze = bronze_view(spark, data_dir)
+    matches = totals.weighted_matches(unified_tracks(bronze), bronze, ["is_on_deezer_charts"])
+    return track_insights.chart_engagement_lift(matches)
 
 
 def chart_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +116,28 @@ def song_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.song_identity_clusters(bronze_view(spark, data_dir))
 
 
+def song_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and return each song's ids, chart record, videos, views and engagement, with all responses merged."""
+    songs = scorecards.song_scorecard(merged_bronze_view(spark, data_dir, _SONG_TABLES), chart_history(spark, data_dir))
+    return stored(songs, output_dir, "song_scorecard")
+
+
+def artist_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who rose, fell, entered or left the trend ranking when the landed responses were merged."""
+    merged = merged_bronze_view(spark, data_dir, [*_SONG_TABLES, "spotify_search"])
+    return scorecards.artist_movers(totals.artist_scores(bronze_view(spark, data_dir)), totals.artist_scores(merged))
+
+
 def artist_collaboration_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every artist's influence in the network of shared track credits."""
     return networks.artist_collaboration_rank(responses(spark, data_dir, "spotify"))
 
 
-def artist_channel_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_channel_resolution(
+    spark: SparkSession, data_dir: str, label: channels.LabelRule = channels.LabelRule()
+) -> DataFrame:
     """Every channel classed as an artist's, a label's, a fan's or other, with the artist who owns it."""
-    return channels.resolve_channels(bronze_view(spark, data_dir))
+    return channels.resolve_channels(bronze_view(spark, data_dir), label=label)
 
 
 def similar_artists(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

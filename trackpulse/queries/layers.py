@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from contextlib import nullcontext
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,18 @@ from trackpulse.jobs.history import SilverHistory
 from trackpulse.jobs.ingest import MERGED_TABLES, Ingest
 from trackpulse.jobs.steps import run_together
 from trackpulse.operators.merge import stack
-from trackpulse.plans import gold, quality, silver
+from trackpulse.plans import gold, quality, silver, totals
 from trackpulse.plans.bronze import SOURCE_TABLES, Bronze, bronze_table
-from trackpulse.queries.inputs import MERGED_RUN_TIME, RUN_TIME, bronze_view, output_folder, silver_view
+from trackpulse.queries.inputs import (
+    MERGED_RUN_TIME,
+    RUN_TIME,
+    bronze_view,
+    output_folder,
+    silver_view,
+    stored,
+    weighted_silver_view,
+)
+from trackpulse.sources.catalog import checked_identifier
 from trackpulse.sources.jdbc import Database, embedded_database
 from trackpulse.sources.tables import TableFolder
 
@@ -78,27 +88,32 @@ def tracks_silver(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Store and return the matches of genuine tracks, with trend scores and virality labels."""
-    return _stored(silver_view(spark, data_dir, run_time), output_dir, layers.SILVER)
+    return stored(silver_view(spark, data_dir, run_time), output_dir, layers.SILVER)
 
 
 def artist_performance_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return each artist's track count, mean engagement and mean trend score, best first."""
-    artists = gold.artist_performance(silver_view(spark, data_dir))
-    return gold.best_artists_first(_stored(artists, output_dir, "artist_performance_gold"))
+    artists = totals.artist_performance(bronze_view(spark, data_dir))
+    return gold.best_artists_first(stored(artists, output_dir, "artist_performance_gold"))
 
 
 def genre_trends_gold(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Store and return each genre's mean engagement and mean trend score in the month of the run."""
-    genres = gold.genre_trends(silver_view(spark, data_dir, run_time))
-    return gold.latest_months_first(_stored(genres, output_dir, "genre_trends_gold"))
+    genres = gold.genre_trends(weighted_silver_view(spark, data_dir, run_time))
+    return gold.latest_months_first(stored(genres, output_dir, "genre_trends_gold"))
 
 
 def warehouse_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = "trackpulse_sources"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Load the six source tables as catalog tables of ``database``, and profile them as loaded."""
+    """Load the six source tables as catalog tables of ``database``, and profile them as loaded.
+
+    The database is ``trackpulse_sources`` by default. Without ``output_dir`` the files last only as long as the
+    application, so the default is then a name of this run's own.
+    """
+    database = database or ("trackpulse_sources" if output_dir else f"trackpulse_sources_{uuid4().hex}")
     sources = warehouse.whole_sources(TableFolder(spark, data_dir))
     warehouse.load_warehouse(sources, output_folder(spark, output_dir), database)
     return quality.table_profile({name: spark.table(f"{database}.{name}") for name in SOURCE_TABLES})
@@ -127,6 +142,28 @@ def refresh_layers(
     return stack(*counts).select("table_name", "layer", "row_count")
 
 
+def model_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str = "trackpulse_models",
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Store the nine models as catalog tables of ``database``, and describe each column as read by that name.
+
+    The names are meant to last, so by default the files go to the session's warehouse folder.
+    """
+    folder = output_dir or f"{spark.conf.get('spark.sql.warehouse.dir')}/{checked_identifier(database)}.db"
+    sources = layers.raw_sources(TableFolder(spark, data_dir))
+    layers.refresh_layers(sources, TableFolder(spark, folder), run_time, database=database)
+
+    def described(name: str, layer: str) -> DataFrame:
+        columns = quality.column_profile(spark.table(f"{database}.{name}"))
+        return columns.select(F.lit(name).alias("table_name"), F.lit(layer).alias("layer"), "*")
+
+    return stack(*[described(name, layer) for layer, names in layers.LAYERS.items() for name in names])
+
+
 def daily_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = MERGED_RUN_TIME
 ) -> DataFrame:
@@ -160,14 +197,8 @@ def genre_trends_history(
     return gold.latest_months_first(gold.genre_trends(history.read()))
 
 
-def _stored(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    output = output_folder(rows.sparkSession, output_dir)
-    output.replace(name, rows)
-    return output.read(name)
-
-
 def _stored_bronze(
     spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime, name: str
 ) -> DataFrame:
     sources = layers.raw_sources(TableFolder(spark, data_dir))
-    return _stored(bronze_table(sources, name, run_time), output_dir, name)
+    return stored(bronze_table(sources, name, run_time), output_dir, name)
