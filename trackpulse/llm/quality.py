@@ -1,8 +1,8 @@
 """A quality classifier that learns from graded ratings by ordinal regression.
 
 A text's hashed features share one vector of weights, which gives it one score. Ordered thresholds on that score
-give the chance of reaching each grade, and from those the expected grade. The features are the words of the whole
-text and coarse measures of its look: how much of it is capitals, digits, each punctuation mark, or repetition.
+give the chance of reaching each grade, and from those the expected grade. The features are the words and stems of
+the whole text and measures of its look: how much of it is capitals, digits, each punctuation mark, or repetition.
 
 The model is fitted on a bounded sample of the rated documents. Scoring is a map over all documents.
 """
@@ -21,12 +21,16 @@ from pyspark.sql import functions as F
 
 from trackpulse.llm.ordinal import fit_cumulative_logit
 from trackpulse.llm.workers import make_importable, map_texts, utf8_texts
+from trackpulse.sources.scratch import materialize
 
 WORD_BUCKETS = 1 << 20
+MAX_GRADES = 32
 
 _TO_WORDS = bytes.maketrans(
     (ascii_uppercase + punctuation).encode(), (ascii_lowercase + " " * len(punctuation)).encode()
 )
+# A longer word's first bytes stand in for its stem, so that what is learned of one form carries over to others.
+_STEM_BYTES = (4, 5, 6, 7)
 _BYTE_CLASSES = np.array(
     [[chr(byte) in members for byte in range(256)] for members in (ascii_uppercase, digits, "\n", *punctuation)], float
 )
@@ -35,10 +39,10 @@ _STEPS = np.array([0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7])
 _REPETITION_MEASURES = 2
 N_FEATURES = WORD_BUCKETS + (len(_BYTE_CLASSES) + _REPETITION_MEASURES) * len(_STEPS)
 
-# A feature gets a weight if its correlation with the grade is this many standard errors from zero.
+# A feature gets a weight if a likelihood-ratio test puts its link with the grade this many deviations from chance.
 _MIN_EVIDENCE = 3.0
-# The prior deviation of a weight, per unit of that correlation.
-_PRIOR_SCALE = 10.0
+# The prior deviation of the weight of a feature that settles a grade by itself.
+_PRIOR_SCALE = 30.0
 
 
 @dataclass(frozen=True)
@@ -74,12 +78,16 @@ class QualityModel:
         return sum(((high - low) * self.tail_probability(score, high) for low, high in pairwise(self.grades)), lowest)
 
 
-def fit_quality_model(docs: DataFrame, ratings: DataFrame, max_examples: int = 20_000, seed: int = 0) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, ratings: DataFrame, max_examples: int = 20_000, max_weights: int = 2048, seed: int = 0
+) -> QualityModel:
     """Fit to ``ratings`` (``doc_id`` and a numeric ``grade``, higher is better) of the documents in ``docs``.
 
-    At most ``max_examples`` rated documents are used, picked by a hash of their id; only their features leave
-    the executors. Ratings with a null, or without a text, are ignored. A document rated twice has its lower
-    grade, and of rows that share an id one is used.
+    At most ``max_examples`` rated documents are used, picked by a hash of their id, and the ``max_weights`` most
+    telling features get a weight. Only those features of those documents leave the executors.
+
+    Ratings with a null, or without a text, are ignored. A document rated twice has its lower grade, and of rows
+    that share an id one is used.
     """
     rated = (
         ratings.dropna(subset=["doc_id", "grade"])
@@ -87,19 +95,36 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, max_examples: int = 2
         .agg(F.min("grade").cast("double").alias("grade"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    sample = rated.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples).toArrow()
-    ids = docs.sparkSession.createDataFrame(sample, rated.schema).select("doc_id")
-    texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
-    examples = (
+    sample = F.broadcast(materialize(rated.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples), "ratings"))
+    texts = docs.select("doc_id", "text").join(sample, "doc_id", "left_semi")
+    examples = materialize(
         map_texts(texts, lambda text: (text_features(text.encode()),), "features array<int>")
         .where(F.size("features") > 0)
         .groupBy("doc_id")
         .agg(F.min("features").alias("features"))
-        .toArrow()
-        .sort_by("doc_id")
+        .join(sample, "doc_id"),
+        "examples",
+    )
+    counts = dict(sorted(examples.groupBy("grade").count().collect()))
+    if len(counts) > MAX_GRADES:
+        raise ValueError(f"the ratings have more than {MAX_GRADES} different grades; round them first")
+    weights = np.zeros(N_FEATURES)
+    if len(counts) < 2:
+        return QualityModel(weights, tuple(counts), ())
+
+    best_first = _prior_scales(examples, counts).orderBy(F.desc("scale"), "feature")
+    telling = materialize(best_first.limit(max_weights), "telling-features")
+    features, scales = (column.to_numpy() for column in telling.toArrow().sort_by("feature"))
+    shown = F.array_intersect("features", telling.agg(F.collect_list("feature")).scalar()).alias("features")
+    table = examples.select("doc_id", "grade", shown).toArrow().sort_by("doc_id")
+    lists = table["features"].combine_chunks()
+    weights[features], thresholds = fit_cumulative_logit(
+        lists.value_parent_indices().to_numpy(),
+        features.searchsorted(lists.flatten().to_numpy()),
+        np.searchsorted(list(counts), table["grade"].to_numpy()),
+        scales,
     )
-    grade_of = dict(zip(sample["doc_id"].to_pylist(), sample["grade"].to_pylist(), strict=True))
-    return _fit(examples["features"].combine_chunks(), [grade_of[doc_id] for doc_id in examples["doc_id"].to_pylist()])
+    return QualityModel(weights, tuple(counts), tuple(thresholds.tolist()))
 
 
 def grade_documents(docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
@@ -127,13 +152,17 @@ def select_documents(docs: DataFrame, model: QualityModel, min_grade: float, min
 
 def text_features(text: bytes) -> np.ndarray:
     """The distinct features of a text, ascending, each below ``N_FEATURES``."""
-    words = np.fromiter(map(crc32, text.translate(_TO_WORDS).split()), np.uint32)
+    spelled = text.translate(_TO_WORDS).split()
+    words = np.fromiter(map(crc32, spelled), np.uint32)
+    openings = np.array(spelled, "S8").view("<u8")
+    stems = np.concatenate([openings[openings >> 8 * size > 0] % (1 << 8 * size) for size in _STEM_BYTES])
     triples = words[:-2] * np.uint32(0x9E3779B1) + words[1:-1] * np.uint32(0x85EBCA6B) + words[2:]
     repeats = [np.count_nonzero(words[1:] == words[:-1]), len(triples) - len(_distinct(triples))]
     by_class = _BYTE_CLASSES @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     measures = np.concatenate([by_class / max(len(text), 1), np.divide(repeats, max(len(words), 1))])
     looks = WORD_BUCKETS + np.flatnonzero(measures[:, None] > _STEPS)
-    return np.concatenate([_distinct(words % WORD_BUCKETS), looks]).astype(np.int32)
+    hashed = (np.concatenate([words, stems * np.uint64(0x9E3779B97F4A7C15) >> 44]) % WORD_BUCKETS).astype(np.int32)
+    return np.concatenate([_distinct(hashed), looks], dtype=np.int32)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -141,19 +170,25 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def _fit(features: pa.ListArray, ratings: list[float]) -> QualityModel:
-    grades, levels = np.unique(ratings, return_inverse=True)
-    weights = np.zeros(N_FEATURES)
-    if len(grades) < 2:
-        return QualityModel(weights, tuple(grades.tolist()), ())
-    rows, columns = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
-    # Far more words occur than examples, so a word's weight is free only as far as the word tracks the grade.
-    share = np.bincount(columns, minlength=N_FEATURES) / len(levels)
-    covariance = np.bincount(columns, (levels - levels.mean())[rows], N_FEATURES) / len(levels)
-    correlation = np.abs(covariance) / (levels.std() * np.sqrt(np.maximum(share * (1 - share), 1e-12)))
-    is_telling = correlation * np.sqrt(len(levels)) >= _MIN_EVIDENCE
-    used = is_telling[columns]
-    weights[is_telling], thresholds = fit_cumulative_logit(
-        rows[used], (np.cumsum(is_telling) - 1)[columns[used]], levels, _PRIOR_SCALE * correlation[is_telling]
+def _prior_scales(examples: DataFrame, counts: dict[float, int]) -> DataFrame:
+    """The ``scale`` by which each telling ``feature``'s weight may stray from zero. ``counts`` are by grade.
+
+    Far more words occur than there are examples, so most weights must stay at zero. A scale follows the largest
+    share of the doubt between one grade and all higher ones that the feature removes.
+    """
+
+    def doubt(at: Column, above: Column) -> Column:
+        return sum(F.when(side > 0, side * F.log((at + above) / side)).otherwise(0.0) for side in (at, above))
+
+    shares = [F.lit(0.0)]
+    for grade in list(counts)[:-1]:
+        at, above = F.count_if(F.col("grade") == grade), F.count_if(F.col("grade") > grade)
+        all_at, all_above = F.lit(counts[grade]), F.lit(sum(n for other, n in counts.items() if other > grade))
+        removed = doubt(all_at, all_above) - doubt(at, above) - doubt(all_at - at, all_above - above)
+        shares.append(F.when(2 * removed >= _MIN_EVIDENCE**2, removed / doubt(all_at, all_above)))
+    return (
+        examples.select("grade", F.explode("features").alias("feature"))
+        .groupBy("feature")
+        .agg((_PRIOR_SCALE * F.greatest(*shares)).alias("scale"))
+        .where(F.col("scale") > 0)
     )
-    return QualityModel(weights, tuple(grades.tolist()), tuple(thresholds.tolist()))
