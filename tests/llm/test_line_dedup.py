@@ -1,13 +1,17 @@
 import random
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, with_typos
 from tests.support import assert_same_rows, executed_plan, rows_of
+from trackpulse.llm import edit_join, line_dedup
 from trackpulse.llm.edit_band import within_edits
-from trackpulse.llm.line_dedup import LineMatching, dedup_lines, remove_repeated_lines, segment_probes
+from trackpulse.llm.edit_join import segment_probes
+from trackpulse.llm.line_dedup import LineMatching, dedup_lines, remove_repeated_lines
 from trackpulse.llm.queries import deduplicated_lines
 
 
@@ -57,9 +61,9 @@ def test_the_longer_of_two_close_lines_probes_a_segment_of_the_shorter(seed, max
     rng = random.Random(seed)
     line = prose(rng, 6)
     shorter, longer = sorted([line, with_typos(rng, line, max_edits)], key=len)
-    segments = {(i, shorter[a:b]) for i, a, b, is_own in segment_probes(len(shorter), max_edits, 5) if is_own}
+    segments = {(i, shorter[a:b]) for i, _, a, b, is_own in segment_probes(len(shorter), max_edits, 5) if is_own}
     assert len(segments) == max_edits + 1
-    assert segments & {(i, longer[a:b]) for i, a, b, _ in segment_probes(len(longer), max_edits, 5)}
+    assert segments & {(i, longer[a:b]) for i, _, a, b, _ in segment_probes(len(longer), max_edits, 5)}
 
 
 @pytest.mark.parametrize(
@@ -90,14 +94,36 @@ def test_rewriting_keeps_other_columns_and_drops_emptied_documents(spark):
     assert_same_rows(rows_of(result, "doc_id", "text", "n_exact", "a.b"), [(*row, "extra", "extra") for row in expected])
 
 
+def test_lines_from_a_template_are_split_into_small_groups_and_lose_no_match(spark, monkeypatch):
+    rng = random.Random(8)
+    fields = [("".join(rng.choices(ascii_lowercase, k=9)), rng.getrandbits(40)) for _ in range(9000)]
+    lines = [f"Posted in the forum by {name} and filed under the number {number:010x}." for name, number in fields]
+    edited = [with_typos(rng, line, rng.randint(1, 2)) for line in lines[:3]]
+    edited += [line[:24] + with_typos(rng, line[24:29], 1) + line[29:-5] + "X" + line[-4:] for line in lines[3:300]]
+    pair_counts, with_grid = [], edit_join.with_grid
+
+    def count_pairs(entries, *settings):
+        pairs = entries.groupBy("key").agg((F.count_if("is_index") * F.count("*")).alias("pairs"))
+        pair_counts.append(pairs.agg(F.sum("pairs")).first()[0])
+        return with_grid(entries, *settings)
+
+    monkeypatch.setattr(edit_join, "with_grid", count_pairs)
+    result = dedup_lines(documents(spark, enumerate(lines + edited)))
+    assert [text for _, text in sorted(rows_of(result, "doc_id", "text"))] == lines + [""] * len(edited)
+    assert pair_counts[0] < 100 * len(lines)
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
 
 
-def test_no_line_of_the_sample_stays_twice_and_the_texts_are_shuffled_once(spark, sample_dir):
+def test_no_line_of_the_sample_stays_twice_and_the_search_shuffles_the_texts_once(spark, sample_dir, monkeypatch):
+    searches, materialize = [], line_dedup.materialize
+    monkeypatch.setattr(line_dedup, "materialize", lambda rows, label: searches.append(rows) or materialize(rows, label))
     result = deduplicated_lines(spark, sample_dir)
     texts = dict(rows_of(result, "doc_id", "text"))
     lines = [line for text in texts.values() for line in text.split("\n") if line.strip()]
     assert texts.keys() == dict(sample_texts(sample_dir)).keys()
     assert len(lines) == len(set(lines))
-    assert executed_plan(result).split("== Initial Plan ==")[0].count("FileScan") == 1
+    searches[0].toArrow()
+    assert executed_plan(searches[0]).split("== Initial Plan ==")[0].count("FileScan") == 1

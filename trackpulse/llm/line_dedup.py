@@ -1,19 +1,14 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Exact copies are settled first, by digest. The distinct lines then go through a segment-partition join (Li et al.,
-"Pass-Join", 2011). A line is cut into k + 1 segments, of which k edits must leave one whole. Each line is indexed
-by its length and segments, and probes the indexes of lengths up to k shorter with those of its substrings that such
-a segment could have become. Candidates are verified by banded bit-parallel edit distance.
-
-A census of the hashed segments comes first, so only lines with a candidate are shuffled for verification. Where
-many distinct lines of one length share a segment, they are compared in tiles; no pairs are shuffled.
+Exact copies are settled first, by digest. The distinct lines then go through the segment-partition join of
+``edit_join``, whose candidates are verified by banded bit-parallel edit distance. A census of the hashed segments
+comes first, so that only lines with a candidate are shuffled for the join. No pairs of lines are ever shuffled.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import compress, islice
 
 import numpy as np
@@ -23,12 +18,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from trackpulse.llm.blocks import Block, Blocks, KeyCensus
-from trackpulse.llm.edit_band import within_edits
-from trackpulse.llm.tiles import Tiles, map_tiles
+from trackpulse.llm.edit_join import ENTRIES, Probe, near_repeats, probe_columns, segment_probes, sketch
+from trackpulse.operators.merge import stack
+from trackpulse.sources.scratch import materialize
 
 _INDEX_TAG, _PROBE_TAG = 0, 1
 _FIRST_COPIES = "digest binary, doc_id long, block int, line int"
-_ENTRIES = "key long, is_index boolean, groups int, doc_id long, block int, line int, text string, sketch long"
 
 
 @dataclass(frozen=True)
@@ -70,23 +65,6 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching | None = None)
     return rewritten.where(~is_emptied).select(names).toDF(*docs.columns)
 
 
-@lru_cache(maxsize=4096)
-def segment_probes(length: int, max_edits: int, min_length: int) -> tuple[tuple[int, int, int, bool], ...]:
-    """What a line of ``length`` looks up: an index's number, a start, an end, and whether that is its own segment.
-
-    If segment i of a shorter line is the one left whole, at most i edits lie before it and at most k - i after.
-    That bounds how far it can have moved from either end.
-    """
-    probes = []
-    for indexed in range(max(length - max_edits, min_length), length + 1):
-        for i in range(max_edits + 1):
-            start, end = indexed * i // (max_edits + 1), indexed * (i + 1) // (max_edits + 1)
-            surplus, later_edits = length - indexed, max_edits - i
-            for shift in range(max(-i, surplus - later_edits), min(i, surplus + later_edits) + 1):
-                probes.append((indexed * (max_edits + 1) + i, start + shift, end + shift, surplus == shift == 0))
-    return tuple(probes)
-
-
 def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     blocks = Blocks(docs, matching.block_bytes)
     job = _Job(matching, KeyCensus(blocks.buckets))
@@ -96,11 +74,13 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     copies = firsts.withColumn("turn", turn).where(F.col("turn") > 1).select("block", "line")
 
     shared = job.census.tally(blocks.map_with(copies, job.report_segments, KeyCensus.REPORT), max_tag=_INDEX_TAG)
-    entries = blocks.map_with(shared.unionByName(copies, allowMissingColumns=True), job.entries, _ENTRIES)
-    grid = {"is_probe": F.lit(True), "index_groups": F.col("groups"), "probe_groups": F.col("groups")}
-    near = map_tiles(entries.withColumns(grid), F.xxhash64("block", "line"), job.verify, "block int, line int")
+    mail = stack(shared, copies)
+    # The copies are stored beside the entries, as rows without a key, so that all passes so far share one shuffle.
+    found = materialize(stack(blocks.map_with(mail, job.entries, ENTRIES), copies), "line-candidates")
+    is_copy = F.col("key").isNull()
+    near = near_repeats(found.where(~is_copy), matching.max_edits, matching.tile_rows)
 
-    removals = copies.withColumn("is_near", F.lit(False)).union(near.withColumn("is_near", F.lit(True)))
+    removals = stack(near.withColumn("is_near", F.lit(True)), found.where(is_copy).select("block", "line"))
     counts = dict.fromkeys(["n_lines", "n_exact", "n_near"], F.lit(None).cast("long"))
     return blocks.map_with(removals, _rewrite, docs.withColumns(counts).schema)
 
@@ -113,20 +93,19 @@ class _Job:
     census: KeyCensus
 
     def report_segments(self, block: Block, copies: pa.Table) -> pa.Table:
-        hashes, holders, is_own = self._segment_hashes(_Lines(block), copies)
-        return self.census.report(block, hashes, holders, np.where(is_own, _INDEX_TAG, _PROBE_TAG))
+        hashes, holders, probes = self._probes(_Lines(block), copies)
+        tags = np.where(np.array([probe[-1] for probe in probes], bool), _INDEX_TAG, _PROBE_TAG)
+        return self.census.report(block, hashes, holders, tags)
 
     def entries(self, block: Block, mail: pa.Table) -> pa.Table:
         lines = _Lines(block)
-        hashes, holders, is_own = self._segment_hashes(lines, mail.select(["line"]).drop_null())
-        shared, totals, _ = self.census.look_up(mail.drop_columns("line").drop_null(), hashes)
+        hashes, holders, probes = self._probes(lines, mail.select(["line"]).drop_null())
+        shared, _, _ = self.census.look_up(mail.drop_columns("line").drop_null(), hashes)
         texts = [lines.texts[number] for number in holders[shared].tolist()]
-        sketches = {text: _sketch(text) for text in set(texts)}
+        sketches = {text: sketch(text) for text in set(texts)}
         return pa.table(
             {
-                "key": hashes[shared].view(np.int64),
-                "is_index": is_own[shared],
-                "groups": -(-totals // self.matching.tile_rows).astype(np.int32),
+                **probe_columns(hashes[shared], texts, [probes[place] for place in shared.tolist()]),
                 "doc_id": lines.doc_ids[holders[shared]],
                 "block": block.stamp(len(shared)),
                 "line": holders[shared],
@@ -135,34 +114,17 @@ class _Job:
             }
         )
 
-    def verify(self, tiles: Tiles) -> pa.Table:
-        """The lines that are within reach of an earlier line of their tile. One such line settles it."""
-        addresses, max_edits = tiles.entries.select(["doc_id", "block", "line"]), self.matching.max_edits
-        stacked = np.column_stack([column.to_numpy() for column in addresses])
-        _, rows, turns = np.unique(stacked, axis=0, return_index=True, return_inverse=True)
-        texts = tiles.entries["text"].take(rows).to_pylist()
-        sketches = tiles.entries["sketch"].to_numpy().view(np.uint64)
-        repeats = np.zeros(len(rows), bool)
-        for probes, indexed in tiles.candidates():
-            is_close = np.bitwise_count(sketches[probes] ^ sketches[indexed]) <= min(4 * max_edits, 64)
-            earlier, later = np.sort([turns[probes[is_close]], turns[indexed[is_close]]], axis=0)
-            is_open = (earlier < later) & ~repeats[later]
-            for a, b in zip(earlier[is_open].tolist(), later[is_open].tolist(), strict=True):
-                if not repeats[b]:
-                    repeats[b] = within_edits(texts[a], texts[b], max_edits)
-        return addresses.drop_columns("doc_id").take(rows[repeats])
-
-    def _segment_hashes(self, lines: _Lines, copies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each probe of each line that is first of its kind: its hash, its line and whether it is a segment."""
+    def _probes(self, lines: _Lines, copies: pa.Table) -> tuple[np.ndarray, np.ndarray, list[Probe]]:
+        """Every probe of every line that is the first of its kind in the corpus, with its hash and its line."""
         elsewhere = set(copies["line"].to_pylist())
-        hashes, holders, is_own = [], [], []
+        hashes, holders, probes = [], [], []
         for text, number in lines.first_copies.items():
             if number not in elsewhere:
-                probes = segment_probes(len(text), self.matching.max_edits, self.matching.min_length)
-                hashes += [xxh3_64_intdigest(text[start:end].encode(), index) for index, start, end, _ in probes]
-                is_own += [probe[-1] for probe in probes]
-                holders += [number] * len(probes)
-        return np.array(hashes, np.uint64), np.array(holders, np.int32), np.array(is_own, bool)
+                own = segment_probes(len(text), self.matching.max_edits, self.matching.min_length)
+                hashes += [xxh3_64_intdigest(text[start:end].encode(), index) for index, _, start, end, _ in own]
+                holders += [number] * len(own)
+                probes += own
+        return np.array(hashes, np.uint64), np.array(holders, np.int32), probes
 
 
 class _Lines:
@@ -178,13 +140,6 @@ class _Lines:
                 self.first_copies.setdefault(line, number)
 
 
-def _sketch(text: str) -> int:
-    """The parity of a text's character pairs in 64 hashed classes. One edit changes at most four pairs."""
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    classes = (points[:-1] * np.uint32(0x85EBCA6B) ^ points[1:]) * np.uint32(0x9E3779B1) >> 26
-    return int(np.bitwise_xor.reduce(1 << classes.astype(np.int64)))
-
-
 def _first_copies(block: Block) -> pa.Table:
     lines = _Lines(block)
     numbers = np.fromiter(lines.first_copies.values(), np.int32)
