@@ -1,7 +1,7 @@
 """The data behind the dashboard's charts, previews and record feed.
 
 Charts have no place for a missing label, so unlike the gold tables these reports leave out null groups. Those
-that only count or average silver rows also take them in the groups of ``totals.weighted_silver``.
+that only count or average silver rows also take them in the weighted groups that ``totals`` makes.
 """
 
 from __future__ import annotations

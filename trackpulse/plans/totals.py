@@ -1,13 +1,14 @@
 """What reports need of the silver table, without building its pairs of track and video.
 
-An artist with n tracks and n channel videos has up to n * n pairs. But the channel videos of a track are a running
-total along the artist's calendar, and its other videos are those with its title, less the ones that the channel
-already gave. So sums and maxima over the pairs cost about as much as reading the tracks and the videos.
+An artist with n tracks and n channel videos has up to n * n pairs. But pairs can be counted as those by channel,
+plus those by title, less those by both, and each of the three is a running total. Tracks and videos are entered in
+the *calendar* of their artist, their title and their song; in each, a video matches the tracks from its day on. So
+sums and maxima over the pairs cost about as much as reading the tracks and the videos.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,8 @@ from trackpulse.plans.bronze import Bronze
 from trackpulse.plans.silver import SONG, drop_junk_tracks, first_matching_release, score_matches, unified_tracks
 from trackpulse.sources.scratch import materialize
 
+_BY_CHANNEL, _BY_TITLE, _BY_BOTH = range(3)
+
 
 def artist_match_totals(tracks: DataFrame, videos: DataFrame, track_keys: KeySources = ()) -> DataFrame:
     """Per artist, what matching ``tracks`` with bronze ``videos`` would give.
@@ -28,22 +31,9 @@ def artist_match_totals(tracks: DataFrame, videos: DataFrame, track_keys: KeySou
     Returns the artist's ``track_rows``, those with a title match, a channel match or neither (``title_rows``,
     ``channel_rows``, ``unmatched_rows``), and the ``pair_count`` and ``rate_sum`` of all matching pairs.
     """
-    uploads = _uploads(videos)
-    titles = uploads.groupBy("track_title").agg(*_title_totals())
-    titled = HotKeys.find(["track_title"], track_keys or [tracks]).lookup(tracks, titles, "left", ["artist_name"])
-    rows, has_channel_match = F.col("track_rows"), F.col("videos_so_far") > 0
-    return (
-        _daily_totals(titled, uploads)
-        .groupBy("artist_name")
-        .agg(
-            F.sum(rows).alias("track_rows"),
-            F.sum("title_rows").alias("title_rows"),
-            F.sum(F.when(has_channel_match, rows).otherwise(0)).alias("channel_rows"),
-            F.sum("unmatched_rows").alias("unmatched_rows"),
-            F.sum("pair_count").alias("pair_count"),
-            F.sum("rate_sum").alias("rate_sum"),
-        )
-    )
+    totals = ["track_rows", "title_rows", "channel_rows", "unmatched_rows", "pair_count", "rate_sum"]
+    by_day = _track_totals(tracks, videos, track_keys)
+    return by_day.groupBy("artist_name").agg(*[F.sum(name).alias(name) for name in totals])
 
 
 def artist_averages(tracks: DataFrame, videos: DataFrame, track_keys: KeySources = ()) -> DataFrame:
@@ -71,57 +61,76 @@ def artist_performance(bronze: Bronze) -> DataFrame:
     return artist_track_counts(tracks).join(artist_averages(tracks, bronze.videos), "artist_name")
 
 
-def weighted_matches(
-    tracks: DataFrame, bronze: Bronze, track_columns: Sequence[str] = (), video_columns: Sequence[Column] = ()
-) -> DataFrame:
-    """The rows of ``match_videos`` in groups, each with its ``WEIGHT`` in rows and its mean engagement rate.
+def silver_by_release(bronze: Bronze, genres: Collection[str] = ()) -> DataFrame:
+    """The silver rows of the selected genres, or all, in groups with one artist and release date.
 
-    A group's rows agree in artist, release date, genre and the given columns, and have a video either all or
-    none. The video columns must take few values, because a track is followed once for each kind that it matches.
+    A group has its ``WEIGHT`` in rows and their mean rate and trend score. Its rows all have a video or none has.
     """
-    kind = F.struct(F.col("genre").alias("youtube_genre"), *video_columns).alias("kind")
-    uploads = materialize(_uploads(bronze.videos_with_genre, kind), "uploads")
-
-    def by_kind(key: str, summary: Column, name: str) -> DataFrame:
-        kinds = uploads.groupBy(key, "kind").agg(summary.alias("summary"))
-        return kinds.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("kind", "summary"))).alias(name))
-
-    titles = by_kind("track_title", F.struct(*_title_totals()), "by_title")
-    channels = by_kind("artist_name", F.min("release_date"), "by_channel")
-    hot_titles, hot_artists = HotKeys.find_all([([key], bronze.track_keys, ()) for key in SONG])
-    titled = hot_titles.lookup(tracks.select(*SONG, "release_date", *track_columns), titles, "left", ["artist_name"])
-    title_kinds = F.map_keys("by_title")
-    channel_kinds = F.map_keys(F.map_filter("by_channel", lambda _, first: F.col("release_date") >= first))
-    # A track without any video is followed under a null kind, which no upload has.
-    own_kinds = F.coalesce(F.array_union(title_kinds, channel_kinds), title_kinds, channel_kinds)
-    followed = (
-        hot_artists.lookup(titled, channels, "left", ["track_title"])
-        .withColumn("kind", F.explode_outer(own_kinds))
-        .withColumn("of_kind", F.try_element_at("by_title", "kind"))
-        .select("*", "of_kind.*")
+    videos = bronze.videos_with_genre.where(F.col("genre").isin(*genres)) if genres else bronze.videos
+    rate = F.try_divide("rate_sum", "pair_count")
+    weight = F.col("pair_count") if genres else F.col("pair_count") + F.col("unmatched_rows")
+    return (
+        _track_totals(drop_junk_tracks(unified_tracks(bronze)), videos, bronze.track_keys)
+        .where(weight > 0)
+        .select(
+            "artist_name",
+            "release_date",
+            rate.alias("youtube_engagement_rate"),
+            trend_score(rate).alias("trend_score"),
+            weight.alias(WEIGHT),
+        )
     )
-    return _daily_totals(followed, uploads, ["kind"], track_columns).select(
-        "artist_name",
-        "release_date",
-        *track_columns,
-        "kind.*",
-        F.try_divide("rate_sum", "pair_count").alias("youtube_engagement_rate"),
-        (F.col("pair_count") + F.col("unmatched_rows")).alias(WEIGHT),
+
+
+def matches_by_genre(tracks: DataFrame, bronze: Bronze, flag: Column, **video_columns: Column) -> DataFrame:
+    """The rows of ``match_videos`` in groups, each with its ``WEIGHT`` in rows and their mean engagement rate.
+
+    A group's rows agree in genre, in the ``video_columns``, and in whether their track ``is_flagged``. The rows
+    without a video are one group, which has nulls in all of these.
+    """
+    video_columns = {"youtube_genre": F.col("genre"), **video_columns}
+    uploads = _uploads(bronze.videos_with_genre, *[value.alias(name) for name, value in video_columns.items()])
+    calendar, flagged = F.col("calendar"), F.col("flagged_rows_ahead")
+
+    def matched(is_flagged: bool, track_rows: Column) -> Column:
+        times = F.when(calendar == _BY_BOTH, -track_rows).otherwise(track_rows)
+        return group(F.lit(is_flagged), times * F.col("videos"), times * F.col("rates"))
+
+    def group(is_flagged: Column, rows: Column, rate_sum: Column) -> Column:
+        return F.struct(is_flagged.alias("is_flagged"), rows.alias(WEIGHT), rate_sum.alias("rate_sum"))
+
+    groups = F.when(F.col("is_track"), F.array(group(F.lit(None), _unmatched_rows(), F.lit(None)))).otherwise(
+        F.array(matched(True, flagged), matched(False, F.col("rows_ahead") - flagged))
+    )
+    return (
+        _calendars(tracks, uploads, bronze.track_keys, flag, list(video_columns))
+        .select(*video_columns, F.inline(groups))
+        .groupBy(*video_columns, "is_flagged")
+        .agg(F.sum(WEIGHT).alias(WEIGHT), F.sum("rate_sum").alias("rate_sum"))
+        .where(F.col(WEIGHT) > 0)
+        .withColumn("youtube_engagement_rate", F.try_divide("rate_sum", WEIGHT))
     )
 
 
-def weighted_silver(bronze: Bronze, analysis_date: date, rule: ViralityRule = ViralityRule()) -> DataFrame:
-    """The silver rows in weighted groups, for the reports that only count and average them."""
+def silver_by_genre(bronze: Bronze, analysis_date: date, rule: ViralityRule = ViralityRule()) -> DataFrame:
+    """The silver rows in groups with one genre and virality label, with their ``WEIGHT`` and mean scores."""
     rate = F.col("engagement_rate")
-    labels = [virality_label(rate, F.lit(recent), rule).alias(name) for name, recent in (("new", True), ("old", False))]
-    label = F.when(is_recent(F.col("release_date"), analysis_date, rule), F.col("new")).otherwise(F.col("old"))
-    scores = {
-        "trend_score": trend_score(F.col("youtube_engagement_rate")),
-        "virality_potential": F.coalesce(label, virality_label(F.lit(None), F.lit(False), rule)),
-        "analysis_date": F.lit(analysis_date),
-    }
-    tracks = drop_junk_tracks(unified_tracks(bronze))
-    return weighted_matches(tracks, bronze, video_columns=labels).withColumns(scores).drop("new", "old")
+    groups = matches_by_genre(
+        drop_junk_tracks(unified_tracks(bronze)),
+        bronze,
+        is_recent(F.col("release_date"), analysis_date, rule),
+        if_recent=virality_label(rate, F.lit(True), rule),
+        if_older=virality_label(rate, F.lit(False), rule),
+    )
+    label = F.when(F.col("is_flagged"), F.col("if_recent")).otherwise(F.col("if_older"))
+    return groups.select(
+        "youtube_genre",
+        "youtube_engagement_rate",
+        trend_score(F.col("youtube_engagement_rate")).alias("trend_score"),
+        F.coalesce(label, virality_label(F.lit(None), F.lit(False), rule)).alias("virality_potential"),
+        F.lit(analysis_date).alias("analysis_date"),
+        WEIGHT,
+    )
 
 
 def best_silver_rows(bronze: Bronze, analysis_date: date) -> DataFrame:
@@ -161,63 +170,71 @@ def _uploads(videos: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def _title_totals() -> list[Column]:
-    return [F.count("*").alias("title_videos"), F.sum("rate").alias("title_rates")]
+def _track_totals(tracks: DataFrame, videos: DataFrame, track_keys: KeySources) -> DataFrame:
+    """The figures of ``artist_match_totals`` in parts, each of one artist and release date."""
+    rows, is_channel = F.col("rows"), F.col("calendar") == _BY_CHANNEL
 
+    def of_pairs(by_title: str, so_far: str) -> Column:
+        # A song's row adds the title matches that the channel has not given.
+        return F.when(is_channel, rows * F.col(so_far)).otherwise(F.col(by_title) - rows * F.col(so_far))
 
-def _daily_totals(
-    titled: DataFrame, uploads: DataFrame, kind: Sequence[str] = (), carried: Sequence[str] = ()
-) -> DataFrame:
-    """Sum tracks that have their ``_title_totals`` per artist, release date, ``kind`` of upload and ``carried``."""
-    rows, videos_so_far, rates_so_far = F.col("track_rows"), F.col("videos_so_far"), F.col("rates_so_far")
-    pairs, rates = F.col("pair_count"), F.col("rate_sum")
-    has_title_match = F.col("title_videos").isNotNull()
-    by_title = titled.select(
-        # Most titles have no video and need no running total, so they fold into one row per artist and day.
-        F.when(has_title_match, F.col("track_title")).alias("track_title"),
-        "artist_name",
-        "release_date",
-        *kind,
-        *carried,
-        F.lit(1).alias("track_rows"),
-        has_title_match.cast("int").alias("title_rows"),
-        F.zeroifnull("title_videos").alias("pair_count"),
-        F.zeroifnull("title_rates").alias("rate_sum"),
-    )
-    by_title_only = (
-        _with_uploads_so_far(by_title, uploads, [*SONG, *kind], carried)
-        .withColumns({"pair_count": pairs - rows * videos_so_far, "rate_sum": rates - rows * rates_so_far})
-        .drop("track_title", "videos_so_far", "rates_so_far")
-    )
-    return _with_uploads_so_far(by_title_only, uploads, ["artist_name", *kind], carried).withColumns(
-        {
-            "pair_count": pairs + rows * videos_so_far,
-            "rate_sum": rates + rows * rates_so_far,
-            "unmatched_rows": F.when(videos_so_far > 0, 0).otherwise(rows - F.col("title_rows")),
-        }
+    return (
+        _calendars(tracks, _uploads(videos), track_keys, F.lit(False), [])
+        .where(F.col("is_track") & (F.col("calendar") != _BY_TITLE))
+        .select(
+            "artist_name",
+            "release_date",
+            F.when(is_channel, rows).otherwise(0).alias("track_rows"),
+            F.when(is_channel, F.col("titled_rows")).otherwise(0).alias("title_rows"),
+            F.when(is_channel & (F.col("videos_so_far") > 0), rows).otherwise(0).alias("channel_rows"),
+            _unmatched_rows().alias("unmatched_rows"),
+            of_pairs("title_videos", "videos_so_far").alias("pair_count"),
+            of_pairs("title_rates", "rates_so_far").alias("rate_sum"),
+        )
     )
 
 
-def _with_uploads_so_far(
-    tracks: DataFrame, uploads: DataFrame, keys: Sequence[str], carried: Sequence[str]
+def _unmatched_rows() -> Column:
+    has_no_channel_match = (F.col("calendar") == _BY_CHANNEL) & (F.col("videos_so_far") == 0)
+    return F.when(has_no_channel_match, F.col("rows") - F.col("titled_rows")).otherwise(0)
+
+
+def _calendars(
+    tracks: DataFrame, uploads: DataFrame, track_keys: KeySources, flag: Column, video_columns: Sequence[str]
 ) -> DataFrame:
-    """Sum ``tracks`` per key and release date, and total the key's uploads that count for that date."""
-    day = [*keys, "release_date"]
-    measures = [name for name in tracks.columns if name not in (*day, *carried)]
-    # The window sees about one row per day. Tracks without a date sort first, where no upload has counted yet.
-    so_far = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("release_date"))
+    """Each calendar's tracks per day, and its videos per day and ``video_columns``, with running totals of both."""
+    titles = uploads.groupBy("track_title").agg(F.count("*").alias("title_videos"), F.sum("rate").alias("title_rates"))
+    titled = HotKeys.find(["track_title"], track_keys or [tracks]).lookup(tracks, titles, "left", ["artist_name"])
+    is_track, calendar = F.col("is_track"), F.col("calendar")
+    # Most tracks' titles have no video and need no calendar. Every track is in its artist's, to be counted there.
+    by_title = F.when(is_track, F.col("title_videos").isNotNull()).otherwise(F.col("track_title").isNotNull())
+    by_channel = is_track | (F.col("artist_name").isNotNull() & F.col("release_date").isNotNull())
+    entered = [F.when(by_channel, _BY_CHANNEL), F.when(by_title, _BY_TITLE), F.when(by_channel & by_title, _BY_BOTH)]
+
+    # The window sees a few rows per day. Tracks without a date sort first, where no video has counted yet.
+    in_order = Window.partitionBy("calendar", *SONG).orderBy(F.asc_nulls_first("release_date"), "is_track")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {f"{name}_so_far": F.sum(name).over(so_far) for name in ("videos", "rates")}
+    totals |= {f"{name}_ahead": F.sum(name).over(whole) - F.sum(name).over(so_far) for name in ("rows", "flagged_rows")}
     return (
-        stack(tracks, uploads.select(*day, "rate").dropna(subset=day))
-        .groupBy(*day, *carried)
+        stack(titled.withColumns({"is_track": F.lit(True), "flag": flag}), uploads.withColumn("is_track", F.lit(False)))
+        .withColumn("calendar", F.explode(F.array(entered)))
+        .where(calendar.isNotNull())
+        .groupBy(
+            "calendar",
+            F.when(calendar != _BY_CHANNEL, F.col("track_title")).alias("track_title"),
+            *[F.when(calendar != _BY_TITLE, F.col(name)).alias(name) for name in ("artist_name", "release_date")],
+            "is_track",
+            *video_columns,
+        )
         .agg(
-            *[F.sum(name).alias(name) for name in measures],
+            F.count_if("is_track").alias("rows"),
+            F.count_if("flag").alias("flagged_rows"),
+            F.count("title_videos").alias("titled_rows"),
+            *[F.sum(name).alias(name) for name in ("title_videos", "title_rates")],
             F.count("rate").alias("videos"),
-            F.sum("rate").alias("rates"),
-        )
-        .select(
-            *tracks.columns,
-            F.sum("videos").over(so_far).alias("videos_so_far"),
-            F.sum(F.zeroifnull("rates")).over(so_far).alias("rates_so_far"),
+            F.zeroifnull(F.sum("rate")).alias("rates"),
         )
-        .where(F.col("track_rows").isNotNull())
+        .withColumns(totals)
     )

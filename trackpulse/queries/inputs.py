@@ -12,7 +12,7 @@ from trackpulse.jobs.ingest import Ingest
 from trackpulse.jobs.layers import raw_sources
 from trackpulse.plans.bronze import Bronze
 from trackpulse.plans.silver import tracks_silver
-from trackpulse.plans.totals import weighted_silver
+from trackpulse.plans.totals import silver_by_genre
 from trackpulse.sources.raw import read_raw
 from trackpulse.sources.responses import read_responses
 from trackpulse.sources.scratch import scratch_folder
@@ -49,9 +49,9 @@ def silver_view(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIM
     return tracks_silver(bronze_view(spark, data_dir, run_time), run_date(run_time))
 
 
-def weighted_silver_view(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """The silver rows in weighted groups, for a report that only counts or averages them."""
-    return weighted_silver(bronze_view(spark, data_dir, run_time), run_date(run_time))
+def genre_groups_view(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The silver rows in weighted groups by genre, for a report that only counts or averages them."""
+    return silver_by_genre(bronze_view(spark, data_dir, run_time), run_date(run_time))
 
 
 def merged_bronze_view(spark: SparkSession, data_dir: str, tables: Collection[str]) -> Bronze:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackpulse.functions.temporal import run_date
 from trackpulse.plans import (
@@ -51,8 +52,9 @@ def platform_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_engagement_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The video engagement of charted against uncharted tracks in each genre."""
     bronze = bronze_view(spark, data_dir)
-    matches = totals.weighted_matches(unified_tracks(bronze), bronze, ["is_on_deezer_charts"])
-    return track_insights.chart_engagement_lift(matches)
+    groups = totals.matches_by_genre(unified_tracks(bronze), bronze, F.col("is_on_deezer_charts") == 1)
+    charted = F.col("is_flagged").cast("int")
+    return track_insights.chart_engagement_lift(groups.withColumn("is_on_deezer_charts", charted))
 
 
 def chart_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,10 +22,10 @@ from trackpulse.queries.inputs import (
     MERGED_RUN_TIME,
     RUN_TIME,
     bronze_view,
+    genre_groups_view,
     output_folder,
     silver_view,
     stored,
-    weighted_silver_view,
 )
 from trackpulse.sources.catalog import checked_identifier
 from trackpulse.sources.jdbc import Database, embedded_database
@@ -101,7 +101,7 @@ def genre_trends_gold(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Store and return each genre's mean engagement and mean trend score in the month of the run."""
-    genres = gold.genre_trends(weighted_silver_view(spark, data_dir, run_time))
+    genres = gold.genre_trends(genre_groups_view(spark, data_dir, run_time))
     return gold.latest_months_first(stored(genres, output_dir, "genre_trends_gold"))
 
 

@@ -16,10 +16,10 @@ from trackpulse.queries.inputs import (
     RUN_TIME,
     SELECTED_GENRES,
     bronze_view,
+    genre_groups_view,
     output_folder,
     raw_table,
     silver_view,
-    weighted_silver_view,
 )
 from trackpulse.queries.layers import tracks_silver
 from trackpulse.sources.scratch import materialize
@@ -126,7 +126,7 @@ def top_searched_artists(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 def available_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres that the silver table can be filtered by."""
-    return dashboard.available_genres(weighted_silver_view(spark, data_dir))
+    return dashboard.available_genres(genre_groups_view(spark, data_dir))
 
 
 def filter_genres(spark: SparkSession, data_dir: str, genres: Collection[str] = SELECTED_GENRES) -> DataFrame:
@@ -141,7 +141,7 @@ def trend_by_genre(spark: SparkSession, data_dir: str, genres: Collection[str] =
 
 def trend_by_release_year(spark: SparkSession, data_dir: str, genres: Collection[str] = ()) -> DataFrame:
     """The mean trend score of each year of release."""
-    return dashboard.trend_by_release_year(_selected_groups(spark, data_dir, genres))
+    return dashboard.trend_by_release_year(totals.silver_by_release(bronze_view(spark, data_dir), genres))
 
 
 def virality_by_genre(spark: SparkSession, data_dir: str, genres: Collection[str] = ()) -> DataFrame:
@@ -158,7 +158,7 @@ def top_artists_by_engagement(
     spark: SparkSession, data_dir: str, genres: Collection[str] = (), k: int = 15
 ) -> DataFrame:
     """The artists with the highest mean engagement rate."""
-    return dashboard.top_artists_by_engagement(_selected_groups(spark, data_dir, genres), k)
+    return dashboard.top_artists_by_engagement(totals.silver_by_release(bronze_view(spark, data_dir), genres), k)
 
 
 def top_artists_by_trend(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
@@ -173,8 +173,8 @@ def track_count_vs_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_engagement_vs_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every genre's mean engagement and mean trend score, for the genre charts."""
-    return dashboard.genre_engagement_vs_trend(gold.genre_trends(weighted_silver_view(spark, data_dir)))
+    return dashboard.genre_engagement_vs_trend(gold.genre_trends(genre_groups_view(spark, data_dir)))
 
 
 def _selected_groups(spark: SparkSession, data_dir: str, genres: Collection[str]) -> DataFrame:
-    return dashboard.filter_genres(weighted_silver_view(spark, data_dir), genres)
+    return dashboard.filter_genres(genre_groups_view(spark, data_dir), genres)
