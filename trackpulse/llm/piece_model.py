@@ -81,7 +81,7 @@ class PieceModel:
     """The encoder and decoder for the contents of a ``.model`` file."""
 
     def __init__(self, serialized: bytes) -> None:
-        model = ModelProto.FromString(serialized)
+        self._serialized, model = serialized, ModelProto.FromString(serialized)
         if model.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
             raise ValueError("only unigram and BPE models are supported")
         if model.trainer_spec.treat_whitespace_as_suffix:
@@ -110,6 +110,10 @@ class PieceModel:
         self._packed_ids = _Memo(self._best_path)
         self._may_follow = _Memo(self._survive_merging)
 
+    def __reduce__(self) -> tuple:
+        """A model travels as its file and is built again where it arrives."""
+        return PieceModel, (self._serialized,)
+
     def encode(self, text: str) -> np.ndarray:
         normalized = self._normalize(text)
         chunks = _WORD.findall(normalized) if self._splits_at_words else [normalized]

@@ -1,17 +1,16 @@
 """SentencePiece encoding and decoding of whole corpora. Both are maps: nothing is shuffled.
 
 The model file is read once, checked and broadcast, so executors need no access to it. Each Python worker builds
-the automaton of ``piece_model`` once and keeps it for its later tasks.
+the automaton of ``piece_model`` once and keeps it until it turns to other work.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +40,8 @@ def encode(docs: DataFrame, model_path: str | None = None, *, verify: bool = Fal
     model = _shared_model(docs.sparkSession, model_path)
 
     def tokens(text: str) -> tuple:
-        ids = model().encode(text)
-        return (len(ids), ids, model().decode(ids) == text) if verify else (len(ids), ids)
+        ids = model.value.encode(text)
+        return (len(ids), ids, model.value.decode(ids) == text) if verify else (len(ids), ids)
 
     return map_texts(docs, tokens, "n_tokens long, token_ids array<int>" + (", round_trips boolean" if verify else ""))
 
@@ -57,30 +56,14 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
-        texts = [model().decode(ids.values.fill_null(-1).to_numpy()) if ids.is_valid else None for ids in lists]
+        texts = [model.value.decode(ids.values.fill_null(-1).to_numpy()) if ids.is_valid else None for ids in lists]
         return pa.array(texts, pa.string())
 
     return encoded.select("doc_id", text_of("token_ids").alias("text"))
 
 
-def _shared_model(spark: SparkSession, model_path: str | None) -> Callable[[], PieceModel]:
+def _shared_model(spark: SparkSession, model_path: str | None) -> Broadcast[PieceModel]:
     path = Path(model_path or default_model_path())
     if path.stat().st_size > MAX_MODEL_BYTES:
         raise ValueError(f"{path} is larger than {MAX_MODEL_BYTES} bytes")
-    serialized = path.read_bytes()
-    # An unsupported model fails here, not in every task.
-    _parsed_model(serialized)
-    shared = spark.sparkContext.broadcast(serialized)
-    loaded: list[PieceModel] = []
-
-    def model() -> PieceModel:
-        if not loaded:
-            loaded.append(_parsed_model(shared.value))
-        return loaded[0]
-
-    return model
-
-
-@lru_cache(maxsize=1)
-def _parsed_model(serialized: bytes) -> PieceModel:
-    return PieceModel(serialized)
+    return spark.sparkContext.broadcast(PieceModel(path.read_bytes()))
