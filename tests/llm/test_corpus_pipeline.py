@@ -58,5 +58,16 @@ def test_odd_rows_pass_through_all_stages(spark, no_labels):
     assert_same_rows(decode(tokens), rows_of(distinct, "doc_id", "text"))
 
 
+def test_further_columns_of_any_type_come_through_unchanged(spark, no_labels):
+    values = ["timestamp'2024-06-15 15:30'", "map('k', array(1))", "named_struct('a', 1.5)", "NULL", "interval 1 day"]
+    columns = [f"{value} AS column_{number}" for number, value in enumerate(values)]
+    docs = documents(spark, [(1, "one text"), (2, "and another")]).selectExpr("int(doc_id)", "text", "source", *columns)
+    result = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, result, no_labels)
+    assert result.dtypes == docs.dtypes
+    assert sorted(result.collect()) == sorted(docs.collect())
+
+
 def test_an_empty_table_passes_through_all_stages(spark, no_labels):
     assert all(result.isEmpty() for result in stage_results(spark, documents(spark, []), no_labels))

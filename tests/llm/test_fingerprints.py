@@ -41,9 +41,10 @@ def test_amending_equals_hashing_the_edited_text_even_when_lanes_wrap(spark):
 
 
 def test_likeness_estimates_the_share_of_common_paragraphs(spark):
-    pairs = [(text_of(range(20)), text_of(range(shift, shift + 20)), (20 - shift) / (20 + shift)) for shift in range(21)]
+    pairs = [(text_of(range(20)), text_of(range(n, n + 20)), (20 - n) / (20 + n)) for n in range(21)]
     rows = spark.createDataFrame([*pairs, (None, "", 1.0), ("", "text", 0.0)], "a string, b string, jaccard double")
-    for estimate, jaccard in rows_of(rows.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))), "jaccard")):
+    estimates = rows.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))), "jaccard")
+    for estimate, jaccard in rows_of(estimates):
         assert 0 <= estimate <= 1 and (estimate == 1) == (jaccard == 1)
         assert estimate == pytest.approx(jaccard, abs=0.12)
 

@@ -16,7 +16,7 @@ NOTICE = [f"w{number}" for number in range(20)]
 
 def named_places(doc_id, text):
     words = re.findall(WORD, re.sub("[A-Z]", lambda match: match[0].lower(), text or ""))
-    found = [(i, label) for name, label in NAMES.items() for i in range(len(words)) if tuple(words[i : i + len(name)]) == name]
+    found = [(i, NAMES[name]) for name in NAMES for i in range(len(words)) if tuple(words[i : i + len(name)]) == name]
     starts, labels = [start for start, _ in found], ",".join(sorted({label for _, label in found}))
     return doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), labels
 
@@ -59,7 +59,8 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
         "torn apart": ([*NOTICE[:10], *["x"] * 9, *NOTICE[10:]], []),
     }
     rows = [(doc_id, f"Some words: {' '.join(words)}. End") for doc_id, (words, _) in enumerate(variants.values())]
-    result = dict(rows_of(scan_licenses(documents(spark, rows), [Template("own", " ".join(NOTICE))]), "doc_id", "matches"))
+    scanned = scan_licenses(documents(spark, rows), [Template("own", " ".join(NOTICE))])
+    result = dict(rows_of(scanned, "doc_id", "matches"))
     for doc_id, (name, (_, expected)) in enumerate(variants.items()):
         assert [(match["start"], match["end"], match["score"]) for match in result[doc_id]] == expected, name
 

@@ -68,7 +68,7 @@ def test_the_longer_of_two_close_lines_probes_a_segment_of_the_shorter(seed, max
 
 @pytest.mark.parametrize(
     "matching",
-    [LineMatching(), LineMatching(3, 10, tile_rows=5, block_bytes=900), LineMatching(0, 1)],
+    [LineMatching(), LineMatching(3, 10, crowd_rows=10, tile_rows=5, block_bytes=900), LineMatching(0, 1)],
     ids=["production", "tiny tiles", "exact only"],
 )
 def test_equals_brute_force(spark, matching):
@@ -91,7 +91,8 @@ def test_rewriting_keeps_other_columns_and_drops_emptied_documents(spark):
     result = remove_repeated_lines(docs)
     assert result.dtypes == docs.dtypes
     expected = [(1, "menu\nfirst"), (3, None), (4, ""), (5, long_line), (6, "last")]
-    assert_same_rows(rows_of(result, "doc_id", "text", "n_exact", "a.b"), [(*row, "extra", "extra") for row in expected])
+    found = rows_of(result, "doc_id", "text", "n_exact", "a.b")
+    assert_same_rows(found, [(*row, "extra", "extra") for row in expected])
 
 
 def test_lines_from_a_template_are_split_into_small_groups_and_lose_no_match(spark, monkeypatch):
@@ -99,7 +100,8 @@ def test_lines_from_a_template_are_split_into_small_groups_and_lose_no_match(spa
     fields = [("".join(rng.choices(ascii_lowercase, k=9)), rng.getrandbits(40)) for _ in range(9000)]
     lines = [f"Posted in the forum by {name} and filed under the number {number:010x}." for name, number in fields]
     edited = [with_typos(rng, line, rng.randint(1, 2)) for line in lines[:3]]
-    edited += [line[:24] + with_typos(rng, line[24:29], 1) + line[29:-5] + "X" + line[-4:] for line in lines[3:300]]
+    edited += [line[: n % 70] + "X" + line[n % 70 + 1 :] for n, line in enumerate(lines[3:300])]
+    edited += [line[:24] + with_typos(rng, line[24:29], 1) + line[29:-5] + "X" + line[-4:] for line in lines[300:600]]
     pair_counts, with_grid = [], edit_join.with_grid
 
     def count_pairs(entries, *settings):
@@ -118,8 +120,8 @@ def test_an_empty_table(spark):
 
 
 def test_no_line_of_the_sample_stays_twice_and_the_search_shuffles_the_texts_once(spark, sample_dir, monkeypatch):
-    searches, materialize = [], line_dedup.materialize
-    monkeypatch.setattr(line_dedup, "materialize", lambda rows, label: searches.append(rows) or materialize(rows, label))
+    searches, store = [], line_dedup.materialize
+    monkeypatch.setattr(line_dedup, "materialize", lambda rows, label: searches.append(rows) or store(rows, label))
     result = deduplicated_lines(spark, sample_dir)
     texts = dict(rows_of(result, "doc_id", "text"))
     lines = [line for text in texts.values() for line in text.split("\n") if line.strip()]

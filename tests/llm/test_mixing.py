@@ -38,7 +38,8 @@ def test_named_weights_and_a_budget_that_cannot_be_met(spark):
 
 
 def test_the_mix_meets_its_targets_whatever_the_partitioning(spark, salting):
-    rows = [(doc_id, "w " * (1 + doc_id % 7), ["hot", "hot", "hot", "x", "y", None][doc_id % 6]) for doc_id in range(6000)]
+    sources = ["hot", "hot", "hot", "x", "y", None]
+    rows = [(doc_id, "w " * (1 + doc_id % 7), sources[doc_id % 6]) for doc_id in range(6000)]
     docs = documents(spark, rows)
     plan = rows_of(plan_mix(docs, PRODUCTION_MIX), "doc_id", "size", "source", "target", "rate", "copies")
     taken = Counter()

@@ -1,6 +1,7 @@
 """All keys and passwords here are made up for the tests."""
 
 import random
+import re
 from hashlib import sha256
 
 import pytest
@@ -83,7 +84,7 @@ def test_known_patterns_and_their_digest(spark, tmp_path):
 def test_planted_keys_are_found_with_few_false_discoveries(spark):
     rng = random.Random(1)
     keys = [random_key(rng, rng.choice(["base32", "base62", "base64"]), rng.randint(24, 60)) for _ in range(600)]
-    words = [prose(rng, 12).encode("ascii", "ignore").decode().replace(" ", "")[: rng.randint(20, 40)] for _ in range(3000)]
+    words = [re.sub("[^a-z]", "", prose(rng, 12))[: rng.randint(20, 40)] for _ in range(3000)]
     tokens = [*keys, *words, *ORDINARY_TOKENS]
     docs = documents(spark, [(doc_id, f"é {token}.") for doc_id, token in enumerate(tokens)])
     found = {doc_id: spans[0] for doc_id, spans in rows_of(scan_secrets(docs)) if spans}

@@ -53,7 +53,8 @@ def test_probing_finds_every_link_among_skewed_codes(spark, max_distance, tile_r
     # A third of the codes agree in half their bits.
     values = [rng.getrandbits(64) for _ in range(200)] + [rng.getrandbits(32) << 16 for _ in range(100)]
     for _ in range(400):
-        values.append(rng.choice(values) ^ sum(1 << bit for bit in rng.sample(range(64), max_distance + rng.randint(0, 1))))
+        flipped = rng.sample(range(64), max_distance + rng.randint(0, 1))
+        values.append(rng.choice(values) ^ sum(1 << bit for bit in flipped))
     codes = dict(enumerate(set(values)))
     edges = near_code_edges(spark.createDataFrame(code_table(codes)), max_distance, tile_rows)
     assert smallest_reachable(codes, rows_of(edges)) == components_of(codes, max_distance)

@@ -47,7 +47,7 @@ class Forest:
 def components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of stored edges ``a``-``b`` that is connected to a smaller one, and the smallest: ``component``."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()], axis=1) for batch in batches]:
             ends = np.concatenate(parts).ravel()
             forest = Forest(ends)
@@ -56,4 +56,4 @@ def components(edges: DataFrame) -> DataFrame:
 
     # Contracting bounded shares of the edges first saves most of the distributed steps.
     tasks = max(math.ceil(edges.count() / _EDGES_PER_TASK), 1)
-    return connected_components(edges.repartition(tasks).mapInArrow(contract, "a long, b long"))
+    return connected_components(edges.repartition(tasks).mapInArrow(to_forest, "a long, b long"))

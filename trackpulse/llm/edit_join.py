@@ -6,14 +6,17 @@ have become. An *entry* is one such probe: its ``key``, whether it ``is_index``
 over the index's, and the ``rest`` of its text without the substring.
 
 Lines from one template all share a segment. But two entries of a key match only if their rests do, so a crowded
-key is split by running the same join on its rests, less whatever start and end they all have in common.
+key is split by running the same join on its rests. Any cuts will do for that, as long as a key's entries all use the
+same, so they are placed where the rests vary. A few examples choose the cuts; they cannot change the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
-from os.path import commonprefix
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +27,20 @@ from xxhash import xxh3_64_intdigest
 
 from trackpulse.llm.edit_band import within_edits
 from trackpulse.llm.tiles import Tiles, map_tiles, with_grid
+from trackpulse.llm.workers import in_slices
 from trackpulse.operators.merge import stack
+from trackpulse.operators.ordering import top_k_per_group
 from trackpulse.operators.skew import lookup_join, shuffle_partitions
 from trackpulse.sources.scratch import materialize
 
 ENTRIES = (
     "key long, is_index boolean, surplus int, rest string, doc_id long, block int, line int, text string, sketch long"
 )
-# A key is split only if its indexed entries alone would fill more tiles than this.
-_TILES_BEFORE_SPLITTING = 2
-# A split pays off soon if it leaves no more pairs than this share of those before: at most one key stays crowded.
-_PAIRS_AFTER_A_GOOD_SPLIT = 1.1
+# A text of this size takes the place of one more entry in a tile, which bounds a tile's memory.
+_BYTES_PER_ENTRY = 2048
+_ENTRIES_AT_ONCE = 1024
+_PAIRS_PER_LOOK = 512
+_EXAMPLES = 128
 
 # The number of an index, the surplus over its length, a start, an end, and whether that is the text's own segment.
 Probe = tuple[int, int, int, int, bool]
@@ -42,19 +48,24 @@ Probe = tuple[int, int, int, int, bool]
 
 @lru_cache(maxsize=4096)
 def segment_probes(length: int, max_edits: int, min_length: int) -> tuple[Probe, ...]:
-    """What a text of ``length`` looks up among texts of at least ``min_length``.
+    """What a text of ``length`` looks up among evenly cut texts of at least ``min_length``."""
+    return tuple(
+        probe
+        for indexed in range(max(length - max_edits, min_length), length + 1)
+        for probe in _probes([indexed * i // (max_edits + 1) for i in range(max_edits + 2)], length - indexed)
+    )
+
 
-    If segment i of a shorter text is the one left whole, at most i edits lie before it and at most k - i after.
-    That bounds how far it can have moved from either end.
+def _probes(cuts: Sequence[int], surplus: int) -> Iterator[Probe]:
+    """The probes into texts with the given ``cuts``, from 0 to their length, of a text that is ``surplus`` longer.
+
+    If segment i is the one left whole, at most i edits lie before it and at most k - i after. That bounds how far
+    it can have moved from either end.
     """
-    probes = []
-    for indexed in range(max(length - max_edits, min_length), length + 1):
-        for i in range(max_edits + 1):
-            start, end = indexed * i // (max_edits + 1), indexed * (i + 1) // (max_edits + 1)
-            index, surplus, later_edits = indexed * (max_edits + 1) + i, length - indexed, max_edits - i
-            for shift in range(max(-i, surplus - later_edits), min(i, surplus + later_edits) + 1):
-                probes.append((index, surplus, start + shift, end + shift, surplus == shift == 0))
-    return tuple(probes)
+    for i, (start, end) in enumerate(pairwise(cuts)):
+        later_edits = len(cuts) - 2 - i
+        for shift in range(max(-i, surplus - later_edits), min(i, surplus + later_edits) + 1):
+            yield cuts[-1] * len(cuts) + i, surplus, start + shift, end + shift, surplus == shift == 0
 
 
 def probe_columns(keys: np.ndarray, texts: Iterable[str], probes: list[Probe]) -> dict[str, pa.Array]:
@@ -75,85 +86,76 @@ def sketch(text: str) -> int:
     return int(np.bitwise_xor.reduce(1 << classes.astype(np.int64)))
 
 
-def near_repeats(entries: DataFrame, max_edits: int, tile_rows: int) -> DataFrame:
-    """The ``block`` and ``line`` of those stored ``ENTRIES`` that are within reach of an earlier line. May repeat."""
+def near_repeats(entries: DataFrame, max_edits: int, crowd_rows: int, tile_rows: int) -> DataFrame:
+    """The ``block`` and ``line`` of those stored ``ENTRIES`` that are within reach of an earlier line. May repeat.
+
+    A key with more than ``crowd_rows`` indexed entries is split if that pays off. What stays crowded is compared
+    in tiles of ``tile_rows``.
+    """
     settled = []
-    while (split := _split_crowds(entries, max_edits, tile_rows)) is not None:
-        unsplit, entries = split
-        settled.append(unsplit)
+    while (splits := _keys_to_split(entries, max_edits, crowd_rows, tile_rows)) is not None:
+        settled.append(lookup_join(entries, splits, ["key"], "anti", ["sketch"]))
+        crowded = lookup_join(entries, splits, ["key"], "inner", ["sketch"])
+        spread = crowded.repartition(shuffle_partitions(entries.sparkSession), "block", "line")
+        entries = materialize(spread.mapInArrow(_probe_again, ENTRIES), "finer-entries")
     probes = stack(*settled, entries).drop("surplus", "rest").withColumn("is_probe", F.lit(True))
-    candidates = with_grid(probes, tile_rows, "sketch")
+    candidates = with_grid(probes, tile_rows, "sketch", 1 + F.octet_length("text") / _BYTES_PER_ENTRY)
     verify = partial(_verify, max_edits=max_edits)
     return map_tiles(candidates, F.xxhash64("block", "line"), verify, "block int, line int")
 
 
-def _split_crowds(entries: DataFrame, max_edits: int, tile_rows: int) -> tuple[DataFrame, DataFrame] | None:
-    """The entries that stay as they are, and the finer ones that replace the others. None if no key is crowded."""
-    indexed, pairs = F.count_if("is_index"), (F.count_if("is_index").cast("double") * F.count("*")).alias("pairs")
-    sizes = entries.groupBy("key").agg(indexed.alias("indexed"), pairs, F.min(F.length("rest")).alias("shortest"))
-    is_crowded = (F.col("indexed") > _TILES_BEFORE_SPLITTING * tile_rows) & (F.col("shortest") > max_edits)
-    crowds = materialize(sizes.where(is_crowded), "crowds")
+def _keys_to_split(entries: DataFrame, max_edits: int, crowd_rows: int, tile_rows: int) -> DataFrame | None:
+    """Each ``key`` that is worth splitting, with the ``cuts`` of its indexed rests. None if there is no such key."""
+    indexed = entries.where(F.col("is_index") & (F.length("rest") > max_edits)).select("key", "rest")
+    crowds = materialize(indexed.groupBy("key").count().where(F.col("count") > crowd_rows), "crowds")
     if crowds.isEmpty():
         return None
 
-    # What the first and the last text in sorted order have in common, all have.
-    extremes = [F.array(F.min(rest), F.max(rest)) for rest in (F.col("rest"), F.reverse("rest"))]
-    bounds = (
-        lookup_join(entries, crowds, ["key"], "inner", ["sketch"])
-        .groupBy("key", "shortest")
-        .agg(extremes[0].alias("forwards"), extremes[1].alias("backwards"))
-        .mapInArrow(_common_ends, "key long, head int, tail int")
-    )
-    core = F.substr("rest", F.col("head") + 1, F.length("rest") - F.col("head") - F.col("tail"))
-    finer = materialize(
-        lookup_join(entries, materialize(bounds, "common-ends"), ["key"], "inner", ["sketch"])
-        .withColumn("rest", core)
-        .select(entries.columns)
-        .repartition(shuffle_partitions(entries.sparkSession), "block", "line")
-        .mapInArrow(partial(_probe_again, max_edits=max_edits), f"{ENTRIES}, parent long"),
-        "finer-entries",
-    )
-
+    @F.arrow_udf("array<int>")
+    def cuts_of(examples: pa.Array, counts: pa.Array) -> pa.Array:
+        tiles = counts.to_numpy() / tile_rows
+        return pa.array(map(partial(_cuts, max_edits=max_edits), examples.to_pylist(), tiles), pa.list_(pa.int32()))
+
+    members = lookup_join(indexed, crowds, ["key"], "inner", ["rest"])
+    examples = top_k_per_group(members, ["key"], [F.xxhash64("rest")], _EXAMPLES).groupBy("key", "count")
+    planned = examples.agg(F.collect_list("rest").alias("rests")).select("key", cuts_of("rests", "count").alias("cuts"))
+    splits = materialize(planned, "cuts").where(F.col("cuts").isNotNull())
+    return None if splits.isEmpty() else splits
+
+
+def _cuts(rests: list[str], tiles: float, max_edits: int) -> list[int] | None:
+    """Cuts that share the variety of equally long ``rests`` evenly among the segments. None if tiles are cheaper."""
+    length = len(rests[0])
+    letters = np.stack([np.frombuffer(rest.encode("utf-32-le"), np.uint32) for rest in rests])
+    middle = np.sort(letters, axis=0)[len(rests) // 2]
+    variety = ((letters != middle).mean(axis=0) ** 2).cumsum()
+    cuts = [0]
+    for i in range(1, max_edits + 1):
+        even = int(np.abs(variety - variety[-1] * i / (max_edits + 1)).argmin()) + 1
+        cuts.append(min(max(even, cuts[-1] + 1), length - (max_edits + 1 - i)))
+    cuts.append(length)
+
+    sizes = Counter((start, rest[start:end]) for rest in rests for start, end in pairwise(cuts)).values()
+    shrinks = sum(size for size in sizes if 4 * size > len(rests)) <= len(rests)
     # Texts that differ in scattered places stay crowded under k keys of every split, until the segments are tiny.
-    levels = F.log((max_edits + 1) / max(max_edits, 0.5), "shortest")
-    worst_entries_each = (2 * max_edits + 1) * F.pow(F.lit(max_edits), levels)
-    pays_off = (F.col("pairs_left") <= _PAIRS_AFTER_A_GOOD_SPLIT * F.col("pairs")) | (
-        worst_entries_each < F.col("indexed") / tile_rows
-    )
-    left = finer.groupBy("parent", "key").agg(pairs).groupBy("parent").agg(F.sum("pairs")).toDF("key", "pairs_left")
-    split = materialize(crowds.join(left, "key").where(pays_off).select("key"), "split-keys")
-    return (
-        lookup_join(entries, split, ["key"], "anti", ["sketch"]),
-        materialize(lookup_join(finer, split.toDF("parent"), ["parent"], "semi", ["key"]).drop("parent"), "entries"),
-    )
-
+    # That costs a fixed number of entries per text, so it still beats tiles for a large enough crowd.
+    levels = math.log(length, (max_edits + 1) / max(max_edits, 0.5))
+    return cuts if shrinks or levels * math.log(max(max_edits, 1)) < math.log(tiles / (2 * max_edits + 1)) else None
 
-def _common_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        head, tail = (
-            np.array([len(commonprefix(extremes)) for extremes in batch[name].to_pylist()], np.int32)
-            for name in ("forwards", "backwards")
-        )
-        room = batch["shortest"].to_numpy() - head
-        yield pa.record_batch({"key": batch["key"], "head": head, "tail": np.minimum(tail, room)})
 
-
-def _probe_again(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
+def _probe_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each entry by the probes of its rest into the rests of its key's indexed entries."""
-    for batch in batches:
-        own = zip(*[batch[name].to_pylist() for name in ("key", "surplus", "rest")], strict=True)
+    for batch in in_slices(batches, _ENTRIES_AT_ONCE):
+        own = zip(*[batch[name].to_pylist() for name in ("key", "surplus", "rest", "cuts")], strict=True)
         found = [
             (row, xxh3_64_intdigest(rest[probe[2] : probe[3]].encode(), (key + probe[0]) % (1 << 64)), rest, probe)
-            for row, (key, surplus, rest) in enumerate(own)
-            for probe in segment_probes(len(rest), max_edits, 0)
-            if probe[1] == surplus
+            for row, (key, surplus, rest, cuts) in enumerate(own)
+            for probe in _probes(cuts, surplus)
         ]
-        if found:
-            rows, keys, rests, probes = map(list, zip(*found, strict=True))
-            columns, parents = probe_columns(np.array(keys, np.uint64), rests, probes), batch.take(rows)
-            columns["is_index"] = pc.and_(columns["is_index"], parents["is_index"])
-            inherited = {name: parents[name] for name in batch.schema.names}
-            yield pa.record_batch(inherited | columns | {"parent": parents["key"]})
+        rows, keys, rests, probes = map(list, zip(*found, strict=True))
+        columns, parents = probe_columns(np.array(keys, np.uint64), rests, probes), batch.take(rows)
+        columns["is_index"] = pc.and_(columns["is_index"], parents["is_index"])
+        yield pa.record_batch({name: parents[name] for name in batch.schema.names if name != "cuts"} | columns)
 
 
 def _verify(tiles: Tiles, max_edits: int) -> pa.Table:
@@ -164,15 +166,15 @@ def _verify(tiles: Tiles, max_edits: int) -> pa.Table:
     texts = tiles.entries["text"].take(rows).to_pylist()
     sketches = tiles.entries["sketch"].to_numpy().view(np.uint64)
     repeats = np.zeros(len(rows), bool)
-    for probes, indexed in tiles.candidates():
-        distances = np.bitwise_count(sketches[probes] ^ sketches[indexed])
-        close = (distances <= min(4 * max_edits, 64)).nonzero()[0]
-        # The likeliest partners go first, so that most lines are settled by one comparison.
-        close = close[distances[close].argsort(kind="stable")]
-        ends = turns[probes[close]], turns[indexed[close]]
+    for probes, indexed in tiles.close_pairs("sketch", min(4 * max_edits, 64)):
+        ends = turns[probes], turns[indexed]
         earlier, later = np.minimum(*ends), np.maximum(*ends)
-        is_open = (earlier < later) & ~repeats[later]
-        for a, b in zip(earlier[is_open].tolist(), later[is_open].tolist(), strict=True):
-            if not repeats[b]:
-                repeats[b] = within_edits(texts[a], texts[b], max_edits)
+        waiting = ((earlier < later) & ~repeats[later]).nonzero()[0]
+        # The likeliest partners go first, so that most lines are settled by one comparison.
+        distances = np.bitwise_count(sketches[probes[waiting]] ^ sketches[indexed[waiting]])
+        for some in np.array_split(waiting[distances.argsort(kind="stable")], len(waiting) // _PAIRS_PER_LOOK + 1):
+            some = some[~repeats[later[some]]]
+            for a, b in zip(earlier[some].tolist(), later[some].tolist(), strict=True):
+                if not repeats[b]:
+                    repeats[b] = within_edits(texts[a], texts[b], max_edits)
     return addresses.drop_columns("doc_id").take(rows[repeats])

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from trackpulse.llm.blocks import Block, Blocks, KeyCensus
@@ -30,13 +31,14 @@ _FIRST_COPIES = "digest binary, doc_id long, block int, line int"
 class LineMatching:
     """Lines repeat each other if they are equal, or have ``min_length`` code points and are within ``max_edits``.
 
-    Short lines are only a few edits apart by chance, hence the least length. ``tile_rows`` and ``block_bytes``
-    size the tasks and do not change the result.
+    Short lines are only a few edits apart by chance, hence the least length. The other settings size the
+    tasks and do not change the result.
     """
 
     max_edits: int = 2
     min_length: int = 20
-    tile_rows: int = 1024
+    crowd_rows: int = 2048
+    tile_rows: int = 8192
     block_bytes: int | None = None
 
     def __post_init__(self) -> None:
@@ -78,11 +80,14 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     # The copies are stored beside the entries, as rows without a key, so that all passes so far share one shuffle.
     found = materialize(stack(blocks.map_with(mail, job.entries, ENTRIES), copies), "line-candidates")
     is_copy = F.col("key").isNull()
-    near = near_repeats(found.where(~is_copy), matching.max_edits, matching.tile_rows)
+    near = near_repeats(found.where(~is_copy), matching.max_edits, matching.crowd_rows, matching.tile_rows)
 
     removals = stack(near.withColumn("is_near", F.lit(True)), found.where(is_copy).select("block", "line"))
     counts = dict.fromkeys(["n_lines", "n_exact", "n_near"], F.lit(None).cast("long"))
-    return blocks.map_with(removals, _rewrite, docs.withColumns(counts).schema)
+    schema = docs.withColumns(counts).schema
+    # Instants reach a task in the session's time zone, but must leave it in UTC.
+    returned = to_arrow_schema(schema)
+    return blocks.map_with(removals, lambda block, mail: _rewrite(block, mail).cast(returned), schema)
 
 
 @dataclass(frozen=True)

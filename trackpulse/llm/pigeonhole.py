@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from trackpulse.llm.components import Forest
 from trackpulse.llm.tiles import Tiles, map_tiles, with_grid
-from trackpulse.llm.workers import make_importable
+from trackpulse.llm.workers import in_slices, make_importable
 
 BITS = 64
 MAX_DISTANCE = 12
@@ -47,9 +47,8 @@ def near_code_edges(codes: DataFrame, max_distance: int, tile_rows: int = 2048)
     plan = plan_probes(codes, max_distance)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _CODES_AT_ONCE):
-                yield from plan.entries(batch.slice(start, _CODES_AT_ONCE))
+        for batch in in_slices(batches, _CODES_AT_ONCE):
+            yield from plan.entries(batch)
 
     keyed = codes.mapInArrow(entries, "key long, is_index boolean, is_probe boolean, node long, code long")
     verify = partial(_verify, max_distance=max_distance)
@@ -206,9 +205,7 @@ def _sum_over_codes(codes: DataFrame, counts_of: Callable[[np.ndarray], np.ndarr
 
 
 def _verify(tiles: Tiles, max_distance: int) -> pa.Table:
-    codes = tiles.entries["code"].to_numpy().view(np.uint64)
     forest = Forest(tiles.entries["node"].to_numpy())
-    for probes, indexed in tiles.candidates():
-        is_link = np.bitwise_count(codes[probes] ^ codes[indexed]) <= max_distance
-        forest.link(probes[is_link], indexed[is_link])
+    for probes, indexed in tiles.close_pairs("code", max_distance):
+        forest.link(probes, indexed)
     return forest.edges()

@@ -41,7 +41,7 @@ def randomness(token: str, encoding: str) -> float:
     kinds = ENCODINGS[encoding]
     p_values = (
         uniformity_test([counts[symbol] for symbol in alphabet], [1] * len(alphabet)),
-        # A short token has few repeats to judge by, but its share of digits and capitals still tells.
+        # A short token has few repeats to go by, but its share of digits and capitals still tells.
         uniformity_test([sum(counts[symbol] for symbol in kind) for kind in kinds], [len(kind) for kind in kinds]),
         runs_test(values, len(alphabet)),
         serial_correlation_test(values),

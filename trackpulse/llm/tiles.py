@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from trackpulse.llm.arrays import portions, ranges, run_lengths, run_starts
 from trackpulse.llm.workers import make_importable
-from trackpulse.operators.skew import lookup_join
+from trackpulse.operators.skew import lookup_join, shuffle_partitions
 from trackpulse.sources.scratch import materialize
 
 _TILE = ["key", "index_group", "probe_group"]
-_PAIRS_AT_ONCE = 1 << 18
+_PAIRS_AT_ONCE = 1 << 16
+_LARGE_TILE_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -34,19 +35,41 @@ class Tiles:
     def __iter__(self) -> Iterator[pa.Table]:
         return map(self.entries.slice, self.starts, run_lengths(self.starts, len(self.entries)))
 
-    def candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The rows of the probes and of the indexed entries that they meet, a bounded number at a time."""
+    def close_pairs(self, column: str, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rows of the probes and of the indexed entries of their tiles that differ in at most ``max_bits`` bits.
+
+        ``column`` holds 64-bit codes. A bounded number of pairs is looked at, and returned, at a time.
+        """
+        codes = self.entries[column].to_numpy().view(np.uint64)
         tile = np.arange(len(self.starts)).repeat(run_lengths(self.starts, len(self.entries)))
         probes, indexed = (self.entries[role].to_numpy().nonzero()[0] for role in ("is_probe", "is_index"))
-        per_tile = np.bincount(tile[indexed], minlength=len(self.starts))
-        first, met = (per_tile.cumsum() - per_tile)[tile[probes]], per_tile[tile[probes]]
+        sizes = np.bincount(tile[indexed], minlength=len(self.starts))
+        firsts, is_large = sizes.cumsum() - sizes, sizes >= _LARGE_TILE_ROWS
+
+        for large in is_large.nonzero()[0]:
+            own_probes, own = probes[tile[probes] == large], indexed[firsts[large] : firsts[large] + sizes[large]]
+            for some in np.array_split(own_probes, len(own_probes) * len(own) // _PAIRS_AT_ONCE + 1):
+                close = np.flatnonzero(np.bitwise_count(codes[some, None] ^ codes[own]) <= max_bits)
+                yield some[close // len(own)], own[close % len(own)]
+
+        # Small tiles are too many to visit one by one.
+        probes = probes[~is_large[tile[probes]]]
+        first, met = firsts[tile[probes]], sizes[tile[probes]]
         for part in portions(met, _PAIRS_AT_ONCE):
-            yield probes[part].repeat(met[part]), indexed[ranges(first[part], met[part])]
+            left, right = probes[part].repeat(met[part]), indexed[ranges(first[part], met[part])]
+            is_close = np.bitwise_count(codes[left] ^ codes[right]) <= max_bits
+            yield left[is_close], right[is_close]
+
 
+def with_grid(entries: DataFrame, tile_rows: int, identity: str, bulk: Column | int = 1) -> DataFrame:
+    """Count each key's entries and add the ``index_groups`` and ``probe_groups`` of about ``tile_rows`` each.
 
-def with_grid(entries: DataFrame, tile_rows: int, identity: str) -> DataFrame:
-    """Count each key's entries and add the ``index_groups`` and ``probe_groups`` of about ``tile_rows`` each."""
-    needed = {f"{role}_groups": F.ceil(F.count_if(f"is_{role}") / tile_rows).cast("int") for role in ("index", "probe")}
+    An entry counts as ``bulk`` rows. The column ``identity`` tells a key's entries apart.
+    """
+    needed = {
+        f"{role}_groups": F.ceil(F.sum(F.when(F.col(f"is_{role}"), bulk)) / tile_rows).cast("int")
+        for role in ("index", "probe")
+    }
     grids = entries.groupBy("key").agg(*[groups.alias(name) for name, groups in needed.items()])
     crowded = materialize(grids.where(F.greatest(*needed) > 1), "crowded-keys")
     joined = lookup_join(entries, crowded, ["key"], "left", [identity])
@@ -94,8 +117,7 @@ def map_tiles(
             yield from function(tiles).to_batches()
 
     # A tile's work is not in proportion to its bytes, so an explicit count keeps Spark from merging partitions.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(partitions, *_TILE).sortWithinPartitions(*_TILE).mapInArrow(run, schema)
+    return dealt.repartition(shuffle_partitions(spark), *_TILE).sortWithinPartitions(*_TILE).mapInArrow(run, schema)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tiles]:

@@ -30,6 +30,11 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches of at most ``rows``, for work whose output is much larger than its input."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def utf8_texts(texts: pa.Array) -> Iterator[bytes]:
     """Each text as bytes, one at a time. A null text is empty."""
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
@@ -42,10 +47,8 @@ def map_texts(docs: DataFrame, function: Callable[[str], tuple], columns: str) -
     schema = arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _DOCUMENTS_PER_BATCH):
-                part = batch.slice(start, _DOCUMENTS_PER_BATCH)
-                results = [function(text.as_py() or "") for text in part["text"]]
-                yield pa.record_batch([part["doc_id"], *map(list, zip(*results, strict=True))], schema=schema)
+        for batch in in_slices(batches, _DOCUMENTS_PER_BATCH):
+            results = [function(text.as_py() or "") for text in batch["text"]]
+            yield pa.record_batch([batch["doc_id"], *map(list, zip(*results, strict=True))], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, columns)
