@@ -120,8 +120,8 @@ def test_an_empty_table(spark):
 
 
 def test_no_line_of_the_sample_stays_twice_and_the_search_shuffles_the_texts_once(spark, sample_dir, monkeypatch):
-    searches, store = [], line_dedup.materialize
-    monkeypatch.setattr(line_dedup, "materialize", lambda rows, label: searches.append(rows) or store(rows, label))
+    searches, store = [], line_dedup.store_findings
+    monkeypatch.setattr(line_dedup, "store_findings", lambda rows, label: searches.append(rows) or store(rows, label))
     result = deduplicated_lines(spark, sample_dir)
     texts = dict(rows_of(result, "doc_id", "text"))
     lines = [line for text in texts.values() for line in text.split("\n") if line.strip()]

@@ -20,8 +20,8 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from trackpulse.llm.blocks import Block, Blocks, KeyCensus
 from trackpulse.llm.edit_join import ENTRIES, Probe, near_repeats, probe_columns, segment_probes, sketch
+from trackpulse.llm.workers import store_findings
 from trackpulse.operators.merge import stack
-from trackpulse.sources.scratch import materialize
 
 _INDEX_TAG, _PROBE_TAG = 0, 1
 _FIRST_COPIES = "digest binary, doc_id long, block int, line int"
@@ -78,7 +78,7 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     shared = job.census.tally(blocks.map_with(copies, job.report_segments, KeyCensus.REPORT), max_tag=_INDEX_TAG)
     mail = stack(shared, copies)
     # The copies are stored beside the entries, as rows without a key, so that all passes so far share one shuffle.
-    found = materialize(stack(blocks.map_with(mail, job.entries, ENTRIES), copies), "line-candidates")
+    found = store_findings(stack(blocks.map_with(mail, job.entries, ENTRIES), copies), "line-candidates")
     is_copy = F.col("key").isNull()
     near = near_repeats(found.where(~is_copy), matching.max_edits, matching.crowd_rows, matching.tile_rows)
 

@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from trackpulse.llm.components import components
 from trackpulse.llm.pigeonhole import BITS, near_code_edges
-from trackpulse.llm.workers import map_texts
+from trackpulse.llm.workers import map_texts, store_findings
 from trackpulse.operators.skew import lookup_join
 from trackpulse.sources.scratch import materialize
 
@@ -33,10 +33,10 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     """One row per input row: ``doc_id``, its signed ``fingerprint``, and the smallest id that links reach."""
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
-    coded = materialize(map_texts(docs, lambda text: (simhash(text, shingle_words),), "code long"), "simhashes")
+    coded = store_findings(map_texts(docs, lambda text: (simhash(text, shingle_words),), "code long"), "simhashes")
     has_id = F.col("doc_id").isNotNull()
     distinct = materialize(coded.where(has_id).groupBy("code").agg(F.min("doc_id").alias("node")), "distinct-simhashes")
-    edges = materialize(near_code_edges(distinct, max_distance), "simhash-links")
+    edges = store_findings(near_code_edges(distinct, max_distance), "simhash-links")
     labelled = distinct.join(components(edges), "node", "left")
     groups = labelled.select("code", F.coalesce("component", "node").alias("component_id"))
     return lookup_join(coded, groups, ["code"], "left", ["doc_id"]).select(

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trackpulse.sources.scratch import materialize
+
 _PACKAGE_PARENT = str(Path(__file__).resolve().parents[2])
 # Results leave a task in batches of this many documents, however many came in at once.
 _DOCUMENTS_PER_BATCH = 256
@@ -52,3 +54,8 @@ def map_texts(docs: DataFrame, function: Callable[[str], tuple], columns: str) -
             yield pa.record_batch([batch["doc_id"], *map(list, zip(*results, strict=True))], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, columns)
+
+
+def store_findings(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize`` for a result that is far smaller than its input, and would otherwise be a tiny file per task."""
+    return materialize(rows.hint("rebalance"), label)
