@@ -87,6 +87,18 @@ def test_responses_wait_in_each_days_folder_for_what_they_depend_on(spark, tmp_p
     assert rows_of(stored.read("deezer_genres"), "genre_id") == [(132,)]
 
 
+def test_rows_whose_responses_were_never_kept_survive_late_responses_around_them(spark, tmp_path, output):
+    def listing(run_id):
+        return response(run_id, 0, "genre_artists", "132", {"data": [{"id": 5}]})
+
+    merged_elsewhere = [listing(2), response(2, 1, "artist_top", "5", {"data": [{"id": 70}]})]
+    ingestion.raw_change_feed(spark, write_tables(tmp_path / "first", deezer_responses=merged_elsewhere), output.root)
+    late = TableFolder(spark, write_tables(tmp_path / "late", deezer_responses=[listing(1), listing(3)]))
+    for _ in range(2):
+        Ingest(output, late, output).deezer_genres()
+    assert rows_of(output.read("deezer_genres"), "id") == [(70,)]
+
+
 def test_an_artist_under_two_genres_gives_each_track_under_both(spark, tmp_path):
     lists = [response(1, no, "genre_artists", genre, {"data": [{"id": 5}]}) for no, genre in enumerate(["132", "116"])]
     top = response(1, 9, "artist_top", "5", {"data": [{"id": 70}, {"id": 71}]})

@@ -202,8 +202,8 @@ def test_ten_shared_tags_outrank_three_and_an_album_gives_an_artist_a_genre(spar
         spotify_search=[{"album_id": "a", "artist": "Albumist", "query": "pop"}],
         youtube_videos=[video(name, "vlog", name, tags=own) for name, own in tags.items()],
     )
-    suggestions = sorted(rows_of(insights.similar_artists(spark, data_dir), "artist_name", "position", "similar_artist"))
-    assert _grouped(suggestions)["ana"] == [(1, "bo"), (2, "cy"), (3, "albumist")]
+    suggestions = rows_of(insights.similar_artists(spark, data_dir), "artist_name", "position", "similar_artist")
+    assert _grouped(sorted(suggestions))["ana"] == [(1, "bo"), (2, "cy"), (3, "albumist")]
 
 
 def test_similar_artists_find_nine_in_ten_of_those_that_scoring_all_pairs_would(spark, sample_dir):

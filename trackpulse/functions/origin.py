@@ -20,6 +20,6 @@ def fetched_origin(*positions: Column | str) -> Column:
     return F.array(F.lit(1), *positions).cast("array<bigint>").alias("origin")
 
 
-def origin_run(origin: Column) -> Column:
-    """The run that fetched a row, null for a row that was there before any merge."""
-    return F.when(origin[0] == 1, origin[1])
+def origin_response(origin: Column) -> list[Column]:
+    """The run and the request that first led to a row; nulls for a row that was there before any merge."""
+    return [F.when(origin[0] == 1, origin[place]) for place in (1, 2)]

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackpulse.functions.origin import origin_run
+from trackpulse.functions.origin import origin_response
 from trackpulse.jobs.steps import run_together, step
 from trackpulse.operators.merge import MergeRule, merge_changes, stack
 from trackpulse.plans import deezer, spotify, youtube
@@ -118,11 +118,11 @@ class Ingest:
     def _merge(self, table: str, incoming: DataFrame, rule: MergeRule) -> RowCounts:
         return {table: self.output.replace(table, self._merged(table, incoming, rule), skip_empty=True)}
 
-    def _merged(self, table: str, incoming: DataFrame, rule: MergeRule, is_stale: Column | None = None) -> DataFrame:
-        """The stored rows that are not stale, merged with the incoming ones."""
+    def _merged(self, table: str, incoming: DataFrame, rule: MergeRule, recalled: DataFrame | None = None) -> DataFrame:
+        """The stored rows, less those that came from ``recalled`` responses, merged with the incoming ones."""
         stored = read_raw_with_origin(self.stored, table, missing_ok=True)
-        if is_stale is not None:
-            stored = stored.where(~F.coalesce(is_stale, F.lit(False)))
+        if recalled is not None:
+            stored = _without_rows_from(stored, recalled)
         version = self.stored.current(table)
         if version is None or ORIGIN.name not in version.schema.names:
             return rule(stack(stored, incoming))
@@ -141,13 +141,11 @@ class Ingest:
         with step(table):
             landed = read_responses(self.landing, endpoints[0].platform)
             landed = landed.where(F.col("endpoint").isin([endpoint.name for endpoint in endpoints]))
-            responses, unseen, is_stale = landed, landed, None
+            responses, unseen, recalled = landed, landed, None
             if self.stored.child(KEPT_RESPONSES).exists(table):
-                recalled = self._kept(table).where(F.col("run_id") >= landed.agg(F.min("run_id")).first()[0])
+                recalled = self._kept(table).where(F.col("run_id") >= _first_run(landed))
                 responses, unseen = stack(recalled, landed), landed.join(recalled, api.RESPONSE_ID, "anti")
-                first_run, last_run = recalled.agg(F.min("run_id"), F.max("run_id")).first()
-                is_stale = origin_run(F.col(ORIGIN.name)).between(first_run, last_run)
-            merged, kept = self._merged(table, pair(responses), rule, is_stale), self.output.child(KEPT_RESPONSES)
+            merged, kept = self._merged(table, pair(responses), rule, recalled), self.output.child(KEPT_RESPONSES)
 
             def write(name: str) -> int:
                 if name == table:
@@ -166,3 +164,16 @@ def store_clean_videos(videos: DataFrame, output: TableFolder) -> RowCounts:
     """Replace the cleaned video table, even if there are no videos."""
     with step(CLEAN_VIDEOS):
         return {CLEAN_VIDEOS: output.replace(CLEAN_VIDEOS, youtube.clean_videos(videos))}
+
+
+def _first_run(responses: DataFrame) -> int | None:
+    return responses.agg(F.min("run_id")).first()[0]
+
+
+def _without_rows_from(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """The stored rows whose origin names none of the responses. Those of earlier runs are not shuffled."""
+    run_id, request_no = origin_response(F.col(ORIGIN.name))
+    is_recent = F.coalesce(run_id >= _first_run(responses), F.lit(False))
+    is_named = (run_id == F.col("run_id")) & (request_no == F.col("request_no"))
+    recent = stored.where(is_recent).join(responses.select(api.RESPONSE_ID).distinct(), is_named, "anti")
+    return stack(stored.where(~is_recent), recent)

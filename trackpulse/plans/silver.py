@@ -27,6 +27,7 @@ TRACK_COLUMNS = ["track_id", *SONG, "album_name", "release_date", "duration_seco
 # A video on the artist's own channel counts for a track if it is out at most this many days after the release.
 CHANNEL_SLACK_DAYS = 7
 
+_LEAST_PAIRING_TASKS = 8
 _ALBUM = ["album_name", "artist_name"]
 # Joins tracks with videos, given the key column and the type of join.
 _VideoJoin = Callable[[DataFrame, DataFrame, str, str], DataFrame]
@@ -189,7 +190,8 @@ def _spread_joins(tracks: DataFrame, bronze: Bronze, video_names: DataFrame) ->
     """
     spark = tracks.sparkSession
     if source_bytes(bronze.videos_with_genre) <= broadcast_limit(spark):
-        tasks = shuffle_partitions(spark) if is_large(*bronze.track_keys) else spark.sparkContext.defaultParallelism
+        cores = max(spark.sparkContext.defaultParallelism, _LEAST_PAIRING_TASKS)
+        tasks = shuffle_partitions(spark) if is_large(*bronze.track_keys) else cores
         return tracks.repartition(tasks), lambda left, right, key, how: left.join(F.broadcast(right), key, how)
 
     video_keys = [KeySample(video_names, SONG, shared=True)]

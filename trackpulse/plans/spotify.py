@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trackpulse.functions.origin import fetched_origin
 from trackpulse.functions.text import first_artist
-from trackpulse.operators.merge import keep_first, stack
+from trackpulse.operators.merge import keep_first
 from trackpulse.operators.skew import lookup_join
 from trackpulse.sources.responses import (
     RESPONSE_ID,

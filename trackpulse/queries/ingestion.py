@@ -15,7 +15,7 @@ from trackpulse.plans import deezer, spotify, youtube
 from trackpulse.queries.inputs import output_folder, raw_table, responses
 from trackpulse.sources import responses as api
 from trackpulse.sources.raw import read_raw, read_raw_whole, read_raw_with_origin
-from trackpulse.sources.schemas import RATED_VIDEOS, RAW_TABLES
+from trackpulse.sources.schemas import RATED_VIDEOS
 from trackpulse.sources.search_cache import SEARCH_CACHE
 from trackpulse.sources.tables import TableFolder
 

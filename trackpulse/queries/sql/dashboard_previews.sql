@@ -11,7 +11,8 @@ FROM (
     FROM {{filter_genres}} AS whole
     UNION ALL BY NAME
     SELECT 'artist_performance_gold' AS table_name,
-        row_number() OVER (ORDER BY round(avg_trend_score, 9) DESC, whole) AS position, count(*) OVER () AS total_rows, *
+        row_number() OVER (ORDER BY round(avg_trend_score, 9) DESC, whole) AS position,
+        count(*) OVER () AS total_rows, *
     FROM {{artist_performance_gold}} AS whole
     UNION ALL BY NAME
     SELECT 'genre_trends_gold' AS table_name, row_number() OVER (ORDER BY month DESC, whole) AS position,
