@@ -2,7 +2,7 @@
 
 Documents are dealt by hash into blocks of a few megabytes. A block always has the same rows in the same order, so
 a line or a byte is addressed by its block and its place there, and what one pass finds can be sent back to the
-block for the next. All passes belong to one lazy plan, in which Spark reuses the shuffle and can redo any task.
+block for the next. Passes that belong to one lazy plan share the shuffle, and Spark can redo any of their tasks.
 """
 
 from __future__ import annotations
