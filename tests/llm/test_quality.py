@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, rows_of
 from trackpulse.llm.ordinal import fit_cumulative_logit
-from trackpulse.llm.quality import fit_quality_model, grade_documents, select_documents
+from trackpulse.llm.quality import QualityModel, fit_quality_model, grade_documents, select_documents
 from trackpulse.llm.queries import CLEAN, JUNK, TOXIC, graded_ratings, read_table
 
 
@@ -26,26 +26,48 @@ def rated_corpus():
 def test_the_regression_recovers_the_weights_and_thresholds_behind_its_data():
     rng = np.random.default_rng(0)
     weights, thresholds = np.array([2.0, -1.0, 0.0, 0.5]), np.array([-1.0, 0.5, 2.0])
-    features = rng.random((20_000, 4)) < 0.4
+    features = rng.choice([0, 0, 0, 0.5, 2], (20_000, 4))
     levels = thresholds.searchsorted(features @ weights + rng.logistic(size=len(features)))
-    fitted_weights, fitted_thresholds = fit_cumulative_logit(*features.nonzero(), levels, np.full(4, 100.0))
+    places = features.nonzero()
+    fitted_weights, fitted_thresholds = fit_cumulative_logit(*places, features[places], levels, np.full(4, 100.0))
     assert fitted_weights == pytest.approx(weights, abs=0.1)
     assert fitted_thresholds == pytest.approx(thresholds, abs=0.1)
 
 
 def test_held_out_documents_of_every_grade_are_judged_right(spark, data_root):
-    # The sample has some 300 toxic examples for the vocabulary of four languages, so rare words go unlearned.
-    least_accuracy = {JUNK: 0.97, TOXIC: 0.85, CLEAN: 0.99}
+    least_accuracy = {JUNK: 0.97, TOXIC: 0.95, CLEAN: 0.99}
     docs = read_table(spark, str(data_root / "sf0.1"), "documents")
     graded = graded_ratings(read_table(spark, str(data_root / "sf0.1"), "labels"))
-    is_held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    judged = grade_documents(docs, fit_quality_model(docs, graded.where(~is_held_out)), CLEAN)
     is_right = (F.col("kept") == (F.col("grade") == CLEAN)).cast("double")
-    by_grade = judged.join(graded.where(is_held_out), "doc_id").groupBy("grade")
-    summary = sorted(rows_of(by_grade.agg(F.avg(is_right), F.avg("expected_grade"))))
-    assert [grade for grade, _, _ in summary] == [JUNK, TOXIC, CLEAN]
-    for grade, accuracy, expected_grade in summary:
-        assert accuracy >= least_accuracy[grade] and expected_grade == pytest.approx(grade, abs=0.3)
+    accuracies = []
+    for quarter in range(4):
+        is_held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == quarter
+        judged = grade_documents(docs, fit_quality_model(docs, graded.where(~is_held_out)), CLEAN)
+        by_grade = judged.join(graded.where(is_held_out), "doc_id").groupBy("grade")
+        summary = sorted(rows_of(by_grade.agg(F.avg(is_right), F.avg("expected_grade"))))
+        assert [grade for grade, _, _ in summary] == [JUNK, TOXIC, CLEAN]
+        for grade, accuracy, expected_grade in summary:
+            assert accuracy >= least_accuracy[grade] and expected_grade == pytest.approx(grade, abs=0.3)
+        accuracies.append([accuracy for _, accuracy, _ in summary])
+    assert np.mean(accuracies, axis=0).min() >= 0.97
+
+
+def test_a_saved_model_from_a_few_hundred_ratings_judges_another_corpus(spark, data_root, sample_dir, tmp_path):
+    few_ratings = graded_ratings(read_table(spark, sample_dir, "labels"))
+    fit_quality_model(read_table(spark, sample_dir, "documents"), few_ratings).save(spark, str(tmp_path / "model"))
+    other_dir, model = str(data_root / "sf0.1"), QualityModel.load(spark, str(tmp_path / "model"))
+    unseen = read_table(spark, other_dir, "documents").join(read_table(spark, sample_dir, "documents"), "text", "anti")
+    graded = graded_ratings(read_table(spark, other_dir, "labels"))
+    by_grade = grade_documents(unseen, model, CLEAN).join(graded, "doc_id").groupBy("grade")
+    kept = dict(rows_of(by_grade.agg(F.avg(F.col("kept").cast("double")))))
+    assert kept[JUNK] <= 0.03 and kept[TOXIC] <= 0.15 and kept[CLEAN] >= 0.99
+
+
+def test_ratings_that_no_feature_explains_give_every_text_the_same_grade(spark, tmp_path):
+    docs = documents(spark, [(doc_id, "the same text") for doc_id in range(4)])
+    fit_quality_model(docs, ratings(spark, [(0, 0), (1, 1), (2, 1), (3, 1)])).save(spark, str(tmp_path / "model"))
+    judged = grade_documents(docs, QualityModel.load(spark, str(tmp_path / "model")), min_grade=1)
+    assert rows_of(judged, "expected_grade", "kept") == [(pytest.approx(0.75, abs=0.01), True)] * 4
 
 
 def test_a_bounded_sample_gives_a_repeatable_model_that_selects_by_grade(spark):

@@ -13,12 +13,13 @@ _TOLERANCE = 1e-6
 
 
 def fit_cumulative_logit(
-    rows: np.ndarray, columns: np.ndarray, levels: np.ndarray, prior_scales: np.ndarray
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, levels: np.ndarray, prior_scales: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The most probable weights and ascending thresholds for examples with binary features.
+    """The most probable weights and ascending thresholds for examples with sparse features.
 
-    Example ``rows[i]`` has feature ``columns[i]``. ``levels`` gives each example's level; every level from 0 to
-    the highest, which is at least 1, must occur. Weight f has a normal prior with deviation ``prior_scales[f]``.
+    Example ``rows[i]`` has ``values[i]`` of feature ``columns[i]``. ``levels`` gives each example's level; every
+    level from 0 to the highest, which is at least 1, must occur. Weight f has a normal prior with deviation
+    ``prior_scales[f]``.
     """
     n_features, n_cuts = len(prior_scales), int(levels.max())
     # Steps are measured in units of each parameter's rough uncertainty, which evens out rare and common features.
@@ -33,13 +34,13 @@ def fit_cumulative_logit(
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, gaps = unpack(point)
         bounds = np.concatenate([[-np.inf], np.cumsum(gaps), [np.inf]])
-        scores = np.bincount(rows, weights[columns], len(levels))
+        scores = np.bincount(rows, weights[columns] * values, len(levels))
         # sigmoid(s - a) - sigmoid(s - b) = sigmoid(s - a) * sigmoid(b - s) * (1 - exp(a - b)), without cancellation.
         too_low, too_high = np.logaddexp(0, bounds[levels] - scores), np.logaddexp(0, scores - bounds[levels + 1])
         room = -np.expm1(-np.diff(bounds))[levels]
         loss = (too_low + too_high - np.log(room)).sum() + ((weights / prior_scales) ** 2).sum() / 2
         up, down, widen = -np.expm1(-too_low), -np.expm1(-too_high), 1 / room - 1
-        by_weight = np.bincount(columns, (down - up)[rows], n_features) + weights / prior_scales**2
+        by_weight = np.bincount(columns, (down - up)[rows] * values, n_features) + weights / prior_scales**2
         by_threshold = np.bincount(levels, up + widen)[1:] - np.bincount(levels, down + widen)[:-1]
         by_cut = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1.0], gaps[1:]])
         return loss, np.concatenate([by_weight * units, by_cut * cut_unit])

@@ -3,15 +3,19 @@
 A text's hashed features share one vector of weights, which gives it one score. Ordered thresholds on that score
 give the chance of reaching each grade, and from those the expected grade. The features are the words and stems of
 the whole text and measures of its look: how much of it is capitals, digits, each punctuation mark, or repetition.
+A stem counts for more if several different words have it. All words count for less in a long text, which holds
+almost any word by chance.
 
 The model is fitted on a bounded sample of the rated documents. Scoring is a map over all documents.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -19,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackpulse.llm.arrays import run_lengths, run_starts
 from trackpulse.llm.ordinal import fit_cumulative_logit
 from trackpulse.llm.workers import make_importable, map_texts, utf8_texts
 from trackpulse.sources.scratch import materialize
@@ -39,10 +44,43 @@ _STEPS = np.array([0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7])
 _REPETITION_MEASURES = 2
 N_FEATURES = WORD_BUCKETS + (len(_BYTE_CLASSES) + _REPETITION_MEASURES) * len(_STEPS)
 
-# A feature gets a weight if a likelihood-ratio test puts its link with the grade this many deviations from chance.
-_MIN_EVIDENCE = 3.0
+# A stem counts once for each different word that has it, up to this many.
+_MAX_FORMS = 3
+# A feature travels as one number, whose lowest bits hold its count.
+_COUNT_BITS = 8
+_MAX_COUNT = (1 << _COUNT_BITS) - 1
+# Beyond about this many different words, the value of each falls with the square root of their number.
+_SHORT_TEXT_WORDS = 100
+
+# How many deviations from chance a feature's link with a grade must be. There are far more words than measures.
+_WORD_EVIDENCE, _MEASURE_EVIDENCE = 5.0, 3.0
 # The prior deviation of the weight of a feature that settles a grade by itself.
-_PRIOR_SCALE = 30.0
+_SETTLING_SCALE = 30.0
+# A marker of a grade has this share of its occurrences there, and the rest in higher grades.
+_MARKER_PURITY = 0.75
+# The log Bayes factor at which a feature is taken for a marker by half, and the prior deviation of a marker's weight.
+_MARKER_EVIDENCE, _MARKER_SCALE = 8.0, 20.0
+
+
+class Features(NamedTuple):
+    """Feature ``ids``, each below ``N_FEATURES``, their ``counts``, and the different words of their text."""
+
+    ids: np.ndarray
+    counts: np.ndarray
+    n_words: int | np.ndarray
+
+    @classmethod
+    def unpacked(cls, codes: np.ndarray, n_words: int | np.ndarray) -> Features:
+        return cls(codes >> _COUNT_BITS, codes & _MAX_COUNT, n_words)
+
+    def packed(self) -> tuple[np.ndarray, int | np.ndarray]:
+        """One code for each id with its count, and ``n_words``."""
+        return (self.ids << _COUNT_BITS | np.minimum(self.counts, _MAX_COUNT)).astype(np.int32), self.n_words
+
+    def values(self) -> np.ndarray:
+        """What each feature's weight is multiplied by."""
+        damped = np.minimum(self.counts, _MAX_FORMS) / np.sqrt(1 + self.n_words / _SHORT_TEXT_WORDS)
+        return np.where(self.ids < WORD_BUCKETS, damped, 1.0)
 
 
 @dataclass(frozen=True)
@@ -53,14 +91,31 @@ class QualityModel:
     grades: tuple[float, ...]
     thresholds: tuple[float, ...]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder, so that other corpora can be graded alike."""
+        features = self.weights.nonzero()[0]
+        figures = {"weights": self.weights[features], "grades": self.grades, "thresholds": self.thresholds}
+        row = {name: pa.array([values], pa.list_(pa.float64())) for name, values in figures.items()}
+        spark.createDataFrame(pa.table({"features": [features], **row})).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that ``save`` wrote."""
+        saved, weights = spark.read.parquet(path).first(), np.zeros(N_FEATURES)
+        weights[saved.features] = saved.weights
+        return cls(weights, tuple(saved.grades), tuple(saved.thresholds))
+
     def score(self, spark: SparkSession, text: Column) -> Column:
-        """The sum of the weights of a text's features; null for a text that is null or only white space."""
+        """The weighted sum of a text's features; null for a text that is null or only white space."""
         make_importable(spark)
         shared = spark.sparkContext.broadcast(self.weights)
 
+        def weighted_sum(features: Features) -> float:
+            return (shared.value[features.ids] * features.values()).sum()
+
         @F.arrow_udf("double")
         def scores(texts: pa.Array) -> pa.Array:
-            sums = [shared.value[text_features(text)].sum() if text.strip() else None for text in utf8_texts(texts)]
+            sums = [weighted_sum(text_features(text)) if text.strip() else None for text in utf8_texts(texts)]
             return pa.array(sums, pa.float64())
 
         return scores(text)
@@ -98,33 +153,33 @@ def fit_quality_model(
     sample = F.broadcast(materialize(rated.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples), "ratings"))
     texts = docs.select("doc_id", "text").join(sample, "doc_id", "left_semi")
     examples = materialize(
-        map_texts(texts, lambda text: (text_features(text.encode()),), "features array<int>")
-        .where(F.size("features") > 0)
+        map_texts(texts, lambda text: text_features(text.encode()).packed(), "codes array<int>, n_words int")
+        .where(F.size("codes") > 0)
         .groupBy("doc_id")
-        .agg(F.min("features").alias("features"))
-        .join(sample, "doc_id"),
+        .agg(F.min(F.struct("codes", "n_words")).alias("text"))
+        .join(sample, "doc_id")
+        .select("doc_id", "grade", "text.*"),
         "examples",
     )
-    counts = dict(sorted(examples.groupBy("grade").count().collect()))
-    if len(counts) > MAX_GRADES:
+    by_grade = examples.groupBy("grade").agg(F.count("*"), F.sum(F.col("n_words") + 1))
+    totals = sorted(_GradeTotals(*row) for row in by_grade.collect())
+    grades, weights = tuple(total.grade for total in totals), np.zeros(N_FEATURES)
+    if len(grades) > MAX_GRADES:
         raise ValueError(f"the ratings have more than {MAX_GRADES} different grades; round them first")
-    weights = np.zeros(N_FEATURES)
-    if len(counts) < 2:
-        return QualityModel(weights, tuple(counts), ())
-
-    best_first = _prior_scales(examples, counts).orderBy(F.desc("scale"), "feature")
-    telling = materialize(best_first.limit(max_weights), "telling-features")
-    features, scales = (column.to_numpy() for column in telling.toArrow().sort_by("feature"))
-    shown = F.array_intersect("features", telling.agg(F.collect_list("feature")).scalar()).alias("features")
-    table = examples.select("doc_id", "grade", shown).toArrow().sort_by("doc_id")
-    lists = table["features"].combine_chunks()
+    if len(grades) < 2:
+        return QualityModel(weights, grades, ())
+
+    best_first = _prior_scales(examples, totals).orderBy(F.desc("scale"), "feature")
+    features, scales = (column.to_numpy() for column in best_first.limit(max_weights).toArrow().sort_by("feature"))
+    table = examples.withColumn("codes", _codes_of(features, F.col("codes"))).toArrow().sort_by("doc_id")
+    lists = table["codes"].combine_chunks()
+    rows = lists.value_parent_indices().to_numpy()
+    entries = Features.unpacked(lists.flatten().to_numpy(), table["n_words"].to_numpy()[rows])
+    levels = np.searchsorted(grades, table["grade"].to_numpy())
     weights[features], thresholds = fit_cumulative_logit(
-        lists.value_parent_indices().to_numpy(),
-        features.searchsorted(lists.flatten().to_numpy()),
-        np.searchsorted(list(counts), table["grade"].to_numpy()),
-        scales,
+        rows, features.searchsorted(entries.ids), entries.values(), levels, scales
     )
-    return QualityModel(weights, tuple(counts), tuple(thresholds.tolist()))
+    return QualityModel(weights, grades, tuple(thresholds.tolist()))
 
 
 def grade_documents(docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
@@ -150,45 +205,93 @@ def select_documents(docs: DataFrame, model: QualityModel, min_grade: float, min
     return docs.where(model.tail_probability(score, min_grade) >= min_probability)
 
 
-def text_features(text: bytes) -> np.ndarray:
-    """The distinct features of a text, ascending, each below ``N_FEATURES``."""
+def text_features(text: bytes) -> Features:
+    """The features of a whole text, by ascending id."""
     spelled = text.translate(_TO_WORDS).split()
     words = np.fromiter(map(crc32, spelled), np.uint32)
-    openings = np.array(spelled, "S8").view("<u8")
+    openings = np.array(list(set(spelled)), "S8").view("<u8")
     stems = np.concatenate([openings[openings >> 8 * size > 0] % (1 << 8 * size) for size in _STEM_BYTES])
     triples = words[:-2] * np.uint32(0x9E3779B1) + words[1:-1] * np.uint32(0x85EBCA6B) + words[2:]
     repeats = [np.count_nonzero(words[1:] == words[:-1]), len(triples) - len(_distinct(triples))]
     by_class = _BYTE_CLASSES @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     measures = np.concatenate([by_class / max(len(text), 1), np.divide(repeats, max(len(words), 1))])
     looks = WORD_BUCKETS + np.flatnonzero(measures[:, None] > _STEPS)
-    hashed = (np.concatenate([words, stems * np.uint64(0x9E3779B97F4A7C15) >> 44]) % WORD_BUCKETS).astype(np.int32)
-    return np.concatenate([_distinct(hashed), looks], dtype=np.int32)
+    hashed = np.concatenate([_distinct(words), stems * np.uint64(0x9E3779B97F4A7C15) >> 44]) % WORD_BUCKETS
+    ids = np.sort(np.concatenate([hashed.astype(np.int32), looks], dtype=np.int32))
+    starts = run_starts(ids)
+    return Features(ids[starts], run_lengths(starts, len(ids)), len(openings))
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+    return ordered[run_starts(ordered)]
 
 
-def _prior_scales(examples: DataFrame, counts: dict[float, int]) -> DataFrame:
-    """The ``scale`` by which each telling ``feature``'s weight may stray from zero. ``counts`` are by grade.
+def _codes_of(features: np.ndarray, codes: Column) -> Column:
+    """Those of a text's packed features whose ids are among ``features``."""
 
-    Far more words occur than there are examples, so most weights must stay at zero. A scale follows the largest
-    share of the doubt between one grade and all higher ones that the feature removes.
-    """
+    @F.arrow_udf("array<int>")
+    def picked(lists: pa.Array) -> pa.Array:
+        is_wanted = np.bincount(features, minlength=N_FEATURES) > 0
+        rows = (row.values.to_numpy() for row in lists)
+        return pa.array([row[is_wanted[row >> _COUNT_BITS]] for row in rows], pa.list_(pa.int32()))
 
-    def doubt(at: Column, above: Column) -> Column:
-        return sum(F.when(side > 0, side * F.log((at + above) / side)).otherwise(0.0) for side in (at, above))
+    return picked(codes)
+
+
+class _GradeTotals(NamedTuple):
+    """The examples of a grade: how many ``texts``, and their ``size`` in different words plus one each."""
 
-    shares = [F.lit(0.0)]
-    for grade in list(counts)[:-1]:
-        at, above = F.count_if(F.col("grade") == grade), F.count_if(F.col("grade") > grade)
-        all_at, all_above = F.lit(counts[grade]), F.lit(sum(n for other, n in counts.items() if other > grade))
-        removed = doubt(all_at, all_above) - doubt(at, above) - doubt(all_at - at, all_above - above)
-        shares.append(F.when(2 * removed >= _MIN_EVIDENCE**2, removed / doubt(all_at, all_above)))
+    grade: float
+    texts: int
+    size: int
+
+
+def _prior_scales(examples: DataFrame, totals: list[_GradeTotals]) -> DataFrame:
+    """The ``scale`` by which each telling ``feature``'s weight may stray from zero. ``totals`` ascend by grade.
+
+    Far more words occur than there are examples, so most weights must stay at zero. Each grade is held against all
+    higher ones. A common feature tells if it settles much of that choice, and a rare one if it marks the grade.
+    """
+    scales = []
+    for place, own in enumerate(totals[:-1], 1):
+        scales += [_settling_scale(own, totals[place:]), _marker_scale(own, totals[place:])]
+    code = F.col("code")
     return (
-        examples.select("grade", F.explode("features").alias("feature"))
+        examples.select("grade", "n_words", F.explode("codes").alias("code"))
+        .withColumns({"feature": F.shiftright(code, _COUNT_BITS), "count": code.bitwiseAND(_MAX_COUNT)})
         .groupBy("feature")
-        .agg((_PRIOR_SCALE * F.greatest(*shares)).alias("scale"))
+        .agg(F.greatest(*scales).alias("scale"))
         .where(F.col("scale") > 0)
     )
+
+
+def _settling_scale(own: _GradeTotals, higher: list[_GradeTotals]) -> Column:
+    """An aggregate that follows the share of the doubt between a grade and the higher ones that a feature removes."""
+
+    def doubt(at: Column, above: Column) -> Column:
+        return sum(F.when(side > 0, side * F.log((at + above) / side)).otherwise(0.0) for side in (at, above))
+
+    at, above = F.count_if(F.col("grade") == own.grade), F.count_if(F.col("grade") > own.grade)
+    all_at, all_above = F.lit(own.texts), F.lit(sum(other.texts for other in higher))
+    removed = doubt(all_at, all_above) - doubt(at, above) - doubt(all_at - at, all_above - above)
+    needed = F.when(F.col("feature") < WORD_BUCKETS, _WORD_EVIDENCE).otherwise(_MEASURE_EVIDENCE)
+    return F.when(2 * removed >= needed**2, _SETTLING_SCALE * removed / doubt(all_at, all_above))
+
+
+def _marker_scale(own: _GradeTotals, higher: list[_GradeTotals]) -> Column:
+    """An aggregate that follows the belief that a feature marks a grade.
+
+    An ordinary word falls into texts in proportion to their size. Within its grade, a marker does so half the time
+    and otherwise falls into any text alike, so a sighting in a short text is the stronger evidence.
+    """
+    size, higher_size = F.col("n_words") + 1, sum(other.size for other in higher)
+    whole = own.size + higher_size
+    for_it = F.log(_MARKER_PURITY * whole * (0.5 / own.texts / size + 0.5 / own.size))
+    against_it = math.log((1 - _MARKER_PURITY) * whole / higher_size)
+    sighting = F.when(F.col("grade") == own.grade, for_it).when(F.col("grade") > own.grade, against_it)
+    # Whole thousandths add up to the same in any order, so a rerun picks the same features.
+    evidence = F.sum(F.col("count") * (sighting * 1000).cast("long")) / 1000
+    # Halving the log odds allows for near copies among the examples, whose sightings are not independent.
+    belief = (1 + F.tanh((evidence - _MARKER_EVIDENCE) / 4)) / 2
+    return F.when(belief > 0.05, _MARKER_SCALE * belief)
