@@ -72,9 +72,10 @@ def test_each_notice_gets_its_own_label_and_not_that_of_a_similar_one(spark):
 
 
 def test_repeated_rows_missing_ids_and_an_empty_table(spark):
-    rows = [(1, "MIT License"), (1, "MIT License"), (None, "the MIT"), (None, "a License")]
+    repeated = [(1, "MIT License"), (2, None), (3, "no such words"), (4, f"Intro. {NOTICES[0].text}")] * 3
+    rows = [*repeated, (None, "the MIT"), (None, "a License")]
     found = [(doc_id, len(matches)) for doc_id, _, matches in rows_of(scan_licenses(documents(spark, rows)))]
-    assert_same_rows(found, [(1, 1), (None, 0), (None, 0)])
+    assert_same_rows(found, [(1, 1), (2, 0), (3, 0), (4, 1)] * 3 + [(None, 0), (None, 0)])
     assert scan_licenses(documents(spark, [])).count() == 0
 
 

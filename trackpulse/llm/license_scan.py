@@ -30,6 +30,8 @@ _FIRST_SYMBOL = 0x100
 
 # What tells documents apart, even when they share an id.
 _DOCUMENT = ["doc_id", "text_hash", "n_words"]
+# The same, once the number of rows that agree in all of it is known.
+_COUNTED = [*_DOCUMENT, "copies"]
 
 
 def scan_licenses(
@@ -39,14 +41,14 @@ def scan_licenses(
     max_drift: int = 3,
     min_score: float = 0.8,
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_words`` and its ``matches`` in order of their start.
+    """One row per input row: ``doc_id``, ``n_words`` and its ``matches`` in order of their start.
 
     A match has ``start`` and ``end`` (words from 0, end exclusive), ``label``, ``is_phrase`` and ``score``:
     1 minus the word edits per template word, where a word outside every matching run counts as changed.
     Phrases are reported wherever they stand. Other templates need ``min_score``, may gain or lose up to
     ``max_drift`` words at a place, and give way to a better-scoring one that they overlap.
 
-    A null text is empty. Rows that agree in id and text give one row; a null id is an id like any other.
+    A null text is empty. Repeated rows and null ids are scanned like any other row.
     """
     if gram_words < 1 or max_drift < 0 or not 0 < min_score <= 1:
         raise ValueError("need gram_words >= 1, max_drift >= 0 and min_score in (0, 1]")
@@ -118,12 +120,15 @@ def _merge_diagonals(votes: DataFrame, max_drift: int) -> DataFrame:
     diagonal = (F.col("position") - F.col("offset")).alias("diagonal")
     along = Window.partitionBy(*_DOCUMENT, "template").orderBy("diagonal")
     opens_band = F.col("is_phrase") | (F.col("diagonal") - F.lag("diagonal").over(along) > max_drift)
+    distinct = F.collect_set(F.struct("position", "offset"))
+    # Each of a document's equal rows casts each vote once.
+    copies = (F.count("*") / F.size(distinct)).cast("int")
     return (
         votes.groupBy(*_DOCUMENT, "template", "is_phrase", diagonal)
-        .agg(F.collect_set(F.struct("position", "offset")).alias("votes"))
+        .agg(distinct.alias("votes"), copies.alias("copies"))
         .withColumn("opens_band", opens_band)
         .withColumn("band", F.count_if("opens_band").over(along))
-        .groupBy(*_DOCUMENT, "template", "band")
+        .groupBy(*_COUNTED, "template", "band")
         .agg(F.flatten(F.collect_list("votes")).alias("votes"))
     )
 
@@ -157,7 +162,7 @@ def _verify(spans: DataFrame, min_score: float) -> DataFrame:
     return (
         spans.withColumn("covered", F.when(has_enough_votes, F.sort_array(F.flatten(F.transform("votes", words_of)))))
         .withColumn("score", (size - edits) / size)
-        .select(*_DOCUMENT, F.when(F.col("score") >= needed, match).alias("match"))
+        .select(*_COUNTED, F.when(F.col("score") >= needed, match).alias("match"))
     )
 
 
@@ -170,7 +175,8 @@ def _best_matches(verified: DataFrame) -> DataFrame:
         verified.withColumn("opens_stretch", F.col("match.start") >= reach)
         .withColumn("stretch", F.count_if("opens_stretch").over(in_order))
         .withColumn("best", F.max("match.score").over(Window.partitionBy(*rivals, "stretch")))
-        .groupBy(*_DOCUMENT)
+        .groupBy(*_COUNTED)
         .agg(F.collect_set(F.when(F.col("match.score") == F.col("best"), F.col("match"))).alias("matches"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select("doc_id", "n_words", F.sort_array("matches").alias("matches"))
     )
