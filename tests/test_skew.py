@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, rows_of
-from trackpulse.operators.skew import ROWS_PER_TASK, HotKeys, lookup_join
+from trackpulse.operators.skew import ROWS_PER_TASK, HotKeys, KeySample, lookup_join
 from trackpulse.session import session_settings
 
 KEYS = ["a", "b"]
@@ -40,6 +40,33 @@ def test_salted_lookup_equals_plain_join(salting, sides, how):
     assert_same_rows(lookup_join(left, right, KEYS, how, ["l"]), left.join(right, KEYS, how))
 
 
+@pytest.mark.parametrize("sampled", ["true", "l > 6", "false"])
+def test_ranges_lose_no_pair_whatever_the_sample_shows(salting, sides, sampled):
+    left, right = (side.replace(4, None, name) for side, name in zip(sides, "lr", strict=True))
+    sample = KeySample(left.where(sampled), [*KEYS, "l"])
+    candidates = HotKeys.find(KEYS, [left], [right]).in_ranges("l", sample).join_from(left, right, "r", ["l", "r"])
+    assert_same_rows(candidates.where("l >= r"), left.join(right, KEYS).where("l >= r"))
+
+
+def _pairs_of_one_key(spark, value, start):
+    left = spark.range(3000).selectExpr("'hot' AS key", "id AS l", f"{value} AS value")
+    right = spark.range(3000).selectExpr("'hot' AS key", "id AS r", f"{start} AS start")
+    hot = HotKeys.find_all([(["key"], [left], [right])], however_small=True)[0]
+    return hot.in_ranges("value", KeySample(left, ["key", "value"])).join_from(left, right, "start", ["l", "r"])
+
+
+def test_ranges_spare_most_pairs_that_start_too_late(spark):
+    candidates = _pairs_of_one_key(spark, value="id", start="id + 2990")
+    assert candidates.where("value >= start").count() == 55
+    assert candidates.count() < 0.2 * 3000**2
+
+
+def test_one_value_that_fills_all_ranges_is_spread_over_them(spark):
+    candidates = _pairs_of_one_key(spark, value="5", start="5")
+    sizes = [size for (size,) in rows_of(candidates.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 3000**2 and max(sizes) <= 0.25 * sum(sizes)
+
+
 def test_small_files_are_not_searched_for_hot_keys(spark, sample_dir):
     tracks = spark.read.parquet(f"{sample_dir}/spotify_tracks.parquet")
     with session_settings(spark, {ROWS_PER_TASK: "4"}):

@@ -8,6 +8,9 @@ A hot key becomes a grid. Its left rows are dealt into some groups and its right
 pair of groups meets in a cell of its own. Every pair of rows meets exactly once, so the result equals the
 plain join whichever keys were judged hot. Other keys join as usual.
 
+If left rows match only from some value on, the left groups are ranges of that value, and a right row is copied
+only to the ranges that it can reach.
+
 Settings:
 
 ``spark.trackpulse.skew.rowsPerTask``
@@ -40,6 +43,8 @@ _DEFAULTS = {ROWS_PER_TASK: 100_000, MIN_INPUT_BYTES: 32 << 20}
 MAX_HOT_KEYS = 10_000
 # Key sizes are estimated from a sample in which a task's worth of rows shows up about this often.
 _SAMPLED_ROWS_PER_TASK = 1_000
+# The quantiles that cut a hot key's left rows into ranges.
+_RANGE_CUTS = 63
 
 # A row's cell: its group on each side, from 1, or 0 where that side is not split.
 _CELL = ["_left_group", "_right_group"]
@@ -77,6 +82,7 @@ class HotKeys:
 
     keys: list[str]
     grid: DataFrame | None
+    ranged_by: str | None = None
 
     @classmethod
     def find(cls, keys: Sequence[str], left: KeySources, right: KeySources = ()) -> HotKeys:
@@ -130,6 +136,30 @@ class HotKeys:
             wanted &= F.col("_has_left") | (F.col("_left_group") <= 0)
         return self._join_cells(left, right, how, deal_by).where(wanted).drop(*_CELL, "_has_left", "_has_right")
 
+    def in_ranges(self, column: str, sample: KeySample) -> HotKeys:
+        """The same keys, with left groups that are ranges of a left ``column``.
+
+        ``sample`` has keys and values like the left's. It places the ranges, so it decides only how even the tasks
+        are and how many pairs ``join_from`` spares.
+        """
+        if self.grid is None:
+            return self
+        shares = [cut / (_RANGE_CUTS + 1) for cut in range(1, _RANGE_CUTS + 1)]
+        hot_rows = sample.rows.join(F.broadcast(self.grid), self.keys, "semi")
+        cuts = hot_rows.groupBy(*self.keys).agg(F.percentile_approx(column, shares, 1000).alias("_cuts"))
+        grid = self.grid.join(cuts, self.keys, "left")
+        # Approximate quantiles depend on the order of their rows, and both sides must see the same ones.
+        return HotKeys(self.keys, sample.spark.createDataFrame(grid.toArrow(), grid.schema), column)
+
+    def join_from(self, left: DataFrame, right: DataFrame, start: str, deal_by: Sequence[str] = ()) -> DataFrame:
+        """The inner join, less most pairs of hot keys in which the ranged column is below the right's ``start``.
+
+        No pair is lost in which it is at least ``start``.
+        """
+        if self.ranged_by is None:
+            return self.join(left, right, "inner", deal_by, multiplies=True)
+        return self._join_cells(left, right, "inner", deal_by, start).drop(*_CELL)
+
     def lookup(self, left: DataFrame, right: DataFrame, how: str, deal_by: Sequence[str] = ()) -> DataFrame:
         """An inner, left, semi or anti join to a side with few rows per key. Only the left is dealt."""
         if self.grid is None or _is_broadcast_join(left, right, how):
@@ -137,23 +167,32 @@ class HotKeys:
         left_only = HotKeys(self.keys, self.grid.withColumn("_right_groups", F.lit(1)))
         return left_only._join_cells(left, right, how, deal_by).drop(*_CELL)
 
-    def _join_cells(self, left: DataFrame, right: DataFrame, how: str, deal_by: Sequence[str]) -> DataFrame:
+    def _join_cells(
+        self, left: DataFrame, right: DataFrame, how: str, deal_by: Sequence[str], start: str | None = None
+    ) -> DataFrame:
         left_cells = self._spread(left, "left", "right", deal_by)
-        right_cells = self._spread(right, "right", "left", deal_by)
+        right_cells = self._spread(right, "right", "left", deal_by, start)
         # Adaptive execution merges partitions by their input bytes, which would put the cells together again.
         cell, partitions = [*self.keys, *_CELL], shuffle_partitions(left.sparkSession)
         return left_cells.repartition(partitions, *cell).join(right_cells.repartition(partitions, *cell), cell, how)
 
-    def _spread(self, rows: DataFrame, side: str, other: str, deal_by: Sequence[str]) -> DataFrame:
-        """Deal each row into one of its side's groups and copy it to every group of the other side."""
+    def _spread(
+        self, rows: DataFrame, side: str, other: str, deal_by: Sequence[str], start: str | None = None
+    ) -> DataFrame:
+        """Deal each row into one of its side's groups and copy it to the groups of the other side that it can match."""
         own_groups, other_groups = F.col(f"_{side}_groups"), F.col(f"_{other}_groups")
         # The partition number separates even exact copies. Unlike a random number it is the same when a lost
         # task is run again, whatever order its rows then come in.
         salt = F.hash(F.spark_partition_id(), *[name for name in deal_by if name in rows.columns])
         # A null key matches nothing, so its rows are scattered over negative groups and need no copies.
         has_null_key = reduce(or_, [F.col(key).isNull() for key in self.keys])
-        group = F.when(has_null_key, -F.pmod(salt, 1 << 30)).when(own_groups > 1, F.pmod(salt, own_groups) + 1)
-        copies = F.when(other_groups > 1, F.sequence(F.lit(1), other_groups)).otherwise(F.array(F.lit(0)))
+        own_group, first_other = F.pmod(salt, own_groups) + 1, F.lit(1)
+        if self.ranged_by and side == "left":
+            own_group = _range_group(F.col(self.ranged_by), own_groups, F.pmod(salt, 1 << 20) / (1 << 20))
+        if start:
+            first_other = _range_group(F.col(start), other_groups, F.lit(0.0))
+        group = F.when(has_null_key, -F.pmod(salt, 1 << 30)).when(own_groups > 1, own_group)
+        copies = F.when(other_groups > 1, F.sequence(first_other, other_groups)).otherwise(F.array(F.lit(0)))
         return rows.join(F.broadcast(self.grid), self.keys, "left").select(
             *rows.columns, F.zeroifnull(group).alias(f"_{side}_group"), F.explode(copies).alias(f"_{other}_group")
         )
@@ -177,6 +216,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _range_group(value: Column, groups: Column, draw: Column) -> Column:
+    """The group, from 1, of a value's range among ``_cuts``. No larger value gets a lower group than ``draw`` 0 gives.
+
+    A value that fills several ranges is spread over them by ``draw``, from 0 to below 1. Null fills them all, and
+    so does any value of a key without cuts.
+    """
+    below = F.zeroifnull(F.array_size(F.filter("_cuts", lambda cut: cut < value)))
+    reached = F.when(value.isNotNull(), F.array_size(F.filter("_cuts", lambda cut: cut <= value)))
+    through = F.coalesce(reached, F.lit(_RANGE_CUTS + 1))
+    return ((below + draw * (through - below)) * groups / (_RANGE_CUTS + 1)).cast("int") + 1
+
+
 def _is_broadcast_join(left: DataFrame, right: DataFrame, how: str) -> bool:
     """Whether a side is under Spark's own broadcast limit.
 

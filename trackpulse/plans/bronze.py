@@ -199,9 +199,13 @@ class Bronze:
 
     @cached_property
     def track_keys(self) -> list[KeySample]:
-        """Samples of the catalogue, chart and genre tracks' names, for every join on them to find its hot keys."""
+        """Samples of the catalogue, chart and genre tracks' names, for every join on them to find its hot keys.
+
+        The catalogue's also has the release dates.
+        """
         names = ["track_title", "artist_name", "album_name"]
-        return [KeySample(tracks, names, shared=True) for tracks in (self.catalogue, self.charts, self.genre_tracks)]
+        undated = [KeySample(tracks, names, shared=True) for tracks in (self.charts, self.genre_tracks)]
+        return [KeySample(self.catalogue, [*names, "release_date"], shared=True), *undated]
 
 
 def has_required_columns(raw_table: str) -> Column:

@@ -6,7 +6,6 @@ averages of the gold layer are taken over those rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -29,8 +28,7 @@ CHANNEL_SLACK_DAYS = 7
 
 _LEAST_PAIRING_TASKS = 8
 _ALBUM = ["album_name", "artist_name"]
-# Joins tracks with videos, given the key column and the type of join.
-_VideoJoin = Callable[[DataFrame, DataFrame, str, str], DataFrame]
+_PAIR = ["track_id", *SONG, "video_id"]
 
 
 @dataclass(frozen=True)
@@ -120,7 +118,7 @@ def match_videos(tracks: DataFrame, bronze: Bronze, slack_days: int = CHANNEL_SL
     """
     found = ["video_id", "youtube_engagement_rate", "youtube_genre"]
     as_artist, as_title = F.col("channel_title").alias("artist_name"), F.col("video_title").alias("track_title")
-    tracks, join = _spread_joins(tracks, bronze, bronze.videos.select(as_title, as_artist))
+    tracks, joins = _spread_joins(tracks, bronze, bronze.videos.select(as_title, as_artist))
 
     first_release = first_matching_release(F.col("published_at"), slack_days)
     videos = bronze.videos_with_genre.withColumnsRenamed(
@@ -130,12 +128,10 @@ def match_videos(tracks: DataFrame, bronze: Bronze, slack_days: int = CHANNEL_SL
     channels = bronze.videos.groupBy(as_artist).agg(F.min(first_release).alias("first_release"))
     titled_videos = videos.select(computed_once(F.col("video_title")).alias("track_title"), *found)
 
-    # Never null, so no filter is inferred for ``tracks`` and both joins by artist share one shuffle of them.
-    in_time = F.coalesce(F.col("release_date") >= F.col("first_release"), F.lit(False))
     same_title = F.coalesce(F.col("track_title") == F.col("video_title"), F.lit(False))
-    by_channel = join(tracks, channel_videos, "artist_name", "inner").where(in_time & ~same_title)
-    flagged = join(tracks, channels, "artist_name", "left").withColumn("has_channel_match", in_time)
-    by_title_or_alone = join(flagged, titled_videos, "track_title", "left").where(
+    by_channel = joins.in_time(tracks, channel_videos).where(~same_title)
+    flagged = joins.left(tracks, channels, "artist_name").withColumn("has_channel_match", _is_in_time())
+    by_title_or_alone = joins.left(flagged, titled_videos, "track_title").where(
         F.col("video_id").isNotNull() | ~F.col("has_channel_match")
     )
     columns = [*tracks.columns, *found]
@@ -182,8 +178,38 @@ def tracks_silver(
     return score_matches(match_videos(tracks, bronze), analysis_date, virality)
 
 
-def _spread_joins(tracks: DataFrame, bronze: Bronze, video_names: DataFrame) -> tuple[DataFrame, _VideoJoin]:
-    """The tracks, and a join of tracks with videos that spreads one artist's or title's pairs over many tasks.
+def _is_in_time() -> Column:
+    # Never null, so no filter is inferred for the tracks and both joins by artist share one shuffle of them.
+    return F.coalesce(F.col("release_date") >= F.col("first_release"), F.lit(False))
+
+
+class _BroadcastJoins:
+    """Joins of tracks with videos that are known to be small."""
+
+    def left(self, tracks: DataFrame, videos: DataFrame, key: str) -> DataFrame:
+        return tracks.join(F.broadcast(videos), key, "left")
+
+    def in_time(self, tracks: DataFrame, videos: DataFrame) -> DataFrame:
+        return tracks.join(F.broadcast(videos), "artist_name").where(_is_in_time())
+
+
+@dataclass(frozen=True)
+class _SaltedJoins:
+    """The same joins for videos of any size. A busy artist's tracks are grouped by ranges of release dates."""
+
+    hot: dict[str, HotKeys]
+
+    def left(self, tracks: DataFrame, videos: DataFrame, key: str) -> DataFrame:
+        return self.hot[key].join(tracks, videos, "left", _PAIR, multiplies=True)
+
+    def in_time(self, tracks: DataFrame, videos: DataFrame) -> DataFrame:
+        return self.hot["artist_name"].join_from(tracks, videos, "first_release", _PAIR).where(_is_in_time())
+
+
+def _spread_joins(
+    tracks: DataFrame, bronze: Bronze, video_names: DataFrame
+) -> tuple[DataFrame, _BroadcastJoins | _SaltedJoins]:
+    """The tracks, and joins of tracks with videos that spread one artist's or title's pairs over many tasks.
 
     Even small inputs can make very many pairs. So if the videos' files are within Spark's broadcast limit, they go
     to every task and the tracks are dealt out evenly. Otherwise hot keys are searched for and salted.
@@ -192,15 +218,12 @@ def _spread_joins(tracks: DataFrame, bronze: Bronze, video_names: DataFrame) ->
     if source_bytes(bronze.videos_with_genre) <= broadcast_limit(spark):
         cores = max(spark.sparkContext.defaultParallelism, _LEAST_PAIRING_TASKS)
         tasks = shuffle_partitions(spark) if is_large(*bronze.track_keys) else cores
-        return tracks.repartition(tasks), lambda left, right, key, how: left.join(F.broadcast(right), key, how)
+        return tracks.repartition(tasks), _BroadcastJoins()
 
     video_keys = [KeySample(video_names, SONG, shared=True)]
-    found = HotKeys.find_all([([key], bronze.track_keys, video_keys) for key in SONG], however_small=True)
-
-    def join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
-        return found[SONG.index(key)].join(left, right, how, ["track_id", *SONG, "video_id"], multiplies=True)
-
-    return tracks, join
+    titles, artists = HotKeys.find_all([([key], bronze.track_keys, video_keys) for key in SONG], however_small=True)
+    dated_artists = artists.in_ranges("release_date", bronze.track_keys[0])
+    return tracks, _SaltedJoins({"track_title": titles, "artist_name": dated_artists})
 
 
 def _album_dates(albums: DataFrame) -> DataFrame:
