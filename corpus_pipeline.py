@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from trackpulse.llm import line_dedup, mixing, quality, simhash, tokenizing
 from trackpulse.llm.queries import CLEAN, PRODUCTION_MIX, graded_ratings, read_table
-from trackpulse.sources.scratch import materialize
+from trackpulse.sources.scratch import scratch_folder
+from trackpulse.sources.tables import TableFolder
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +53,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet in the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is stored as Parquet and read back.
+
+    The results go to the shared folder and last as long as the application. With ``output_dir`` they stay there,
+    and a call with the same folder continues after the last finished stage; new input needs a new folder.
+    """
+    results = TableFolder(spark, output_dir or scratch_folder(spark, "pipeline"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if not results.exists(name):
+            results.replace(name, stage(spark, docs, sf_dir))
+        docs = results.read(name)
     return docs
