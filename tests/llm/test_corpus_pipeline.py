@@ -4,6 +4,7 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -42,6 +43,22 @@ def test_every_stage_takes_effect_on_the_sample(spark, sample_dir):
     assert_same_rows(corpus_pipeline.run(spark, sample_dir), tokens)
 
 
+def test_a_stopped_run_continues_after_its_last_finished_stage(spark, sample_dir, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        return name, lambda spark, docs, data_dir: started.append(name) or docs.where(condition)
+
+    failing = stage("odd", "assert_true(doc_id < 5, 'stop') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("few", "doc_id < 9"), failing])
+    with pytest.raises(PySparkException, match="stop"):
+        corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    corpus_pipeline.STAGES[1] = stage("odd", "doc_id % 2 = 1")
+    result = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    assert started == ["few", "odd", "odd"]
+    assert_same_rows(rows_of(result, "doc_id"), [(1,), (3,), (5,), (7,)])
+
+
 @pytest.fixture
 def no_labels(tmp_path):
     schema = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
