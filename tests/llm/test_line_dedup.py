@@ -6,10 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, with_typos
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, with_typos, write_documents
 from tests.support import assert_same_rows, executed_plan, rows_of
-from trackpulse.llm import edit_join, line_dedup
-from trackpulse.llm.edit_band import within_edits
+from trackpulse.llm import edit_join, line_dedup, long_edit_join
+from trackpulse.llm.edit_band import Allowance, within_edits
 from trackpulse.llm.edit_join import segment_probes
 from trackpulse.llm.line_dedup import LineMatching, dedup_lines, remove_repeated_lines
 from trackpulse.llm.queries import deduplicated_lines
@@ -84,6 +84,49 @@ def test_equals_brute_force(spark, matching):
     assert_same_rows(dedup_lines(documents(spark, rows), matching), expected)
 
 
+def test_long_lines_with_a_replaced_word_or_two_are_copies(spark, tmp_path):
+    rng = random.Random(2)
+    lines = [prose(rng, n_words) for n_words in (40, 80, 150, 1500)]
+
+    def reworded(line, places):
+        return " ".join("XXXXXX" if place in places else word for place, word in enumerate(line.split()))
+
+    copies = [reworded(lines[0], [7]), *[reworded(line, [0, 60]) for line in lines[1:]]]
+    others = [reworded(line, range(0, 1500, 6)) for line in lines]
+    result = deduplicated_lines(spark, write_documents(tmp_path, enumerate(lines + others + copies)))
+    assert [text for _, text in sorted(rows_of(result, "doc_id", "text"))] == lines + others + [""] * len(copies)
+
+
+@pytest.mark.parametrize("matching", [LineMatching(), LineMatching(crowd_rows=10, block_bytes=9000, tile_bytes=3000)])
+def test_the_allowance_is_a_twentieth_of_the_longer_line(spark, matching):
+    rng, lines = random.Random(3), []
+    # Made-up lines with typos on either side of the allowance, at lengths where it steps up.
+    for length in [30, *range(56, 62), *range(74, 83), 95, 99, 100, 120, 190, 200, 400]:
+        for edits in range(length // 20, length // 20 + 3):
+            line, other = (prose(rng, length)[:length] for _ in range(2))
+            stretched = list(other)
+            for edit in range(edits):
+                stretched[length * (2 * edit + 1) // (2 * edits)] += "😀"
+            lines += [line, with_typos(rng, line, edits), with_typos(rng, line, edits), other, "".join(stretched)]
+    lines = list(dict.fromkeys(lines + [with_typos(rng, "ha " * 50, rng.randint(3, 9)) for _ in range(20)]))
+    rng.shuffle(lines)
+    expected = [
+        (n, int(any(within_edits(line, other, max(2, len(line) // 20, len(other) // 20)) for other in lines[:n])))
+        for n, line in enumerate(lines)
+    ]
+    assert_same_rows(rows_of(dedup_lines(documents(spark, enumerate(lines)), matching), "doc_id", "n_near"), expected)
+
+
+def test_a_crowd_of_long_near_copies_is_not_paired_with_itself(monkeypatch):
+    rng = random.Random(5)
+    line, sizes, ranges = prose(rng, 60), [], long_edit_join.ranges
+    monkeypatch.setattr(long_edit_join, "ranges", lambda starts, met: sizes.append(met.sum()) or ranges(starts, met))
+    # Made-up typos.
+    crowd = [line, *[with_typos(rng, line, 5) for _ in range(3000)]]
+    assert long_edit_join.repeating(crowd, Allowance(2, 5)).tolist() == [False] + [True] * 3000
+    assert sum(sizes) < 200 * len(crowd)
+
+
 def test_rewriting_keeps_other_columns_and_drops_emptied_documents(spark):
     long_line = prose(random.Random(1), 40_000)
     rows = [(1, "menu\nfirst"), (1, "menu\nfirst"), (2, "menu\n\nfirst"), (3, None), (4, ""), (5, long_line)]

@@ -3,6 +3,24 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from dataclasses import dataclass
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class Allowance:
+    """Two texts may differ by ``percent`` of the longer one's length, rounded down, and always by ``least`` edits."""
+
+    least: int
+    percent: int
+
+    def edits(self, longer: int | np.ndarray) -> np.integer | np.ndarray:
+        return np.maximum(self.least, longer * self.percent // 100)
+
+    def reach(self, length: int | np.ndarray) -> np.integer | np.ndarray:
+        """The edits allowed between a text of ``length`` and its longest possible partner."""
+        return self.edits(length * 100 // (100 - self.percent))
 
 
 def within_edits(a: str, b: str, max_edits: int) -> bool:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from trackpulse.llm.edit_band import within_edits
+from trackpulse.llm.edit_band import Allowance, within_edits
 from trackpulse.llm.tiles import Tiles, map_tiles, with_grid
 from trackpulse.llm.workers import in_slices
 from trackpulse.operators.merge import stack
@@ -65,7 +65,7 @@ def _probes(cuts: Sequence[int], surplus: int) -> Iterator[Probe]:
     for i, (start, end) in enumerate(pairwise(cuts)):
         later_edits = len(cuts) - 2 - i
         for shift in range(max(-i, surplus - later_edits), min(i, surplus + later_edits) + 1):
-            yield cuts[-1] * len(cuts) + i, surplus, start + shift, end + shift, surplus == shift == 0
+            yield cuts[-1] << 32 | len(cuts) << 16 | i, surplus, start + shift, end + shift, surplus == shift == 0
 
 
 def probe_columns(keys: np.ndarray, texts: Iterable[str], probes: list[Probe]) -> dict[str, pa.Array]:
@@ -86,11 +86,13 @@ def sketch(text: str) -> int:
     return int(np.bitwise_xor.reduce(1 << classes.astype(np.int64)))
 
 
-def near_repeats(entries: DataFrame, max_edits: int, crowd_rows: int, tile_rows: int) -> DataFrame:
+def near_repeats(
+    entries: DataFrame, allowance: Allowance, max_edits: int, crowd_rows: int, tile_rows: int
+) -> DataFrame:
     """The ``block`` and ``line`` of those stored ``ENTRIES`` that are within reach of an earlier line. May repeat.
 
-    A key with more than ``crowd_rows`` indexed entries is split if that pays off. What stays crowded is compared
-    in tiles of ``tile_rows``.
+    A key with more than ``crowd_rows`` entries is split if that pays off. What stays crowded is compared
+    in tiles of ``tile_rows``. ``max_edits`` is the most that the ``allowance`` gives any of these lines.
     """
     settled = []
     while (splits := _keys_to_split(entries, max_edits, crowd_rows, tile_rows)) is not None:
@@ -100,14 +102,18 @@ def near_repeats(entries: DataFrame, max_edits: int, crowd_rows: int, tile_rows:
         entries = materialize(spread.mapInArrow(_probe_again, ENTRIES), "finer-entries")
     probes = stack(*settled, entries).drop("surplus", "rest").withColumn("is_probe", F.lit(True))
     candidates = with_grid(probes, tile_rows, "sketch", 1 + F.octet_length("text") / _BYTES_PER_ENTRY)
-    verify = partial(_verify, max_edits=max_edits)
+    verify = partial(_verify, allowance=allowance)
     return map_tiles(candidates, F.xxhash64("block", "line"), verify, "block int, line int")
 
 
 def _keys_to_split(entries: DataFrame, max_edits: int, crowd_rows: int, tile_rows: int) -> DataFrame | None:
     """Each ``key`` that is worth splitting, with the ``cuts`` of its indexed rests. None if there is no such key."""
-    indexed = entries.where(F.col("is_index") & (F.length("rest") > max_edits)).select("key", "rest")
-    crowds = materialize(indexed.groupBy("key").count().where(F.col("count") > crowd_rows), "crowds")
+    can_be_cut = F.col("is_index") & (F.length("rest") > max_edits)
+    indexed = entries.where(can_be_cut).select("key", "rest")
+    sizes = entries.groupBy("key").agg(F.count_if(can_be_cut).alias("count"), F.count("*").alias("probes"))
+    # A split turns a probe into up to (k + 1)^2, which is worth it only if the probe would meet more entries.
+    is_crowd = (F.col("probes") > crowd_rows) & (F.col("count") > min((max_edits + 1) ** 2, crowd_rows))
+    crowds = materialize(sizes.where(is_crowd).drop("probes"), "crowds")
     if crowds.isEmpty():
         return None
 
@@ -158,15 +164,16 @@ def _probe_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({name: parents[name] for name in batch.schema.names if name != "cuts"} | columns)
 
 
-def _verify(tiles: Tiles, max_edits: int) -> pa.Table:
+def _verify(tiles: Tiles, allowance: Allowance) -> pa.Table:
     """The lines that are within reach of an earlier line of their tile. One such line settles it."""
     addresses = tiles.entries.select(["doc_id", "block", "line"])
     stacked = np.column_stack([column.to_numpy() for column in addresses])
     _, rows, turns = np.unique(stacked, axis=0, return_index=True, return_inverse=True)
     texts = tiles.entries["text"].take(rows).to_pylist()
+    edits = allowance.edits(np.fromiter(map(len, texts), np.int64)).tolist()
     sketches = tiles.entries["sketch"].to_numpy().view(np.uint64)
     repeats = np.zeros(len(rows), bool)
-    for probes, indexed in tiles.close_pairs("sketch", min(4 * max_edits, 64)):
+    for probes, indexed in tiles.close_pairs("sketch", min(4 * max(edits), 64)):
         ends = turns[probes], turns[indexed]
         earlier, later = np.minimum(*ends), np.maximum(*ends)
         waiting = ((earlier < later) & ~repeats[later]).nonzero()[0]
@@ -176,5 +183,5 @@ def _verify(tiles: Tiles, max_edits: int) -> pa.Table:
             some = some[~repeats[later[some]]]
             for a, b in zip(earlier[some].tolist(), later[some].tolist(), strict=True):
                 if not repeats[b]:
-                    repeats[b] = within_edits(texts[a], texts[b], max_edits)
+                    repeats[b] = within_edits(texts[a], texts[b], max(edits[a], edits[b]))
     return addresses.drop_columns("doc_id").take(rows[repeats])

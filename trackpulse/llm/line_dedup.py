@@ -1,14 +1,17 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removing lines that repeat an earlier line of the corpus, exactly or up to a small share of their length.
 
-Exact copies are settled first, by digest. The distinct lines then go through the segment-partition join of
+Exact copies are settled first, by digest. The short distinct lines then go through the segment-partition join of
 ``edit_join``, whose candidates are verified by banded bit-parallel edit distance. A census of the hashed segments
-comes first, so that only lines with a candidate are shuffled for the join. No pairs of lines are ever shuffled.
+comes first, so that only lines with a candidate are shuffled for the join. Longer lines, which may differ by more
+edits, go through ``long_edit_join``. No pairs of lines are ever shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import compress, islice
 
 import numpy as np
@@ -19,7 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from trackpulse.llm.blocks import Block, Blocks, KeyCensus
+from trackpulse.llm.edit_band import Allowance
 from trackpulse.llm.edit_join import ENTRIES, Probe, near_repeats, probe_columns, segment_probes, sketch
+from trackpulse.llm.long_edit_join import LINES, length_classes, long_repeats
 from trackpulse.llm.workers import store_findings
 from trackpulse.operators.merge import stack
 
@@ -29,7 +34,10 @@ _FIRST_COPIES = "digest binary, doc_id long, block int, line int"
 
 @dataclass(frozen=True)
 class LineMatching:
-    """Lines repeat each other if they are equal, or have ``min_length`` code points and are within ``max_edits``.
+    """Lines repeat each other if they are equal, or have ``min_length`` code points and are few edits apart.
+
+    They may differ by ``max_edits`` or by ``edit_percent`` of the longer line, whichever is more. With a
+    ``max_edits`` of 0, only equal lines repeat each other.
 
     Short lines are only a few edits apart by chance, hence the least length. The other settings size the
     tasks and do not change the result.
@@ -40,10 +48,33 @@ class LineMatching:
     crowd_rows: int = 2048
     tile_rows: int = 8192
     block_bytes: int | None = None
+    edit_percent: int = 5
+    tile_bytes: int = 96 << 20
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edits < self.min_length or self.tile_rows < 1:
             raise ValueError("need 0 <= max_edits < min_length and tile_rows >= 1")
+        if not 0 <= self.edit_percent <= 25 or self.tile_bytes < 1:
+            raise ValueError("need 0 <= edit_percent <= 25 and tile_bytes >= 1")
+
+    @property
+    def allowance(self) -> Allowance:
+        return Allowance(self.max_edits, self.edit_percent if self.max_edits else 0)
+
+    @property
+    def short_edits(self) -> int:
+        """The most edits that the join of short lines looks for."""
+        return self.max_edits + bool(self.allowance.percent)
+
+    @property
+    def long_length(self) -> float:
+        """The length from which a line may differ by more than ``short_edits``."""
+        return math.ceil((self.short_edits + 1) * 100 / self.edit_percent) if self.allowance.percent else math.inf
+
+    @property
+    def long_partner_length(self) -> float:
+        """The least length of a line that can match a long one."""
+        return max(self.long_length - self.short_edits - 1, self.min_length)
 
 
 def dedup_lines(docs: DataFrame, matching: LineMatching | None = None) -> DataFrame:
@@ -80,9 +111,13 @@ def _rewritten(docs: DataFrame, matching: LineMatching) -> DataFrame:
     # The copies are stored beside the entries, as rows without a key, so that all passes so far share one shuffle.
     found = store_findings(stack(blocks.map_with(mail, job.entries, ENTRIES), copies), "line-candidates")
     is_copy = F.col("key").isNull()
-    near = near_repeats(found.where(~is_copy), matching.max_edits, matching.crowd_rows, matching.tile_rows)
+    exact, allowance = found.where(is_copy).select("block", "line"), matching.allowance
+    near = near_repeats(found.where(~is_copy), allowance, matching.short_edits, matching.crowd_rows, matching.tile_rows)
+    if allowance.percent:
+        classes = length_classes(docs, allowance, matching.long_partner_length, matching.tile_bytes)
+        near = stack(near, long_repeats(blocks.map_with(exact, job.long_lines, LINES), classes, allowance))
 
-    removals = stack(near.withColumn("is_near", F.lit(True)), found.where(is_copy).select("block", "line"))
+    removals = stack(near.withColumn("is_near", F.lit(True)), exact)
     counts = dict.fromkeys(["n_lines", "n_exact", "n_near"], F.lit(None).cast("long"))
     schema = docs.withColumns(counts).schema
     # Instants reach a task in the session's time zone, but must leave it in UTC.
@@ -119,19 +154,36 @@ class _Job:
             }
         )
 
+    def long_lines(self, block: Block, copies: pa.Table) -> pa.Table:
+        lines, elsewhere, shortest = _Lines(block), set(copies["line"].to_pylist()), self.matching.long_partner_length
+        own = {text: n for text, n in lines.first_copies.items() if len(text) >= shortest and n not in elsewhere}
+        numbers = np.fromiter(own.values(), np.int32)
+        addresses = {"doc_id": lines.doc_ids[numbers], "block": block.stamp(len(numbers)), "line": numbers}
+        return pa.table({**addresses, "text": pa.array(list(own), pa.string())})
+
     def _probes(self, lines: _Lines, copies: pa.Table) -> tuple[np.ndarray, np.ndarray, list[Probe]]:
-        """Every probe of every line that is the first of its kind in the corpus, with its hash and its line."""
-        elsewhere = set(copies["line"].to_pylist())
+        """Every probe of every short line that is the first of its kind in the corpus, with its hash and its line."""
+        elsewhere, long_length = set(copies["line"].to_pylist()), self.matching.long_length
         hashes, holders, probes = [], [], []
         for text, number in lines.first_copies.items():
-            if number not in elsewhere:
-                own = segment_probes(len(text), self.matching.max_edits, self.matching.min_length)
+            if len(text) < long_length and number not in elsewhere:
+                own = _short_probes(len(text), self.matching)
                 hashes += [xxh3_64_intdigest(text[start:end].encode(), index) for index, _, start, end, _ in own]
                 holders += [number] * len(own)
                 probes += own
         return np.array(hashes, np.uint64), np.array(holders, np.int32), probes
 
 
+@lru_cache(maxsize=4096)
+def _short_probes(length: int, matching: LineMatching) -> tuple[Probe, ...]:
+    """A line's probes at its own allowance, and its segments for longer short lines that have a larger one."""
+    edits = int(matching.allowance.edits(length))
+    probes = segment_probes(length, edits, matching.min_length)
+    if edits < min(matching.allowance.reach(length), matching.short_edits):
+        probes += tuple(probe for probe in segment_probes(length, edits + 1, matching.min_length) if probe[-1])
+    return probes
+
+
 class _Lines:
     """The lines of a block, numbered in order, and the number of each non-blank line's first copy in the block."""
 

@@ -53,7 +53,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier line, exactly or within two edits."""
+    """Each document without the lines that repeat an earlier line, exactly or up to 5% of edits (at least two)."""
     return line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
 
 
