@@ -138,8 +138,9 @@ def test_sample_is_exact_in_size_uniform_and_repeatable(spark):
     assert sorted(rows_of(sample_per_group(table, "name", 900, seed=1))) != sorted(sample)
 
 
-@pytest.mark.parametrize("traits_per_piece", [2048, 2])
-def test_most_similar_equals_scoring_all_pairs_when_all_are_in_reach(spark, salting, monkeypatch, traits_per_piece):
+@pytest.mark.parametrize(("traits_per_piece", "reach"), [(2048, 80), (2, 80), (2048, 1)])
+def test_most_similar_equals_scoring_all_pairs_at_any_reach(spark, salting, monkeypatch, traits_per_piece, reach):
+    monkeypatch.setattr(similarity, "_HOLDERS_PER_TILE", 16)
     monkeypatch.setattr(similarity, "_TRAITS_PER_PIECE", traits_per_piece)
     draw = random.Random(0)
     weights = {"common": 0.5, **{f"t{n}": float(1 + n % 4) for n in range(12)}}
@@ -160,10 +161,17 @@ def test_most_similar_equals_scoring_all_pairs_when_all_are_in_reach(spark, salt
 
     held = [(node, name, weights[name]) for node, names in traits.items() for name in names]
     bonuses = spark.createDataFrame([(*link, 2.0) for link in links], "a int, b int, bonus double")
-    result = most_similar(spark.createDataFrame(held, "node int, trait string, weight double"), bonuses, 3, 1, 80)
+    result = most_similar(spark.createDataFrame(held, "node int, trait string, weight double"), bonuses, 3, 1, reach)
     assert_same_rows(result.drop("bonus"), expected)
 
 
+def test_a_crowd_with_one_profile_gets_its_smallest_members_as_neighbours(spark):
+    crowd = spark.range(500).select(F.col("id").alias("node"), F.lit("pop").alias("trait"), F.lit(1.0).alias("weight"))
+    found = most_similar(crowd, spark.createDataFrame([], "a long, b long, bonus double"), 3)
+    expected = [(node, other) for node in range(500) for other in sorted({0, 1, 2, 3} - {node})[:3]]
+    assert_same_rows(rows_of(found, "node", "neighbour"), expected)
+
+
 def test_twins_are_found_inside_a_trait_that_a_third_of_all_nodes_have(spark):
     # Pairing the holders of the common trait would make 200 million rows.
     nodes = spark.range(60_000).select(F.col("id").alias("node"))
