@@ -65,6 +65,23 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
         assert [(match["start"], match["end"], match["score"]) for match in result[doc_id]] == expected, name
 
 
+def test_one_edit_costs_one_word_wherever_it_stands(spark):
+    notices = [notice for notice in reversed(NOTICES) if notice.label == "mpl" or notice.text.startswith("Released")]
+    # Made-up rewordings of real notices.
+    cases = [
+        (" ".join([*words[:place], *instead, *words[place + 1 :]]), notice.label, (len(words) - 1) / len(words))
+        for notice in notices
+        for words in [notice.text.split()]
+        for place in range(len(words))
+        for instead in (["other"], [])
+    ]
+    rows = [(doc_id, text) for doc_id, (text, _, _) in enumerate(cases)]
+    scanned = scan_licenses(documents(spark, [*rows, rows[4], (None, rows[4][1])]), notices)
+    found = [(doc_id, match["label"], match["score"]) for doc_id, _, matches in rows_of(scanned) for match in matches]
+    expected = [(doc_id, label, score) for doc_id, (_, label, score) in enumerate(cases)]
+    assert_same_rows(found, [*expected, expected[4], (None, "mpl", 13 / 14)])
+
+
 def test_each_notice_gets_its_own_label_and_not_that_of_a_similar_one(spark):
     rows = [(doc_id, f"Intro. {notice.text}.") for doc_id, notice in enumerate(NOTICES)]
     for doc_id, matches in rows_of(scan_licenses(documents(spark, rows), NOTICES), "doc_id", "matches"):

@@ -3,9 +3,9 @@
 Every run of k words of a document is hashed and joined to the places where a template has that run. A match
 votes for its diagonal, the document position minus the template position. Copied wording puts all its votes on
 one diagonal; an inserted or dropped word moves the rest to a neighbouring one, so neighbours are merged. Each
-merged span is then verified by its edit distance in words to the template.
+merged span with enough votes is then verified by the edit distance of the document's words to the template.
 
-Only the templates are broadcast and only the votes are shuffled. The texts are read once.
+Votes alone prove a word-for-word copy. For the other spans, the texts are read a second time.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackpulse.llm.license_texts import NOTICES, PHRASES, Template
+from trackpulse.sources.scratch import materialize
 
 # A word of lower-cased text: a run of ASCII letters, digits and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -44,7 +45,7 @@ def scan_licenses(
     """One row per input row: ``doc_id``, ``n_words`` and its ``matches`` in order of their start.
 
     A match has ``start`` and ``end`` (words from 0, end exclusive), ``label``, ``is_phrase`` and ``score``:
-    1 minus the word edits per template word, where a word outside every matching run counts as changed.
+    1 minus the word edits per template word. Of equally good extents, the shortest is given.
     Phrases are reported wherever they stand. Other templates need ``min_score``, may gain or lose up to
     ``max_drift`` words at a place, and give way to a better-scoring one that they overlap.
 
@@ -52,37 +53,51 @@ def scan_licenses(
     """
     if gram_words < 1 or max_drift < 0 or not 0 < min_score <= 1:
         raise ValueError("need gram_words >= 1, max_drift >= 0 and min_score in (0, 1]")
-    entries = [_entry(number, template, gram_words) for number, template in enumerate(templates)]
+    entries = [_entry(number, template, gram_words, min_score) for number, template in enumerate(templates)]
     if not 0 < sum(len(entry["words"]) for entry in entries) <= MAX_TOTAL_WORDS:
         raise ValueError(f"the templates must hold between 1 and {MAX_TOTAL_WORDS} words")
     catalogue = _catalogue(docs.sparkSession, entries)
     votes = _votes(docs, catalogue, sorted({entry["k"] for entry in entries}))
-    spans = _merge_diagonals(votes, max_drift).join(F.broadcast(catalogue.drop("words")), "template", "left")
-    return _best_matches(_verify(spans, min_score))
+    spans = materialize(_judge_votes(_merge_diagonals(votes, max_drift), catalogue), "license-spans")
+    proven = spans.select(*_COUNTED, "match")
+    return _best_matches(proven.unionByName(_verify(spans.where("is_doubtful"), docs, catalogue, max_drift)))
 
 
-def _entry(number: int, template: Template, gram_words: int) -> dict:
+def _entry(number: int, template: Template, gram_words: int, min_score: float) -> dict:
     """A template's words, and its ``spelling``: one character per word, the same for equal words."""
     words = re.findall(WORD, template.text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
     if not 0 < len(words) <= MAX_TEMPLATE_WORDS:
         raise ValueError(f"a template for {template.label} must hold between 1 and {MAX_TEMPLATE_WORDS} words")
     symbols = {word: chr(_FIRST_SYMBOL + place) for place, word in enumerate(words)}
+    size = len(words)
+    max_edits = 0 if template.is_phrase else sum(kept / size >= min_score for kept in range(size))
     return {
         "template": number,
         "label": template.label,
         "is_phrase": template.is_phrase,
-        "k": min(gram_words, len(words)),
+        # Short enough that the allowed edits leave at least one run whole.
+        "k": min(gram_words, size // (max_edits + 1)),
+        "max_edits": max_edits,
         "words": words,
         "spelling": "".join(symbols[word] for word in words),
     }
 
 
 def _catalogue(spark: SparkSession, entries: list[dict]) -> DataFrame:
-    fields = "template int, label string, is_phrase boolean, k int, words array<string>, spelling string"
+    fields = "template int, label string, is_phrase boolean, k int, max_edits int, words array<string>, spelling string"
     parsed = F.from_json(F.lit(json.dumps(entries)), f"array<struct<{fields}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+
+
 def _rolling_grams(rows: DataFrame, keep: Sequence[str], lengths: list[int]) -> DataFrame:
     """A ``gram`` hash for each ``position`` of ``words`` and each ``length``. No words give a null position."""
     shifted = [F.slice("words", shift + 1, F.size("words")).alias(f"w{shift}") for shift in range(lengths[-1])]
@@ -102,9 +117,7 @@ def _votes(docs: DataFrame, catalogue: DataFrame, lengths: list[int]) -> DataFra
         .where((F.col("length") == F.col("k")) & (F.col("position") + F.col("k") <= F.col("size")))
         .select("gram", "template", "is_phrase", F.col("position").alias("offset"))
     )
-    text = F.coalesce("text", F.lit(""))
-    words = F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
-    split = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), words.alias("words"))
+    split = _texts(docs).select("doc_id", "text_hash", _words().alias("words"))
     is_opening = (F.zeroifnull("position") == 0) & (F.col("length") == lengths[0])
     return (
         _rolling_grams(split.withColumn("n_words", F.size("words").cast("long")), _DOCUMENT, lengths)
@@ -133,36 +146,60 @@ def _merge_diagonals(votes: DataFrame, max_drift: int) -> DataFrame:
     )
 
 
-def _verify(spans: DataFrame, min_score: float) -> DataFrame:
-    """Spell each span in its template's symbols and compare. ``match`` is null where that fails."""
-    size, covered = F.length("spelling"), F.col("covered")
-    needed = F.when(F.col("is_phrase"), 1.0).otherwise(min_score)
+def _match(start: Column, length: Column, edits: Column | int) -> Column:
+    size = F.size("words")
+    extent = start.cast("long").alias("start"), (start + length).cast("long").alias("end")
+    return F.struct(*extent, "label", "is_phrase", ((size - edits) / size).alias("score"))
+
+
+def _judge_votes(spans: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each span's ``low`` and ``high`` diagonal, its ``match`` if word for word, else whether it ``is_doubtful``."""
+    diagonals = F.transform("votes", lambda vote: vote["position"] - vote["offset"])
+    missing = F.size("words") - F.col("k") + 1 - F.size(F.array_distinct("votes.offset"))
+    is_whole = (missing == 0) & (F.col("low") == F.col("high"))
+    match = F.when(is_whole, _match(F.col("low"), F.size("words"), 0))
+    # An edit spoils at most k runs.
+    is_doubtful = ~is_whole & (missing <= F.col("k") * F.col("max_edits"))
+    return (
+        spans.join(F.broadcast(catalogue), "template", "left")
+        .withColumns({"low": F.array_min(diagonals), "high": F.array_max(diagonals)})
+        .select(*_COUNTED, "template", "low", "high", match.alias("match"), is_doubtful.alias("is_doubtful"))
+    )
+
+
+def _verify(spans: DataFrame, docs: DataFrame, catalogue: DataFrame, max_drift: int) -> DataFrame:
+    """Spell the words around each span in its template's symbols and compare. ``match`` is null where that fails."""
+    gathered = spans.groupBy(*_COUNTED).agg(F.collect_list(F.struct("template", "low", "high")).alias("spans"))
+    wanted, texts = materialize(gathered, "doubtful-spans"), _texts(docs).toDF("own_id", "own_hash", "text")
+    is_own = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_hash") == F.col("own_hash"))
 
-    def words_of(vote: Column) -> Column:
-        def word(step: Column) -> Column:
-            symbol = F.substring("spelling", vote["offset"] + step + 1, 1)
-            return F.struct((vote["position"] + step).alias("position"), symbol.alias("symbol"))
+    size, first, spread = F.size("words"), F.col("first"), F.col("high") - F.col("low")
+    drift = F.least("max_edits", F.lit(max_drift))
+    around = F.slice("own_words", first + 1, F.col("high") + size + drift - first)
+    starts = F.sequence(F.lit(0), F.greatest(F.col("high") + drift - first, F.lit(0)))
+    stretch = F.least("max_edits", spread + 2 * drift)
 
-        return F.transform(F.sequence(F.lit(0), F.col("k") - 1), word)
+    def symbol(word: Column) -> Column:
+        return F.substring(F.concat(F.lit("?"), "spelling"), F.array_position("words", word).cast("int") + 1, 1)
 
-    def spelled(word: Column, place: Column) -> Column:
-        # Overlapping grams name a word several times; words that no gram covers are spelled as unknown.
-        advance = F.coalesce(word["position"] - F.get(covered, place - 1)["position"], F.lit(1))
-        return F.when(advance > 0, F.concat(F.repeat(F.lit("?"), advance - 1), word["symbol"]))
+    def best_from(start: Column) -> Column:
+        def extent(length: Column) -> Column:
+            piece = F.substring("spelled", start + 1, length)
+            edits = F.levenshtein(piece, "spelling")
+            return F.struct(edits.alias("edits"), F.length(piece).alias("length"), (first + start).alias("start"))
 
-    has_enough_votes = F.size("votes") * F.col("k") / size >= needed
-    edits = F.levenshtein(F.array_join(F.transform(covered, spelled), ""), "spelling")
-    match = F.struct(
-        F.array_min("covered.position").cast("long").alias("start"),
-        (F.array_max("covered.position") + 1).cast("long").alias("end"),
-        "label",
-        "is_phrase",
-        "score",
-    )
+        return F.array_min(F.transform(F.sequence(size - stretch, size + stretch), extent))
+
+    match = F.when(F.col("edits") <= F.col("max_edits"), _match(*map(F.col, ("start", "length", "edits"))))
     return (
-        spans.withColumn("covered", F.when(has_enough_votes, F.sort_array(F.flatten(F.transform("votes", words_of)))))
-        .withColumn("score", (size - edits) / size)
-        .select(*_COUNTED, F.when(F.col("score") >= needed, match).alias("match"))
+        texts.join(wanted, is_own)
+        .select(*_COUNTED, "spans", _words().alias("own_words"))
+        .select(*_COUNTED, "own_words", F.inline("spans"))
+        .join(F.broadcast(catalogue), "template")
+        .withColumn("first", F.greatest(F.col("low") - drift, F.lit(0)))
+        .withColumn("spelled", F.array_join(F.transform(around, symbol), ""))
+        .select("*", F.inline(F.array(F.array_min(F.transform(starts, best_from)))))
+        .select(*_COUNTED, match.alias("match"))
     )
 
 
