@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -70,8 +71,11 @@ def test_odd_rows_pass_through_all_stages(spark, no_labels):
     text = prose(random.Random(0), 20_000)
     rewrapped = text.replace(" ", "\n", 1)
     rows = [*enumerate(ODD_TEXTS), (20, text), (20, text), (21, f"Hello there {rewrapped}"), (None, "no id at all")]
+    rows.append((22, text.replace(" ", "\t")))
     *_, distinct, _, tokens = stage_results(spark, documents(spark, rows), no_labels)
-    assert_same_rows(rows_of(distinct, "doc_id"), [(4,), (5,), (6,), (7,), (20,), (None,)])
+    # 21 loses its long line as a near copy. 22 has the same words but too many edits, and goes by its fingerprint.
+    assert_same_rows(rows_of(distinct, "doc_id"), [(4,), (5,), (6,), (7,), (20,), (21,), (None,)])
+    assert dict(rows_of(distinct, "doc_id", "text"))[21] == f"Hello there {text.split()[0]}"
     assert_same_rows(decode(tokens), rows_of(distinct, "doc_id", "text"))
 
 
@@ -86,5 +90,19 @@ def test_further_columns_of_any_type_come_through_unchanged(spark, no_labels):
     assert sorted(result.collect()) == sorted(docs.collect())
 
 
+def test_the_line_stage_frees_the_shuffle_files_of_its_search(spark, no_labels):
+    rng = random.Random(1)
+    docs = documents(spark, [(number, prose(rng, 150)) for number in range(2000)])
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    remaining = corpus_pipeline.dedup_lines(spark, docs, no_labels)
+    assert sum(path.stat().st_size for path in shuffle_files() - before) < 100_000
+    assert remaining.count() == 2000
+
+
 def test_an_empty_table_passes_through_all_stages(spark, no_labels):
     assert all(result.isEmpty() for result in stage_results(spark, documents(spark, []), no_labels))
