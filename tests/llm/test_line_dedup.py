@@ -1,6 +1,7 @@
 import random
 from string import ascii_lowercase
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, with_typos, write_documents
 from tests.support import assert_same_rows, executed_plan, rows_of
 from trackpulse.llm import edit_join, line_dedup, long_edit_join
-from trackpulse.llm.edit_band import Allowance, within_edits
+from trackpulse.llm.edit_band import Allowance, within_edits, within_edits_at_once
 from trackpulse.llm.edit_join import segment_probes
 from trackpulse.llm.line_dedup import LineMatching, dedup_lines, remove_repeated_lines
 from trackpulse.llm.queries import deduplicated_lines
@@ -127,6 +128,34 @@ def test_a_crowd_of_long_near_copies_is_not_paired_with_itself(monkeypatch):
     assert sum(sizes) < 200 * len(crowd)
 
 
+def test_only_long_lines_with_a_likely_partner_are_dealt_into_tiles(spark, monkeypatch):
+    rng, copies, map_tiles = random.Random(6), [], long_edit_join.map_tiles
+
+    def count_copies(entries, *arguments, **settings):
+        copies.append(entries.agg(F.sum("index_groups")).first()[0])
+        return map_tiles(entries, *arguments, **settings)
+
+    monkeypatch.setattr(long_edit_join, "map_tiles", count_copies)
+    lines = [prose(rng, 100)[:400] for _ in range(1500)]
+    # Made-up typos: as many as are allowed, and spread so that they spoil the most segments.
+    edited = ["".join("#" if i % 20 == n % 20 else c for i, c in enumerate(lines[n])) for n in range(60)]
+    result = dedup_lines(documents(spark, enumerate(lines + edited)), LineMatching(tile_bytes=60_000))
+    assert [n_near for _, n_near in sorted(rows_of(result, "doc_id", "n_near"))] == [0] * 1500 + [1] * 60
+    assert copies[0] < 300
+
+
+@pytest.mark.parametrize("alphabet", ["ab", "abcdef漢", "abc😀"])
+def test_bands_side_by_side_agree_with_single_ones(alphabet):
+    rng = random.Random(7)
+    # Made-up strings and typos.
+    texts = ["".join(rng.choices(alphabet, k=rng.randint(0, 400))) for _ in range(400)]
+    edits = [rng.randint(0, 80) for _ in texts]
+    texts += [with_typos(rng, text, count + rng.randint(0, 12)) for text, count in zip(texts, edits, strict=True)]
+    expected = np.array([within_edits(texts[n], texts[n + 400], edits[n]) for n in range(400)])
+    is_close, is_open = within_edits_at_once(texts, np.arange(400), np.arange(400, 800), np.array(edits))
+    assert (is_close == expected)[~is_open].all() and is_open.sum() < 80
+
+
 def test_rewriting_keeps_other_columns_and_drops_emptied_documents(spark):
     long_line = prose(random.Random(1), 40_000)
     rows = [(1, "menu\nfirst"), (1, "menu\nfirst"), (2, "menu\n\nfirst"), (3, None), (4, ""), (5, long_line)]
