@@ -172,6 +172,28 @@ def test_a_crowd_with_one_profile_gets_its_smallest_members_as_neighbours(spark)
     assert_same_rows(rows_of(found, "node", "neighbour"), expected)
 
 
+def test_no_table_of_candidate_pairs_is_stored(spark, monkeypatch):
+    draw, sizes, materialize = random.Random(1), [], similarity.materialize
+
+    def counted(rows, label):
+        stored = materialize(rows, label)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(similarity, "materialize", counted)
+    traits = [set(draw.sample(range(150), 8)) for _ in range(900)]
+    held = [(node, f"t{name}", 1.0) for node, names in enumerate(traits) for name in names]
+    no_links = spark.createDataFrame([], "a int, b int, bonus double")
+    found = most_similar(spark.createDataFrame(held, "node int, trait string, weight double"), no_links, 3)
+    expected = [
+        (a, b)
+        for a, own in enumerate(traits)
+        for _, b in sorted((-len(own & other), b) for b, other in enumerate(traits) if b != a)[:3]
+    ]
+    assert_same_rows(rows_of(found, "node", "neighbour"), expected)
+    assert max(sizes) <= len(held)
+
+
 def test_twins_are_found_inside_a_trait_that_a_third_of_all_nodes_have(spark):
     # Pairing the holders of the common trait would make 200 million rows.
     nodes = spark.range(60_000).select(F.col("id").alias("node"))
