@@ -22,6 +22,7 @@ from trackpulse.sources.search_cache import SEARCH_CACHE, write_by_genre
 from trackpulse.sources.tables import TableFolder, write_parquet
 
 CHANGES = "raw_changes"
+_TRACK_JOURNALS = {"deezer_genres": "top_tracks", "deezer_albums": "album_tracks", "spotify_tracks": "pages"}
 _FIRST_WINS = ("spotify_search", "spotify_tracks", VIDEO_GENRES)
 
 
@@ -81,7 +82,15 @@ class CatchUp:
             rows = stack(start, self._fetched(table, chart_states))
         if table == "youtube_videos":
             rows = youtube.with_engagement_rate(rows)
-        return changes.states(rows, last_wins=table not in _FIRST_WINS)
+        return changes.states(rows, self._key_sources(table), last_wins=table not in _FIRST_WINS)
+
+    def _key_sources(self, table: str) -> list[DataFrame]:
+        """The kept rows that a table's keys come from."""
+        if table == VIDEO_GENRES:
+            return [self._hits()]
+        parsed = self.output.child("journal").read(_TRACK_JOURNALS.get(table, table))
+        fetched = parsed.select(F.inline("items")) if table == "spotify_tracks" else parsed
+        return [self.output.child("start").read(table), fetched]
 
     def _fetched(self, table: str, chart_states: DataFrame | None) -> DataFrame:
         parsed = self.output.child("journal").read

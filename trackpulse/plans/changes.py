@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from trackpulse.functions.origin import fetched_origin
 from trackpulse.functions.temporal import utc_date
-from trackpulse.operators.merge import keep_first, keep_last
-from trackpulse.operators.skew import lookup_join
+from trackpulse.operators.merge import keep_first, keep_last, stack
+from trackpulse.operators.skew import HotKeys, KeySources, lookup_join
 from trackpulse.plans import deezer, spotify, youtube
 from trackpulse.sources.responses import RESPONSE_ID
 from trackpulse.sources.schemas import RAW_TABLES
@@ -42,10 +42,10 @@ PARSERS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 
 def parsed_rows(responses: DataFrame, kind: str) -> DataFrame:
     """One of ``PARSERS`` applied to responses, with the day ``since`` which each row has been there."""
-    rows = PARSERS[kind][1](responses)
-    request = next(name for name in rows.columns if name.endswith("request_no"))
-    days = responses.groupBy(*RESPONSE_ID).agg(F.unix_date(F.min(utc_date("landed_at"))))
-    return rows.distinct().join(days.toDF("run_id", request, "since"), ["run_id", request])
+    # Parsers only pass the run through, so the day can travel inside it and needs no join afterwards.
+    dated_run = F.struct("run_id", F.unix_date(utc_date("landed_at")).alias("since"))
+    rows = PARSERS[kind][1](responses.withColumn("run_id", dated_run))
+    return rows.select("run_id.*", *[name for name in rows.columns if name != "run_id"])
 
 
 def lasting(rows: DataFrame, table: str, origin: Column) -> DataFrame:
@@ -89,10 +89,11 @@ def track_candidates(findings: DataFrame, pages: DataFrame) -> DataFrame:
     return spotify.incoming_tracks(found.withColumns({name: F.col("album_id")[name] for name in _SPAN}), _SPAN)
 
 
-def states(candidates: DataFrame, *, last_wins: bool) -> DataFrame:
+def states(candidates: DataFrame, key_sources: KeySources = (), *, last_wins: bool) -> DataFrame:
     """Each key's ``row`` in each span of days, null where it has none, beside its ``previous`` one.
 
-    The key is the first column of the candidates, and their ``origin`` decides between them.
+    The key is the first column of the candidates, and their ``origin`` decides between them. They are shuffled once,
+    by key; only those of hot keys are reduced before. ``key_sources`` stand in for the candidates in finding these.
     """
     key, row = candidates.columns[0], F.struct(*[name for name in candidates.columns if name not in _SPAN])
     best_first = F.sort_array(F.collect_list(F.struct("origin", *_SPAN, row.alias("row"))), asc=not last_wins)
@@ -109,8 +110,13 @@ def states(candidates: DataFrame, *, last_wins: bool) -> DataFrame:
             F.get("rows", place - 1).alias("previous"),
         )
 
+    keep = keep_last if last_wins else keep_first
+    if (grid := HotKeys.find([key], key_sources or [candidates]).grid) is not None:
+        hot = F.broadcast(grid.select(F.xxhash64(key).alias("_hot")))
+        plain, crowded = (candidates.join(hot, F.xxhash64(key) == F.col("_hot"), how) for how in ("anti", "semi"))
+        candidates = stack(plain, keep(crowded, [key, *_SPAN]))
     return (
-        (keep_last if last_wins else keep_first)(candidates, [key, *_SPAN])
+        keep(candidates.repartition(key), [key, *_SPAN])
         .groupBy(key)
         .agg(best_first.alias("candidates"))
         .withColumn("days", days)
