@@ -3,14 +3,16 @@ from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, with_typos
+from tests.llm.corpora import ODD_TEXTS, documents, documents_table, prose, sample_texts, with_typos
 from tests.support import assert_same_rows, rows_of
+from trackpulse.llm.blocks import Block, KeyCensus, _replies
 from trackpulse.llm.queries import repeated_passages
-from trackpulse.llm.substring_dedup import remove_repeats
+from trackpulse.llm.substring_dedup import _Job, remove_repeats
 from trackpulse.llm.suffix_array import suffix_array
 
 
@@ -67,6 +69,15 @@ def test_equals_brute_force_however_the_work_is_split(spark, width, max_copies,
     assert_same_rows(remove_repeats(documents(spark, rows), width, max_copies, block_bytes), brute_force(rows, width))
 
 
+def test_a_frequent_passage_gets_only_as_many_homes_as_its_copies_need():
+    passage, job = prose(random.Random(2), 40), _Job(50, 100, KeyCensus(1))
+    blocks = [Block(number, documents_table([(number, passage)])) for number in range(300)]
+    reports = pa.concat_tables(map(job.report_anchors, blocks))
+    mail = _replies(reports, 0xFFFF)
+    passages = pa.concat_tables(job.cut_passages(block, mail.slice(block.number, 1)) for block in blocks)
+    assert len(passages["home"].unique()) == 4
+
+
 def test_matches_do_not_cross_documents_and_the_first_copy_stays(spark):
     rows = [(1, "0123456789"), (2, "abcdefghij"), (3, "56789abcde"), (4, "<0123456789abcdefghij>"), (5, "wxyz" * 9)]
     kept = dict(rows_of(remove_repeats(documents(spark, rows), min_bytes=10), "doc_id", "kept"))
