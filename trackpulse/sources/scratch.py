@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackpulse.session import session_settings
 from trackpulse.sources.filesystem import FileSystem, OwnFolder
+from trackpulse.sources.tables import COMPRESSION
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -66,5 +67,5 @@ def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 def _stored_copy(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
