@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trackpulse.functions.origin import origin_response
 from trackpulse.jobs.steps import run_together, step
 from trackpulse.operators.merge import MergeRule, merge_changes, stack
+from trackpulse.operators.sieve import is_costly_to_shuffle, merge_repeats
 from trackpulse.plans import deezer, spotify, youtube
 from trackpulse.sources import responses as api
 from trackpulse.sources.raw import read_raw, read_raw_with_origin
@@ -125,6 +126,8 @@ class Ingest:
             stored = _without_rows_from(stored, recalled)
         version = self.stored.current(table)
         if version is None or ORIGIN.name not in version.schema.names:
+            if is_costly_to_shuffle(stored):
+                return merge_repeats(stack(stored, materialize(incoming, "incoming")), stored.columns[:1], rule)
             return rule(stack(stored, incoming))
         # An earlier merge left one row per id, so only the ids that arrive need merging.
         changes = materialize(rule(incoming), "changes")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from trackpulse.functions.temporal import as_utc, millis_to_seconds, parse_release_date, utc_wall_time
 from trackpulse.functions.text import normalize_name
-from trackpulse.operators.skew import KeySample
+from trackpulse.operators.merge import stack
+from trackpulse.operators.skew import HotKeys, KeySample
 from trackpulse.plans.youtube import clean_videos, resolve_video_genre
 
 # Opens a table by name.
@@ -207,6 +208,19 @@ class Bronze:
         undated = [KeySample(tracks, names, shared=True) for tracks in (self.charts, self.genre_tracks)]
         return [KeySample(self.catalogue, [*names, "release_date"], shared=True), *undated]
 
+    @cached_property
+    def crowded_artists(self) -> DataFrame | None:
+        """The artists with too many rows for one task, or too many pairs in a song or an album. None if none has."""
+        artist = "artist_name"
+        everything = [*self.track_keys, self.albums.select(F.col("search_query").alias("album_name"), artist)]
+        searches = [
+            ([artist], everything, []),
+            (["track_title", artist], self.track_keys, self.track_keys[1:]),
+            (["album_name", artist], everything, everything[-1:]),
+        ]
+        grids = [hot.grid for hot in HotKeys.find_all(searches, however_small=True) if hot.grid is not None]
+        return stack(*grids).select(artist) if grids else None
+
 
 def has_required_columns(raw_table: str) -> Column:
     """Whether a row has all of its table's ``REQUIRED_COLUMNS``. Unlike ``dropna``, this reaches the scan."""

@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 
 # Ids and names fill most tables, and Spark's default codec barely shrinks those.
 COMPRESSION = "zstd"
+# Version 2 pages keep the lengths of texts apart from their letters, which makes both smaller.
+_PAGE_FORMAT = {"parquet.writer.version": "v2"}
 
 # Writes rows to a new folder and returns their number.
 Writer = Callable[[DataFrame, str], int]
@@ -61,7 +63,7 @@ class Version:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """The count comes from the files' footers, so it is cheap and shows that the files can be opened."""
-    rows.write.partitionBy(*partition_by).parquet(path, compression=COMPRESSION)
+    rows.write.options(**_PAGE_FORMAT).partitionBy(*partition_by).parquet(path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).count()
 
 
