@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import FORCED_SALTING, assert_matches_sql, assert_same_rows, rows_of, track, video, write_tables
 from trackpulse.operators import sieve
+from trackpulse.operators.merge import keep_first, keep_last
 from trackpulse.operators.skew import ROWS_PER_TASK
 from trackpulse.queries.registry import all_queries
 from trackpulse.session import session_settings
@@ -63,3 +64,21 @@ def test_messy_tracks_match_as_in_sql(spark, messy_dir, name, settings):
 
 def test_silver_shuffles_most_tracks_only_once(spark, tmp_path):
     assert TRACK_COUNT <= shuffled_rows(spark, "tracks_silver", write_catalogue(tmp_path)) < 1.2 * TRACK_COUNT
+
+
+@pytest.mark.parametrize(("word_number_bits", "keep"), [(20, keep_first), (4, keep_last)], ids=["roomy", "crowded"])
+def test_a_merge_through_sieves_equals_the_plain_one(spark, monkeypatch, word_number_bits, keep):
+    monkeypatch.setattr(sieve, "_WORD_NUMBER_BITS", word_number_bits)
+    versions = spark.range(3000).selectExpr("nullif(id % 2500, 7) as key", "array(id % 7, id) as origin", "id as value")
+    rows, whole_rows = versions.union(versions.where("value % 100 = 7")), []
+
+    def merge(some):
+        whole_rows.extend([some] if "value" in some.columns else [])
+        return keep(some, ["key"])
+
+    assert_same_rows(sieve.merge_repeats(rows, ["key"], merge), keep(rows, ["key"]))
+    assert (whole_rows[0].count() < 100) == (word_number_bits == 20)
+
+
+def test_a_first_merge_of_messy_responses_equals_its_sql(spark, messy_dir):
+    assert_matches_sql(QUERIES["spotify_tracks_ingest"](spark, messy_dir), messy_dir, "spotify_tracks_ingest")

@@ -63,9 +63,16 @@ def is_costly_to_shuffle(*tables: DataFrame) -> bool:
 
 
 def merge_repeats(rows: DataFrame, keys: Sequence[str], merge: MergeRule) -> DataFrame:
-    """``merge(rows)`` for stored rows. Of a row that has its key to itself, only the key's hash is shuffled."""
+    """``merge(rows)`` for stored rows and a rule that picks by ``origin``, with few whole rows shuffled.
+
+    Hashes show which keys repeat, and origins which of their rows win. Only copies of a winner, and the losers
+    that slip through the winners' sieve, have to meet it.
+    """
+    version = [*keys, "origin"]
     repeated, single = Sieve.of_repeats(rows, keys).split(rows, keys)
-    return stack(single, merge(repeated))
+    likely_winners, _ = Sieve.of(merge(repeated.select(version)), version).split(repeated, version)
+    contested, uncontested = Sieve.of_repeats(likely_winners, keys).split(likely_winners, keys)
+    return stack(single, uncontested, merge(contested))
 
 
 def _word(hashed: Column) -> Column:
