@@ -82,3 +82,7 @@ def test_a_merge_through_sieves_equals_the_plain_one(spark, monkeypatch, word_nu
 
 def test_a_first_merge_of_messy_responses_equals_its_sql(spark, messy_dir):
     assert_matches_sql(QUERIES["spotify_tracks_ingest"](spark, messy_dir), messy_dir, "spotify_tracks_ingest")
+
+
+def test_movers_shuffle_the_tracks_once_to_merge_and_once_for_each_ranking(spark, tmp_path):
+    assert shuffled_rows(spark, "artist_movers", write_catalogue(tmp_path)) < 3.5 * TRACK_COUNT

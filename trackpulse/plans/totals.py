@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trackpulse.functions.evaluation import computed_once
 from trackpulse.functions.metrics import WEIGHT, ViralityRule, is_recent, trend_score, virality_label
 from trackpulse.operators.merge import stack
+from trackpulse.operators.sieve import Sieve, is_costly_to_shuffle
 from trackpulse.operators.skew import HotKeys, KeySources, lookup_join
 from trackpulse.plans.bronze import Bronze
 from trackpulse.plans.silver import SONG, drop_junk_tracks, first_matching_release, score_matches, unified_tracks
@@ -199,12 +200,22 @@ def _unmatched_rows() -> Column:
     return F.when(has_no_channel_match, F.col("rows") - F.col("titled_rows")).otherwise(0)
 
 
+def _with_title_totals(tracks: DataFrame, uploads: DataFrame, track_keys: KeySources) -> DataFrame:
+    """Each track with the number and the summed rates of the videos that have its title, or with nulls."""
+    title = ["track_title"]
+    titles = uploads.groupBy(title).agg(F.count("*").alias("title_videos"), F.sum("rate").alias("title_rates"))
+    hot_titles = HotKeys.find(title, track_keys or [tracks])
+    if not is_costly_to_shuffle(tracks):
+        return hot_titles.lookup(tracks, titles, "left", ["artist_name"])
+    candidates, others = Sieve.of(uploads, title).split(tracks, title)
+    return stack(hot_titles.lookup(candidates, titles, "left", ["artist_name"]), others)
+
+
 def _calendars(
     tracks: DataFrame, uploads: DataFrame, track_keys: KeySources, flag: Column, video_columns: Sequence[str]
 ) -> DataFrame:
     """Each calendar's tracks per day, and its videos per day and ``video_columns``, with running totals of both."""
-    titles = uploads.groupBy("track_title").agg(F.count("*").alias("title_videos"), F.sum("rate").alias("title_rates"))
-    titled = HotKeys.find(["track_title"], track_keys or [tracks]).lookup(tracks, titles, "left", ["artist_name"])
+    titled = _with_title_totals(tracks, uploads, track_keys)
     is_track, calendar = F.col("is_track"), F.col("calendar")
     # Most tracks' titles have no video and need no calendar. Every track is in its artist's, to be counted there.
     by_title = F.when(is_track, F.col("title_videos").isNotNull()).otherwise(F.col("track_title").isNotNull())
