@@ -4,12 +4,25 @@ from uuid import uuid4
 
 import pytest
 
-from tests.support import FORCED_SALTING, assert_matches_sql, assert_same_rows, rows_of, track, video, write_tables
+from tests.support import (
+    FORCED_SALTING,
+    assert_matches_sql,
+    assert_same_rows,
+    response,
+    rows_of,
+    track,
+    video,
+    video_item,
+    write_tables,
+)
 from trackpulse.operators import sieve
 from trackpulse.operators.merge import keep_first, keep_last
 from trackpulse.operators.skew import ROWS_PER_TASK
 from trackpulse.queries.registry import all_queries
 from trackpulse.session import session_settings
+from trackpulse.sources.responses import read_responses
+from trackpulse.sources.tables import TableFolder
+from trackpulse.streaming.aggregates import ArtistPerformanceStream
 
 QUERIES = all_queries()
 AS_IF_LARGE = {sieve.MIN_COSTLY_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -32,10 +45,14 @@ def write_catalogue(folder, **more_tables):
 
 def shuffled_rows(spark, name, data_dir):
     """How many rows a query writes to shuffles. Its result must equal that of its SQL."""
+    return rows_shuffled_by(spark, lambda: assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name))
+
+
+def rows_shuffled_by(spark, work):
     context, group = spark.sparkContext, uuid4().hex
     context.addJobTag(group)
     try:
-        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+        work()
     finally:
         context.removeJobTag(group)
     java = context._jsc.sc()
@@ -86,3 +103,13 @@ def test_a_first_merge_of_messy_responses_equals_its_sql(spark, messy_dir):
 
 def test_movers_shuffle_the_tracks_once_to_merge_and_once_for_each_ranking(spark, tmp_path):
     assert shuffled_rows(spark, "artist_movers", write_catalogue(tmp_path)) < 3.5 * TRACK_COUNT
+
+
+def test_a_batch_of_videos_shuffles_only_the_tracks_that_it_affects(spark, tmp_path, output):
+    fetch = response(1, 1, "videos", None, {"items": [video_item("v3", "song 77", "artist 9", likes=50)]})
+    data_dir = write_catalogue(tmp_path / "input", youtube_responses=[fetch])
+    data = TableFolder(spark, data_dir)
+    stream = ArtistPerformanceStream(data, output)
+    stream.prepare()
+    assert 0 < rows_shuffled_by(spark, lambda: stream.apply(read_responses(data, "youtube"))) < TRACK_COUNT / 5
+    assert_matches_sql(stream.table(), data_dir, "stream_artist_performance")

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from trackpulse.functions.temporal import utc_date
 from trackpulse.jobs.steps import run_together
 from trackpulse.operators.merge import keep_last, stack
+from trackpulse.operators.sieve import Sieve, is_costly_to_shuffle
 from trackpulse.operators.sizes import broadcast_limit, estimated_bytes
-from trackpulse.operators.skew import lookup_join
+from trackpulse.operators.skew import HotKeys, lookup_join
 from trackpulse.plans import youtube
 from trackpulse.plans.bronze import Bronze, matchable_videos
 from trackpulse.plans.silver import SONG, drop_junk_tracks, unified_tracks
@@ -165,4 +166,7 @@ def _having(rows: DataFrame, column: str, others: DataFrame, other_column: str)
     values = others.select(F.col(other_column).alias(column))
     if estimated_bytes(values) <= broadcast_limit(rows.sparkSession):
         return rows.join(values, column, "semi")
-    return lookup_join(rows, values.distinct(), [column], "semi")
+    if not is_costly_to_shuffle(rows):
+        return lookup_join(rows, values.distinct(), [column], "semi")
+    candidates, _ = Sieve.of(values, [column]).split(rows, [column])
+    return HotKeys.find([column], [rows]).lookup(candidates, values.distinct(), "semi")
