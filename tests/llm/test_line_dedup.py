@@ -1,7 +1,5 @@
 import random
-from pathlib import Path
 from string import ascii_lowercase
-from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -16,7 +14,7 @@ from trackpulse.llm.edit_band import Allowance, within_edits, within_edits_at_on
 from trackpulse.llm.edit_join import segment_probes
 from trackpulse.llm.line_dedup import LineMatching, dedup_lines, remove_repeated_lines
 from trackpulse.llm.queries import deduplicated_lines
-from trackpulse.sources.scratch import checkpoint_root
+from trackpulse.sources import scratch
 
 
 def edit_distance(a, b):
@@ -147,7 +145,7 @@ def test_only_long_lines_with_a_likely_partner_are_dealt_into_tiles(spark, monke
     assert copies[0] < 300
 
 
-def test_tiles_are_searched_in_bounded_passes_and_only_the_removals_stay_on_disk(spark, monkeypatch):
+def test_tiles_are_searched_in_bounded_passes_and_only_the_removals_stay_on_disk(spark, monkeypatch, tmp_path):
     rng, passes, map_tiles = random.Random(9), [], long_edit_join.map_tiles
 
     def weigh_pass(entries, *arguments, **settings):
@@ -155,15 +153,14 @@ def test_tiles_are_searched_in_bounded_passes_and_only_the_removals_stay_on_disk
         return map_tiles(entries, *arguments, **settings)
 
     monkeypatch.setattr(long_edit_join, "map_tiles", weigh_pass)
-    scratch = Path(urlparse(checkpoint_root(spark)).path)
-    earlier = set(scratch.iterdir())
+    monkeypatch.setattr(scratch, "checkpoint_root", lambda _: str(tmp_path))
     lines = [prose(rng, 100)[:400] for _ in range(300)]
     # Made-up typos.
     edited = [f"{line[:200]}#####{line[205:]}" for line in lines]
     result = dedup_lines(documents(spark, enumerate(lines + edited)), LineMatching(min_pass_bytes=1))
     assert [text for _, text in sorted(rows_of(result, "doc_id", "text"))] == lines + [""] * len(edited)
     assert max(passes) < sum(map(len, lines + edited)) / 2
-    (kept,) = set(scratch.iterdir()) - earlier
+    (kept,) = tmp_path.iterdir()
     assert spark.read.parquet(str(kept / "rows")).columns == ["block", "line", "is_near"]
 
 
