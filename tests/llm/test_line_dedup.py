@@ -2,6 +2,7 @@ import random
 from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,8 @@ from trackpulse.llm.edit_band import Allowance, within_edits, within_edits_at_on
 from trackpulse.llm.edit_join import segment_probes
 from trackpulse.llm.line_dedup import LineMatching, dedup_lines, remove_repeated_lines
 from trackpulse.llm.queries import deduplicated_lines
+from trackpulse.llm.segment_census import SegmentCensus
+from trackpulse.session import session_settings
 from trackpulse.sources import scratch
 
 
@@ -221,3 +224,51 @@ def test_no_line_of_the_sample_stays_twice_and_the_search_shuffles_the_texts_onc
     assert len(lines) == len(set(lines))
     searches[0].toArrow()
     assert executed_plan(searches[0]).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+def test_the_search_sorts_the_digests_once_and_visits_each_block_three_times(spark, monkeypatch):
+    searches, store = [], line_dedup.store_findings
+    monkeypatch.setattr(line_dedup, "store_findings", lambda rows, label: searches.append(rows) or store(rows, label))
+    dedup_lines(documents(spark, [(1, "menu\nfirst"), (2, "menu\nsecond")]))
+    searches[0].toArrow()
+    plan = executed_plan(searches[0]).split("== Initial Plan ==")[0]
+    assert plan.count("Window [") == 1
+    assert plan.count("GroupsInArrow [block") == 3
+
+
+def test_a_few_tiles_take_no_more_tasks_than_there_are_cores(spark, monkeypatch):
+    cores, tasks, map_tiles = spark.sparkContext.defaultParallelism, [], long_edit_join.map_tiles
+
+    def count_tasks(*arguments, **settings):
+        found = map_tiles(*arguments, **settings)
+        tasks.append(found.rdd.getNumPartitions())
+        return found
+
+    monkeypatch.setattr(long_edit_join, "map_tiles", count_tasks)
+    line = prose(random.Random(10), 60)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(3 * cores)}):
+        result = dedup_lines(documents(spark, [(1, line), (2, f"{line} again")]))
+        assert_same_rows(rows_of(result, "doc_id", "text"), [(1, line), (2, "")])
+    assert tasks == [cores]
+
+
+def test_lines_of_any_white_space_stay_and_other_invisible_lines_go(spark):
+    # Made-up lines of one character each.
+    spaces = [chr(point) for point in range(0x3001) if chr(point).isspace() and chr(point) != "\n"]
+    text = "\n".join([*spaces, "\0", "\u180e", "\u200b", "\ufeff"])
+    result = dedup_lines(documents(spark, [(1, text), (2, text)]))
+    assert_same_rows(rows_of(result, "doc_id", "text", "n_exact"), [(1, text, 0), (2, "\n".join(spaces), 4)])
+
+
+@pytest.mark.parametrize("buckets", [1, 127, 128, 300])
+def test_near_copies_share_a_leader_in_any_script_and_with_any_number_of_buckets(buckets):
+    rng, census = random.Random(11), SegmentCensus(Allowance(2, 5), 76, buckets)
+    # Made-up strings, and as many typos as are allowed.
+    texts = ["".join(rng.choices(letters, k=400)) for letters in [ascii_lowercase] * 100 + ["aéßжя漢字😀"] * 100]
+    texts += ["".join("€" if i % 20 == n % 20 else c for i, c in enumerate(texts[n])) for n in range(0, 200, 5)]
+    lines = pa.table({"line": range(240), "text": texts, "length": [400] * 240, "band": [2] * 240})
+    reports = census.report(0, lines)
+    suspects = census.with_leaders(lines, pa.concat_tables(census.tally(reports.slice(n, 1)) for n in range(buckets)))
+    leaders = {row["line"]: set(row["leaders"]) for row in suspects.to_pylist()}
+    assert all(leaders[5 * n] & leaders[200 + n] for n in range(40))
+    assert len(leaders) == 80
