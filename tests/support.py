@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from trackpulse.operators.skew import MIN_INPUT_BYTES, ROWS_PER_TASK
@@ -125,5 +126,20 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     assert_same_rows(result, rows_of(expected))
 
 
+def stage_total(spark: SparkSession, counter: str, work: Callable[[], object]) -> int:
+    """One of Spark's stage counters, such as ``inputRecords``, summed over the jobs that ``work`` runs."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.addJobTag(group)
+    try:
+        work()
+    finally:
+        context.removeJobTag(group)
+    java = context._jsc.sc()
+    java.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, java.statusTracker().getJobIdsForTag(group))
+    stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
+    return sum(getattr(java.statusStore().lastStageAttempt(stage), counter)() for stage in stages)
+
+
 def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,7 +1,5 @@
 """Large inputs keep most rows out of shuffles, and give the same results as small ones."""
 
-from uuid import uuid4
-
 import pytest
 
 from tests.support import (
@@ -10,6 +8,7 @@ from tests.support import (
     assert_same_rows,
     response,
     rows_of,
+    stage_total,
     track,
     video,
     video_item,
@@ -49,17 +48,7 @@ def shuffled_rows(spark, name, data_dir):
 
 
 def rows_shuffled_by(spark, work):
-    context, group = spark.sparkContext, uuid4().hex
-    context.addJobTag(group)
-    try:
-        work()
-    finally:
-        context.removeJobTag(group)
-    java = context._jsc.sc()
-    java.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, java.statusTracker().getJobIdsForTag(group))
-    stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
-    return sum(java.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return stage_total(spark, "shuffleWriteRecords", work)
 
 
 @pytest.mark.parametrize(("word_number_bits", "most_passing"), [(20, 510), (1, 5001)], ids=["roomy", "full"])

@@ -39,21 +39,26 @@ class Sieve:
         return cls._of_hashes(rows, F.xxhash64(*keys))
 
     @classmethod
-    def of_repeats(cls, rows: DataFrame, keys: Sequence[str]) -> Sieve:
-        """The keys that several rows have. Null is a key like any other."""
-        counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    def of_repeats(cls, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> Sieve:
+        """The keys that several rows have, if each stands for ``weight`` rows. Null is a key like any other."""
+        counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.sum(weight or F.lit(1)).alias("count"))
         return cls._of_hashes(counts.where(F.col("count") > 1), F.col("hash"))
 
     @classmethod
     def _of_hashes(cls, rows: DataFrame, hashed: Column) -> Sieve:
         return cls(rows.groupBy(_word(hashed).alias("_word")).agg(F.bit_or(_bits(hashed)).alias("_bits")))
 
-    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """The rows that may have one of the sieve's keys, and those that cannot. Each reads ``rows`` anew."""
+    def mark(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Add a column that says whether a row may have one of the sieve's keys."""
         hashed = F.xxhash64(*keys)
-        marked = rows.join(F.broadcast(self.words), _word(hashed) == F.col("_word"), "left")
+        looked_up = rows.join(F.broadcast(self.words), _word(hashed) == F.col("_word"), "left")
         passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(_bits(hashed)) == _bits(hashed)
-        return marked.where(passes).drop("_word", "_bits"), marked.where(~passes).drop("_word", "_bits")
+        return looked_up.withColumn(name, passes).drop("_word", "_bits")
+
+    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the sieve's keys, and those that cannot. Each reads ``rows`` anew."""
+        marked, passes = self.mark(rows, keys, "_passes"), F.col("_passes")
+        return marked.where(passes).drop("_passes"), marked.where(~passes).drop("_passes")
 
 
 def is_costly_to_shuffle(*tables: DataFrame) -> bool:
@@ -68,11 +73,15 @@ def merge_repeats(rows: DataFrame, keys: Sequence[str], merge: MergeRule) -> Dat
     Hashes show which keys repeat, and origins which of their rows win. Only copies of a winner, and the losers
     that slip through the winners' sieve, have to meet it.
     """
-    version = [*keys, "origin"]
-    repeated, single = Sieve.of_repeats(rows, keys).split(rows, keys)
-    likely_winners, _ = Sieve.of(merge(repeated.select(version)), version).split(repeated, version)
-    contested, uncontested = Sieve.of_repeats(likely_winners, keys).split(likely_winners, keys)
-    return stack(single, uncontested, merge(contested))
+    version, may_repeat = [*keys, "origin"], F.col("_may_repeat")
+    marked = Sieve.of_repeats(rows, keys).mark(rows, keys, "_may_repeat")
+    # Both further sieves are made from this narrow table, not from the rows.
+    versions = marked.where(may_repeat).groupBy(version).agg(F.count("*").alias("_copies"))
+    winners = Sieve.of(merge(versions), version)
+    likely_winners, _ = winners.split(versions, version)
+    kept = winners.mark(marked, version, "_may_win").where(~may_repeat | F.col("_may_win")).select(rows.columns)
+    contested, settled = Sieve.of_repeats(likely_winners, keys, "_copies").split(kept, keys)
+    return stack(settled, merge(contested))
 
 
 def _word(hashed: Column) -> Column:

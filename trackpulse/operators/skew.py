@@ -21,7 +21,8 @@ Settings:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import or_
@@ -95,21 +96,27 @@ class HotKeys:
 
     @classmethod
     def find_all(cls, searches: Sequence[KeySearch], *, however_small: bool = False) -> list[HotKeys]:
-        """``find`` for several joins in one query. Equally named keys must have the same type."""
+        """``find`` for several joins in one pass over each source. Equally named keys must have the same type."""
+        names = _key_names(searches)
 
-        def samples(keys: Sequence[str], side: KeySources) -> list[KeySample]:
-            return [source if isinstance(source, KeySample) else KeySample(source, keys) for source in side]
+        def sample_of(source: DataFrame | KeySample) -> KeySample:
+            if isinstance(source, KeySample):
+                return source
+            return KeySample(source, [name for name in names if name in source.columns])
 
-        grids = {}
+        samples = {source: sample_of(source) for _, left, right in searches for source in (*left, *right)}
+        wanted = {}
         for number, (keys, *sides) in enumerate(searches):
-            left, right = (samples(keys, side) for side in sides)
+            left, right = ([samples[source] for source in side] for side in sides)
             if however_small or is_large(*left, *right):
-                grids[number] = _plan_grid(list(keys), left, right)
+                wanted[number] = (keys, left, right)
         hot = [cls(list(keys), None) for keys, _, _ in searches]
-        if grids:
-            found = stack(*[grid.withColumn("_search", F.lit(number)) for number, grid in grids.items()]).toArrow()
-            for number, grid in grids.items():
-                if own := found.filter(pc.field("_search") == number).select(grid.columns):
+        if wanted:
+            grids = _plan_grid(wanted)
+            found = grids.toArrow()
+            for number in wanted:
+                grid = grids.select(*hot[number].keys, "_left_groups", "_right_groups")
+                if own := found.filter(pc.field("_search") == number).select(grid.columns)[:MAX_HOT_KEYS]:
                     hot[number] = cls(hot[number].keys, grid.sparkSession.createDataFrame(own, grid.schema))
         return hot
 
@@ -245,15 +252,34 @@ def _sample_fraction(spark: SparkSession) -> float:
     return min(1.0, _SAMPLED_ROWS_PER_TASK / _setting(spark, ROWS_PER_TASK))
 
 
-def _plan_grid(keys: list[str], left: list[KeySample], right: list[KeySample]) -> DataFrame:
-    spark = left[0].spark
+def _key_names(searches: Iterable[KeySearch]) -> list[str]:
+    return list(dict.fromkeys(name for keys, _, _ in searches for name in keys))
+
+
+def _sampled_keys(searches: Mapping[int, KeySearch]) -> DataFrame:
+    """Each sampled row once for every ``_search`` and side that it supplies. Other searches' keys are null."""
+    uses = defaultdict(list)
+    for number, (_, left, right) in searches.items():
+        for is_left, side in ((True, left), (False, right)):
+            for sample in side:
+                uses[sample].append(F.struct(F.lit(number).alias("_search"), F.lit(is_left).alias("is_left")))
+
+    def own_key(name: str) -> Column:
+        numbers = [number for number, (keys, _, _) in searches.items() if name in keys]
+        return F.when(F.col("_search").isin(numbers), F.col(name)).alias(name)
+
+    rows = stack(*[sample.rows.select("*", F.inline(F.array(own))) for sample, own in uses.items()])
+    return rows.select("_search", "is_left", *map(own_key, _key_names(searches.values())))
+
+
+def _plan_grid(searches: Mapping[int, KeySearch]) -> DataFrame:
+    """The hot keys of numbered searches in samples, heaviest first, with the number of groups on each side."""
+    sampled, keys = _sampled_keys(searches), ["_search", *_key_names(searches.values())]
+    spark = sampled.sparkSession
     rows_per_task, fraction = _setting(spark, ROWS_PER_TASK), _sample_fraction(spark)
     # Cells are hashed to partitions, so it takes several per partition to fill them evenly.
     max_cells = 8 * shuffle_partitions(spark)
 
-    def sampled_keys(samples: list[KeySample], is_left: bool) -> list[DataFrame]:
-        return [sample.rows.select(*keys, F.lit(is_left).alias("is_left")) for sample in samples]
-
     def estimated_rows(is_side: Column) -> Column:
         # One sighting says only that the key exists.
         return F.greatest((F.count_if(is_side) - 1) / fraction + 1, F.lit(1.0))
@@ -263,8 +289,7 @@ def _plan_grid(keys: list[str], left: list[KeySample], right: list[KeySample]) -
     # Copying is least when a cell takes as many rows from the left as from the right.
     left_groups = F.greatest(F.least(F.round(F.sqrt(cells * left_rows / right_rows)), cells), F.lit(1))
     return (
-        stack(*sampled_keys(left, True), *sampled_keys(right, False))
-        .groupBy(*keys)
+        sampled.groupBy(*keys)
         .agg(
             estimated_rows(F.col("is_left")).alias("left_rows"),
             estimated_rows(~F.col("is_left")).alias("right_rows"),
@@ -272,7 +297,7 @@ def _plan_grid(keys: list[str], left: list[KeySample], right: list[KeySample]) -
         .withColumn("work", left_rows * right_rows)
         .where(work > rows_per_task)
         .orderBy(work.desc())
-        .limit(MAX_HOT_KEYS)
+        .limit(MAX_HOT_KEYS * len(searches))
         .select(
             *keys,
             F.when(left_rows > 1, left_groups).otherwise(1).cast("int").alias("_left_groups"),
