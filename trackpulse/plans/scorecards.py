song_scorecard: carry names and chart facts along with the song keys

Symptom: The tracks were scanned and joined again once their songs were known, and six track-sized tables were stored and reread on the way.
Evidence: At 0.14 GB it had read 29.4M rows when it was stopped at 0.86 GB of disk, before any video was joined. At 0.01 GB it read 2.96M rows in 57 scans and shuffled 140 MB.
Fix: Group each record once with its name and chart facts and pass those through the song lookup, so two such tables remain. Finished steps free their shuffle files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3048 -> 2445 s, shuffle 13.14 -> 9.87 GB, spill 0.00 -> 0.00 GB, read 13.87 -> 8.93 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 380 -> 292 MB; at 6 GB of input CPU 12962 -> 9536 s, shuffle 92.43 -> 67.36 GB, spill 0.00 -> 0.00 GB, read 85.45 -> 54.44 GB, longest task 28 -> 37 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 3091 -> 2247 s, shuffle 13.58 -> 9.89 GB, spill 0.00 -> 0.00 GB, read 13.93 -> 8.98 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 447 -> 292 MB.

@@ -11,9 +11,9 @@ from trackpulse.operators.skew import lookup_join
 from trackpulse.plans.bronze import Bronze
 from trackpulse.plans.dashboard import RANKING_DECIMALS
 from trackpulse.plans.matching import video_title_mentions
-from trackpulse.plans.networks import song_identity_clusters, track_records
+from trackpulse.plans.networks import record_names, song_identity_clusters
 from trackpulse.plans.silver import SONG
-from trackpulse.sources.scratch import materialize
+from trackpulse.sources.scratch import materialize, short_lived_shuffles
 
 
 def song_scorecard(bronze: Bronze, chart_history: DataFrame) -> DataFrame:
@@ -22,28 +22,30 @@ def song_scorecard(bronze: Bronze, chart_history: DataFrame) -> DataFrame:
     A song's videos have one of its titles or mention one of its names, and each counts once. Those with a title
     are totalled per title first, so a title that many songs and many videos share makes no pairs.
     """
-    trimmed = {name: F.nullif(F.trim(name), F.lit("")) for name in SONG}
-    is_named = F.col("track_title").isNotNull() & F.col("artist_name").isNotNull()
-    positions = chart_history.select(F.concat(F.lit("deezer:"), "id").alias("record_key"), "best_position")
-    records = materialize(song_identity_clusters(bronze).join(positions, "record_key", "left"), "song-records")
-    rows = track_records(bronze).withColumns(trimmed).select("record_key", *SONG, "is_on_deezer_charts")
-    rows = materialize(lookup_join(rows, records, ["record_key"], "inner", SONG), "song-rows")
 
     def id_count(platform: str) -> Column:
-        own_key = F.when(F.col("record_key").startswith(f"{platform}:"), F.col("record_key"))
-        return F.count(own_key).alias(f"{platform}_ids")
+        is_own = F.col("record_key").startswith(f"{platform}:")
+        return F.count_if(is_own & F.col("first_name").isNull()).alias(f"{platform}_ids")
 
-    ids = records.groupBy("song_key").agg(id_count("spotify"), id_count("deezer"))
-    facts = rows.groupBy("song_key").agg(
+    trimmed = {name: F.nullif(F.trim(name), F.lit("")) for name in SONG}
+    is_named = F.col("track_title") != ""
+    chart_record = [F.bool_or("charted").alias("charted"), F.min("best_position").alias("best_position")]
+    positions = chart_history.select(F.concat(F.lit("deezer:"), "id").alias("record_key"), "best_position")
+    with short_lived_shuffles(positions.sparkSession):
+        records = song_identity_clusters(bronze, record_names(bronze, positions))
+        # A name lies within one song, and the records come sorted by name.
+        song_key = F.min("song_key").alias("song_key")
+        names = records.groupBy(SONG).agg(song_key, id_count("spotify"), id_count("deezer"), *chart_record)
+        names = materialize(names, "song-names")
+        mentions = materialize(video_title_mentions(bronze).withColumns(trimmed).select("video_id", *SONG), "mentions")
+        video_totals = _video_totals(names.where(is_named), bronze.videos, mentions)
+    facts = names.groupBy("song_key").agg(
         F.min(F.when(is_named, F.struct(*SONG))).alias("name"),
-        (F.count("is_on_deezer_charts") > 0).alias("charted"),
-        F.min("best_position").alias("best_position"),
+        *[F.sum(name).alias(name) for name in ("spotify_ids", "deezer_ids")],
+        *chart_record,
     )
-    names = materialize(rows.where(is_named).select("song_key", *SONG).distinct(), "song-names")
-    mentions = video_title_mentions(bronze).withColumns(trimmed).select("video_id", *SONG)
     return (
-        facts.join(ids, "song_key")
-        .join(_video_totals(names, bronze.videos, materialize(mentions, "mentions")), "song_key", "left")
+        facts.join(video_totals, "song_key", "left")
         .select(
             "song_key",
             "name.*",
@@ -88,8 +90,9 @@ def _video_totals(names: DataFrame, videos: DataFrame, mentions: DataFrame) -> D
     measures = {"videos": F.lit(1), "rates": F.col("engagement_rate"), "track_title": F.col("video_title")}
     videos = videos.withColumns(measures).select("video_id", "views", *measures)
     sums = [F.sum(name).alias(name) for name in ("videos", "views", "rates")]
-    titles = names.select("song_key", "track_title").distinct()
+    titles = names.select("song_key", "track_title")
     by_title = lookup_join(titles, videos.groupBy("track_title").agg(*sums), ["track_title"], "inner", ["song_key"])
+    by_title = materialize(by_title.dropDuplicates(titles.columns), "titled-songs")
     by_mention_only = (
         lookup_join(mentions, names, SONG, "inner", ["video_id"])
         .select("song_key", "video_id")
@@ -97,6 +100,6 @@ def _video_totals(names: DataFrame, videos: DataFrame, mentions: DataFrame) -> D
         .join(videos, "video_id")
         .groupBy(titles.columns)
         .agg(*sums)
-        .join(titles, titles.columns, "anti")
+        .join(by_title, titles.columns, "anti")
     )
     return stack(by_title, by_mention_only).groupBy("song_key").agg(*sums)
