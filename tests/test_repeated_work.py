@@ -69,3 +69,13 @@ def test_messy_tracks_that_slip_through_a_full_sieve_keep_their_rows(spark, mess
     monkeypatch.setattr(sieve, "_WORD_NUMBER_BITS", 1)
     with session_settings(spark, settings):
         assert_matches_sql(QUERIES["tracks_silver"](spark, messy_dir), messy_dir, "tracks_silver")
+
+
+def test_movers_unify_the_tracks_once_for_each_ranking(spark, catalogue_dir):
+    assert query_total(spark, "shuffleReadRecords", "artist_movers", catalogue_dir) < 4.5 * ROW_COUNT
+
+
+@pytest.mark.parametrize("name", ["video_match_coverage", "chart_engagement_lift"])
+def test_messy_tracks_count_the_same_in_groups(spark, messy_dir, name):
+    with session_settings(spark, SOME_ARTISTS_BUSY):
+        assert_matches_sql(QUERIES[name](spark, messy_dir), messy_dir, name)

artist_movers: unify the tracks once for each ranking

Symptom: Tracks whose title may have a video and all other tracks took separate branches, so the sorts, windows and joins that unify them ran twice for each ranking.
Evidence: At 0.14 GB the two rankings wrote 357 MB of shuffle but read 499 MB, and the plans held 15 windows and 17 sort-merge joins.
Fix: Mark the possible titles in one pass, count the other tracks per artist and release day, and look up title totals for those groups.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2307 -> 2027 s, shuffle 5.37 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 10.19 -> 8.46 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 9577 -> 7218 s, shuffle 33.87 -> 38.01 GB, spill 0.00 -> 0.00 GB, read 61.04 -> 50.69 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2550 -> 1814 s, shuffle 5.64 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 10.16 -> 8.44 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -201,21 +201,36 @@ def _unmatched_rows() -> Column:
 
 
 def _with_title_totals(tracks: DataFrame, uploads: DataFrame, track_keys: KeySources) -> DataFrame:
-    """Each track with the number and the summed rates of the videos that have its title, or with nulls."""
-    title = ["track_title"]
+    """Flagged tracks with the number and the summed rates of the videos that have their title, or with nulls.
+
+    A row stands for as many tracks as it has ``copies``.
+    """
+    title, day = ["track_title"], ["artist_name", "release_date"]
     titles = uploads.groupBy(title).agg(F.count("*").alias("title_videos"), F.sum("rate").alias("title_rates"))
     hot_titles = HotKeys.find(title, track_keys or [tracks])
     if not is_costly_to_shuffle(tracks):
-        return hot_titles.lookup(tracks, titles, "left", ["artist_name"])
-    candidates, others = Sieve.of(uploads, title).split(tracks, title)
-    return stack(hot_titles.lookup(candidates, titles, "left", ["artist_name"]), others)
+        return hot_titles.lookup(tracks.withColumn("copies", F.lit(1)), titles, "left", ["artist_name"])
+
+    def if_candidate(name: str) -> Column:
+        return F.when(F.col("is_candidate"), F.col(name))
+
+    # Without the titles that no video has, most of an artist's tracks of one day become a single row.
+    marked = Sieve.of(uploads, title).mark(tracks, title, "is_candidate")
+    groups = marked.groupBy(if_candidate("track_title").alias("track_title"), *day, "flag")
+    # Those rows would all meet in one task, so they pass the join under a salt and drop whatever that finds.
+    salted_title = F.coalesce("track_title", F.hash(*day).cast("string"))
+    salted = groups.agg(F.count("*").alias("copies")).withColumns(
+        {"track_title": salted_title, "is_candidate": F.col("track_title").isNotNull()}
+    )
+    found = hot_titles.lookup(salted, titles, "left", ["artist_name"])
+    return found.withColumns({name: if_candidate(name) for name in titles.columns})
 
 
 def _calendars(
     tracks: DataFrame, uploads: DataFrame, track_keys: KeySources, flag: Column, video_columns: Sequence[str]
 ) -> DataFrame:
     """Each calendar's tracks per day, and its videos per day and ``video_columns``, with running totals of both."""
-    titled = _with_title_totals(tracks, uploads, track_keys)
+    titled = _with_title_totals(tracks.withColumn("flag", flag), uploads, track_keys)
     is_track, calendar = F.col("is_track"), F.col("calendar")
     # Most tracks' titles have no video and need no calendar. Every track is in its artist's, to be counted there.
     by_title = F.when(is_track, F.col("title_videos").isNotNull()).otherwise(F.col("track_title").isNotNull())
@@ -228,8 +243,12 @@ def _calendars(
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {f"{name}_so_far": F.sum(name).over(so_far) for name in ("videos", "rates")}
     totals |= {f"{name}_ahead": F.sum(name).over(whole) - F.sum(name).over(so_far) for name in ("rows", "flagged_rows")}
+
+    def track_count(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
     return (
-        stack(titled.withColumns({"is_track": F.lit(True), "flag": flag}), uploads.withColumn("is_track", F.lit(False)))
+        stack(titled.withColumn("is_track", F.lit(True)), uploads.withColumn("is_track", F.lit(False)))
         .withColumn("calendar", F.explode(F.array(entered)))
         .where(calendar.isNotNull())
         .groupBy(
@@ -240,10 +259,10 @@ def _calendars(
             *video_columns,
         )
         .agg(
-            F.count_if("is_track").alias("rows"),
-            F.count_if("flag").alias("flagged_rows"),
-            F.count("title_videos").alias("titled_rows"),
-            *[F.sum(name).alias(name) for name in ("title_videos", "title_rates")],
+            track_count(is_track).alias("rows"),
+            track_count(F.col("flag")).alias("flagged_rows"),
+            track_count(F.col("title_videos").isNotNull()).alias("titled_rows"),
+            *[F.sum(F.col("copies") * F.col(name)).alias(name) for name in ("title_videos", "title_rates")],
             F.count("rate").alias("videos"),
             F.zeroifnull(F.sum("rate")).alias("rates"),
         )
